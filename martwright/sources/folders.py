@@ -1,0 +1,108 @@
+"""Folders on the cluster's shared file system, and intermediate results kept in them."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_RUN_FOLDER = f"martwright-{uuid.uuid4().hex}"
+
+
+class NewFolder:
+    """A uniquely named folder that this run creates, and that it alone may therefore remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self._spark = spark
+        self.path = f"{parent}/{prefix}_{uuid.uuid4().hex}"
+
+    def hand_over(self, child: str, destination: str) -> None:
+        """Move a finished subfolder to where its readers expect it, so it appears there whole."""
+        file_system, source = _resolve(self._spark, f"{self.path}/{child}")
+        _, target = _resolve(self._spark, destination)
+        if file_system.exists(target) or not file_system.rename(source, target):
+            raise OSError(f"Could not move {child} to {destination}.")
+
+    def remove(self) -> None:
+        """Delete the folder and whatever was written to it."""
+        file_system, path = _resolve(self._spark, self.path)
+        file_system.delete(path, True)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """Return the folder that every executor can reach, as the session names it."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master.startswith("local"):
+        return f"file://{tempfile.gettempdir()}"
+    raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+
+
+def scratch_folder(spark: SparkSession, prefix: str) -> NewFolder:
+    """Return a new folder on shared storage that lasts until the application ends."""
+    run_folder = f"{shared_folder(spark)}/{_RUN_FOLDER}"
+    file_system, path = _resolve(spark, run_folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return NewFolder(spark, run_folder, prefix)
+
+
+def job_folder(spark: SparkSession, location: str | None) -> str:
+    """Return the folder for a job's tables: `location`, or a scratch folder if none is given."""
+    return location.rstrip("/") if location else scratch_folder(spark, "job").path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and return them as a Parquet table on shared storage.
+
+    This cuts the lineage, survives the loss of any executor, and gives later steps column pruning
+    and a known size to plan with.
+    """
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows").path)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but free the files when the block ends. Suits long-running streams."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    try:
+        yield _write_and_read(rows, folder.path)
+    finally:
+        folder.remove()
+
+
+def ensure_folder(spark: SparkSession, folder: str) -> None:
+    """Create `folder` unless it exists."""
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+
+
+def folder_names(spark: SparkSession, parent: str, prefix: str) -> list[str]:
+    """Return the names in `parent` that start with `prefix`."""
+    file_system, pattern = _resolve(spark, f"{parent}/{prefix}*")
+    return [entry.getPath().getName() for entry in file_system.globStatus(pattern) or []]
+
+
+def finished_writes(spark: SparkSession, parent: str) -> list[str]:
+    """Return the sorted names of the folders in `parent` that Spark has written completely."""
+    file_system, markers = _resolve(spark, f"{parent}/*/_SUCCESS")
+    found = file_system.globStatus(markers) or []
+    return sorted(marker.getPath().getParent().getName() for marker in found)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _resolve(spark: SparkSession, location: str):
+    """Return Hadoop's file system and path objects, so that any storage Spark can read works."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

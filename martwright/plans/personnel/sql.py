@@ -79,11 +79,11 @@ positions AS (
 
 _PUBLISHED = rf"""
 {_POSITIONS},
-published AS MATERIALIZED (
-    SELECT p.pos_title AS pattern, v.create_date
+published AS (
+    SELECT length(p.pos_title) - length(rtrim(p.pos_title, '\')) AS final_backslashes,
+           if(final_backslashes % 2 = 0, p.pos_title, NULL) AS pattern, v.create_date
     FROM hr_change_log v JOIN positions p USING (pos_id)
     WHERE v.target_table = 'vacancy' AND v.create_date IS NOT NULL
-      AND (length(p.pos_title) - length(rtrim(p.pos_title, '\'))) % 2 = 0
 )"""
 
 _GRADES = "SELECT grade FROM hr_change_log WHERE target_table = 'grade_salary'"

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import add_present
-from martwright.operators.ordering import SortKey, sort_value
 from martwright.operators.slicing import is_tie_slice
 
 
@@ -29,8 +27,8 @@ class Measure(ABC):
         return self.whole(window)
 
     @abstractmethod
-    def summary(self, order: Sequence[SortKey]) -> Column:
-        """The aggregate over a slice that the other slices need."""
+    def summary(self, position: Column) -> Column:
+        """The aggregate over a slice that the others need. `position` rises along the order."""
 
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
         """What a slice takes from the summaries of its group, given a window over them."""
@@ -47,7 +45,7 @@ class RowNumber(Measure):
     def whole(self, window: WindowSpec) -> Column:
         return F.row_number().over(window).cast("bigint")
 
-    def summary(self, order: Sequence[SortKey]) -> Column:
+    def summary(self, position: Column) -> Column:
         return F.count("*")
 
 
@@ -59,8 +57,8 @@ class DenseRank(Measure):
     def whole(self, window: WindowSpec) -> Column:
         return F.dense_rank().over(window).cast("bigint")
 
-    def summary(self, order: Sequence[SortKey]) -> Column:
-        return F.count_distinct(F.struct(*(key.column for key in order)))
+    def summary(self, position: Column) -> Column:
+        return F.count_distinct(position)
 
 
 @dataclass(frozen=True)
@@ -77,7 +75,7 @@ class RunningSum(Measure):
         """A slice of ties may be spread over tasks, so it takes even its own sum as carry."""
         return F.when(is_tie_slice(), None).otherwise(self.whole(window))
 
-    def summary(self, order: Sequence[SortKey]) -> Column:
+    def summary(self, position: Column) -> Column:
         return F.sum(self.column)
 
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
@@ -97,10 +95,8 @@ class _Neighbour(Measure):
     def local(self, window: WindowSpec) -> Column:
         return self.shift(F.struct(self.column)).over(window)
 
-    def summary(self, order: Sequence[SortKey]) -> Column:
-        if any(key.descending for key in order):
-            raise ValueError("Previous and Next need an ascending order; swap them to look back.")
-        return self.edge(F.struct(self.column), sort_value([key.column for key in order]))
+    def summary(self, position: Column) -> Column:
+        return self.edge(F.struct(self.column), position)
 
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
         return self.shift(summary).over(slices)
@@ -131,7 +127,7 @@ class _ExtremeBefore(Measure):
     def whole(self, window: WindowSpec) -> Column:
         return self.over_rows(self.column).over(_before(window))
 
-    def summary(self, order: Sequence[SortKey]) -> Column:
+    def summary(self, position: Column) -> Column:
         return self.over_rows(self.column)
 
     def carry(self, summary: Column, slices: WindowSpec) -> Column:

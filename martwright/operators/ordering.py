@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class SortKey(NamedTuple):
@@ -37,11 +38,37 @@ def sort_columns(order: Order) -> list[Column]:
     ]
 
 
-def sort_value(columns: Sequence[str]) -> Column:
-    """Pack ascending sort columns into one value that `min_by` and `max_by` can compare."""
-    return F.struct(*(part for name in columns for part in (F.isnull(name), F.col(name))))
+def sort_value(rows: DataFrame, order: Order) -> Column:
+    """Pack `order` into one value that rises along it, for comparisons, `min_by` and `max_by`.
+
+    Descending keys must be numbers, dates or timestamps, since text has no mirror image.
+    """
+    parts = []
+    for name, descending in sort_keys(order):
+        if descending:
+            parts += [F.isnotnull(name), *_mirrored(F.col(name), rows.schema[name].dataType)]
+        else:
+            parts += [F.isnull(name), F.col(name)]
+    return F.struct(*(part.alias(f"k{n}") for n, part in enumerate(parts)))
 
 
 def sort_rows(rows: DataFrame, order: Order) -> DataFrame:
     """Sort a whole table across its partitions."""
     return rows.orderBy(*sort_columns(order))
+
+
+def _mirrored(value: Column, data_type: T.DataType) -> list[Column]:
+    match data_type:
+        case T.IntegralType():
+            return [F.bitwise_not(value)]
+        case T.DecimalType():
+            return [-value]
+        case T.FloatType() | T.DoubleType():
+            return [~F.isnan(value), -value]
+        case T.DateType():
+            return [-F.unix_date(value)]
+        case T.TimestampType():
+            return [-F.unix_micros(value)]
+        case T.TimestampNTZType():
+            return [F.lit("1970-01-01").cast(data_type) - value]
+    raise TypeError(f"Cannot sort {data_type.simpleString()} downward here; sort it upward.")

@@ -17,14 +17,17 @@ def functional_dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFram
     """Test for every ordered pair of `columns` whether the `determinant` fixes the `dependent`.
 
     `value_count` counts the determinant's non-null values, `conflict_count` those seen with several
-    non-null values of the dependent, and `holds` tells that there is none. A value conflicts
-    exactly if the dependent's minimum and maximum differ, so all pairs are settled by one scan and
-    one aggregation of constant size per value.
+    non-null values of the dependent, and `holds` tells that there is none. A value conflicts if the
+    dependent's least and greatest fingerprints differ, so all pairs are settled by one scan and one
+    hash aggregation of fixed size per value. The chance that 64-bit fingerprints hide a value's
+    conflict is one in 2**64.
     """
     roles = [F.struct(F.lit(name), F.col(name).cast("string").alias("_value")) for name in columns]
-    cells = rows.select(F.inline(F.array(*roles)).alias("determinant", "_value"), *columns)
+    fingerprints = [F.when(F.col(n).isNotNull(), F.xxhash64(n)).alias(n) for n in columns]
     values = (
-        cells.where(F.col("_value").isNotNull())
+        rows.select(F.array(*roles).alias("_roles"), *fingerprints)
+        .select(F.inline_outer("_roles").alias("determinant", "_value"), *columns)
+        .where(F.col("_value").isNotNull())
         .groupBy("determinant", "_value")
         .agg(*((F.min(name) != F.max(name)).alias(name) for name in columns))
     )

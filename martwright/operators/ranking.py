@@ -15,13 +15,13 @@ from martwright.operators.joins import lookup
 from martwright.operators.ordering import Order, sort_columns, sort_rows, sort_value
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Keep each key's row with the least values of `by`, which should tell its rows apart."""
+def first_per_key(rows: DataFrame, keys: Sequence[str], by: Order) -> DataFrame:
+    """Keep each key's first row in the order `by`, which should tell its rows apart."""
     return _pick(rows, keys, by, F.min_by)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Keep each key's row with the greatest values of `by`, which should tell its rows apart."""
+def last_per_key(rows: DataFrame, keys: Sequence[str], by: Order) -> DataFrame:
+    """Keep each key's last row in the order `by`, which should tell its rows apart."""
     return _pick(rows, keys, by, F.max_by)
 
 
@@ -50,9 +50,9 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], column: str) -> DataF
 def _pick(
     rows: DataFrame,
     keys: Sequence[str],
-    by: Sequence[str],
+    by: Order,
     choose: Callable[[Column, Column], Column],
 ) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*keys).agg(choose(others, sort_value(by)).alias("_row"))
+    picked = rows.groupBy(*keys).agg(choose(others, sort_value(rows, by)).alias("_row"))
     return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))

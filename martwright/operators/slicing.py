@@ -1,51 +1,53 @@
 """Cutting the large groups of an ordered table into consecutive slices of similar size.
 
-Cut points come from a sample of bounded size and are then fixed in the plan as a literal. They
+Cut points come from a sample of bounded size and are then fixed in the plan as literals. They
 decide only how evenly the work spreads, never the result, and a task that is run again after a
 lost executor puts every row in the same slice.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
-
-from martwright.operators.ordering import SortKey, sort_columns
+from pyspark.sql.types import ArrayType
 
 MIN_SLICE_ROWS_SETTING = "spark.martwright.minSliceRows"
 SLICE = "_slice"
 
-_DEFAULT_MIN_SLICE_ROWS = 20_000
+# A window over the whole table leaves all other cores idle, so it is cut sooner than a group is.
+_MIN_GROUP_SLICE_ROWS = 20_000
+_MIN_TABLE_SLICE_ROWS = 1_000
 _SLICES_PER_PARTITION = 8
 _MAX_SLICES = 65_536
 _SAMPLES_PER_SLICE = 16
+
 _GROUP = "_group"
-_WHOLE_TABLE = 0
+_POINT = "_point"
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# For the hash of each large group's key: the sort values at which it is cut, in order, as JSON.
+# For the hash of each large group's key: the points at which it is cut, in order, as JSON.
 Cuts = Mapping[int, Sequence[str]]
 
 
-def find_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[SortKey], row_count: int
-) -> Cuts:
-    """Choose cut points for every group that holds more than one slice's worth of rows."""
-    slice_rows = _slice_rows(rows.sparkSession, row_count)
-    cuts: dict[int, list[str]] = {} if keys else {_WHOLE_TABLE: []}
+def find_cuts(rows: DataFrame, keys: Sequence[str], position: Column, row_count: int) -> Cuts:
+    """Choose values of `position` that cut each group with more than one slice's worth of rows."""
+    least = _MIN_GROUP_SLICE_ROWS if keys else _MIN_TABLE_SLICE_ROWS
+    slice_rows = _slice_rows(rows.sparkSession, row_count, least)
     if row_count <= slice_rows:
-        return cuts
+        return {}
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    names = [key.column for key in order]
-    sample = rows.select(_group_hash(keys).alias(_GROUP), *names).sample(stride / slice_rows, 0)
-    turn = F.row_number().over(Window.partitionBy(_GROUP).orderBy(*sort_columns(order)))
-    points = sample.select(_GROUP, turn.alias("_turn"), F.to_json(F.struct(*names), _EXACT_JSON))
+    described = rows.withColumn(_GROUP, _group_hash(keys)).select(_GROUP, _point(position))
+    turn = F.row_number().over(Window.partitionBy(_GROUP).orderBy(_POINT))
+    points = described.sample(stride / slice_rows, seed=0).select(
+        _GROUP, turn.alias("_turn"), F.to_json(_POINT, _EXACT_JSON)
+    )
+    cuts: dict[int, list[str]] = {}
     # One row per slice, so about `_MAX_SLICES` at most.
     for group, _, point in sorted(points.where(F.col("_turn") % stride == 0).collect()):
         known = cuts.setdefault(group, [])
@@ -54,32 +56,37 @@ def find_cuts(
     return cuts
 
 
-def with_slice(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[SortKey], cuts: Cuts
-) -> DataFrame:
-    """Add `SLICE`, which never falls along a group's order, and is null in groups left whole.
+def with_slice(rows: DataFrame, keys: Sequence[str], position: Column, cuts: Cuts) -> DataFrame:
+    """Add `SLICE`, which never falls as `position` rises, and is null in groups left whole.
 
-    Rows that tie with a cut point get a slice of their own, told by `is_tie_slice`. A value too
-    frequent for one task always ends up in such a slice, because the sample keeps hitting it.
+    All cuts form one sorted list, in which a null position opens each group. Rows that tie with
+    entry n get slice 2n, and those between it and the next one 2n + 1. A value too frequent for one
+    task always gets such a slice of ties, because the sample keeps hitting it.
+
+    The list is searched by halving, with one projection per step. A loop inside a higher-order
+    function would be shorter, but Spark interprets those, which is several times slower.
     """
-    point_type = rows.select(*(key.column for key in order)).schema
-    cut_list, length = _cut_list(cuts, point_type)
-    group, place = F.col(_GROUP), F.col("_place")
-
-    def advance(found: Column, step: Column) -> Column:
-        cut = F.get(cut_list, found + step)
-        reached = F.when(cut["group"] == group, _not_after(cut["point"], order))
-        return F.when(reached.otherwise(cut["group"] < group), found + step).otherwise(found)
-
-    halvings = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
-    last_cut_reached = F.aggregate(halvings, F.lit(0), advance)
-    tied = _ties_with(F.get(cut_list, place)["point"], order)
-    return (
-        rows.withColumn(_GROUP, _group_hash(keys))
-        .withColumn("_place", F.when(_is_cut(cuts), last_cut_reached))
-        .withColumn(SLICE, 2 * place + (~tied).cast("int"))
-        .drop(_GROUP, "_place")
-    )
+    entries = [cut for group in sorted(cuts) for cut in (json.dumps({_GROUP: group}), *cuts[group])]
+    located = rows.withColumn(_GROUP, _group_hash(keys))
+    located = located.withColumn(_POINT, F.when(_is_cut(cuts), _point(position)))
+    point_type = located.schema[_POINT].dataType
+    point, index, last_cut = F.col(_POINT), F.col("_index"), F.col("_last_cut")
+
+    located = located.withColumns({"_index": F.lit(0), "_last_cut": F.lit(None).cast(point_type)})
+    for bit in reversed(range((len(entries) - 1).bit_length())):
+        midpoints = F.lit(f"[{','.join(entries[1 << bit :: 2 << bit])}]")
+        midpoint = F.get(F.from_json(midpoints, ArrayType(point_type), _EXACT_JSON), index)
+        reached = midpoint <= point
+        located = located.withColumns(
+            {
+                "_index": F.shiftleft(index, 1).bitwiseOR(reached.eqNullSafe(True).cast("int")),
+                "_last_cut": F.when(reached, midpoint).otherwise(last_cut),
+            }
+        )
+    number = F.when(point.isNotNull(), 2 * index + (~last_cut.eqNullSafe(point)).cast("int"))
+    # Spark traces a join key down through projections by substitution, which would grow
+    # exponentially with these steps. It stops at a generator.
+    return located.select(*rows.columns, F.explode(F.array(number)).alias(SLICE))
 
 
 def in_cut_groups(rows: DataFrame, keys: Sequence[str], cuts: Cuts) -> DataFrame:
@@ -92,8 +99,8 @@ def is_tie_slice() -> Column:
     return F.col(SLICE) % 2 == 0
 
 
-def _slice_rows(spark: SparkSession, row_count: int) -> int:
-    least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+def _slice_rows(spark: SparkSession, row_count: int, least: int) -> int:
+    least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(least)))
     partitions = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")),
         int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1")),
@@ -103,38 +110,12 @@ def _slice_rows(spark: SparkSession, row_count: int) -> int:
 
 def _group_hash(keys: Sequence[str]) -> Column:
     """Keys with equal hashes only share cut points; they remain separate groups."""
-    return F.xxhash64(*keys) if keys else F.lit(_WHOLE_TABLE).cast("bigint")
+    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
 
 
 def _is_cut(cuts: Cuts) -> Column:
     return F.expr(f"{_GROUP} IN ({', '.join(f'{group}L' for group in cuts)})")
 
 
-def _cut_list(cuts: Cuts, point_type: StructType) -> tuple[Column, int]:
-    """Return all cuts as one sorted array, and its length. A null point opens each group."""
-    entries = [
-        f'{{"group": {group}, "point": {point}}}'
-        for group in sorted(cuts)
-        for point in ("null", *cuts[group])
-    ]
-    entry_type = StructType().add("group", LongType()).add("point", point_type)
-    text = F.lit(f"[{','.join(entries)}]")
-    return F.from_json(text, ArrayType(entry_type), _EXACT_JSON), len(entries)
-
-
-def _not_after(point: Column, order: Sequence[SortKey]) -> Column:
-    """Tell whether a cut point sorts before the row or ties with it."""
-    verdict = F.when(point.isNull(), True)
-    for column, descending in order:
-        low, high = point[column], F.col(column)
-        if descending:
-            low, high = high, low
-        verdict = verdict.when(~low.eqNullSafe(high), F.coalesce(low < high, high.isNull()))
-    return verdict.otherwise(True)
-
-
-def _ties_with(point: Column, order: Sequence[SortKey]) -> Column:
-    tied = point.isNotNull()
-    for column, _ in order:
-        tied &= point[column].eqNullSafe(F.col(column))
-    return tied
+def _point(position: Column) -> Column:
+    return F.struct(_GROUP, position.alias("position")).alias(_POINT)

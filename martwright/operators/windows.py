@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martwright.operators.measures import Measure, RowNumber
-from martwright.operators.ordering import Order, sort_columns, sort_keys
+from martwright.operators.ordering import Order, sort_columns, sort_value
 from martwright.operators.slicing import (
     SLICE,
     Cuts,
@@ -33,14 +33,17 @@ class Over:
 
     def __init__(self, keys: Sequence[str], order: Order, /, **measures: Measure) -> None:
         self.keys = list(keys)
-        self.order = sort_keys(order)
+        self.order = order
         self.measures = measures
-        self.summaries = [m.summary(self.order).alias(name) for name, m in measures.items()]
 
     def spec(self, *finer: str | Column) -> WindowSpec:
         """Return the Spark window over the groups, divided further by `finer`."""
         return Window.partitionBy(*self.keys, *finer).orderBy(*sort_columns(self.order))
 
+    def unsliced(self) -> dict[str, Column]:
+        """Return the measures as plain window functions, for groups that each fit one task."""
+        return {name: measure.whole(self.spec()) for name, measure in self.measures.items()}
+
 
 def with_windows(rows: DataFrame, *windows: Over) -> DataFrame:
     """Add every window's measures to `rows` as new columns.
@@ -50,13 +53,16 @@ def with_windows(rows: DataFrame, *windows: Over) -> DataFrame:
     is costly to compute.
     """
     row_count = rows.count()
-    searches = [partial(find_cuts, rows, w.keys, w.order, row_count) for w in windows]
+    searches = [
+        partial(find_cuts, rows, window.keys, sort_value(rows, window.order), row_count)
+        for window in windows
+    ]
     result = rows
     for window, cuts in zip(windows, together(rows.sparkSession, *searches), strict=True):
-        if any(cuts.values()):
+        if cuts:
             result = _over_slices(result, window, cuts, _carries(rows, window, cuts))
         else:
-            result = _over_whole_groups(result, window, cuts)
+            result = result.withColumns(window.unsliced())
     return result
 
 
@@ -72,19 +78,13 @@ def every_nth(rows: DataFrame, order: Order, step: int, name: str) -> DataFrame:
     return with_row_number(rows, order, name).where(F.col(name) % step == 0)
 
 
-def _over_whole_groups(rows: DataFrame, window: Over, cuts: Cuts) -> DataFrame:
-    """Every group was found to fit one slice. Without keys, that slice is the partition."""
-    spec = window.spec()
-    if not window.keys:
-        rows, spec = with_slice(rows, [], window.order, cuts), window.spec(SLICE)
-    values = {name: measure.whole(spec) for name, measure in window.measures.items()}
-    return rows.withColumns(values).drop(SLICE)
-
-
 def _carries(rows: DataFrame, window: Over, cuts: Cuts) -> DataFrame:
     """One row per slice with what it takes from the others, all columns prefixed `_carry_`."""
-    sliced = with_slice(in_cut_groups(rows, window.keys, cuts), window.keys, window.order, cuts)
-    summaries = sliced.groupBy(*window.keys, SLICE).agg(*window.summaries)
+    position = sort_value(rows, window.order)
+    sliced = with_slice(in_cut_groups(rows, window.keys, cuts), window.keys, position, cuts)
+    summaries = sliced.groupBy(*window.keys, SLICE).agg(
+        *(measure.summary(position).alias(name) for name, measure in window.measures.items())
+    )
     slices = Window.partitionBy(*window.keys).orderBy(SLICE)
     columns = {name: F.col(name) for name in (*window.keys, SLICE)}
     columns |= {name: m.carry(F.col(name), slices) for name, m in window.measures.items()}
@@ -95,13 +95,14 @@ def _over_slices(rows: DataFrame, window: Over, cuts: Cuts, carries: DataFrame)
     spec = window.spec(SLICE)
     if all(measure.shared_by_ties for measure in window.measures.values()):
         spec = window.spec(SLICE, F.when(is_tie_slice(), F.xxhash64(*rows.columns)))
-    partial_values = with_slice(rows, window.keys, window.order, cuts).withColumns(
+    sliced = with_slice(rows, window.keys, sort_value(rows, window.order), cuts)
+    partial_values = sliced.withColumns(
         {name: measure.local(spec) for name, measure in window.measures.items()}
     )
     same_slice = [F.col(k).eqNullSafe(F.col(f"_carry_{k}")) for k in (*window.keys, SLICE)]
     # The number of slices has a fixed ceiling, whatever the size of the table.
     joined = partial_values.join(F.broadcast(carries), same_slice, "left")
-    types = joined.select(*(m.whole(spec).alias(n) for n, m in window.measures.items())).schema
+    types = rows.withColumns(window.unsliced()).schema
     values = {
         name: measure.combine(F.col(name), F.col(f"_carry_{name}")).cast(types[name].dataType)
         for name, measure in window.measures.items()

@@ -34,7 +34,7 @@ _NAME = r"(?s)\A([^ ]+) (.+)\z"
 _ADDRESS = r"(?s)\A([^,]+), ((?:Studio )?[0-9]+) (.+)\z"
 _PERIOD = r"\A(\S+) - (\S+)\z"
 _SALARY = r"\A[0-9]{1,10}\z"
-_OPEN_END = "now"
+_OPEN_END = " - now"
 
 
 def write_export_files(export: DataFrame, folder: str | None = None) -> str:
@@ -57,15 +57,15 @@ def parse_lines(export: DataFrame) -> DataFrame:
     """
     start, end = (F.regexp_extract("work_period", _PERIOD, part) for part in (1, 2))
     salary = F.col("salary")
-    typed = _without_empty_text(export).withColumns(
-        {
-            "dob": parse_day_first(F.col("birth_date")),
-            "start_date": parse_day_first(start),
-            "end_date": parse_day_first(end),
-            "salary_amount": F.when(salary.rlike(_SALARY), salary.try_cast("decimal(12,2)")),
-        }
+    values = F.struct(
+        parse_day_first(F.col("birth_date")).alias("dob"),
+        parse_day_first(start).alias("start_date"),
+        parse_day_first(end).alias("end_date"),
+        F.when(salary.rlike(_SALARY), salary.try_cast("decimal(12,2)")).alias("salary_amount"),
     )
-    has_end = F.col("end_date").isNotNull() | (end == _OPEN_END)
+    # Filters do not pass a generator, so each field is parsed once however many rules look at it.
+    typed = _without_empty_text(export).select("*", F.inline(F.array(values)))
+    has_end = F.col("end_date").isNotNull() | F.col("work_period").endswith(_OPEN_END)
     rules = [
         *map(required, REQUIRED_FIELDS),
         *(_has_form(field, _NAME) for field in ("employee_name", "manager_name")),

@@ -80,14 +80,13 @@ def write_delimited(rows: DataFrame, folder: str, dialect: Dialect) -> None:
     header = dialect.separator.join(rows.columns) + padding + dialect.line_end
     if dialect.byte_order_mark:
         header = _BYTE_ORDER_MARK + header
-    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
     fields = [_field(F.col(name).cast("string"), dialect.separator) for name in rows.columns]
-    line = F.concat(
-        F.when(opens_file, header).otherwise(""),
-        F.concat_ws(dialect.separator, *fields),
-        F.lit(padding),
-    )
-    rows.select(line).write.option("maxRecordsPerFile", 0).text(folder, lineSep=dialect.line_end)
+    line = F.concat(F.concat_ws(dialect.separator, *fields), F.lit(padding))
+    # The generator keeps Spark from numbering literal rows before it deals them to partitions.
+    lines = rows.select(F.explode(F.array(line)).alias("line"))
+    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
+    text = lines.select(F.concat(F.when(opens_file, header).otherwise(""), "line"))
+    text.write.option("maxRecordsPerFile", 0).text(folder, lineSep=dialect.line_end)
 
 
 def _field(text: Column, separator: str) -> Column:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import whole_quotient
-from martwright.operators.joins import lookup, salted_join, with_presence
+from martwright.operators.joins import lookup, salted_join
 from martwright.operators.windows import with_row_number
-from martwright.sources.folders import materialize
+from martwright.sources.folders import iterate, materialize
 
 _HOPS_PER_WRITE = 3
 _NODES_PER_BLOCK = 64
@@ -23,13 +23,14 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     apart = links.where(F.col("source") != F.col("target"))
     links = materialize(apart.groupBy("source", "target").agg(F.min("length").alias("length")))
     onward = links.toDF("target", "next", "step")
-    paths = links.withColumn("improved", F.lit(True))
-    while True:
+
+    def several_hops(paths: DataFrame) -> DataFrame:
         for _ in range(_HOPS_PER_WRITE):
             paths = _extend(paths, onward)
-        paths = materialize(paths)
-        if paths.where("improved").isEmpty():
-            return paths.drop("improved")
+        return paths
+
+    states = iterate(links.withColumn("improved", F.lit(True)), several_hops)
+    return next(paths for paths in states if paths.where("improved").isEmpty()).drop("improved")
 
 
 def node_pairs(nodes: DataFrame) -> DataFrame:
@@ -54,25 +55,17 @@ def resolve_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     Each pass lets a node jump to its ancestor's ancestor, so a chain of n links takes about log2 n
     passes. A pass that brings no node to a root leaves only those that never get there.
     """
-    links = materialize(nodes.select(key, parent).toDF("node", "ancestor"))
-    known = links.select(F.col("node").alias("ancestor"))
-    is_open = F.col("is_open")
-    state = with_presence(links, known, ["ancestor"], "is_open").select(
-        "node",
-        F.when(is_open, F.col("ancestor")).otherwise(F.col("node")).alias("ancestor"),
-        is_open.cast("bigint").alias("depth"),
-        is_open,
-    )
-    open_before = None
-    while True:
-        state = materialize(_jump(state))
+    # `top` is the highest ancestor found so far, `depth` links up, and `above` is its parent.
+    start = nodes.select(key, key, F.lit(0).cast("bigint"), parent)
+    is_open, open_before = F.col("above").isNotNull(), None
+    for state in iterate(materialize(start.toDF("node", "top", "depth", "above")), _jump):
         open_now = state.where(is_open).count()
         if open_now in (0, open_before):
             break
         open_before = open_now
     return state.select(
         F.col("node").alias(key),
-        F.when(~is_open, F.col("ancestor")).alias("root"),
+        F.when(~is_open, F.col("top")).alias("root"),
         F.when(~is_open, F.col("depth")).alias("depth"),
     )
 
@@ -97,8 +90,12 @@ def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
 
 
 def _jump(state: DataFrame) -> DataFrame:
-    above = state.toDF("ancestor", "further", "extra", "still_open")
-    moved = lookup(state.where("is_open"), above, ["ancestor"]).select(
-        "node", "further", F.col("depth") + F.col("extra"), "still_open"
+    """Append to each open chain the chain of the node above it, or close it if there is none."""
+    upper = state.toDF("above", "upper_top", "upper_depth", "upper_above")
+    longer = lookup(state.where(F.col("above").isNotNull()), upper, ["above"]).select(
+        "node",
+        F.coalesce("upper_top", "top"),
+        F.coalesce(F.col("depth") + 1 + F.col("upper_depth"), "depth"),
+        "upper_above",
     )
-    return state.where("NOT is_open").union(moved)
+    return state.where(F.col("above").isNull()).union(longer)

@@ -42,7 +42,7 @@ def with_superseded_value(
     )
     before_batch = F.lit(None).cast("bigint").alias("seq")
     stored_newest = (
-        _touched(stored, changes, owner)
+        lookup(stored, changes.select(owner).distinct(), [owner], "left_semi")
         .groupBy(owner)
         .agg(F.max(F.struct(dated, key, before_batch, value)).alias("_stored_newest"))
     )
@@ -53,10 +53,7 @@ def with_superseded_value(
     return continued.select(*changes.columns, old.alias(OLD_VALUE))
 
 
-def _touched(stored: DataFrame, changes: DataFrame, column: str) -> DataFrame:
-    """A small batch filters the large stored table where it lies, instead of shuffling it."""
-    return lookup(stored, changes.select(column).distinct(), [column], "left_semi")
-
-
 def _stored_values(stored: DataFrame, changes: DataFrame, key: str, value: str) -> DataFrame:
-    return _touched(stored, changes, key).select(key, F.col(value).alias("_stored"))
+    """A small batch filters the large stored table where it lies, instead of shuffling it."""
+    touched = stored.join(changes.select(key).distinct(), key, "left_semi")
+    return touched.select(key, F.col(value).alias("_stored"))

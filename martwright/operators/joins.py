@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,8 +24,8 @@ def lookup(
     Adaptive execution splits a hot key over many tasks only if both sides of a join come straight
     from a shuffle and nothing later relies on its partitioning. A table just grouped by the key,
     or a grouping by it afterwards, defeats that silently. Comparing null-safely gives the join a
-    partitioning of its own, so the split always applies. Null keys still match nothing, unless
-    `match_nulls` is set.
+    partitioning of its own, so that the split applies. Two lookups in a row on the same key would
+    share it again: join their tables first. Null keys match nothing, unless `match_nulls` is set.
     """
     if not match_nulls:
         table = table.dropna(subset=list(on))
@@ -34,14 +34,22 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Put aggregates of each row's group on the row, as a window without an order would.
+
+    Such a window holds a whole group in one task. This aggregates first and joins back.
+    """
+    return lookup(rows, rows.groupBy(*keys).agg(*totals), keys, match_nulls=True)
+
+
 def with_presence(rows: DataFrame, table: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     """Add the flag `name`: true if the row's key occurs in `table`, false if not or if null."""
     keys = table.select(*on).distinct().withColumn(name, F.lit(True))
     return lookup(rows, keys, on).withColumn(name, F.col(name).isNotNull())
 
 
-def with_not_in(rows: DataFrame, table: DataFrame, column: str, name: str) -> DataFrame:
-    """Add `column NOT IN (table)` as the flag `name`, in SQL's three-valued logic.
+def not_in(table: DataFrame, column: str, present: str) -> Column:
+    """Evaluate `column NOT IN (table)` in SQL's three-valued logic, from a `with_presence` flag.
 
     It is true for an empty table; else false if the value is there; else null if the value is null
     or the table holds a null; else true. An equi-join and two counts stand in for the nested loop
@@ -49,12 +57,11 @@ def with_not_in(rows: DataFrame, table: DataFrame, column: str, name: str) -> Da
     """
     facts = table.agg(F.struct(F.count("*").alias("rows"), F.count(column).alias("values")))
     counts = facts.scalar()
-    absent = (
+    return (
         F.when(counts["rows"] == 0, True)
-        .when(F.col(name), False)
+        .when(F.col(present), False)
         .when(F.col(column).isNotNull() & (counts["rows"] == counts["values"]), True)
     )
-    return with_presence(rows, table, [column], name).withColumn(name, absent)
 
 
 def salted_join(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_end, month_number
-from martwright.operators.measures import Next, RunningSum
+from martwright.operators.measures import MaxBefore, Next, RunningSum
 from martwright.operators.ranking import last_per_key
 from martwright.operators.windows import Over, with_windows
 from martwright.sources.folders import materialize
@@ -26,6 +26,28 @@ def collapse_periods(rows: DataFrame, keys: Sequence[str], start: str, end: str)
     return rows.groupBy(*keys).agg(F.min(start).alias(start), last_end.alias(end))
 
 
+def period_breaks(
+    periods: DataFrame, owner: str, start: str, end: str, tie_break: str
+) -> DataFrame:
+    """Keep the periods that do not begin on the day after all the owner's earlier ones end.
+
+    `problem` is `gap` or `overlap`, and `days` counts the days missed or covered twice. It is null
+    where two open periods overlap without end. `periods` should be materialized.
+    """
+    last_day, covered = F.col("_last_day"), F.col("_covered")
+    chained = with_windows(
+        periods.withColumn("_last_day", F.coalesce(F.unix_date(end), F.lit(_NEVER)).cast("bigint")),
+        Over([owner], [start, tie_break], _covered=MaxBefore("_last_day")),
+    )
+    missed, shared_until = F.unix_date(start) - covered - 1, F.least(covered, last_day)
+    shared = F.when(shared_until < _NEVER, shared_until - F.unix_date(start) + 1)
+    return chained.where(missed != 0).select(
+        *periods.columns,
+        F.when(missed > 0, "gap").otherwise("overlap").alias("problem"),
+        F.when(missed > 0, missed).otherwise(shared).alias("days"),
+    )
+
+
 def members_at_month_ends(
     periods: DataFrame, group: str, member: str, start: str, end: str
 ) -> DataFrame:

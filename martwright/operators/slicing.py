@@ -8,7 +8,7 @@ lost executor puts every row in the same slice.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -89,9 +89,12 @@ def with_slice(rows: DataFrame, keys: Sequence[str], position: Column, cuts: Cut
     return located.select(*rows.columns, F.explode(F.array(number)).alias(SLICE))
 
 
-def in_cut_groups(rows: DataFrame, keys: Sequence[str], cuts: Cuts) -> DataFrame:
-    """Keep the rows of the groups that are cut."""
-    return rows.withColumn(_GROUP, _group_hash(keys)).where(_is_cut(cuts)).drop(_GROUP)
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], cut_groups: Iterable[int]
+) -> tuple[DataFrame, DataFrame]:
+    """Return the rows of the groups that are cut, and those of all other groups."""
+    hashed, is_cut = rows.withColumn(_GROUP, _group_hash(keys)), _is_cut(cut_groups)
+    return hashed.where(is_cut).drop(_GROUP), hashed.where(~is_cut).drop(_GROUP)
 
 
 def is_tie_slice() -> Column:
@@ -113,8 +116,8 @@ def _group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
 
 
-def _is_cut(cuts: Cuts) -> Column:
-    return F.expr(f"{_GROUP} IN ({', '.join(f'{group}L' for group in cuts)})")
+def _is_cut(cut_groups: Iterable[int]) -> Column:
+    return F.expr(f"{_GROUP} IN ({', '.join(f'{group}L' for group in cut_groups)})")
 
 
 def _point(position: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
@@ -17,6 +17,7 @@ from martwright.operators.measures import MaxBefore, MinBefore
 from martwright.operators.ordering import desc
 from martwright.operators.ranking import last_per_key
 from martwright.operators.windows import Over, with_windows
+from martwright.sources.folders import materialize
 
 CHANGE_OPS = ("insert", "update", "delete")
 CONTROL_OPS = ("savepoint", "rollback_to", "commit")
@@ -55,6 +56,30 @@ def final_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     return last_per_key(changes, key, ["commit_seq", "seq"]).where(F.col("op") != "delete")
 
 
+def outcomes(log: DataFrame) -> DataFrame:
+    """Tell how each transaction ended, and how many of the changes it `sent` were `applied`.
+
+    `status` is `committed`, `open`, or `spoiled` by a rollback to a savepoint that it never set.
+    """
+    steps = materialize(committed_steps(log, commit_points(log)))
+    spoiling = _rollbacks(steps).where(F.col("_returns_to") == _START_OF_LOG)
+    events = (
+        log.select("txn_id", "op")
+        .union(surviving_changes(steps).select("txn_id", F.lit("applied")))
+        .union(spoiling.select("txn_id", F.lit("spoiled")))
+    )
+
+    def count(*ops: str) -> Column:
+        return F.count_if(F.col("op").isin(*ops))
+
+    status = F.when(count("spoiled") > 0, "spoiled").when(count("commit") > 0, "committed")
+    return events.groupBy("txn_id").agg(
+        status.otherwise("open").alias("status"),
+        count(*CHANGE_OPS).alias("sent"),
+        count("applied").alias("applied"),
+    )
+
+
 def _rollbacks(steps: DataFrame) -> DataFrame:
     """Give each rollback the `seq` of the latest earlier savepoint with its name.
 

@@ -10,7 +10,7 @@ per slice. The table itself is shuffled once per window, as it would be anyway.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,8 +21,8 @@ from martwright.operators.slicing import (
     SLICE,
     Cuts,
     find_cuts,
-    in_cut_groups,
     is_tie_slice,
+    split_by_size,
     with_slice,
 )
 from martwright.session import together
@@ -40,10 +40,6 @@ class Over:
         """Return the Spark window over the groups, divided further by `finer`."""
         return Window.partitionBy(*self.keys, *finer).orderBy(*sort_columns(self.order))
 
-    def unsliced(self) -> dict[str, Column]:
-        """Return the measures as plain window functions, for groups that each fit one task."""
-        return {name: measure.whole(self.spec()) for name, measure in self.measures.items()}
-
 
 def with_windows(rows: DataFrame, *windows: Over) -> DataFrame:
     """Add every window's measures to `rows` as new columns.
@@ -57,13 +53,23 @@ def with_windows(rows: DataFrame, *windows: Over) -> DataFrame:
         partial(find_cuts, rows, window.keys, sort_value(rows, window.order), row_count)
         for window in windows
     ]
-    result = rows
-    for window, cuts in zip(windows, together(rows.sparkSession, *searches), strict=True):
-        if cuts:
-            result = _over_slices(result, window, cuts, _carries(rows, window, cuts))
-        else:
-            result = result.withColumns(window.unsliced())
-    return result
+    cuts = dict(zip(windows, together(rows.sparkSession, *searches), strict=True))
+
+    def add(result: DataFrame, window: Over) -> DataFrame:
+        if not cuts[window]:
+            return _over_whole_groups(result, window)
+        return _over_slices(result, window, cuts[window], _carries(rows, window, cuts[window]))
+
+    keys = windows[0].keys
+    alike = [window for window in windows if window.keys == keys]
+    cut_groups = {group for window in alike for group in cuts[window]}
+    if not (keys and cut_groups and len(alike) > 1):
+        return reduce(add, windows, rows)
+    # Each order slices a large group differently, but the small groups can share one shuffle.
+    large, small = split_by_size(rows, keys, cut_groups)
+    both = reduce(add, alike, large).unionByName(reduce(_over_whole_groups, alike, small))
+    result = reduce(add, [window for window in windows if window not in alike], both)
+    return result.select(*rows.columns, *(name for window in windows for name in window.measures))
 
 
 def with_row_number(rows: DataFrame, order: Order, name: str) -> DataFrame:
@@ -78,10 +84,16 @@ def every_nth(rows: DataFrame, order: Order, step: int, name: str) -> DataFrame:
     return with_row_number(rows, order, name).where(F.col(name) % step == 0)
 
 
+def _over_whole_groups(rows: DataFrame, window: Over) -> DataFrame:
+    spec = window.spec()
+    return rows.withColumns({name: each.whole(spec) for name, each in window.measures.items()})
+
+
 def _carries(rows: DataFrame, window: Over, cuts: Cuts) -> DataFrame:
     """One row per slice with what it takes from the others, all columns prefixed `_carry_`."""
     position = sort_value(rows, window.order)
-    sliced = with_slice(in_cut_groups(rows, window.keys, cuts), window.keys, position, cuts)
+    large, _ = split_by_size(rows, window.keys, cuts)
+    sliced = with_slice(large, window.keys, position, cuts)
     summaries = sliced.groupBy(*window.keys, SLICE).agg(
         *(measure.summary(position).alias(name) for name, measure in window.measures.items())
     )
@@ -102,7 +114,7 @@ def _over_slices(rows: DataFrame, window: Over, cuts: Cuts, carries: DataFrame)
     same_slice = [F.col(k).eqNullSafe(F.col(f"_carry_{k}")) for k in (*window.keys, SLICE)]
     # The number of slices has a fixed ceiling, whatever the size of the table.
     joined = partial_values.join(F.broadcast(carries), same_slice, "left")
-    types = rows.withColumns(window.unsliced()).schema
+    types = _over_whole_groups(rows, window).schema
     values = {
         name: measure.combine(F.col(name), F.col(f"_carry_{name}")).cast(types[name].dataType)
         for name, measure in window.measures.items()

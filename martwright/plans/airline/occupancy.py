@@ -20,12 +20,17 @@ from martwright.plans.airline.fleet import seat_counts
 LEG = ["ticket_no", "flight_id"]
 
 
+def seated(passes: DataFrame) -> DataFrame:
+    """Keep the boarding passes that name a seat."""
+    return passes.where(F.col("seat_no").isNotNull())
+
+
 def ticketed_occupancy(
     flights: DataFrame, ticket_flights: DataFrame, passes: DataFrame, aircrafts: DataFrame
 ) -> DataFrame:
     """Report the seats of every departed flight, counting passes that have a seat and a ticket."""
-    seated = passes.where(F.col("seat_no").isNotNull()).join(ticket_flights, LEG, "left_semi")
-    bought = seated.groupBy("flight_id").agg(F.count("*").alias("bought_places"))
+    ticketed = seated(passes).join(ticket_flights, LEG, "left_semi")
+    bought = ticketed.groupBy("flight_id").agg(F.count("*").alias("bought_places"))
     loads = departed(flights).join(bought, "flight_id", "left").fillna({"bought_places": 0})
     return _occupancy(loads, aircrafts)
 
@@ -39,31 +44,16 @@ def boarded_occupancy(flights: DataFrame, passes: DataFrame, aircrafts: DataFram
     return _occupancy(loads, aircrafts).where(F.col("bought_places").isNotNull())
 
 
-def passenger_counts(passes: DataFrame) -> DataFrame:
-    """Count each flight's `passengers` with a seat, once each. `passes` may be a stream."""
-    travellers = passes.where(F.col("seat_no").isNotNull()).select(*LEG).dropDuplicates()
-    return travellers.groupBy("flight_id").agg(F.count("*").alias("passengers"))
-
-
-def with_free_places(passengers: DataFrame, flights: DataFrame, aircrafts: DataFrame) -> DataFrame:
-    """Add `total_places` and `free_places` to the `passenger_counts` of known flights."""
-    free = F.col("total_places") - F.col("passengers")
-    return (
-        passengers.join(flights, "flight_id")
-        .join(seat_counts(aircrafts), "aircraft_code", "left")
-        .select("flight_id", "passengers", "total_places", free.alias("free_places"))
-    )
-
-
 def route_load_factors(
     flights: DataFrame, ticket_flights: DataFrame, passes: DataFrame, aircrafts: DataFrame
 ) -> DataFrame:
     """Total seats, passengers, revenue and the worst delay per route, over flights with seats."""
+    aboard = seated(passes).groupBy("flight_id").agg(F.count_distinct("ticket_no").alias("aboard"))
     revenue = ticket_flights.groupBy("flight_id").agg(F.sum("amount").alias("revenue"))
-    seats, passengers = F.sum("total_places"), F.coalesce(F.sum("passengers"), F.lit(0))
+    seats, passengers = F.sum("total_places"), F.coalesce(F.sum("aboard"), F.lit(0))
     return (
         departed(flights)
-        .join(passenger_counts(passes), "flight_id", "left")
+        .join(aboard, "flight_id", "left")
         .join(revenue, "flight_id", "left")
         .join(seat_counts(aircrafts).dropna(), "aircraft_code")
         .groupBy("departure_airport", "arrival_airport")

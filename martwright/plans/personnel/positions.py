@@ -15,7 +15,7 @@ from martwright.operators.constraints import (
     with_reason,
 )
 from martwright.operators.graphs import resolve_roots
-from martwright.operators.joins import with_not_in, with_presence
+from martwright.operators.joins import not_in, with_presence
 from martwright.operators.ranking import last_per_key
 from martwright.operators.transactions import CHANGE_OPS
 from martwright.session import together
@@ -55,9 +55,12 @@ def grade_absence(statements: DataFrame, grades: DataFrame) -> DataFrame:
     everything through. The two columns show where that happens.
     """
     values = materialize(grades.distinct())
-    tested = statements.where(_sets_row()).select("seq", "grade")
-    tested = with_not_in(tested, values, "grade", "absent_raw")
-    return with_not_in(tested, values.dropna(), "grade", "absent_clean")
+    return with_presence(statements.where(_sets_row()), values, ["grade"], "present").select(
+        "seq",
+        "grade",
+        not_in(values, "grade", "present").alias("absent_raw"),
+        not_in(values.dropna(), "grade", "present").alias("absent_clean"),
+    )
 
 
 def latest_positions(statements: DataFrame) -> DataFrame:

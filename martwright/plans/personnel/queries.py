@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.constraints import accepted, refused, require_none
-from martwright.operators.periods import members_at_month_ends
+from martwright.operators.periods import members_at_month_ends, period_breaks
 from martwright.operators.profiling import functional_dependencies
+from martwright.operators.transactions import outcomes
 from martwright.plans.personnel import (
     change_log,
     export,
@@ -27,7 +28,7 @@ from martwright.plans.personnel import (
 from martwright.plans.personnel.normalization import PersonnelTables, store_salary_history
 from martwright.plans.personnel.salary_history import AuditedOrders, SalaryDimension, SalaryJob
 from martwright.sources.delimited import number_lines
-from martwright.sources.folders import job_folder
+from martwright.sources.folders import job_folder, materialize
 from martwright.sources.tables import read_table
 from martwright.sources.warehouse import Warehouse
 
@@ -59,9 +60,10 @@ def hr_export_normalize(
     """Run the whole normalization job, from the spreadsheet files to eight checked tables.
 
     Returns the row count of each table and of the rejected lines. Without `files`, the export table
-    is written out and read back.
+    is written out in its line order and read back.
     """
-    lines = number_lines(hr_export_csv_load(spark, data_dir, files=files), "line_id")
+    files = files or export.write_export_files(_export(spark, data_dir).orderBy("line_id"))
+    lines = number_lines(export.read_export_files(spark, files), "line_id")
     tables = PersonnelTables(Warehouse(spark, location), lines)
     tables.build_all()
     return tables.row_counts()
@@ -117,6 +119,14 @@ def department_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumnRenamed("members", "headcount")
 
 
+def hr_period_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the gaps and overlaps between work periods, which the duration table smooths over."""
+    lines = accepted(export.parse_lines(_export(spark, data_dir)))
+    distinct = lines.groupBy("email", "start_date", "end_date")
+    periods = materialize(distinct.agg(F.min("line_id").alias("line_id")))
+    return period_breaks(periods, "email", "start_date", "end_date", "line_id")
+
+
 def dictionary_bridge_build(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:
@@ -258,6 +268,12 @@ def project_transaction_replay(
     return projects.rebuild_projects(Warehouse(spark, location), transactions)
 
 
+def transaction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which transactions committed, and how many of their project changes took effect."""
+    transactions = change_log.project_transactions(_log(spark, data_dir))
+    return outcomes(transactions.drop(*change_log.PROJECT_COLUMNS))
+
+
 def _export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "hr_export")
 

@@ -46,7 +46,7 @@ def judge_statements(
     flagged = with_employee_known(statements, employees)
     creations = flagged.where(_is_valid_insert()).select("seq", *ORDER_COLUMNS)
     if stored is not None:
-        touched = lookup(stored, statements.select("order_id").distinct(), ["order_id"], "semi")
+        touched = stored.join(statements.select("order_id").distinct(), "order_id", "left_semi")
         # Stored orders have no `seq`, which makes them the earliest in the minimum below.
         creations = creations.unionByName(touched, allowMissingColumns=True)
     first = F.min(F.struct("seq", "emp_id", "effective_from"))

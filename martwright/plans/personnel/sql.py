@@ -198,6 +198,25 @@ FROM lines JOIN months ON month_end BETWEEN start_date AND coalesce(end_date, 'i
 GROUP BY ALL
 """
 
+HR_PERIOD_BREAKS = f"""
+WITH {_EXPORT},
+periods AS (
+    SELECT email, start_date, end_date, min(line_id) AS line_id,
+           coalesce(end_date, 'infinity'::DATE) AS until
+    FROM lines GROUP BY email, start_date, end_date
+),
+chained AS (
+    SELECT *, (SELECT max(until) FROM periods e WHERE e.email = p.email
+                 AND (e.start_date, e.line_id) < (p.start_date, p.line_id)) AS covered
+    FROM periods p
+)
+SELECT email, start_date, end_date, line_id, if(covered < start_date, 'gap', 'overlap') AS problem,
+       CASE WHEN problem = 'gap' THEN start_date - covered - 1
+            WHEN isfinite(least(covered, until)) THEN least(covered, until) - start_date + 1
+       END AS days
+FROM chained WHERE covered <> start_date - 1
+"""
+
 DICTIONARY_BRIDGE_BUILD = """
 WITH mentions AS (
     SELECT line_id, field, name, min(line_id) OVER (PARTITION BY field, name) AS first_line
@@ -342,8 +361,8 @@ JOIN published ON title LIKE pattern ESCAPE '\'
 GROUP BY ALL
 """
 
-COMMITTED_CHANGES = """
-WITH steps AS (
+_ROLLBACKS = """
+steps AS (
     SELECT *, min(seq) FILTER (op = 'commit') OVER (PARTITION BY txn_id) AS commit_seq
     FROM hr_change_log WHERE txn_id IS NOT NULL QUALIFY seq < commit_seq
 ),
@@ -352,9 +371,16 @@ rollbacks AS (
                          WHERE s.op = 'savepoint' AND s.txn_id = r.txn_id AND s.seq < r.seq
                            AND s.savepoint_name = r.savepoint_name) AS since
     FROM steps r WHERE op = 'rollback_to'
-)
+)"""
+
+_PROJECT_CHANGE = """(
+    target_table = 'projects' AND op IN ('insert', 'update', 'delete') AND project_id IS NOT NULL
+)"""
+
+COMMITTED_CHANGES = f"""
+WITH {_ROLLBACKS}
 SELECT seq, txn_id, commit_seq, op, project_id, project_name, employees_id, amount FROM steps c
-WHERE target_table = 'projects' AND op IN ('insert', 'update', 'delete') AND project_id IS NOT NULL
+WHERE {_PROJECT_CHANGE}
   AND NOT EXISTS (FROM rollbacks r WHERE r.txn_id = c.txn_id
                     AND (r.since IS NULL OR c.seq BETWEEN r.since AND r.seq))
 """
@@ -365,3 +391,15 @@ FROM ({COMMITTED_CHANGES})
 QUALIFY row_number() OVER (PARTITION BY project_id ORDER BY commit_seq DESC, seq DESC) = 1
     AND op <> 'delete'
 """
+
+TRANSACTION_OUTCOMES = f"""
+WITH {_ROLLBACKS}
+SELECT txn_id,
+       CASE WHEN txn_id IN (SELECT txn_id FROM rollbacks WHERE since IS NULL) THEN 'spoiled'
+            WHEN bool_or(op = 'commit') THEN 'committed' ELSE 'open' END AS status,
+       count(*) FILTER {_PROJECT_CHANGE} AS sent,
+       count(*) FILTER (seq IN (SELECT seq FROM ({COMMITTED_CHANGES}))) AS applied
+FROM hr_change_log
+WHERE txn_id IS NOT NULL AND ({_PROJECT_CHANGE} OR op IN ('savepoint', 'rollback_to', 'commit'))
+GROUP BY txn_id
+"""

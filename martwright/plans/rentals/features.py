@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.arrays import contains_all, contains_any, position_of
+from martwright.functions.numbers import rounded_ratio
 from martwright.functions.text import title_case
 
 
@@ -29,6 +30,22 @@ def search_features(film: DataFrame, wanted: Sequence[str]) -> DataFrame:
     )
 
 
+def popularity(film: DataFrame, rental: DataFrame) -> DataFrame:
+    """Count the films with each feature and their rentals. A repeated feature counts once."""
+    rentals = F.coalesce(F.sum("count"), F.lit(0))
+    return (
+        film.join(rental.groupBy("film_id").count(), "film_id", "left")
+        .select(F.explode(F.array_distinct("special_features")).alias("feature"), "count")
+        .where(F.col("feature").isNotNull())
+        .groupBy("feature")
+        .agg(
+            F.count("*").alias("film_count"),
+            rentals.alias("rental_count"),
+            rounded_ratio(rentals, F.count("*"), 18, 2).alias("rentals_per_film"),
+        )
+    )
+
+
 def rentals_per_customer(film: DataFrame, rental: DataFrame, feature: str) -> DataFrame:
     """Count each customer's rentals of films with this feature."""
     featured = rental.join(films_with(film, feature), "film_id", "left_semi")

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import with_group_totals
 from martwright.operators.measures import DenseRank, Next, Previous, RowNumber, RunningSum
 from martwright.operators.ordering import desc
 from martwright.operators.ranking import greatest_per_key
@@ -31,13 +32,15 @@ def sequence(payment: DataFrame) -> DataFrame:
     The total runs by day and then by amount, and payments equal in both share it. The rank counts
     a customer's distinct amounts from the greatest down, with a missing amount first.
     """
-    return with_windows(
+    measured = with_windows(
         payment.select(*_SHOWN, payment_day().alias("day")),
-        Over([], BY_TIME, overall_number=RowNumber()),
         Over(_CUSTOMER, BY_TIME, customer_number=RowNumber()),
         Over(_CUSTOMER, ["day", "amount"], running_amount=RunningSum("amount")),
         Over(_CUSTOMER, [desc("amount")], amount_rank=DenseRank()),
-    ).drop("day", "amount")
+        Over([], BY_TIME, overall_number=RowNumber()),
+    )
+    numbers = ["overall_number", "customer_number", "running_amount", "amount_rank"]
+    return measured.select("payment_id", "customer_id", "payment_date", *numbers)
 
 
 def with_previous_amount(payment: DataFrame) -> DataFrame:
@@ -76,6 +79,21 @@ def promotion_winners(payment: DataFrame, day: date, step: int) -> DataFrame:
     return every_nth(narrow, BY_TIME, step, "payment_number")
 
 
+def double_charges(payment: DataFrame) -> DataFrame:
+    """List the payments that repeat an earlier one's customer, instant, rental and amount.
+
+    `original_payment_id` is the one posted first, and `charge_count` counts all of them.
+    """
+    charges = with_group_totals(
+        payment.where(F.col("amount") > 0).select(*_SHOWN, "rental_id"),
+        ["customer_id", "payment_date", "rental_id", "amount"],
+        F.min("payment_id").alias("original_payment_id"),
+        F.count("*").alias("charge_count"),
+    )
+    repeated = charges.where(F.col("charge_count") > 1)
+    return repeated.where(F.col("payment_id") != F.col("original_payment_id"))
+
+
 def daily_summary(payment: DataFrame) -> DataFrame:
     """Count and total each day's payments: the control figures for a copied table."""
     return payment.groupBy(payment_day().alias("payment_day")).agg(

@@ -32,6 +32,11 @@ def film_feature_tests(
     return features.search_features(read_table(spark, data_dir, "film"), wanted)
 
 
+def feature_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare all special features by how often their films are rented."""
+    return features.popularity(*read_tables(spark, data_dir, "film", "rental"))
+
+
 def feature_rentals_per_customer(
     spark: SparkSession, data_dir: str, *, feature: str = FEATURE
 ) -> DataFrame:
@@ -129,6 +134,11 @@ def promotion_winners(
     return payments.promotion_winners(read_table(spark, data_dir, "payment"), day, step)
 
 
+def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the payments to refund because the same charge was already made at that instant."""
+    return payments.double_charges(read_table(spark, data_dir, "payment"))
+
+
 def rental_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile rentals with payments, showing what is left over on either side."""
     return payments.match_rentals(*read_tables(spark, data_dir, "payment", "rental"))

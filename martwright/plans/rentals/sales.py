@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import format_day_first
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, with_group_totals
 from martwright.operators.ordering import desc
-from martwright.operators.ranking import first_per_key, top_per_key
+from martwright.operators.ranking import first_per_key
 from martwright.plans.rentals.payments import BY_TIME, payment_day
 
 
@@ -75,9 +75,9 @@ def extreme_days(payment: DataFrame, rental: DataFrame) -> DataFrame:
     revenue = payment.groupBy(
         F.col("staff_store_id").alias("store_id"), payment_day().alias("weakest_day")
     ).agg(F.sum("amount").alias("weakest_amount"))
-    busiest = top_per_key(rentals, ["store_id"], [desc("film_count"), "busiest_day"], 1)
-    weakest = top_per_key(revenue, ["store_id"], ["weakest_amount", "weakest_day"], 1)
-    return busiest.join(weakest, "store_id").drop("place")
+    busiest = first_per_key(rentals, ["store_id"], [desc("film_count"), "busiest_day"])
+    weakest = first_per_key(revenue, ["store_id"], ["weakest_amount", "weakest_day"])
+    return busiest.join(weakest, "store_id")
 
 
 def top_customers(payment: DataFrame, rental: DataFrame, customers: DataFrame) -> DataFrame:
@@ -96,9 +96,9 @@ def top_customers(payment: DataFrame, rental: DataFrame, customers: DataFrame) -
         .agg(*(score.alias(name) for name, score in criteria.items()))
         .join(customers, "customer_id", "left")
     )
-    records = scores.groupBy("country").agg(*(F.max(n).alias(f"best_{n}") for n in criteria))
+    records = [F.max(name).alias(f"best_{name}") for name in criteria]
     won = F.array_compact(F.array(*(F.when(F.col(n) == F.col(f"best_{n}"), n) for n in criteria)))
-    return lookup(scores, records, ["country"], match_nulls=True).select(
+    return with_group_totals(scores, ["country"], *records).select(
         "country",
         F.explode(won).alias("criterion"),
         "customer_id",

@@ -35,6 +35,15 @@ SELECT film_id,
 FROM found
 """
 
+FEATURE_POPULARITY = """
+SELECT feature, count(DISTINCT film_id) AS film_count, count(DISTINCT rental_id) AS rental_count,
+       ((rental_count * 200 + film_count) // (2 * film_count) * 0.01)::DECIMAL(18,2)
+           AS rentals_per_film
+FROM (SELECT film_id, unnest(special_features) AS feature FROM film)
+LEFT JOIN rental USING (film_id)
+WHERE feature IS NOT NULL GROUP BY feature
+"""
+
 FEATURE_RENTALS_PER_CUSTOMER = f"""
 SELECT customer_id, count(*) AS film_count FROM {_FEATURED_RENTALS} GROUP BY customer_id
 """
@@ -113,6 +122,14 @@ FROM payment WHERE payment_date >= '2005-08-20' AND payment_date < '2005-08-21'
 QUALIFY payment_number % 100 = 0
 """
 
+DOUBLE_CHARGES = """
+SELECT payment_id, customer_id, payment_date, amount, rental_id,
+       min(payment_id) OVER charge AS original_payment_id, count(*) OVER charge AS charge_count
+FROM payment WHERE amount > 0
+WINDOW charge AS (PARTITION BY customer_id, payment_date, rental_id, amount)
+QUALIFY payment_id > original_payment_id
+"""
+
 RENTAL_PAYMENT_MATCH = """
 SELECT rental_id, payment_id, rental_date, amount,
        CASE WHEN payment_id IS NULL THEN 'unpaid' WHEN rental_date IS NULL THEN 'no_rental'

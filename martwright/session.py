@@ -6,11 +6,19 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
+    "spark.app.name": "martwright",
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A whole job generates more classes than the default cache holds, and streams repeat them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Overflow and division by zero fail a job instead of turning into nulls.
     "spark.sql.ansi.enabled": "true",
@@ -18,20 +26,25 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column expression slows plan building severalfold.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with `DEFAULT_SETTINGS`, overridden by `settings`."""
-    conf = SparkConf().setAppName("martwright")
-    conf.setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Return a session. `SQL_DEFAULTS` apply unless `settings` or the cluster say otherwise."""
+    builder = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_missing(spark, SQL_DEFAULTS)
+    return spark
+
+
+def set_missing(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those defaults that nobody has chosen a value for, and return their keys."""
+    missing = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, defaults[key])
+    return missing
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +78,21 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+    """Apply `step` again and again, yielding each materialized state until the caller stops.
+
+    A state's files are freed once the next one is written; the last one yielded stays.
+    """
+    previous = None
+    while True:
+        folder = scratch_folder(state.sparkSession, "step")
+        state = _write_and_read(step(state), folder.path)
+        if previous:
+            previous.remove()
+        previous = folder
+        yield state
+
+
 def ensure_folder(spark: SparkSession, folder: str) -> None:
     """Create `folder` unless it exists."""
     file_system, path = _resolve(spark, folder)

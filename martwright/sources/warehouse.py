@@ -110,19 +110,30 @@ class Warehouse:
     def _publish(
         self, name: str, folder: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> None:
-        """Point `name` at `folder`. The tables are external, so dropping one deletes no file."""
-        table = self._qualified(name)
-        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        """Point `name` at `folder`: in one step, unless the table's layout changes.
+
+        The tables are external, so dropping one deletes no file.
+        """
+        table, schema, args = self._qualified(name), schema.toNullable(), {"folder": folder}
         ensure_folder(self.spark, folder)
+        if not partition_by and self._is_plain_table(name, schema):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", args)
+            return
+        layout = f"({schema.toDDL()}) USING parquet"
+        if partition_by:
+            layout += f" PARTITIONED BY ({', '.join(partition_by)})"
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(
-            f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) "
-            f"USING parquet {partitioning} LOCATION :folder",
-            args={"folder": folder},
-        )
+        self.spark.sql(f"CREATE TABLE {table} {layout} LOCATION :folder", args)
         if partition_by:
             self.spark.catalog.recoverPartitions(table)
 
+    def _is_plain_table(self, name: str, schema: StructType) -> bool:
+        """Tell whether the table exists with exactly this schema and without partitions."""
+        if not self.exists(name) or self.read(name).schema != schema:
+            return False
+        [(definition,)] = self.spark.sql(f"SHOW CREATE TABLE {self._qualified(name)}").collect()
+        return "PARTITIONED BY" not in definition
+
 
 @dataclass(frozen=True)
 class MaterializedView:

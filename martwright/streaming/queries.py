@@ -7,13 +7,13 @@ resumes where it stopped. The row logic is that of the batch jobs, unchanged.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.dates import whole_seconds
-from martwright.plans.airline.occupancy import passenger_counts, with_free_places
 from martwright.plans.marketing.activity import milestones
 from martwright.plans.personnel import change_log, positions
 from martwright.plans.personnel.projects import CommittedChanges
@@ -22,6 +22,7 @@ from martwright.plans.rentals.sales import daily_sales
 from martwright.sources.folders import ensure_folder, job_folder, materialize
 from martwright.sources.incremental import IncrementalJob, KeyedTable
 from martwright.sources.tables import read_table, read_tables
+from martwright.streaming.boardings import SEATS_SCHEMA, reported_passengers, revised_seats
 from martwright.streaming.inbox import replay
 from martwright.streaming.sinks import append_partitioned, apply_batches, upsert_aggregate
 
@@ -29,7 +30,6 @@ DELIVERIES = 3
 
 MILESTONES_SCHEMA = "client_id bigint, fst_visit_dt date, registration_dt date, is_registration int"
 SALES_SCHEMA = "staff_id bigint, payment_day date, payment_count bigint, day_amount decimal(22,2)"
-SEATS_SCHEMA = "flight_id bigint, passengers bigint, total_places bigint, free_places bigint"
 
 
 def stream_grade_guard(
@@ -49,6 +49,16 @@ def stream_grade_guard(
     return verdicts.select(*positions.VERDICT_REPORT)
 
 
+def stream_position_table(
+    spark: SparkSession, data_dir: str, *, location: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Keep the position table current as inserts, updates and deletes pass the grade guard."""
+    log, folder = read_table(spark, data_dir, "hr_change_log"), job_folder(spark, location)
+    job = positions.PositionTable(folder, materialize(change_log.grades(log).distinct()))
+    _replay_log(change_log.position_statements(log), job, folder, deliveries)
+    return job.positions.read()
+
+
 def stream_salary_audit(
     spark: SparkSession, data_dir: str, *, location: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
@@ -118,12 +128,8 @@ def stream_flight_boardings(
     flights, aircrafts = read_tables(spark, data_dir, "flights", "aircrafts")
 
     def start(passes: DataFrame, checkpoint: str) -> StreamingQuery:
-        return upsert_aggregate(
-            passenger_counts(passes),
-            table,
-            checkpoint,
-            enrich=lambda counts: with_free_places(counts, flights, aircrafts),
-        )
+        revise = partial(revised_seats, flights=flights, aircrafts=aircrafts)
+        return upsert_aggregate(reported_passengers(passes), table, checkpoint, revise)
 
     turn = F.coalesce("boarding_no", F.lit(0))
     _replay(read_table(spark, data_dir, "boarding_passes"), turn, folder, start, deliveries)

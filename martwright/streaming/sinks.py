@@ -6,12 +6,12 @@ Each starts a query that processes what has arrived and then stops, or, given an
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from martwright.session import set_missing
 from martwright.sources.folders import materialized
 from martwright.sources.incremental import IncrementalJob, KeyedTable
 
@@ -35,19 +35,28 @@ def upsert_aggregate(
     aggregate: DataFrame,
     table: KeyedTable,
     checkpoint: str,
-    enrich: Callable[[DataFrame], DataFrame] | None = None,
+    revise: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Merge the groups that each micro-batch changes into `table`, after `enrich` if given."""
+    """Merge the groups that each micro-batch changes into `table`.
+
+    If given, `revise` makes the rows to merge from those groups and the table before the batch.
+    """
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         # Spark's state advances only if the batch is computed in full, even when it is a repeat.
         with materialized(changed) as rows:
-            table.merge(enrich(rows) if enrich else rows, batch_id)
+            table.merge(revise(rows, table.read(before=batch_id)) if revise else rows, batch_id)
 
+    spark = aggregate.sparkSession
     writer = aggregate.writeStream.outputMode("update").foreachBatch(merge)
-    with _unless_set(aggregate.sparkSession, _DISK_STATE):
+    # A query copies the session's settings as it starts, so they are needed only until then.
+    lent = set_missing(spark, _DISK_STATE)
+    try:
         return _start(writer, checkpoint, interval)
+    finally:
+        for key in lent:
+            spark.conf.unset(key)
 
 
 def append_partitioned(
@@ -61,16 +70,3 @@ def append_partitioned(
 def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session some defaults. A query copies the settings as it starts, and keeps them."""
-    lent = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in lent:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in lent:
-            spark.conf.unset(key)

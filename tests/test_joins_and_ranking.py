@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import lookup, salted_join, with_not_in, with_presence
+from martwright.operators.joins import (
+    lookup,
+    not_in,
+    salted_join,
+    with_group_totals,
+    with_presence,
+)
 from martwright.operators.ordering import desc
 from martwright.operators.ranking import (
     first_per_key,
@@ -51,7 +58,13 @@ def test_presence_ignores_repeats_in_the_table(spark):
 def test_not_in_has_three_values(spark, values, expected):
     keys = [1, 2, None]
     rows, others = (table(spark, "k int", [(k,) for k in each]) for each in (keys, values))
-    assert_rows(with_not_in(rows, others, "k", "absent"), zip(keys, expected, strict=True))
+    absent = with_presence(rows, others, ["k"], "found").select("k", not_in(others, "k", "found"))
+    assert_rows(absent, zip(keys, expected, strict=True))
+
+
+def test_group_totals_equal_a_window_without_an_order(scores):
+    windowed = scores.select("*", F.count("v").over(Window.partitionBy("k")))
+    assert_rows(with_group_totals(scores, ["k"], F.count("v")), windowed.collect())
 
 
 def test_a_hot_key_is_split_against_an_aggregate_where_a_plain_join_is_not(spark):

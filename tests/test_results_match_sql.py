@@ -29,6 +29,7 @@ SQL = {
     "stream_committed_changes": personnel.COMMITTED_CHANGES,
     "stream_flight_boardings": airline.FLIGHT_BOARDINGS,
     "stream_grade_guard": personnel.POSITION_GRADE_GUARD,
+    "stream_position_table": personnel.POSITION_TABLE_MERGE,
     "stream_salary_audit": personnel.SALARY_AUDIT_HISTORY,
     "stream_salary_scd4": personnel.SALARY_SCD4_FLAGGED_HISTORY,
     "stream_staff_daily_sales": rentals.STAFF_DAILY_SALES,

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.folders import materialize
 from martwright.operators.joins import lookup
 from martwright.operators.ordering import Order
 from martwright.operators.windows import with_row_number
-from martwright.sources.folders import materialize
 
 
 def with_serial(rows: DataFrame, order: Order, id_column: str) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.folders import iterate, materialize
 from martwright.functions.numbers import whole_quotient
 from martwright.operators.joins import lookup, salted_join
 from martwright.operators.windows import with_row_number
-from martwright.sources.folders import iterate, materialize
 
 _HOPS_PER_WRITE = 3
 _NODES_PER_BLOCK = 64

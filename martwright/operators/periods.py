@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.folders import materialize
 from martwright.functions.dates import month_end, month_number
 from martwright.operators.measures import MaxBefore, Next, RunningSum
 from martwright.operators.ranking import last_per_key
 from martwright.operators.windows import Over, with_windows
-from martwright.sources.folders import materialize
 
 _NEVER = 2**31 - 1
 

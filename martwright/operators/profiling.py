@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.sources.tables import literal_table
-
 # 2**15 registers give a standard error of 0.6% in at most 32 KB per group.
 _SKETCH_BITS = 15
 
@@ -32,7 +30,7 @@ def functional_dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFram
         .agg(*((F.min(name) != F.max(name)).alias(name) for name in columns))
     )
     # Columns without any value still get their rows.
-    listed = literal_table(rows.sparkSession, [(name,) for name in columns], "determinant string")
+    listed = rows.sparkSession.tvf.explode(F.lit(list(columns))).toDF("determinant")
     counts = (
         values.unionByName(listed, allowMissingColumns=True)
         .groupBy("determinant")

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.folders import materialize
 from martwright.functions.numbers import clamp
 from martwright.operators.joins import lookup
-from martwright.sources.folders import materialize
 
 
 def fit_lines(cells: DataFrame, keys: Sequence[str], x: str) -> DataFrame:

@@ -12,12 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.folders import materialize
 from martwright.operators.joins import lookup
 from martwright.operators.measures import MaxBefore, MinBefore
 from martwright.operators.ordering import desc
 from martwright.operators.ranking import last_per_key
 from martwright.operators.windows import Over, with_windows
-from martwright.sources.folders import materialize
 
 CHANGE_OPS = ("insert", "update", "delete")
 CONTROL_OPS = ("savepoint", "rollback_to", "commit")

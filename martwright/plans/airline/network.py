@@ -45,7 +45,7 @@ def with_whole_km(routes: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def range_check(flights: DataFrame, airports: DataFrame, aircrafts: DataFrame) -> DataFrame:
-    """Judge each type on each of its routes: `ok` only if its range exceeds a known distance."""
+    """Check each type on each of its routes: `ok` only if its range exceeds a known distance."""
     served = with_airports(flights.select("aircraft_code", *ROUTE).distinct(), airports)
     distance = F.when(F.col("distance_km") < _SAME_PLACE_KM, 0.0).otherwise(F.col("distance_km"))
     return served.join(aircrafts, "aircraft_code").select(

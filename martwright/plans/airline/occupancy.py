@@ -29,8 +29,8 @@ def ticketed_occupancy(
     flights: DataFrame, ticket_flights: DataFrame, passes: DataFrame, aircrafts: DataFrame
 ) -> DataFrame:
     """Report the seats of every departed flight, counting passes that have a seat and a ticket."""
-    ticketed = seated(passes).join(ticket_flights, LEG, "left_semi")
-    bought = ticketed.groupBy("flight_id").agg(F.count("*").alias("bought_places"))
+    ticketed = seated(passes).groupBy(*LEG).count().join(ticket_flights, LEG, "left_semi")
+    bought = ticketed.groupBy("flight_id").agg(F.sum("count").alias("bought_places"))
     loads = departed(flights).join(bought, "flight_id", "left").fillna({"bought_places": 0})
     return _occupancy(loads, aircrafts)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.folders import scratch_folder
 from martwright.operators.changes import OUTCOME, unmatched_staging, update_from
 from martwright.operators.constraints import (
     REASON,
@@ -17,7 +18,6 @@ from martwright.operators.constraints import (
 from martwright.operators.joins import lookup
 from martwright.operators.ranking import first_per_key
 from martwright.sources.delimited import Dialect, read_delimited, write_delimited
-from martwright.sources.folders import scratch_folder
 from martwright.sources.warehouse import Warehouse
 
 CLIENTS = "clients"

@@ -89,7 +89,7 @@ def spend_by_age_band(
 
 
 def campaign_funnel(campaign_lines: DataFrame, hits: DataFrame, payment: DataFrame) -> DataFrame:
-    """Count each campaign's distinct clients, those who visited, registered or paid, and revenue."""
+    """Count each campaign's clients and those who visited, registered or paid; total revenue."""
     members = campaign_lines.select("utm_campaign", "client_id").dropna(subset=["client_id"])
     behaviour = activity.steps_taken(hits).join(_spending(payment), "client_id", "full")
     return (

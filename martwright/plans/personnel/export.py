@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.folders import scratch_folder
 from martwright.functions.dates import parse_day_first
 from martwright.functions.text import empty_as_null
 from martwright.operators.constraints import REASON, Rule, required, with_reason
 from martwright.sources.delimited import Dialect, read_delimited, write_delimited
-from martwright.sources.folders import scratch_folder
 
 FIELDS = [
     "employee_name",

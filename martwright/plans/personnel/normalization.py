@@ -12,6 +12,7 @@ from functools import cached_property, partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.folders import materialize
 from martwright.operators.constraints import (
     ForeignKey,
     NotNull,
@@ -27,7 +28,6 @@ from martwright.operators.ranking import last_per_key
 from martwright.operators.windows import Over, with_windows
 from martwright.plans.personnel.export import address_parts, name_parts, parse_lines
 from martwright.session import together
-from martwright.sources.folders import materialize
 from martwright.sources.warehouse import Warehouse
 
 ACCEPTED = "export_lines"

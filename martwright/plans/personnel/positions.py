@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.folders import materialize
 from martwright.operators.constraints import (
     REASON,
     Rule,
@@ -19,7 +20,6 @@ from martwright.operators.joins import not_in, with_presence
 from martwright.operators.ranking import last_per_key
 from martwright.operators.transactions import CHANGE_OPS
 from martwright.session import together
-from martwright.sources.folders import materialize
 from martwright.sources.incremental import DELETED, AppendTable, IncrementalJob, KeyedTable
 from martwright.sources.warehouse import Warehouse
 

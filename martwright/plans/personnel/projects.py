@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.folders import materialized
 from martwright.operators.joins import lookup
 from martwright.operators.transactions import (
     commit_points,
@@ -14,7 +15,6 @@ from martwright.operators.transactions import (
 )
 from martwright.plans.personnel.change_log import PROJECT_COLUMNS
 from martwright.session import together
-from martwright.sources.folders import materialized
 from martwright.sources.incremental import DELETED, AppendTable, IncrementalJob, KeyedTable
 from martwright.sources.warehouse import Warehouse
 

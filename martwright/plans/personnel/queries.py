@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.folders import job_folder, materialize
 from martwright.operators.constraints import accepted, refused, require_none
 from martwright.operators.periods import members_at_month_ends, period_breaks
 from martwright.operators.profiling import functional_dependencies
@@ -28,7 +29,6 @@ from martwright.plans.personnel import (
 from martwright.plans.personnel.normalization import PersonnelTables, store_salary_history
 from martwright.plans.personnel.salary_history import AuditedOrders, SalaryDimension, SalaryJob
 from martwright.sources.delimited import number_lines
-from martwright.sources.folders import job_folder, materialize
 from martwright.sources.tables import read_table
 from martwright.sources.warehouse import Warehouse
 

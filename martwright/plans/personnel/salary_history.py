@@ -7,12 +7,12 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.folders import materialized
 from martwright.operators.constraints import REASON, accepted, refused, require_none
 from martwright.operators.history import OLD_VALUE, with_replaced_value, with_superseded_value
 from martwright.operators.ranking import last_per_key
 from martwright.plans.personnel.salaries import judge_replacements, judge_statements
 from martwright.session import together
-from martwright.sources.folders import materialized
 from martwright.sources.incremental import AppendTable, IncrementalJob, KeyedTable
 
 _ORDER = "order_id bigint, emp_id bigint, salary decimal(12,2), effective_from date"

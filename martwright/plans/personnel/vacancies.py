@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.folders import materialize
 from martwright.functions.text import fits_pattern
 from martwright.operators.joins import lookup
 from martwright.operators.patterns import match_patterns
-from martwright.sources.folders import materialize
 
 
 def count_for_title(

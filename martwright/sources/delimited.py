@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from martwright.folders import materialize
 from martwright.operators.joins import lookup
 from martwright.operators.measures import RunningSum
 from martwright.operators.windows import Over, with_windows
-from martwright.sources.folders import materialize
 
 _QUOTE = '"'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwright.folders import NewFolder, finished_writes
 from martwright.operators.changes import conform
 from martwright.operators.ranking import last_per_key
-from martwright.sources.folders import NewFolder, finished_writes
 from martwright.sources.tables import literal_table
 
 DELETED = "is_deleted"

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwright.folders import NewFolder, ensure_folder, job_folder
 from martwright.operators.changes import conform
 from martwright.operators.constraints import REASON
 from martwright.session import together
-from martwright.sources.folders import NewFolder, ensure_folder, job_folder
 
 
 class Warehouse:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from martwright.sources.folders import NewFolder, folder_names
+from martwright.folders import NewFolder, folder_names
 
 _DELIVERY = "delivery_"
 

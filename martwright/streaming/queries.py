@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.folders import ensure_folder, job_folder, materialize
 from martwright.functions.dates import whole_seconds
 from martwright.plans.marketing.activity import milestones
 from martwright.plans.personnel import change_log, positions
 from martwright.plans.personnel.projects import CommittedChanges
 from martwright.plans.personnel.salary_history import AuditedOrders, SalaryDimension
 from martwright.plans.rentals.sales import daily_sales
-from martwright.sources.folders import ensure_folder, job_folder, materialize
 from martwright.sources.incremental import IncrementalJob, KeyedTable
 from martwright.sources.tables import read_table, read_tables
 from martwright.streaming.boardings import SEATS_SCHEMA, reported_passengers, revised_seats

@@ -11,8 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from martwright.folders import materialized
 from martwright.session import set_missing
-from martwright.sources.folders import materialized
 from martwright.sources.incremental import IncrementalJob, KeyedTable
 
 # State that never expires has to live on disk, not on the executors' heaps.

@@ -84,8 +84,8 @@ class MessyTables:
             planned = self.moment(date(2019, 3, 31), date(2019, 4, 9), date(2019, 4, 10))
             delay = timedelta(seconds=self.pick(-1.7, -0.2, 0, 0, 900, 900.5, 7200.1, 7200.9))
             left = self.mostly(planned + delay, None)
-            aircraft = f"T{self.random.randint(0, 6)}"
-            rows.append((flight_id, f"N{flight_id % 7}", aircraft, *self.pick(*routes), planned, left))
+            aircraft, route = f"T{self.random.randint(0, 6)}", self.pick(*routes)
+            rows.append((flight_id, f"N{flight_id % 7}", aircraft, *route, planned, left))
         return rows
 
     def leg(self) -> tuple[str, int]:
@@ -190,13 +190,18 @@ class MessyTables:
 
         def address() -> str | None:
             good = self.pick("Ash, 1 Row", "Ash, 01 Row", "Юг, Studio 2 A, 3 B\r\n", " , 4  ")
-            return spoil(good, "Ash 1 Row", "A, B, 1 Row", "Ash, Loft 1 Row", "Ash, 1 ", "Ash, ٣ Row")
+            bad = ["Ash 1 Row", "A, B, 1 Row", "Ash, Loft 1 Row", "Ash, 1 ", "Ash, ٣ Row"]
+            return spoil(good, *bad)
 
         def day() -> str:
             good = self.pick("31.01.2020", "01.02.2020", "28.02.2020", "29.02.2020", "30.06.2020")
-            bad = ["29.02.2019", "1.02.2020", "2020-02-01", "01.13.2020", "29.02.1500", "01.01.0000"]
-            return self.mostly(good, *bad, "01.02.2020\n", share=0.03)
+            bad = ["29.02.2019", "1.02.2020", "2020-02-01", "01.13.2020", "29.02.1500"]
+            return self.mostly(good, *bad, "01.01.0000", "01.02.2020\n", share=0.03)
 
+        def period() -> str:
+            return f"{day()} - {self.mostly(day(), 'now', share=0.2)}"
+
+        salaries = ["100", "0100", "0", "9999999999"]
         rows = [
             (
                 name(f"Only {self.random.randint(0, 9)}"),
@@ -207,8 +212,8 @@ class MessyTables:
                 spoil(self.mostly(self.pick("Desk", "d" * 51), *AWKWARD_TEXT)),
                 address(),
                 name("Out Sider", "Other Outsider", f"Only {self.random.randint(0, 9)}"),
-                spoil(f"{day()} - {self.mostly(day(), 'now', share=0.2)}", "now - now", f"{day()}-now"),
-                spoil(self.pick("100", "0100", "0", "9999999999"), "1" * 11, "1.5", "-1", "7\n", "٣"),
+                spoil(period(), "now - now", f"{day()}-now"),
+                spoil(self.pick(*salaries), "1" * 11, "1.5", "-1", "7\n", "٣"),
             )
             for _ in range(400)
         ]
@@ -217,7 +222,8 @@ class MessyTables:
     def hr_change_log(self) -> list[dict]:
         rows = [{"target_table": "employee", "emp_id": self.mostly(n, None)} for n in range(14)]
         rows += [{"target_table": "employee", "emp_id": 1}]
-        rows += [{"target_table": "grade_salary", "grade": g} for g in (1, 2, 2, self.pick(3, None))]
+        grades = [1, 2, 2, self.pick(3, None)]
+        rows += [{"target_table": "grade_salary", "grade": grade} for grade in grades]
         rows += [self.salary_statement() for _ in range(350)]
         rows += [self.position_statement() for _ in range(200)]
         rows += [self.vacancy() for _ in range(200)]
@@ -243,7 +249,8 @@ class MessyTables:
         }
 
     def position_statement(self) -> dict:
-        titles = [None, "", "специалист", "спец%", "_пециалист", "%ал%ст", "спе\\циалист", "%", "__"]
+        titles = [None, "", "специалист", "спец%", "_пециалист", "%ал%ст", "спе\\циалист"]
+        titles += ["%", "__"]
         titles += ["Спец%", "спец%\\", "a\\%b", "a%b", "a\\\\b", "a\\b", "ab", "a\nb", "😀_", "a.b"]
         pos_id = self.random.randint(0, 50)
         return {
@@ -278,7 +285,8 @@ class MessyTables:
         ops = ["insert", "insert", "update", "update", "delete", "savepoint", "rollback_to"]
         body = self.random.choices(ops, k=self.pick(2, 6, 10, 40))
         opening = self.pick([], ["begin"], ["savepoint"] * 4, ["insert", *["savepoint"] * 4])
-        ending = self.pick(["commit"], ["commit"], ["commit", "insert", "rollback_to", "commit"], [])
+        overrun = ["commit", "insert", "rollback_to", "commit"]
+        ending = self.pick(["commit"], ["commit"], overrun, [])
         return [step(op) for op in (*opening, *body, *ending)]
 
 

@@ -19,7 +19,10 @@ from martwright.sources.tables import SCHEMAS
 def arrow_table(schema: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """Build a typed table from tuples, or from dicts that leave out their null columns."""
     typed = to_arrow_schema(StructType.fromDDL(schema))
-    records = [r if isinstance(r, Mapping) else dict(zip(typed.names, r, strict=True)) for r in rows]
+    records = [
+        row if isinstance(row, Mapping) else dict(zip(typed.names, row, strict=True))
+        for row in rows
+    ]
     return pa.Table.from_pylist(records, typed)
 
 

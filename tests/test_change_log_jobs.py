@@ -35,7 +35,7 @@ def up_to(statements, seq):
 
 
 def catch_up_with_a_stop(job, statements, failing_table):
-    """Apply a first part, stop halfway through writing a second, then run on the grown log twice."""
+    """Apply one part, stop while writing a second, then run twice on the whole log."""
     job.catch_up(up_to(statements, 2000))
     with mock.patch.object(failing_table, "append", side_effect=OSError), pytest.raises(OSError):
         job.catch_up(up_to(statements, 5000))
@@ -81,8 +81,8 @@ def test_position_table(log, messy_dir, tmp_path):
 
 def test_a_back_dated_order_is_compared_with_the_newest_one(spark, tmp_path):
     def statement(op, order_id, salary, year):
-        order = {"order_id": order_id, "salary": Decimal(salary), "effective_from": date(year, 1, 1)}
-        return {"target_table": "employee_salary", "op": op, "emp_id": 1, **order}
+        order = {"order_id": order_id, "emp_id": 1, "effective_from": date(year, 1, 1)}
+        return {"target_table": "employee_salary", "op": op, "salary": Decimal(salary), **order}
 
     log = small_log(
         spark,

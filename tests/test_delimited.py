@@ -36,7 +36,8 @@ def test_every_spreadsheet_file_has_a_mark_a_header_and_padding(spark, tmp_path)
 def test_fields_are_read_by_position_whatever_the_header_says(spark, tmp_path):
     lines = ["\ufeffИмя;Дата" + ";" * 24, '"A ""B""; C";"";c' + ";" * 23]
     (tmp_path / "export.csv").write_bytes("\r\n".join(lines).encode())
-    assert_rows(export.read_export_files(spark, str(tmp_path)), [('A "B"; C', None, "c", *[None] * 7)])
+    rows = export.read_export_files(spark, str(tmp_path))
+    assert_rows(rows, [('A "B"; C', None, "c", *[None] * 7)])
 
 
 @pytest.mark.parametrize("separators", [9, 24, 26])

@@ -21,7 +21,8 @@ FORECAST_FROM = date(2019, 4, 10)
 
 @pytest.fixture(params=["large", "messy", "empty"])
 def data_dir(request, data_root, messy_dir, empty_dir):
-    return {"large": str(data_root / "sf0.1"), "messy": messy_dir, "empty": empty_dir}[request.param]
+    folders = {"large": str(data_root / "sf0.1"), "messy": messy_dir, "empty": empty_dir}
+    return folders[request.param]
 
 
 def flights_table(spark, outcomes):
@@ -29,7 +30,8 @@ def flights_table(spark, outcomes):
     rows = []
     for flight_id, (day, hour, airport, minutes) in enumerate(outcomes):
         planned = datetime(2019, 4, day, hour)
-        rows.append((flight_id, "N", "T", airport, "Z", planned, planned + timedelta(minutes=minutes)))
+        left = planned + timedelta(minutes=minutes)
+        rows.append((flight_id, "N", "T", airport, "Z", planned, left))
     return table(spark, SCHEMAS["flights"], rows)
 
 

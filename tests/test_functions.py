@@ -54,8 +54,8 @@ def test_patterns_from_data_never_raise(spark):
 
 
 def test_only_real_dates_in_the_exact_form_are_parsed(spark):
-    cases = {"29.02.2020": date(2020, 2, 29), "01.01.0001": date(1, 1, 1)}
-    bad = ["29.02.2019", "29.02.1500", "1.02.2020", "2020-02-01", "01.02.2020\n", "01.01.0000", None]
+    cases = {"29.02.2020": date(2020, 2, 29), "01.01.0001": date(1, 1, 1), None: None}
+    bad = ["29.02.2019", "29.02.1500", "1.02.2020", "2020-02-01", "01.02.2020\n", "01.01.0000"]
     check(spark, ["string"], dates.parse_day_first, cases | dict.fromkeys(bad))
 
 

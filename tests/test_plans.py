@@ -22,7 +22,7 @@ NEVER = ["CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"]
         "department_headcount",
     ],
 )
-def test_questions_about_pairs_are_answered_by_equi_joins_without_broadcast(spark, sample_dir, name):
+def test_questions_about_pairs_need_neither_nested_loops_nor_broadcast(spark, sample_dir, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         plan = final_plan(QUERIES[name](spark, sample_dir))
     assert not [node for node in (*NEVER, "BroadcastExchange") if node in plan]

@@ -10,8 +10,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from martwright.folders import CHECKPOINT_SETTING, materialize, materialized, shared_folder
 from martwright.operators.constraints import Rule, guarded
-from martwright.sources.folders import CHECKPOINT_SETTING, materialize, materialized, shared_folder
 from martwright.sources.incremental import AppendTable, KeyedTable
 from martwright.sources.warehouse import MaterializedView, Warehouse
 from tests.support import assert_rows, table

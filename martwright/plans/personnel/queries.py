@@ -7,6 +7,7 @@ only the statements that the log has gained since.
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from martwright.plans.personnel import (
     vacancies,
 )
 from martwright.plans.personnel.normalization import PersonnelTables, store_salary_history
+from martwright.plans.personnel.salary_edits import update_salaries
 from martwright.plans.personnel.salary_history import AuditedOrders, SalaryDimension, SalaryJob
 from martwright.sources.delimited import number_lines
 from martwright.sources.tables import read_table
@@ -182,6 +184,17 @@ def salary_scd4_history(
     return _caught_up(SalaryDimension, spark, data_dir, location, strict).history.read()
 
 
+def salary_floor_raise(
+    spark: SparkSession, data_dir: str, *, floor: Decimal = Decimal("40000")
+) -> DataFrame:
+    """Try out a minimum salary on a copy of the salary dimension, and list the raises it logs."""
+    job = _caught_up(SalaryDimension, spark, data_dir, location=None, strict=False)
+    batch_id = max(job.history.batches(), default=0) + 1
+    update_salaries(job, F.lit(floor), F.col("salary") < floor, batch_id)
+    raises = job.history.read_folders([job.history.batches()[batch_id]])
+    return raises.drop("seq", "last_update")
+
+
 def salary_change_rejects(
     spark: SparkSession, data_dir: str, *, location: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -273,6 +273,12 @@ SELECT DISTINCT ON (emp_id) emp_id, order_id, salary, effective_from, seq AS las
 FROM replacements ORDER BY emp_id, seq DESC
 """
 
+SALARY_FLOOR_RAISE = f"""
+SELECT emp_id, salary AS salary_old, 40000::DECIMAL(12,2) AS salary_new,
+       (40000 - salary)::DECIMAL(13,2) AS difference
+FROM ({SALARY_SCD4_CURRENT}) WHERE salary < 40000
+"""
+
 SALARY_SCD4_HISTORY = f"""
 WITH {_REPLACEMENTS}
 SELECT seq, emp_id, lag(salary, 1, 0) OVER (PARTITION BY emp_id ORDER BY seq) AS salary_old,

@@ -6,20 +6,20 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from decimal import Decimal, InvalidOperation
 
-from martwright.operators.constraints import ConstraintViolation
 from martwright.registry import QUERIES
 from martwright.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one query, and save its result or show the first rows."""
+    """Run one query and save or show its result. Exit with an error if the job refuses."""
     options = vars(build_parser().parse_args(arguments))
     query, data_dir, output = (options.pop(name) for name in ("query", "data_dir", "output"))
     try:
         result = QUERIES[query](build_session(), data_dir, **options)
-    except ConstraintViolation as violation:
-        raise SystemExit(str(violation)) from violation
+    except ValueError as refusal:
+        raise SystemExit(str(refusal)) from refusal
     if output:
         result.write.parquet(output)
     else:
@@ -56,7 +56,16 @@ def _form(default: object) -> dict[str, object]:
             return {"nargs": "+"}
         case date():
             return {"type": date.fromisoformat}
+        case Decimal():
+            return {"type": _amount}
         case None:
             return {"type": str}
         case _:
             return {"type": type(default)}
+
+
+def _amount(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise argparse.ArgumentTypeError(f"not an amount: {text}") from None

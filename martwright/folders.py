@@ -39,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
-        return configured.rstrip("/")
+        return configured
     if context.master.startswith("local"):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
@@ -47,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, prefix: str) -> NewFolder:
     """Return a new folder on shared storage that lasts until the application ends."""
-    run_folder = f"{shared_folder(spark)}/{_RUN_FOLDER}"
+    run_folder = _in_full(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
     file_system, path = _resolve(spark, run_folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
@@ -56,7 +56,7 @@ def scratch_folder(spark: SparkSession, prefix: str) -> NewFolder:
 
 def job_folder(spark: SparkSession, location: str | None) -> str:
     """Return the folder for a job's tables: `location`, or a scratch folder if none is given."""
-    return location.rstrip("/") if location else scratch_folder(spark, "job").path
+    return _in_full(spark, location) if location else scratch_folder(spark, "job").path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -78,19 +78,19 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
-    """Apply `step` again and again, yielding each materialized state until the caller stops.
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame | None]) -> DataFrame:
+    """Apply `step` until it returns None, and return the last state.
 
-    A state's files are freed once the next one is written; the last one yielded stays.
+    Each new state is materialized, and the files of the one that it replaces are freed.
     """
     previous = None
-    while True:
+    while (following := step(state)) is not None:
         folder = scratch_folder(state.sparkSession, "step")
-        state = _write_and_read(step(state), folder.path)
+        state = _write_and_read(following, folder.path)
         if previous:
             previous.remove()
         previous = folder
-        yield state
+    return state
 
 
 def ensure_folder(spark: SparkSession, folder: str) -> None:
@@ -117,6 +117,12 @@ def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _in_full(spark: SparkSession, location: str) -> str:
+    """Spell out scheme and root, since the catalog reads a relative path unlike the writers do."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def _resolve(spark: SparkSession, location: str):
     """Return Hadoop's file system and path objects, so that any storage Spark can read works."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

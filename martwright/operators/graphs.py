@@ -10,7 +10,6 @@ from martwright.functions.numbers import whole_quotient
 from martwright.operators.joins import lookup, salted_join
 from martwright.operators.windows import with_row_number
 
-_HOPS_PER_WRITE = 3
 _NODES_PER_BLOCK = 64
 
 
@@ -18,19 +17,24 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     """Return `(source, target, length)` for all different nodes that a chain of `links` joins.
 
     `links` has those three columns, leads one way, and has no negative length. Only paths that
-    just became shorter are extended, until none does, so chains may have any number of links.
+    just became shorter are extended, until none does, so chains may have any number of links. While
+    such paths outnumber the links they gain one link per pass. After that they gain a whole known
+    path, which doubles their reach and costs no more than an ordinary pass can.
     """
     apart = links.where(F.col("source") != F.col("target"))
     links = materialize(apart.groupBy("source", "target").agg(F.min("length").alias("length")))
-    onward = links.toDF("target", "next", "step")
+    link_count = links.count()
 
-    def several_hops(paths: DataFrame) -> DataFrame:
-        for _ in range(_HOPS_PER_WRITE):
-            paths = _extend(paths, onward)
-        return paths
+    def step(paths: DataFrame) -> DataFrame | None:
+        improved = paths.where("improved")
+        count = improved.count()
+        if count == 0:
+            return None
+        if count > link_count:
+            return _keep_best(paths, salted_join(improved, _onward(links), ["target"], "source"))
+        return _keep_best(paths, salted_join(_onward(paths), improved, ["target"], "next"))
 
-    states = iterate(links.withColumn("improved", F.lit(True)), several_hops)
-    return next(paths for paths in states if paths.where("improved").isEmpty()).drop("improved")
+    return iterate(links.withColumn("improved", F.lit(True)), step).drop("improved")
 
 
 def node_pairs(nodes: DataFrame) -> DataFrame:
@@ -56,13 +60,9 @@ def resolve_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     passes. A pass that brings no node to a root leaves only those that never get there.
     """
     # `top` is the highest ancestor found so far, `depth` links up, and `above` is its parent.
-    start = nodes.select(key, key, F.lit(0).cast("bigint"), parent)
-    is_open, open_before = F.col("above").isNotNull(), None
-    for state in iterate(materialize(start.toDF("node", "top", "depth", "above")), _jump):
-        open_now = state.where(is_open).count()
-        if open_now in (0, open_before):
-            break
-        open_before = open_now
+    start = nodes.select(key, key, F.lit(0).cast("bigint"), parent, F.lit(True))
+    state = iterate(materialize(start.toDF("node", "top", "depth", "above", "progress")), _jump)
+    is_open = F.col("above").isNotNull()
     return state.select(
         F.col("node").alias(key),
         F.when(~is_open, F.col("top")).alias("root"),
@@ -70,11 +70,14 @@ def resolve_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     )
 
 
-def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
-    """Add one link to every path that has just improved, and keep the best path per pair."""
+def _onward(paths: DataFrame) -> DataFrame:
+    return paths.select("source", "target", "length").toDF("target", "next", "step")
+
+
+def _keep_best(paths: DataFrame, continued: DataFrame) -> DataFrame:
+    """Keep the shortest of each pair's known and `continued` paths, and flag those that are new."""
     longer = (
-        salted_join(paths.where("improved"), onward, ["target"], spread_by="source")
-        .where(F.col("source") != F.col("next"))
+        continued.where(F.col("source") != F.col("next"))
         .select("source", "next", F.col("length") + F.col("step"))
         .toDF("source", "target", "offer")
     )
@@ -89,13 +92,17 @@ def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
     )
 
 
-def _jump(state: DataFrame) -> DataFrame:
+def _jump(state: DataFrame) -> DataFrame | None:
     """Append to each open chain the chain of the node above it, or close it if there is none."""
-    upper = state.toDF("above", "upper_top", "upper_depth", "upper_above")
-    longer = lookup(state.where(F.col("above").isNotNull()), upper, ["above"]).select(
+    is_open = F.col("above").isNotNull()
+    if not state.agg(F.bool_or(is_open) & F.bool_or("progress")).first()[0]:
+        return None
+    upper = state.drop("progress").toDF("above", "upper_top", "upper_depth", "upper_above")
+    longer = lookup(state.where(is_open), upper, ["above"]).select(
         "node",
         F.coalesce("upper_top", "top"),
         F.coalesce(F.col("depth") + 1 + F.col("upper_depth"), "depth"),
         "upper_above",
+        F.col("upper_above").isNull(),
     )
-    return state.where(F.col("above").isNull()).union(longer)
+    return state.where(~is_open).withColumn("progress", F.lit(False)).union(longer)

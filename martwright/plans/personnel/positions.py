@@ -89,10 +89,9 @@ class PositionTable(IncrementalJob):
     def __init__(self, location: str, grades: DataFrame) -> None:
         self.spark = grades.sparkSession
         self.grades = grades
-        self.positions = KeyedTable(
-            self.spark, f"{location}/positions", POSITION_SCHEMA, ["pos_id"]
-        )
-        self.quarantine = AppendTable(self.spark, f"{location}/quarantine", QUARANTINE_SCHEMA)
+        folder = f"{location}/positions"
+        self.positions = KeyedTable(self.spark, folder, POSITION_SCHEMA, ["pos_id"])
+        self.quarantine = AppendTable(self.spark, f"{folder}_refused", QUARANTINE_SCHEMA)
         self.tables = [self.positions, self.quarantine]
 
     def apply(self, statements: DataFrame, batch_id: int) -> None:

@@ -1,7 +1,8 @@
 """Entry points for the personnel jobs, over the source tables in a folder.
 
 The jobs that replay the change log are incremental: run again with the same `location`, they apply
-only the statements that the log has gained since.
+only the statements that the log has gained since. A statement is judged once, against the
+employees and grades known at that time.
 """
 
 from __future__ import annotations

@@ -30,15 +30,17 @@ class SalaryJob(IncrementalJob):
     row is stamped with its statement's time, not the clock's, so that a rerun gives the same rows.
     """
 
+    name: str
     key: str
 
     def __init__(self, location: str, employees: DataFrame, *, strict: bool = False) -> None:
         self.spark = employees.sparkSession
         self.employees = employees
         self.strict = strict
-        self.salaries = KeyedTable(self.spark, f"{location}/salaries", SALARY_SCHEMA, [self.key])
-        self.history = AppendTable(self.spark, f"{location}/history", HISTORY_SCHEMA)
-        self.quarantine = AppendTable(self.spark, f"{location}/quarantine", QUARANTINE_SCHEMA)
+        folder = f"{location}/{self.name}"
+        self.salaries = KeyedTable(self.spark, folder, SALARY_SCHEMA, [self.key])
+        self.history = AppendTable(self.spark, f"{folder}_history", HISTORY_SCHEMA)
+        self.quarantine = AppendTable(self.spark, f"{folder}_refused", QUARANTINE_SCHEMA)
         self.tables = [self.salaries, self.history, self.quarantine]
 
     def apply(self, statements: DataFrame, batch_id: int) -> None:
@@ -82,6 +84,7 @@ class AuditedOrders(SalaryJob):
     newest order so far, and an employee's first order with 0.
     """
 
+    name = "salary_orders"
     key = "order_id"
 
     def _judge(self, statements: DataFrame, stored: DataFrame) -> DataFrame:
@@ -99,6 +102,7 @@ class SalaryDimension(SalaryJob):
     The latest statement wins, even if it is dated earlier than the row that it replaces.
     """
 
+    name = "current_salary"
     key = "emp_id"
 
     def flagged_history(self) -> DataFrame:

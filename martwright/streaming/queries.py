@@ -1,7 +1,7 @@
 """Entry points that replay a source table as a stream and return the table that it maintains.
 
-The inbox, the checkpoint and the tables lie under `location`. Run again with the same one, a job
-resumes where it stopped. The row logic is that of the batch jobs, unchanged.
+A stream's inbox, checkpoint and tables lie under a `location` of its own. Run again with the same
+one, it resumes where it stopped. The row logic is shared with the batch jobs.
 """
 
 from __future__ import annotations

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -42,6 +43,19 @@ def test_a_table_can_be_replaced_from_itself_and_with_other_columns(spark, wareh
     assert before.count() == 3
 
 
+def test_a_warehouse_may_lie_at_a_relative_path_with_odd_characters(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "Ann's 100% mart"))
+    warehouse.replace("numbers", spark.range(1))
+    assert_rows(warehouse.replace("numbers", spark.range(5, 6)), [(5,)])
+    assert list(tmp_path.rglob("*.parquet"))
+
+
+def test_a_partitioned_table_can_become_a_plain_one(spark, warehouse):
+    rows = spark.range(2).withColumn("part", F.lit("a"))
+    assert_rows(warehouse.replace("numbers", rows, partition_by=["part"]), rows.collect())
+    assert_rows(warehouse.replace("numbers", rows.limit(1)), [(0, "a")])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.replace("numbers", spark.range(2))
     bad = guarded(spark.range(50), [Rule("small", F.col("id") < 40)])

@@ -105,11 +105,10 @@ def folder_names(spark: SparkSession, parent: str, prefix: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.globStatus(pattern) or []]
 
 
-def finished_writes(spark: SparkSession, parent: str) -> list[str]:
-    """Return the sorted names of the folders in `parent` that Spark has written completely."""
-    file_system, markers = _resolve(spark, f"{parent}/*/_SUCCESS")
-    found = file_system.globStatus(markers) or []
-    return sorted(marker.getPath().getParent().getName() for marker in found)
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Tell whether Spark has finished writing `folder`."""
+    file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")
+    return file_system.exists(marker)
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:

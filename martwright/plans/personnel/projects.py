@@ -43,7 +43,7 @@ class CommittedChanges(IncrementalJob):
         self.spark = spark
         self.released = AppendTable(spark, f"{location}/released", RELEASED_SCHEMA)
         self.waiting = KeyedTable(spark, f"{location}/waiting", WAITING_SCHEMA, ["seq"])
-        self.ended = AppendTable(spark, f"{location}/ended", "txn_id bigint")
+        self.ended = KeyedTable(spark, f"{location}/ended", "txn_id bigint", ["txn_id"])
         self.tables = [self.released, self.waiting, self.ended]
 
     def apply(self, statements: DataFrame, batch_id: int) -> None:
@@ -55,7 +55,7 @@ class CommittedChanges(IncrementalJob):
                 self.spark,
                 lambda: self.released.append(surviving_changes(committed), batch_id),
                 lambda: self.waiting.merge(waiting, batch_id),
-                lambda: self.ended.append(steps.where(seq == commit_seq), batch_id),
+                lambda: self.ended.merge(steps.where(seq == commit_seq), batch_id),
             )
 
     def _live_steps(self, statements: DataFrame, batch_id: int) -> DataFrame:

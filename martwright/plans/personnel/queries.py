@@ -190,10 +190,9 @@ def salary_floor_raise(
 ) -> DataFrame:
     """Try out a minimum salary on a copy of the salary dimension, and list the raises it logs."""
     job = _caught_up(SalaryDimension, spark, data_dir, location=None, strict=False)
-    batch_id = max(job.history.batches(), default=0) + 1
-    update_salaries(job, F.lit(floor), F.col("salary") < floor, batch_id)
-    raises = job.history.read_folders([job.history.batches()[batch_id]])
-    return raises.drop("seq", "last_update")
+    loaded = max(job.history.batches(), default=0)
+    update_salaries(job, F.lit(floor), F.col("salary") < floor, batch_id=loaded + 1)
+    return job.history.read(after=loaded).drop("seq", "last_update")
 
 
 def salary_change_rejects(

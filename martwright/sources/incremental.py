@@ -10,13 +10,14 @@ be a batch ahead of another. A table has one writer at a time.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.folders import NewFolder, finished_writes
+from martwright.folders import NewFolder, folder_names, is_complete
 from martwright.operators.changes import conform
 from martwright.operators.ranking import last_per_key
 from martwright.sources.tables import literal_table
@@ -33,24 +34,31 @@ class AppendTable:
         self.location = location
         self.schema = schema
 
-    def batches(self, before: int | None = None) -> dict[int, str]:
-        """Return the folder of each complete batch, in order of their ids."""
-        names = finished_writes(self.spark, self.location)
-        folders = {int(name.split("_")[1]): f"{self.location}/{name}" for name in names}
-        return {n: folders[n] for n in sorted(folders) if before is None or n < before}
+    def batches(self, after: float = -inf, before: float = inf) -> dict[int, str]:
+        """Return the folder of each complete batch between two ids, oldest first."""
+        return dict(sorted(self.newest_first(after, before)))
+
+    def newest_first(self, after: float = -inf, before: float = inf) -> Iterator[tuple[int, str]]:
+        """Yield the same ids and folders backward, looking into each only when it is reached."""
+        names = folder_names(self.spark, self.location, "batch_")
+        for batch_id, name in sorted(((int(n.split("_")[1]), n) for n in names), reverse=True):
+            folder = f"{self.location}/{name}"
+            if after < batch_id < before and is_complete(self.spark, folder):
+                yield batch_id, folder
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the table's columns of `rows` as this batch, unless it is stored already."""
-        if batch_id in self.batches():
+        attempts = folder_names(self.spark, self.location, f"batch_{batch_id}_")
+        if any(is_complete(self.spark, f"{self.location}/{name}") for name in attempts):
             return
         schema = StructType.fromDDL(self.schema)
         writer = conform(rows.select(*schema.names), schema).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(NewFolder(self.spark, self.location, f"batch_{batch_id}").path)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """Return the rows of all batches, or of those with an id below `before`."""
-        return self.read_folders(self.batches(before).values())
+    def read(self, after: float = -inf, before: float = inf) -> DataFrame:
+        """Return the rows of all batches, or of those between two ids."""
+        return self.read_folders(self.batches(after, before).values())
 
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         """Return the rows of some of the folders that `batches` lists."""
@@ -94,17 +102,15 @@ class KeyedTable:
         if len(folders) > self._snapshot_every:
             self._snapshots.append(self._fold(folders), batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: float = inf) -> DataFrame:
         """Return the table as it is now, or as it was just before batch `before`."""
         return self._fold(self._folders(before)).drop(DELETED, _BATCH)
 
-    def _folders(self, before: int | None) -> list[str]:
+    def _folders(self, before: float) -> list[str]:
         """The newest snapshot, if any, and the changes since, oldest first."""
-        snapshots, changes = self._snapshots.batches(before), self._changes.batches(before)
-        if not snapshots:
-            return list(changes.values())
-        newest = max(snapshots)
-        return [snapshots[newest], *(folder for n, folder in changes.items() if n > newest)]
+        taken_at, snapshot = next(self._snapshots.newest_first(before=before), (-inf, None))
+        changes = list(self._changes.batches(taken_at, before).values())
+        return [snapshot, *changes] if snapshot else changes
 
     def _fold(self, folders: Sequence[str]) -> DataFrame:
         rows = self._changes.read_folders(folders[:1])

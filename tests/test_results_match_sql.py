@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
+from martwright.operators.slicing import MIN_SLICE_ROWS_SETTING
 from martwright.plans.airline import sql as airline
 from martwright.plans.marketing import sql as marketing
 from martwright.plans.personnel import sql as personnel
@@ -12,6 +15,13 @@ from martwright.plans.rentals import sql as rentals
 from martwright.registry import QUERIES
 from tests.support import assert_matches_sql, settings
 
+# The fixtures that hold source tables, each with the session settings to read them under.
+TABLES = {
+    "sample_dir": {},
+    "messy_dir": {MIN_SLICE_ROWS_SETTING: 6, "spark.sql.session.timeZone": "Europe/Berlin"},
+    "empty_dir": {},
+}
+
 ESTIMATES = {"approx_daily_active_clients", "approx_delay_quantiles", "departure_delay_model"}
 
 SQL = {
@@ -49,17 +59,24 @@ def test_the_comparison_notices_a_wrong_result(spark, sample_dir, wrong):
         assert_matches_sql(cities, wrong.format(airline.MULTI_AIRPORT_CITIES), sample_dir)
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), SQL[name], sample_dir)
+@pytest.fixture(scope="module", params=TABLES)
+def comparisons(request, spark) -> dict[str, Future]:
+    """Compare all selected queries on one set of tables, several at a time since each is tiny."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+        and item.callspec.params["comparisons"] == request.param
+    ]
 
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
 
-@pytest.mark.parametrize("name", SQL)
-def test_messy_tables_in_slices_and_another_time_zone(spark, messy_dir, tiny_slices, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
-        assert_matches_sql(QUERIES[name](spark, messy_dir), SQL[name], messy_dir)
+    with settings(spark, TABLES[request.param]), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), SQL[name], empty_dir)
+def test_query(comparisons, name):
+    comparisons[name].result()

@@ -79,10 +79,13 @@ def spend_by_age_band(
     campaign_lines: DataFrame, aged_clients: DataFrame, payment: DataFrame
 ) -> DataFrame:
     """Rank the age bands by what they paid. As in the mart, a client counts once per line."""
+    paid = F.sum(F.col("total_payment_amount") * F.col("count")).cast("decimal(32,2)")
     totals = (
-        lookup(campaign_lines, _profiles(aged_clients, payment), ["client_id"], "inner")
+        campaign_lines.groupBy("client_id")
+        .count()
+        .join(_profiles(aged_clients, payment), "client_id")
         .groupBy("category")
-        .agg(F.sum("total_payment_amount").alias("total_paid"))
+        .agg(paid.alias("total_paid"))
     )
     bands_and_unknown = len(AGE_BANDS) + 1
     return top_rows(totals, [desc("total_paid"), "category"], bands_and_unknown)

@@ -93,7 +93,7 @@ class Warehouse:
     def drop(self, name: str) -> None:
         """Drop the table if it exists, and free the files that this object wrote for it alone.
 
-        Files from earlier runs are left to the storage's own retention.
+        Files from earlier runs stay where they are.
         """
         self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
         for folder in self._written.pop(name, []):

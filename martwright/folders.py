@@ -111,6 +111,20 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file, which appears under its name only when complete and replaces none."""
+    parent, _, name = location.rpartition("/")
+    file_system, target = _resolve(spark, location)
+    _, draft = _resolve(spark, f"{parent}/.{name}.{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    if file_system.exists(target) or not file_system.rename(draft, target):
+        raise FileExistsError(f"Could not create {location}.")
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

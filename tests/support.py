@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from martwright.sources.tables import SCHEMAS
-
 
 def arrow_table(schema: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """Build a typed table from tuples, or from dicts that leave out their null columns."""
@@ -42,11 +40,9 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the source tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

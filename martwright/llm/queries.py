@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm import decontamination, exact_dedup, simhash, url_filter, warc
+from martwright.llm import (
+    decontamination,
+    exact_dedup,
+    packing,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+    token_files,
+    toxicity,
+    url_filter,
+    warc,
+)
 from martwright.llm.tables import read_table
+from martwright.llm.tokenizing import TokenEncoder
 from martwright.llm.url_filter import ALLOW, BLOCK, ListedRule
 
 LISTED_RULES = (
@@ -16,6 +30,9 @@ LISTED_RULES = (
     ListedRule(ALLOW, "com", "/fr/"),
     ListedRule(BLOCK, "com", "/de/"),
 )
+TOXICITY_THRESHOLD = 0.3
+TOKENIZER_NAME = "word_bpe_49k.json"
+END_OF_DOCUMENT_ID = 2
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +46,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(pages, LISTED_RULES, url_filter.mine_rules(labelled))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels the model has not seen."""
+    score = toxicity_model(spark, data_dir).score("text")
+    return (
+        read_table(spark, data_dir, "documents")
+        .select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+        .withColumn("predicted", (F.col("score") >= TOXICITY_THRESHOLD).cast("int"))
+    )
+
+
 def archive_pages(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """Write all pages to compressed WARC files, and list the records read back from them."""
     folder = warc.write_archives(read_table(spark, data_dir, "pages"), location)
@@ -43,14 +70,56 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("doc_id", digits, "component_id")
 
 
+def stored_tokens(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    tokenizer_file: str | None = None,
+) -> DataFrame:
+    """Write all documents as token files, and list their places and checksums as read back."""
+    documents = read_table(spark, data_dir, "documents")
+    encoder = token_encoder(spark, tokenizer_file)
+    folder = token_files.write_token_files(documents, encoder, location)
+    stored = token_files.read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", _ids_checksum())
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the 50-byte strings that an earlier document has, and digest what is left of each."""
+    cut = suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Pack all documents into sequences of 4,096 tokens, and list where every piece went."""
+    documents = read_table(spark, data_dir, "documents")
+    return piece_listing(packing.pack_documents(documents, token_encoder(spark, tokenizer_file)))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which of its exact copies stays, and how many there are."""
     return exact_dedup.exact_copies(read_table(spark, data_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every run of 35 words that occurs twice, and digest what is left of each document."""
+    cut = substring_dedup.remove_repeated_windows(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that come from benchmark items, and digest the items' ids."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents = read_table(spark, data_dir, "documents")
+    benchmark = read_table(spark, data_dir, "benchmark")
     return decontamination.find_contamination(documents, benchmark).select(
         "doc_id",
         "n_words",
@@ -59,3 +128,30 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Train on the labelled documents, leaving out a quarter of the ids for evaluation."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return toxicity.train_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def token_encoder(spark: SparkSession, tokenizer_file: str | None = None) -> TokenEncoder:
+    """Load a tokenizer; by default `TOKENIZER_NAME` from the folder that TOKENIZER_DIR names."""
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+    return TokenEncoder(spark, path, END_OF_DOCUMENT_ID)
+
+
+def piece_listing(pieces: DataFrame, *more: str) -> DataFrame:
+    """Describe packed pieces by their place and a checksum of their ids, then `more` columns."""
+    return pieces.select(
+        "doc_id", "start", "length", _ids_checksum(), "doc_tokens", "sequence_id", "offset", *more
+    )
+
+
+def _ids_checksum() -> Column:
+    return F.crc32("token_ids").alias("ids_crc32")
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

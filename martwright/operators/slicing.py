@@ -35,22 +35,34 @@ _EXACT_JSON = {
 Cuts = Mapping[int, Sequence[str]]
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], position: Column, row_count: int) -> Cuts:
-    """Choose values of `position` that cut each group with more than one slice's worth of rows."""
-    least = _MIN_GROUP_SLICE_ROWS if keys else _MIN_TABLE_SLICE_ROWS
-    slice_rows = _slice_rows(rows.sparkSession, row_count, least)
-    if row_count <= slice_rows:
-        return {}
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    described = rows.withColumn(_GROUP, _group_hash(keys)).select(_GROUP, _point(position))
-    turn = F.row_number().over(Window.partitionBy(_GROUP).orderBy(_POINT))
-    points = described.sample(stride / slice_rows, seed=0).select(
-        _GROUP, turn.alias("_turn"), F.to_json(_POINT, _EXACT_JSON)
-    )
-    cuts: dict[int, list[str]] = {}
-    # One row per slice, so about `_MAX_SLICES` at most.
-    for group, _, point in sorted(points.where(F.col("_turn") % stride == 0).collect()):
-        known = cuts.setdefault(group, [])
+def find_cuts(
+    rows: DataFrame, orders: Sequence[tuple[Sequence[str], Column]], row_count: int
+) -> list[Cuts]:
+    """For each pair of keys and position, choose values that cut the groups too large for a slice.
+
+    One sample serves all the orders.
+    """
+    least = [_MIN_GROUP_SLICE_ROWS if keys else _MIN_TABLE_SLICE_ROWS for keys, _ in orders]
+    sizes = [_slice_rows(rows.sparkSession, row_count, each) for each in least]
+    cuts: list[dict[int, list[str]]] = [{} for _ in orders]
+    needed = {number: order for number, order in enumerate(orders) if row_count > sizes[number]}
+    if not needed:
+        return cuts
+    share = min(1.0, _SAMPLES_PER_SLICE / min(sizes))
+    number = F.col("_order")
+    points = {
+        f"{_POINT}_{n}": F.when(number == n, _point(_group_hash(keys), position))
+        for n, (keys, position) in needed.items()
+    }
+    sample = rows.sample(share, seed=0).withColumn("_order", F.explode(F.lit(list(needed))))
+    group = F.coalesce(*(F.col(name)[_GROUP] for name in points))
+    turn = F.row_number().over(Window.partitionBy(number, group).orderBy(*points))
+    text = F.coalesce(*(F.to_json(name, _EXACT_JSON) for name in points))
+    numbered = sample.withColumns(points).select(number, group, turn.alias("_turn"), text)
+    stride = F.lit([round(size * share) for size in sizes])[number]
+    # One row per slice, so about `_MAX_SLICES` per order at most.
+    for n, group_hash, _, point in sorted(numbered.where(F.col("_turn") % stride == 0).collect()):
+        known = cuts[n].setdefault(group_hash, [])
         if point not in known[-1:]:
             known.append(point)
     return cuts
@@ -68,7 +80,7 @@ def with_slice(rows: DataFrame, keys: Sequence[str], position: Column, cuts: Cut
     """
     entries = [cut for group in sorted(cuts) for cut in (json.dumps({_GROUP: group}), *cuts[group])]
     located = rows.withColumn(_GROUP, _group_hash(keys))
-    located = located.withColumn(_POINT, F.when(_is_cut(cuts), _point(position)))
+    located = located.withColumn(_POINT, F.when(_is_cut(cuts), _point(F.col(_GROUP), position)))
     point_type = located.schema[_POINT].dataType
     point, index, last_cut = F.col(_POINT), F.col("_index"), F.col("_last_cut")
 
@@ -120,5 +132,5 @@ def _is_cut(cut_groups: Iterable[int]) -> Column:
     return F.expr(f"{_GROUP} IN ({', '.join(f'{group}L' for group in cut_groups)})")
 
 
-def _point(position: Column) -> Column:
-    return F.struct(_GROUP, position.alias("position")).alias(_POINT)
+def _point(group: Column, position: Column) -> Column:
+    return F.struct(group.alias(_GROUP), position.alias("position"))

@@ -10,7 +10,7 @@ per slice. The table itself is shuffled once per window, as it would be anyway.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,7 +25,6 @@ from martwright.operators.slicing import (
     split_by_size,
     with_slice,
 )
-from martwright.session import together
 
 
 class Over:
@@ -48,12 +47,8 @@ def with_windows(rows: DataFrame, *windows: Over) -> DataFrame:
     more for their summaries. So `rows` must be deterministic, and is best materialized first if it
     is costly to compute.
     """
-    row_count = rows.count()
-    searches = [
-        partial(find_cuts, rows, window.keys, sort_value(rows, window.order), row_count)
-        for window in windows
-    ]
-    cuts = dict(zip(windows, together(rows.sparkSession, *searches), strict=True))
+    orders = [(window.keys, sort_value(rows, window.order)) for window in windows]
+    cuts = dict(zip(windows, find_cuts(rows, orders, rows.count()), strict=True))
 
     def add(result: DataFrame, window: Over) -> DataFrame:
         if not cuts[window]:

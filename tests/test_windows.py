@@ -106,7 +106,7 @@ def test_only_the_hot_group_is_cut_and_its_slices_are_even(spark):
     rows = spark.range(300_000).withColumn("k", key)
     position = sort_value(rows, ["id"])
     with settings(spark, {MIN_SLICE_ROWS_SETTING: 5000}):
-        cuts = find_cuts(rows, ["k"], position, 300_000)
+        (cuts,) = find_cuts(rows, [(["k"], position)], 300_000)
     sizes = with_slice(rows, ["k"], position, cuts).groupBy("k", SLICE).count()
     assert len(cuts) == 1
     assert sizes.agg(F.max("count")).first()[0] < 12_000

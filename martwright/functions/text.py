@@ -41,6 +41,16 @@ def has_wildcard(pattern: Column) -> Column:
     return _unescaped_part(pattern).rlike("[%_]")
 
 
+def is_open_ended(pattern: Column) -> Column:
+    """Tell whether a LIKE pattern holds an unescaped `%`, so that its matches vary in length."""
+    return _unescaped_part(pattern).contains("%")
+
+
+def least_length(pattern: Column) -> Column:
+    """Return the number of characters in the shortest text that a LIKE pattern matches."""
+    return F.length(F.regexp_replace(pattern, f"{_ESCAPED_CHARACTER}|%", "$1"))
+
+
 def literal_runs(pattern: Column) -> Column:
     """Return the stretches of plain text between a LIKE pattern's wildcards, unescaped."""
     runs = F.regexp_extract_all(pattern, F.lit(_LITERAL_RUN), 0)

@@ -11,6 +11,7 @@ from martwright.operators.joins import lookup, salted_join
 from martwright.operators.windows import with_row_number
 
 _NODES_PER_BLOCK = 64
+_TASKS_PER_NODE = 16
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
@@ -31,8 +32,10 @@ def shortest_paths(links: DataFrame) -> DataFrame:
         if count == 0:
             return None
         if count > link_count:
-            return _keep_best(paths, salted_join(improved, _onward(links), ["target"], "source"))
-        return _keep_best(paths, salted_join(_onward(paths), improved, ["target"], "next"))
+            extended = salted_join(improved, _onward(links), ["target"], "source", _TASKS_PER_NODE)
+        else:
+            extended = salted_join(_onward(paths), improved, ["target"], "next", _TASKS_PER_NODE)
+        return _keep_best(paths, extended)
 
     return iterate(links.withColumn("improved", F.lit(True)), step).drop("improved")
 

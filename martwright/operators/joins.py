@@ -65,14 +65,15 @@ def not_in(table: DataFrame, column: str, present: str) -> Column:
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: str, salts: int = 16
+    rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: str, salts: int | None = None
 ) -> DataFrame:
     """Inner-join two tables in which a key may have many rows on both sides.
 
     Such a key makes far more output than input, which adaptive execution does not notice. So each
     key's `rows` are dealt over `salts` tasks by `spread_by`, and the smaller `other` is repeated
-    for each of them.
+    for each of them. By default there are as many salts as shuffle partitions.
     """
+    salts = salts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return dealt.join(repeated, [*on, "_salt"]).drop("_salt")

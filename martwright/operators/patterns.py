@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.text import fits_pattern, has_wildcard, literal_runs
+from martwright.functions.text import (
+    fits_pattern,
+    has_wildcard,
+    is_open_ended,
+    least_length,
+    literal_runs,
+)
 from martwright.operators.joins import lookup, salted_join
 from martwright.operators.ranking import first_per_key
 
@@ -15,39 +21,50 @@ _FRAGMENT_LENGTH = 4
 def match_patterns(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     """Return every `(text, pattern)` that fits, given two one-column tables of distinct values.
 
-    A pattern without wildcards is an equi-join. Any other can only match a text that contains
-    every fragment of its literal parts, so it is tried on just the texts that hold the rarest of
-    them. No match is lost.
+    A pattern without wildcards is an equi-join. Any other can only match a text that has a fitting
+    length and contains every fragment of its literal parts. It is tried on just the texts that have
+    the rarest of these traits, so no match is lost, and one of wildcards alone meets only matches.
     """
     texts, patterns = texts.toDF("text"), patterns.toDF("pattern")
     pattern = F.col("pattern")
     spelled_out = F.array_join(literal_runs(pattern), "")
     exact = patterns.where(~has_wildcard(pattern)).withColumn("text", spelled_out)
+    likely = candidates(texts, patterns.where(has_wildcard(pattern)))
+    return likely.unionByName(exact.join(texts, "text")).where(fits_pattern(F.col("text"), pattern))
 
-    lengths = range(_FRAGMENT_LENGTH + 1)
-    held = F.array_distinct(F.concat(*(_fragments(F.col("text"), n) for n in lengths)))
-    index = texts.select("text", F.explode(held).alias("fragment"))
-    anchors = _rarest_fragments(patterns.where(has_wildcard(pattern)), index)
-    anchored = salted_join(index, anchors, ["fragment"], spread_by="text").drop("fragment")
 
-    candidates = anchored.unionByName(exact.join(texts, "text"))
-    return candidates.where(fits_pattern(F.col("text"), pattern))
+def candidates(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Pair each `pattern` with every `text` that has its rarest trait."""
+    text, pattern = F.col("text"), F.col("pattern")
+    # Patterns of n characters in all have fewer than sqrt(2n) + 1 different least lengths.
+    minimums = patterns.select(F.collect_set(least_length(pattern))).scalar()
+    reached = F.filter("minimums", lambda least: least <= F.length(text))
+    held = F.concat(
+        *(_fragments(text, length) for length in range(1, _FRAGMENT_LENGTH + 1)),
+        F.array(_length_trait(F.length(text), F.lit(False))),
+        F.transform(reached, lambda least: _length_trait(least, F.lit(True))),
+    )
+    traits = F.explode(F.array_distinct(held)).alias("trait")
+    index = texts.withColumn("minimums", minimums).select(text, traits)
+    options = patterns.select(pattern, F.explode(_needed_traits(pattern)).alias("trait"))
+    rated = lookup(options, index.groupBy("trait").count(), ["trait"]).fillna({"count": 0})
+    rarest = first_per_key(rated, ["pattern"], ["count", "trait"]).drop("count")
+    return salted_join(index, rarest, ["trait"], spread_by="text").drop("trait")
 
 
-def _rarest_fragments(patterns: DataFrame, index: DataFrame) -> DataFrame:
-    """The empty fragment, which every text holds, serves patterns made of wildcards alone."""
-
+def _needed_traits(pattern: Column) -> Column:
     def pieces(run: Column) -> Column:
         is_short = F.length(run) < _FRAGMENT_LENGTH
         return F.when(is_short, F.array(run)).otherwise(_fragments(run, _FRAGMENT_LENGTH))
 
-    needed = F.array_append(F.flatten(F.transform(literal_runs(F.col("pattern")), pieces)), "")
-    options = patterns.select("pattern", F.explode(needed).alias("fragment"))
-    rated = lookup(options, index.groupBy("fragment").count(), ["fragment"]).fillna({"count": 0})
-    return first_per_key(rated, ["pattern"], ["count", "fragment"]).drop("count")
+    length = _length_trait(least_length(pattern), is_open_ended(pattern))
+    return F.array_append(F.flatten(F.transform(literal_runs(pattern), pieces)), length)
+
+
+def _length_trait(length: Column, or_more: Column) -> Column:
+    """Such a trait is longer than any fragment, so the two kinds never mix."""
+    return F.concat_ws(" ", F.lit("length"), length, F.when(or_more, "or more"))
 
 
 def _fragments(text: Column, length: int) -> Column:
-    if length == 0:
-        return F.array(F.lit(""))
     return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1)

@@ -8,7 +8,7 @@ import random
 import re
 
 from martwright.operators.graphs import node_pairs, resolve_roots, shortest_paths
-from martwright.operators.patterns import match_patterns
+from martwright.operators.patterns import candidates, match_patterns
 from tests.support import assert_rows, table
 
 LINKS = "source int, target int, length bigint"
@@ -58,3 +58,11 @@ def test_pattern_matching_finds_every_pair_that_brute_force_does(spark):
     rows = table(spark, "word string", [(word,) for word in words])
     expected = [pair for pair in itertools.product(words, repeat=2) if fits(*pair)]
     assert_rows(match_patterns(rows, rows), expected)
+
+
+def test_patterns_of_wildcards_alone_meet_only_the_texts_that_they_match(spark):
+    texts = ["x" * n for n in range(60)]
+    patterns = [*("_" * n for n in range(1, 50)), "%", "_" * 55 + "%"]
+    inputs = table(spark, "text string", zip(texts)), table(spark, "pattern string", zip(patterns))
+    expected = [pair for pair in itertools.product(texts, patterns) if fits(*pair)]
+    assert_rows(candidates(*inputs), expected)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import whole_seconds
 from martwright.functions.numbers import rounded_ratio, whole_quotient
-from martwright.operators.joins import lookup
 from martwright.operators.measures import RunningSum
 from martwright.operators.windows import Over, with_windows
 from martwright.plans.airline.delays import departed, departure_delay
@@ -71,7 +70,7 @@ def route_load_factors(
 def unboarded_counts(ticket_flights: DataFrame, passes: DataFrame) -> DataFrame:
     """Count the tickets that never checked in for any flight, and the bookings that hold them."""
     checked_in = passes.where(F.col("boarding_no").isNotNull()).select("ticket_no").distinct()
-    unboarded = lookup(ticket_flights, checked_in, ["ticket_no"], "left_anti")
+    unboarded = ticket_flights.join(checked_in, "ticket_no", "left_anti")
     bookings = unboarded.groupBy("book_ref").agg(F.count_distinct("ticket_no").alias("tickets"))
     return bookings.agg(
         F.coalesce(F.sum("tickets"), F.lit(0)).alias("unboarded_tickets"),

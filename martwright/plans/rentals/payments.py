@@ -82,7 +82,8 @@ def promotion_winners(payment: DataFrame, day: date, step: int) -> DataFrame:
 def double_charges(payment: DataFrame) -> DataFrame:
     """List the payments that repeat an earlier one's customer, instant, rental and amount.
 
-    `original_payment_id` is the one posted first, and `charge_count` counts all of them.
+    `original_payment_id` is the one posted first, and `charge_count` counts all of them. Only a
+    positive amount is a charge, so failed payments and refunds are never listed.
     """
     charges = with_group_totals(
         payment.where(F.col("amount") > 0).select(*_SHOWN, "rental_id"),

@@ -7,15 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.folders import materialize
 from martwright.functions.dates import format_day_first
 from martwright.operators.joins import lookup, with_group_totals
 from martwright.operators.ordering import desc
-from martwright.operators.ranking import first_per_key, top_per_key
+from martwright.operators.ranking import first_per_key
 from martwright.plans.rentals.payments import BY_TIME, payment_day
 
-_EARLY_PAYMENTS = 100
-
 
 def daily_sales(payment: DataFrame) -> DataFrame:
     """Count and total each staff member's payments per day. `payment` may be a stream."""
@@ -41,34 +38,26 @@ def first_sales(
 ) -> DataFrame:
     """Find each staff member's earliest payment for a known film by a known customer.
 
-    That is nearly always one of their first few payments, so only those are joined, and the large
-    tables are scanned but not shuffled. Staff without a sale among them get the full search.
+    Only ids take part in the search. Titles and names are looked up for the winners.
     """
-
-    def search(payments: DataFrame) -> DataFrame:
-        sales = (
-            payments.join(rental.select("rental_id", "film_id"), "rental_id")
-            .join(film, "film_id")
-            .transform(lookup, customers, ["customer_id"], "inner")
-            .select(
-                "staff_id",
-                "payment_id",
-                "film_id",
-                "title",
-                "amount",
-                "payment_date",
-                F.col("last_name").alias("customer_last_name"),
-                F.col("first_name").alias("customer_first_name"),
-            )
+    known_films = rental.select("rental_id", "film_id").join(film, "film_id", "left_semi")
+    sales = lookup(payment, customers, ["customer_id"], "left_semi").join(known_films, "rental_id")
+    details = sales.select("staff_id", "customer_id", "film_id", "amount", *BY_TIME)
+    return (
+        first_per_key(details, ["staff_id"], BY_TIME)
+        .join(film, "film_id")
+        .join(customers, "customer_id")
+        .select(
+            "staff_id",
+            "payment_id",
+            "film_id",
+            "title",
+            "amount",
+            "payment_date",
+            F.col("last_name").alias("customer_last_name"),
+            F.col("first_name").alias("customer_first_name"),
         )
-        return first_per_key(sales, ["staff_id"], BY_TIME)
-
-    early = materialize(top_per_key(payment, ["staff_id"], BY_TIME, _EARLY_PAYMENTS))
-    found = materialize(search(early))
-    unsettled = early.where(F.col("place") == _EARLY_PAYMENTS).join(found, "staff_id", "left_anti")
-    if unsettled.isEmpty():
-        return found
-    return found.union(search(lookup(payment, unsettled, ["staff_id"], "left_semi")))
+    )
 
 
 def extreme_days(payment: DataFrame, rental: DataFrame) -> DataFrame:
@@ -78,10 +67,11 @@ def extreme_days(payment: DataFrame, rental: DataFrame) -> DataFrame:
     took it. Both go by the day of payment, and the earliest day wins a tie.
     """
     rentals = (
-        payment.select("rental_id", payment_day().alias("busiest_day"))
+        payment.groupBy("rental_id", payment_day().alias("busiest_day"))
+        .count()
         .join(rental, "rental_id")
         .groupBy("store_id", "busiest_day")
-        .agg(F.count("film_id").alias("film_count"))
+        .agg(F.sum(F.nvl2("film_id", "count", F.lit(0))).alias("film_count"))
     )
     revenue = payment.groupBy(
         F.col("staff_store_id").alias("store_id"), payment_day().alias("weakest_day")

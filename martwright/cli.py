@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
 
 from martwright.registry import QUERIES
@@ -54,6 +54,8 @@ def _form(default: object) -> dict[str, object]:
             return {"action": "store_true"}
         case tuple():
             return {"nargs": "+"}
+        case datetime():
+            return {"type": _moment}
         case date():
             return {"type": date.fromisoformat}
         case Decimal():
@@ -64,6 +66,10 @@ def _form(default: object) -> dict[str, object]:
             return {"type": type(default)}
 
 
+def _moment(text: str) -> datetime | None:
+    return None if text == "now" else datetime.fromisoformat(text)
+
+
 def _amount(text: str) -> Decimal:
     try:
         return Decimal(text)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -101,10 +102,15 @@ def ensure_folder(spark: SparkSession, folder: str) -> None:
 
 def folder_names(spark: SparkSession, parent: str, prefix: str) -> list[str]:
     """Return the names in `parent` that start with `prefix`."""
-    file_system, pattern = _resolve(spark, f"{parent}/{prefix}*")
+    file_system, pattern = _resolve(spark, literal_path(f"{parent}/{prefix}") + "*")
     return [entry.getPath().getName() for entry in file_system.globStatus(pattern) or []]
 
 
+def literal_path(location: str) -> str:
+    """Escape the characters that Spark's readers would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Tell whether Spark has finished writing `folder`."""
     file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")
@@ -125,6 +131,16 @@ def write_file(spark: SparkSession, location: str, content: bytes) -> None:
         raise FileExistsError(f"Could not create {location}.")
 
 
+def read_file(spark: SparkSession, location: str) -> bytes:
+    """Return the content of a small file."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -6,6 +6,8 @@ Parquet enforces nothing, so a job chooses: list the violations, set bad rows as
 
 from __future__ import annotations
 
+import operator
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 REASON = "reason"
 _EXAMPLES_SHOWN = 5
+_ANY_NUMBER = 2**63 - 1
 
 TableReader = Callable[[str], DataFrame]
 
@@ -98,15 +101,6 @@ def primary_key_violations(rows: DataFrame, key: Sequence[str], *measures: Colum
     return refused(judged).withColumnRenamed(REASON, "violation")
 
 
-def orphan_keys(child: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
-    """List the child's key values that the parent lacks, with `row_count`. Null keys pass.
-
-    Both sides shrink to one row per value before they meet, so hot values cost nothing.
-    """
-    used = _count_keys(child.dropna(subset=list(key)), key)
-    return used.join(parent.select(*key).distinct(), list(key), "left_anti")
-
-
 def require_none(violations: DataFrame, subject: str) -> None:
     """Raise `ConstraintViolation`, quoting a few examples, if there is any violation."""
     if examples := violations.take(_EXAMPLES_SHOWN):
@@ -116,16 +110,18 @@ def require_none(violations: DataFrame, subject: str) -> None:
 
 @dataclass(frozen=True)
 class NotNull:
-    """Declares columns of a table as required."""
+    """Declares columns of a table as required. A violation is a column with nulls."""
 
     table: str
     columns: Sequence[str]
 
-    def violations(self, read: TableReader) -> DataFrame:
-        """One row per column with nulls."""
+    @property
+    def name(self) -> str:
+        return f"{self.table}_required"
+
+    def tallies(self, read: TableReader) -> DataFrame:
         rules = [required(column, column) for column in self.columns]
-        missing = _count_keys(rule_violations(read(self.table), rules, []), ["rule_name"])
-        return _findings(missing, f"{self.table}_required", ["rule_name"])
+        return _tally(rule_violations(read(self.table), rules, []), ["rule_name"], allowed=0)
 
 
 @dataclass(frozen=True)
@@ -135,10 +131,12 @@ class Unique:
     table: str
     columns: Sequence[str]
 
-    def violations(self, read: TableReader) -> DataFrame:
-        """One row per repeated value."""
-        repeated = duplicate_keys(read(self.table), self.columns)
-        return _findings(repeated, f"{self.table}_unique", self.columns)
+    @property
+    def name(self) -> str:
+        return f"{self.table}_unique"
+
+    def tallies(self, read: TableReader) -> DataFrame:
+        return _tally(read(self.table).where(_complete(self.columns)), self.columns, allowed=1)
 
 
 @dataclass(frozen=True)
@@ -148,15 +146,20 @@ class PrimaryKey:
     table: str
     columns: Sequence[str]
 
-    def violations(self, read: TableReader) -> DataFrame:
-        """One row per incomplete or repeated key."""
-        broken = primary_key_violations(read(self.table), self.columns)
-        return _findings(broken, f"{self.table}_key", self.columns)
+    @property
+    def name(self) -> str:
+        return f"{self.table}_key"
+
+    def tallies(self, read: TableReader) -> DataFrame:
+        return _tally(read(self.table), self.columns, allowed=_complete(self.columns))
 
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """Declares that `columns` point to a row of `parent`, by default through equally named ones."""
+    """Declares that `columns` point to a row of `parent`, by default through equally named ones.
+
+    A key that holds a null passes.
+    """
 
     name: str
     table: str
@@ -164,29 +167,54 @@ class ForeignKey:
     parent: str
     parent_columns: Sequence[str] = ()
 
-    def violations(self, read: TableReader) -> DataFrame:
-        """One row per value without a parent."""
-        keys = read(self.parent).select(*(self.parent_columns or self.columns)).toDF(*self.columns)
-        orphans = orphan_keys(read(self.table), keys, self.columns)
-        return _findings(orphans, self.name, self.columns)
+    def tallies(self, read: TableReader) -> DataFrame:
+        used = _tally(read(self.table).where(_complete(self.columns)), self.columns, allowed=0)
+        offered = self.parent_columns or self.columns
+        return used.union(_tally(read(self.parent), offered, allowed=_ANY_NUMBER, rows=0))
 
 
 Constraint = NotNull | Unique | PrimaryKey | ForeignKey
 
 
 def audit(constraints: Sequence[Constraint], read: TableReader) -> DataFrame:
-    """Check declared constraints in one query: `rule_name`, the `value` as text, `row_count`."""
-    return reduce(DataFrame.unionByName, (each.violations(read) for each in constraints))
+    """List each violating value once: `rule_name`, the `value` as text, and `row_count`.
+
+    Every constraint says how many rows may have a value. So all constraints whose keys have the
+    same types are checked by one aggregation, without a join, and hot values cost nothing.
+    """
+    by_types = defaultdict(list)
+    for number, constraint in enumerate(constraints):
+        tallies = constraint.tallies(read).withColumn("rule", F.lit(number))
+        by_types[tuple(tallies.dtypes)].append(tallies)
+    names = F.lit([constraint.name for constraint in constraints])
+    findings = (_findings(reduce(DataFrame.union, alike), names) for alike in by_types.values())
+    return reduce(DataFrame.union, findings)
 
 
 def _broken(rules: Sequence[Rule]) -> list[Column]:
     return [F.when(~rule.holds, rule.name) for rule in rules]
 
 
+def _complete(key: Sequence[str]) -> Column:
+    return reduce(operator.and_, map(F.isnotnull, key))
+
+
 def _count_keys(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("row_count"), *measures)
 
 
-def _findings(counted: DataFrame, rule_name: str, key: Sequence[str]) -> DataFrame:
+def _tally(table: DataFrame, key: Sequence[str], allowed: int | Column, rows: int = 1) -> DataFrame:
+    parts = [F.col(column).alias(f"key_{place}") for place, column in enumerate(key)]
+    limit = F.lit(allowed).cast("bigint").alias("allowed")
+    return table.select(*parts, F.lit(rows).alias("rows"), limit)
+
+
+def _findings(tallies: DataFrame, names: Column) -> DataFrame:
+    key = tallies.drop("rule", "rows", "allowed").columns
     value = F.concat_ws("/", *(F.col(column).cast("string") for column in key))
-    return counted.select(F.lit(rule_name).alias("rule_name"), value.alias("value"), "row_count")
+    return (
+        tallies.groupBy("rule", *key)
+        .agg(F.sum("rows").alias("row_count"), F.max("allowed").alias("allowed"))
+        .where(F.col("row_count") > F.col("allowed"))
+        .select(names[F.col("rule")].alias("rule_name"), value.alias("value"), "row_count")
+    )

@@ -2,25 +2,33 @@
 
 A database trigger asks this with one query per changed row. Here it is a window over the batch in
 `seq` order, continued from the rows that were stored before the batch. Tracked values are never
-null, and both functions read their batch several times, so it should be materialized.
+null. All functions read their inputs several times, so those should be materialized, and `stored`
+need hold only the rows of the keys and owners in the batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.folders import materialized
+from martwright.operators.intervals import greatest_covering
 from martwright.operators.joins import lookup
-from martwright.operators.measures import MaxBefore, Previous
+from martwright.operators.measures import MaxBefore, Next, Previous, RowNumber
 from martwright.operators.windows import Over, with_windows
 
 OLD_VALUE = "old_value"
+# The `seq` that stored rows take among the changes of a batch.
+BEFORE_BATCH = -(2**63)
 
 
 def with_replaced_value(changes: DataFrame, stored: DataFrame, key: str, value: str) -> DataFrame:
     """Add `old_value` where every change replaces its key's one row; null for a new key."""
     chained = with_windows(changes, Over([key], ["seq"], _previous=Previous(value)))
-    continued = lookup(chained, _stored_values(stored, changes, key, value), [key])
+    continued = lookup(chained, _stored_values(stored, key, value), [key])
     return continued.select(*changes.columns, F.coalesce("_previous", "_stored").alias(OLD_VALUE))
 
 
@@ -41,19 +49,48 @@ def with_superseded_value(
         Over([owner], ["seq"], _newest=MaxBefore("_version")),
     )
     before_batch = F.lit(None).cast("bigint").alias("seq")
-    stored_newest = (
-        lookup(stored, changes.select(owner).distinct(), [owner], "left_semi")
-        .groupBy(owner)
-        .agg(F.max(F.struct(dated, key, before_batch, value)).alias("_stored_newest"))
+    stored_newest = stored.groupBy(owner).agg(
+        F.max(F.struct(dated, key, before_batch, value)).alias("_stored_newest")
     )
     continued = lookup(chained, stored_newest, [owner])
-    continued = lookup(continued, _stored_values(stored, changes, key, value), [key])
+    continued = lookup(continued, _stored_values(stored, key, value), [key])
     newest = F.greatest("_newest", "_stored_newest")[value]
     old = F.when(F.col("op") == "insert", newest).otherwise(F.coalesce("_previous", "_stored"))
     return continued.select(*changes.columns, old.alias(OLD_VALUE))
 
 
-def _stored_values(stored: DataFrame, changes: DataFrame, key: str, value: str) -> DataFrame:
-    """A small batch filters the large stored table where it lies, instead of shuffling it."""
-    touched = stored.join(changes.select(key).distinct(), key, "left_semi")
-    return touched.select(key, F.col(value).alias("_stored"))
+@contextmanager
+def with_remaining_value(
+    changes: DataFrame, stored: DataFrame, key: str, owner: str, dated: str, value: str
+) -> Iterator[DataFrame]:
+    """Like `with_superseded_value` where `op` may also delete; valid until the block ends.
+
+    A version is in force from its own turn among the owner's changes until its row's next change.
+    Versions that outlast the batch still need only a running maximum. The others are intervals, and
+    an insert takes the greatest one that covers its turn.
+    """
+    earlier = stored.select(key, owner, dated, value, F.lit(BEFORE_BATCH).alias("seq"))
+    events = changes.unionByName(earlier, allowMissingColumns=True)
+    version = F.when(~F.col("op").eqNullSafe("delete"), F.struct(dated, key, value))
+    by_row = Over([key], ["seq"], _previous=Previous(value), _until=Next("seq"))
+    by_owner = Over([owner], ["seq", key], _turn=RowNumber(), _newest=MaxBefore("_lasting"))
+    lasting = F.when(F.col("_until").isNull(), version)
+    with (
+        materialized(with_windows(events, by_row).withColumn("_lasting", lasting)) as chained,
+        materialized(with_windows(chained, by_owner)) as turns,
+    ):
+        batch = turns.where(F.col("op").isNotNull())
+        endings = batch.select(F.col("seq").alias("_until"), F.col("_turn").alias("end"))
+        passing = turns.join(endings, "_until").select(
+            owner, (F.col("_turn") + 1).alias("start"), "end", version.alias("_passing")
+        )
+        inserts = batch.where(F.col("op") == "insert").select(owner, "_turn")
+        covering = greatest_covering(inserts, passing, [owner], "_turn", "_passing")
+        newest = F.greatest("_newest", "_passing")[value]
+        old = F.when(F.col("op") == "insert", newest).otherwise(F.col("_previous"))
+        joined = batch.join(covering, [owner, "_turn"], "left")
+        yield joined.select(*changes.columns, old.alias(OLD_VALUE))
+
+
+def _stored_values(stored: DataFrame, key: str, value: str) -> DataFrame:
+    return stored.select(key, F.col(value).alias("_stored"))

@@ -16,14 +16,11 @@ def functional_dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFram
 
     `value_count` counts the determinant's non-null values, `conflict_count` those seen with several
     non-null values of the dependent, and `holds` tells that there is none. A value conflicts if the
-    dependent's least and greatest fingerprints differ, so all pairs are settled by one scan and one
-    hash aggregation of fixed size per value. The chance that 64-bit fingerprints hide a value's
-    conflict is one in 2**64.
+    dependent's least and greatest values differ, so one scan and one aggregation settle all pairs.
     """
     roles = [F.struct(F.lit(name), F.col(name).cast("string").alias("_value")) for name in columns]
-    fingerprints = [F.when(F.col(n).isNotNull(), F.xxhash64(n)).alias(n) for n in columns]
     values = (
-        rows.select(F.array(*roles).alias("_roles"), *fingerprints)
+        rows.select(F.array(*roles).alias("_roles"), *columns)
         .select(F.inline_outer("_roles").alias("determinant", "_value"), *columns)
         .where(F.col("_value").isNotNull())
         .groupBy("determinant", "_value")

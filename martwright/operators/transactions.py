@@ -56,15 +56,17 @@ def final_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     return last_per_key(changes, key, ["commit_seq", "seq"]).where(F.col("op") != "delete")
 
 
-def outcomes(log: DataFrame) -> DataFrame:
+def outcomes(log: DataFrame, txn_ids: DataFrame) -> DataFrame:
     """Tell how each transaction ended, and how many of the changes it `sent` were `applied`.
 
     `status` is `committed`, `open`, or `spoiled` by a rollback to a savepoint that it never set.
+    `txn_ids` names further transactions, which are open if the log has no step of theirs.
     """
     steps = materialize(committed_steps(log, commit_points(log)))
     spoiling = _rollbacks(steps).where(F.col("_returns_to") == _START_OF_LOG)
     events = (
         log.select("txn_id", "op")
+        .union(txn_ids.select("txn_id", F.lit("begin")))
         .union(surviving_changes(steps).select("txn_id", F.lit("applied")))
         .union(spoiling.select("txn_id", F.lit("spoiled")))
     )

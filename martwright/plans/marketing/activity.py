@@ -1,14 +1,17 @@
-"""What the site's hit log says about each client and each day."""
+"""What the site's hit log says about clients, their sessions and cohorts, and each day."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.profiling import estimated_distinct
 
 VISIT = "visit"
 REGISTRATION = "registration"
+LONGEST_PAUSE = timedelta(minutes=30)
 
 
 def milestones(hits: DataFrame) -> DataFrame:
@@ -32,7 +35,7 @@ def steps_taken(hits: DataFrame) -> DataFrame:
 def daily_active_clients(hits: DataFrame) -> DataFrame:
     """Count each day's hits and estimate its distinct clients. Only sketches are shuffled."""
     return (
-        hits.where(F.col("client_id").isNotNull() & F.col("hitdatetime").isNotNull())
+        _identified(hits)
         .groupBy(F.col("hitdatetime").cast("date").alias("hit_day"))
         .agg(
             F.count("*").alias("hit_count"), estimated_distinct("client_id").alias("active_clients")
@@ -40,6 +43,86 @@ def daily_active_clients(hits: DataFrame) -> DataFrame:
     )
 
 
+def sessions(hits: DataFrame) -> DataFrame:
+    """Number each client's sessions, which end after a pause of more than `LONGEST_PAUSE`.
+
+    Repeats of a hit count once. No such pause fits into one slot of that length, so hits are first
+    aggregated by slot. The window then sees 48 rows per client and day at most, even for a robot.
+    """
+    time = F.col("hitdatetime")
+    slot = F.floor((F.hour(time) * 3600 + F.minute(time) * 60) / LONGEST_PAUSE.seconds)
+    slots = (
+        _identified(hits)
+        .select("client_id", "action_type", time)
+        .distinct()
+        .groupBy("client_id", time.cast("date").alias("day"), slot)
+        .agg(
+            F.min(time).alias("first"),
+            F.max(time).alias("last"),
+            F.count("*").alias("hits"),
+            _ever(REGISTRATION).alias("registered"),
+        )
+    )
+    timeline = Window.partitionBy("client_id").orderBy("first")
+    continues = (F.col("first") - F.lag("last").over(timeline) <= LONGEST_PAUSE).eqNullSafe(True)
+    return (
+        slots.withColumn("session_no", F.count_if(~continues).over(timeline))
+        .groupBy("client_id", "session_no")
+        .agg(
+            F.min("first").alias("session_start"),
+            F.max("last").alias("session_end"),
+            F.sum("hits").alias("hit_count"),
+            F.bool_or("registered").alias("registered"),
+        )
+    )
+
+
+def cohort_retention(hits: DataFrame, payment: DataFrame) -> DataFrame:
+    """Report activity and revenue by week of first registration and by the weeks since then.
+
+    Hits and payments first shrink to one row per client and week, so the period bounds the windows.
+    """
+    seen = _identified(hits).select(
+        "client_id", _monday("hitdatetime"), "action_type", F.lit(True).alias("is_hit")
+    )
+    paid = payment.select(F.col("customer_id").alias("client_id"), _monday("payment_date"), "amount")
+    weekly = (
+        seen.unionByName(paid, allowMissingColumns=True)
+        .groupBy("client_id", "week")
+        .agg(
+            _ever(REGISTRATION).alias("registered"),
+            F.bool_or("is_hit").alias("active"),
+            (F.max("amount") > 0).alias("paying"),
+            F.sum("amount").alias("amount"),
+        )
+    )
+    first_week = F.min(F.when(F.col("registered"), F.col("week")))
+    week_no = (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no")
+    measures = {
+        "active_clients": F.count_if("active"),
+        "paying_clients": F.count_if("paying"),
+        "revenue": F.sum("amount"),
+    }
+    # Every member is active in the week of registering.
+    size = F.max("active_clients").over(Window.partitionBy("cohort_week")).alias("cohort_size")
+    return (
+        weekly.withColumn("cohort_week", first_week.over(Window.partitionBy("client_id")))
+        .where(F.col("week") >= F.col("cohort_week"))
+        .groupBy("cohort_week", week_no)
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .select("cohort_week", "week_no", size, *measures)
+    )
+
+
+def _identified(hits: DataFrame) -> DataFrame:
+    return hits.where(F.col("client_id").isNotNull() & F.col("hitdatetime").isNotNull())
+
+
+def _monday(time: str) -> Column:
+    day = F.col(time).cast("date")
+    return F.date_sub(day, F.weekday(day)).alias("week")
+
+
 def _by_client(hits: DataFrame, *measures: Column) -> DataFrame:
     return hits.where(F.col("client_id").isNotNull()).groupBy("client_id").agg(*measures)
 

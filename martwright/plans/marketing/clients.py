@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.folders import scratch_folder
+from martwright.folders import materialized, scratch_folder
 from martwright.operators.changes import OUTCOME, unmatched_staging, update_from
 from martwright.operators.constraints import (
     REASON,
     Rule,
     accepted,
     max_length,
+    refused,
+    require_none,
     required,
     with_reason,
 )
@@ -22,6 +24,7 @@ from martwright.sources.warehouse import Warehouse
 
 CLIENTS = "clients"
 REFUSED_LINES = "client_lines_refused"
+REFUSED_DELIVERED = "delivered_lines_refused"
 AGE_STAGING = "age_staging"
 AGE_CONFLICTS = "age_conflicts"
 AGE_MISMATCHES = "age_mismatches"
@@ -29,9 +32,10 @@ CONTACT_STAGING = "contact_staging"
 REFUSED_CONTACTS = "contact_staging_refused"
 
 FILE_DIALECT = Dialect(separator=",")
-FILE_SCHEMA = """
-    line_id bigint, client_id bigint, client_firstname string, client_lastname string,
-    client_email string, client_phone string, client_city string"""
+PLAIN_FILE_SCHEMA = """
+    client_id bigint, client_firstname string, client_lastname string, client_email string,
+    client_phone string, client_city string"""
+FILE_SCHEMA = f"line_id bigint, {PLAIN_FILE_SCHEMA}"
 
 TEXT_LIMIT = 100
 _LIMITED_COLUMNS = ["client_firstname", "client_lastname", "client_email", "client_city"]
@@ -40,7 +44,7 @@ _KEY = ["client_id"]
 
 
 def write_client_files(lines: DataFrame, folder: str | None = None) -> str:
-    """Write client lines as the files that `load_client_files` reads, and return their folder."""
+    """Write client lines as comma-separated files with a header, and return their folder."""
     folder = folder or scratch_folder(lines.sparkSession, "client_files").path
     write_delimited(lines, folder, FILE_DIALECT)
     return folder
@@ -52,15 +56,46 @@ def load_client_files(warehouse: Warehouse, path: str) -> DataFrame:
     A line is refused as a `null_key`, as a `duplicate_key` if any earlier line has its client id,
     or as `too_long`.
     """
-    lines = read_delimited(warehouse.spark, path, FILE_SCHEMA, FILE_DIALECT)
-    first_lines = lines.groupBy(*_KEY).agg(F.min("line_id").alias("first_line_id"))
-    rules = [
-        required("client_id", "null_key"),
-        Rule("duplicate_key", F.col("line_id") == F.col("first_line_id")),
-        *_length_rules(),
-    ]
-    judged = with_reason(lookup(lines, first_lines, _KEY), rules).drop("first_line_id")
-    return warehouse.replace_screened(CLIENTS, REFUSED_LINES, judged)
+    with materialized(read_delimited(warehouse.spark, path, FILE_SCHEMA, FILE_DIALECT)) as lines:
+        first_lines = lines.groupBy(*_KEY).agg(F.min("line_id").alias("first_line_id"))
+        rules = [
+            required("client_id", "null_key"),
+            Rule("duplicate_key", F.col("line_id") == F.col("first_line_id")),
+            *_length_rules(),
+        ]
+        judged = with_reason(lookup(lines, first_lines, _KEY), rules).drop("first_line_id")
+        return warehouse.replace_screened(CLIENTS, REFUSED_LINES, judged)
+
+
+def append_client_files(
+    warehouse: Warehouse, path: str, delivery_no: int, *, strict: bool = False
+) -> None:
+    """Add a delivery of six-column files to the client table, which an earlier run may have stored.
+
+    Stored clients stay as they are. Without line numbers no line comes first, so all lines that
+    share a client id are refused. With `strict`, any refusal raises before a table changes. Only
+    what the tables still lack is appended, so a delivery can be run again after a stop.
+    """
+    lines = read_delimited(warehouse.spark, path, PLAIN_FILE_SCHEMA, FILE_DIALECT)
+    with (
+        materialized(lines.withColumn("delivery_no", F.lit(delivery_no))) as landed,
+        materialized(_judge_delivery(landed, _stored(warehouse, CLIENTS, landed))) as judged,
+    ):
+        refusals = refused(judged).drop("stored_in")
+        if strict:
+            require_none(refusals, f"client delivery {delivery_no}")
+        newcomers = accepted(judged).where(F.col("stored_in").isNull()).drop("stored_in")
+        recorded = _stored(warehouse, REFUSED_DELIVERED, refusals)
+        _extend(warehouse, REFUSED_DELIVERED, refusals.exceptAll(recorded))
+        _extend(warehouse, CLIENTS, newcomers)
+
+
+def delivery_report(warehouse: Warehouse) -> DataFrame:
+    """Return every line of all appended deliveries with its `delivery_no` and `status`."""
+    refusals = warehouse.read(REFUSED_DELIVERED).withColumnRenamed(REASON, "status")
+    loaded = warehouse.read(CLIENTS).dropna(subset=["delivery_no"])
+    columns = ["delivery_no", *refusals.drop("delivery_no").columns]
+    return loaded.withColumn("status", F.lit("loaded")).select(columns).union(refusals[columns])
 
 
 def load_report(warehouse: Warehouse) -> DataFrame:
@@ -140,5 +175,35 @@ def correct_contacts(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     return corrected.withColumn("updated", F.col(OUTCOME) == "updated").drop(OUTCOME)
 
 
+def _judge_delivery(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add a `reason`, and `stored_in` with the delivery number of a client that is stored."""
+    owners = stored.select(*_KEY, F.struct("delivery_no").alias("stored_in"))
+    keys = lines.groupBy(*_KEY).count().join(owners, _KEY, "left")
+    is_new, stored_in = F.col("stored_in").isNull(), F.col("stored_in.delivery_no")
+    own = F.col("delivery_no")
+    rules = [
+        required("client_id", "null_key"),
+        Rule("already_stored", is_new | (stored_in >= own).eqNullSafe(True)),
+        Rule("duplicate_key", F.col("count") == 1),
+        *_length_rules(),
+        # Later deliveries count last, so that a delivery which is run again keeps its reasons.
+        Rule("already_stored", stored_in == own),
+    ]
+    return with_reason(lookup(lines, keys, _KEY), rules).drop("count")
+
+
+def _stored(warehouse: Warehouse, name: str, model: DataFrame) -> DataFrame:
+    """Read a table that may not exist yet, or may lack some columns, in the form of `model`."""
+    return warehouse.read(name).to(model.schema) if warehouse.exists(name) else model.limit(0)
+
+
+def _extend(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    if not warehouse.exists(name):
+        warehouse.create(name, rows.schema.toDDL())
+    if "delivery_no" not in warehouse.read(name).columns:
+        warehouse.add_column(name, "delivery_no", "int")
+    warehouse.append(name, rows)
+
+
 def _length_rules() -> list[Rule]:
     return [max_length(column, TEXT_LIMIT, "too_long") for column in _LIMITED_COLUMNS]

@@ -93,6 +93,16 @@ def approx_daily_active_clients(spark: SparkSession, data_dir: str) -> DataFrame
     return activity.daily_active_clients(read_table(spark, data_dir, "user_activity_log"))
 
 
+def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut each client's hits into sessions at pauses of over 30 minutes."""
+    return activity.sessions(read_table(spark, data_dir, "user_activity_log"))
+
+
+def client_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the clients who registered in each week: how many come back, pay, and how much."""
+    return activity.cohort_retention(*read_tables(spark, data_dir, "user_activity_log", "payment"))
+
+
 def _client_files(spark: SparkSession, data_dir: str) -> str:
     return clients.write_client_files(feed.client_lines(read_table(spark, data_dir, "crm_feed")))
 

@@ -112,3 +112,40 @@ SELECT utm_campaign, count(*) AS client_count, count(*) FILTER (visited) AS visi
        sum(paid)::DECIMAL(32,2) AS revenue
 FROM members GROUP BY utm_campaign
 """
+
+CLIENT_SESSIONS = """
+WITH instants AS (
+    SELECT client_id, hitdatetime, count(*) AS hits,
+           bool_or(action_type IS NOT DISTINCT FROM 'registration') AS registered,
+           lag(hitdatetime) OVER (PARTITION BY client_id ORDER BY hitdatetime) AS previous
+    FROM (SELECT DISTINCT client_id, action_type, hitdatetime FROM user_activity_log)
+    WHERE client_id IS NOT NULL AND hitdatetime IS NOT NULL
+    GROUP BY client_id, hitdatetime
+),
+numbered AS (
+    SELECT *, count(*) FILTER (previous IS NULL OR hitdatetime > previous + INTERVAL 30 MINUTE)
+                  OVER (PARTITION BY client_id ORDER BY hitdatetime) AS session_no
+    FROM instants
+)
+SELECT client_id, session_no, min(hitdatetime) AS session_start, max(hitdatetime) AS session_end,
+       sum(hits)::BIGINT AS hit_count, bool_or(registered) AS registered
+FROM numbered GROUP BY ALL
+"""
+
+CLIENT_COHORT_RETENTION = """
+WITH members AS (
+    SELECT *, count(*) OVER (PARTITION BY cohort_week) AS cohort_size
+    FROM (SELECT client_id, date_trunc('week', min(hitdatetime))::DATE AS cohort_week
+          FROM user_activity_log WHERE action_type = 'registration' AND client_id IS NOT NULL
+          GROUP BY client_id)
+),
+happenings AS (
+    SELECT client_id, hitdatetime::DATE AS day, true AS is_hit, NULL AS amount FROM user_activity_log
+    UNION ALL SELECT customer_id, payment_date::DATE, false, amount FROM payment
+)
+SELECT cohort_week, ((day - cohort_week) // 7)::INTEGER AS week_no, cohort_size,
+       count(DISTINCT client_id) FILTER (is_hit) AS active_clients,
+       count(DISTINCT client_id) FILTER (amount > 0) AS paying_clients,
+       sum(amount)::DECIMAL(32,2) AS revenue
+FROM happenings JOIN members USING (client_id) WHERE day >= cohort_week GROUP BY ALL
+"""

@@ -26,7 +26,9 @@ FIELDS = [
 REQUIRED_FIELDS = [field for field in FIELDS if field not in ("birth_date", "manager_name")]
 ADDRESS_PARTS = ["city", "building_no", "street"]
 
-FILE_DIALECT = Dialect(separator=";", line_end="\r\n", byte_order_mark=True, padding=16)
+FILE_DIALECT = Dialect(
+    separator=";", line_end="\r\n", byte_order_mark=True, padding=16, skip_blank_lines=False
+)
 FILE_SCHEMA = ", ".join(f"{field} string" for field in FIELDS)
 
 # The forms of the composite fields: `Given Surname`, `City, building street` and `start - end`.
@@ -49,6 +51,11 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     return _without_empty_text(read_delimited(spark, path, FILE_SCHEMA, FILE_DIALECT))
 
 
+def all_deliveries(first: DataFrame, later: DataFrame) -> DataFrame:
+    """Put the first export, as `delivery_no` 0, together with the later ones."""
+    return later.unionByName(first.withColumn("delivery_no", F.lit(0)))
+
+
 def parse_lines(export: DataFrame) -> DataFrame:
     """Add the typed `dob`, `start_date`, `end_date` and `salary_amount`, and a `reason`.
 
@@ -88,6 +95,11 @@ def address_parts(column: str, prefix: str = "") -> list[Column]:
     return _parts(column, _ADDRESS, ADDRESS_PARTS, prefix)
 
 
+def address_text() -> Column:
+    """Put `ADDRESS_PARTS` back together as the export writes them."""
+    return F.concat("city", F.lit(", "), "building_no", F.lit(" "), "street")
+
+
 def atomic_fields(export: DataFrame) -> DataFrame:
     """Split every line into typed single values, all of them null unless it is `accepted`."""
     values = F.struct(

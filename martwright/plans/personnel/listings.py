@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martwright.operators.joins import lookup
-from martwright.plans.personnel.export import ADDRESS_PARTS
-from martwright.plans.personnel.normalization import POST, PersonnelTables
+from martwright.plans.personnel.export import ADDRESS_PARTS, address_text
+from martwright.plans.personnel.normalization import (
+    KEY_MAP,
+    NATURAL_KEY_SCHEMA,
+    POST,
+    PersonnelTables,
+)
+from martwright.sources.warehouse import Warehouse
 
 
 def addresses(tables: PersonnelTables) -> DataFrame:
     """List both address tables, told apart by `kind`."""
+    tables.assign_ids("address_home", "address_dep")
     home, office = tables.build("address_home", "address_dep")
     both = home.withColumn("kind", F.lit("home")).union(office.withColumn("kind", F.lit("dep")))
     return both.select("kind", *ADDRESS_PARTS, "address_id")
@@ -19,7 +29,8 @@ def addresses(tables: PersonnelTables) -> DataFrame:
 
 def positions(tables: PersonnelTables) -> DataFrame:
     """List the positions with their department and its address."""
-    tables.build("posts", "department", "address_dep")
+    tables.assign_ids("position", "department", "address_dep")
+    tables.build("position", "department", "address_dep")
     return (
         tables.position.join(tables.department, "dep_id")
         .join(tables.address_dep, "address_id")
@@ -31,9 +42,10 @@ def positions(tables: PersonnelTables) -> DataFrame:
 
 def persons(tables: PersonnelTables) -> DataFrame:
     """List the persons with their home, and their email if they are employed."""
-    tables.build("people", "address_home")
+    tables.assign_ids("person", "address_home")
+    tables.build("person", "address_home")
     return (
-        tables.person.join(tables.people.select("person_id", "email"), "person_id")
+        tables.person.join(tables.emails.toDF("person_id", "email"), "person_id", "left")
         .join(tables.address_home, "address_id", "left")
         .select("email", "first_name", "last_name", "dob", *ADDRESS_PARTS, "person_id")
     )
@@ -41,10 +53,10 @@ def persons(tables: PersonnelTables) -> DataFrame:
 
 def employees(tables: PersonnelTables) -> DataFrame:
     """List the employees with their position, and their manager's name and email."""
-    tables.build("people", "posts")
-    details = tables.people.select("person_id", "employee_name", *POST, "manager_name")
-    managers = tables.emails.toDF("manager_email", "manager_person_id")
-    described = lookup(tables.employee.join(details, "person_id"), managers, ["manager_person_id"])
+    tables.assign_ids("person", "position")
+    details = tables.latest("employee_name", *POST, "manager_name").drop("emp_id")
+    managers = tables.emails.toDF("manager_person_id", "manager_email")
+    described = lookup(tables.employee.join(details, "email"), managers, ["manager_person_id"])
     return described.select(
         "email", "employee_name", *POST, "manager_name", "manager_email", "emp_id"
     )
@@ -52,9 +64,39 @@ def employees(tables: PersonnelTables) -> DataFrame:
 
 def durations(tables: PersonnelTables) -> DataFrame:
     """List how long each employee held each position."""
-    tables.build("people", "posts")
+    tables.assign_ids("person", "position")
     return (
         tables.duration.join(tables.emails, "emp_id")
         .join(tables.posts, "position_id")
         .select("email", *POST, "hire_date", "leave_date")
     )
+
+
+def stored_keys(warehouse: Warehouse) -> DataFrame:
+    """List the stored rows of all tables with an id: natural key, first delivery and `id`."""
+    read, keys = warehouse.read, warehouse.read(KEY_MAP)
+    homes, offices = (
+        read(name).withColumn("address", address_text()) for name in ("address_home", "address_dep")
+    )
+    posts = read("position").join(read("department"), "dep_id").join(offices, "address_id")
+    staff = read("employee")
+    outsider = F.when(F.col("email").isNull(), F.concat_ws(" ", "first_name", "last_name"))
+    people = read("person").join(staff, "person_id", "left").withColumn("manager_name", outsider)
+    tables = {
+        "address_home": (homes, "address_id"),
+        "address_dep": (offices, "address_id"),
+        "department": (read("department"), "dep_id"),
+        "position": (posts, "position_id"),
+        "person": (people, "person_id"),
+        "employee": (staff.join(posts, "position_id"), "emp_id"),
+        "employee_salary": (read("employee_salary").join(staff, "emp_id"), "order_id"),
+    }
+    schema = StructType.fromDDL(f"{NATURAL_KEY_SCHEMA}, id bigint")
+    rows = [
+        table.withColumns({"table_name": F.lit(name), "id": F.col(id_column)}).to(schema)
+        for name, (table, id_column) in tables.items()
+    ]
+    numbered_as = F.when(F.col("table_name") == "employee", "person").otherwise(F.col("table_name"))
+    arrivals = keys.select(F.col("table_name").alias("numbered_as"), "id", "added_in")
+    listed = reduce(DataFrame.union, rows).withColumn("numbered_as", numbered_as)
+    return listed.join(arrivals, ["numbered_as", "id"]).select(*schema.names[:-1], "added_in", "id")

@@ -1,18 +1,21 @@
 """The personnel export in third normal form: eight keyed tables instead of repeated text.
 
 An email identifies an employee, whose latest line gives the present name, home, position and
-manager. A position is a title in a department at an address. Ids follow the order of these natural
-keys, so the same export always gives the same tables.
+manager. A position is a title in a department at an address. The ids of all tables are given out in
+one step and kept in one key map, in the order of these natural keys. The eight tables follow from
+that map and the accepted lines, so the same exports always give the same tables.
 """
 
 from __future__ import annotations
 
 from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from martwright.folders import materialize
+from martwright.folders import materialize, materialized
+from martwright.operators.changes import conform
 from martwright.operators.constraints import (
     ForeignKey,
     NotNull,
@@ -20,11 +23,10 @@ from martwright.operators.constraints import (
     audit,
     require_none,
 )
-from martwright.operators.dictionaries import with_serial
 from martwright.operators.joins import lookup
-from martwright.operators.measures import Next, Previous
+from martwright.operators.measures import Next, Previous, RowNumber
 from martwright.operators.periods import collapse_periods
-from martwright.operators.ranking import last_per_key
+from martwright.operators.ranking import greatest_per_key, last_per_key
 from martwright.operators.windows import Over, with_windows
 from martwright.plans.personnel.export import address_parts, name_parts, parse_lines
 from martwright.session import together
@@ -32,6 +34,10 @@ from martwright.sources.warehouse import Warehouse
 
 ACCEPTED = "export_lines"
 REJECTED = "rejected"
+KEY_MAP = "surrogate_keys"
+NATURAL_KEY_SCHEMA = """
+    table_name string, email string, manager_name string, position_title string, department string,
+    address string, effective_date date, salary decimal(12,2)"""
 POST = ["position_title", "department", "department_address"]
 
 TABLES = [
@@ -45,6 +51,22 @@ TABLES = [
     "employee_salary",
 ]
 
+# The tables that have ids of their own, and their natural keys in a line. Salary orders are
+# numbered in the order of the lines.
+KEYED_TABLES = {
+    "address_home": ["home_address AS address"],
+    "address_dep": ["department_address AS address"],
+    "department": ["department"],
+    "position": ["position_title", "department", "department_address AS address"],
+    "person": ["email"],
+    "employee_salary": [
+        "email",
+        "start_date AS effective_date",
+        "salary_amount AS salary",
+        "line_id",
+    ],
+}
+
 CONSTRAINTS = [
     PrimaryKey("address_home", ["address_id"]),
     NotNull("address_home", ["city", "building_no", "street"]),
@@ -73,68 +95,89 @@ CONSTRAINTS = [
 
 
 class PersonnelTables:
-    """The normalized tables of one export. Each is stored when first used, after those it needs.
+    """The normalized tables of the accepted lines in a warehouse. Each is stored when first used.
 
-    Creating the object validates the export and quarantines its bad lines with a reason.
+    A table needs `assign_ids` to have covered it and the tables that it points to.
     """
 
-    def __init__(self, warehouse: Warehouse, export: DataFrame) -> None:
+    def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
-        self.lines = warehouse.replace_screened(ACCEPTED, REJECTED, parse_lines(export))
+        self.lines = warehouse.read(ACCEPTED)
+
+    @classmethod
+    def from_export(cls, warehouse: Warehouse, export: DataFrame) -> PersonnelTables:
+        """Start over from one export, as delivery 0, and quarantine its bad lines with a reason."""
+        first = export.withColumns({"delivery_no": F.lit(0), "added_in": F.lit(0)})
+        warehouse.replace_screened(ACCEPTED, REJECTED, parse_lines(first))
+        return cls(warehouse)
+
+    def assign_ids(self, *names: str, given: DataFrame | None = None) -> None:
+        """Store the key map for some `KEYED_TABLES`. Ids already `given` stay; new ones follow."""
+        schema = StructType.fromDDL(f"{NATURAL_KEY_SCHEMA}, added_in int, line_id bigint")
+        key, arrival = schema.names[:-2], schema.names[-2:]
+        mentions = [conform(self._mentions(name), schema, {"table_name": name}) for name in names]
+        wanted = reduce(DataFrame.union, mentions).groupBy(key)
+        wanted = wanted.agg(*(F.min(column).alias(column) for column in arrival))
+        if given is not None:
+            wanted = lookup(wanted, given, key, "left_anti", match_nulls=True)
+        with materialized(wanted) as new:
+            keys = with_windows(new, Over(key[:1], [*arrival, *key[1:]], id=RowNumber()))
+            keys = keys.drop("line_id")
+            if given is not None:
+                last_ids = given.groupBy("table_name").agg(F.max("id").alias("last_id"))
+                keys = keys.join(F.broadcast(last_ids), "table_name", "left")
+                keys = keys.withColumn("id", F.col("id") + F.coalesce("last_id", F.lit(0)))
+                keys = given.unionByName(keys.drop("last_id"))
+            self.warehouse.replace(KEY_MAP, keys)
 
     def build(self, *names: str) -> list[DataFrame]:
-        """Compute several tables at once. What they both need should be built already."""
+        """Store several tables at once."""
         return together(self.warehouse.spark, *(partial(getattr, self, name) for name in names))
 
-    def build_all(self) -> None:
-        """Store all eight tables, and raise unless they obey `CONSTRAINTS`."""
-        self.build("homes", "offices", "department", "posts", "people", "salaries")
-        self.build(*TABLES)
-        require_none(audit(CONSTRAINTS, self.warehouse.read), "the normalized tables")
+    def build_all(self, given: DataFrame | None = None) -> None:
+        """Store all eight tables, keeping the ids `given`, and raise unless `CONSTRAINTS` hold."""
+        self.assign_ids(*KEYED_TABLES, given=given)
+        stored = dict(zip(TABLES, self.build(*TABLES), strict=True))
+        require_none(audit(CONSTRAINTS, stored.get), "the normalized tables")
 
     def row_counts(self) -> DataFrame:
         """Count the stored rows of the eight tables and of the quarantine."""
-        counts = [
-            self.warehouse.read(name).agg(F.lit(name), F.count("*")) for name in (*TABLES, REJECTED)
-        ]
-        return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
+        names = [*TABLES, REJECTED]
+        listed = self.warehouse.spark.tvf.explode(F.lit(names)).select("*", F.lit(0))
+        rows = [self.warehouse.read(name).select(F.lit(name), F.lit(1)) for name in names]
+        tallies = reduce(DataFrame.union, rows, listed).toDF("table_name", "rows")
+        return tallies.groupBy("table_name").agg(F.sum("rows").alias("row_count"))
 
-    @cached_property
+    @property
     def homes(self) -> DataFrame:
         """The `address_id` of every home address as written, former ones included."""
-        return _keys(self.lines, ["home_address"], "address_id")
+        return self._ids("address_home", "address_id", F.col("address").alias("home_address"))
 
-    @cached_property
+    @property
     def offices(self) -> DataFrame:
         """The `address_id` of every department address as written."""
-        return _keys(self.lines, ["department_address"], "address_id")
+        return self._ids("address_dep", "address_id", F.col("address").alias("department_address"))
 
-    @cached_property
+    @property
     def posts(self) -> DataFrame:
         """The `position_id` of every `POST`."""
-        return _keys(self.lines, POST, "position_id")
-
-    @cached_property
-    def people(self) -> DataFrame:
-        """Each employee's latest line, and the managers who are no employee, with `person_id`."""
-        details = ["email", "employee_name", "dob", "home_address", *POST, "manager_name"]
-        recency = ["start_date", "line_id"]
-        latest = last_per_key(self.lines.select(*details, *recency), ["email"], recency)
-        managers = self.lines.select(F.col("manager_name").alias("employee_name")).dropna()
-        names = self.lines.select("employee_name").distinct()
-        outsiders = managers.distinct().join(names, "employee_name", "left_anti")
-        everyone = latest.drop(*recency).unionByName(outsiders, allowMissingColumns=True)
-        return materialize(with_serial(everyone, ["email", "employee_name"], "person_id"))
-
-    @cached_property
-    def salaries(self) -> DataFrame:
-        """Every `salary_records` row with its `order_id`."""
-        return with_serial(salary_records(self.lines), ["line_id"], "order_id")
+        return self._ids("position", "position_id", *POST[:2], F.col("address").alias(POST[2]))
 
     @property
     def emails(self) -> DataFrame:
-        """The `emp_id` of every email. Employees are numbered first, so it is their person id."""
-        return self.people.select("email", F.col("person_id").alias("emp_id")).dropna()
+        """The `emp_id` of every email, which is also that employee's person id."""
+        return self._ids("person", "emp_id", "email").dropna()
+
+    @property
+    def outsiders(self) -> DataFrame:
+        """The `person_id` of every manager who was no employee when first named."""
+        return self._ids("person", "person_id", "manager_name").dropna()
+
+    def latest(self, *columns: str) -> DataFrame:
+        """Each employee's `email` and `emp_id`, with some columns of their latest line."""
+        recency = ["start_date", "delivery_no", "line_id"]
+        lines = last_per_key(self.lines.select("email", *columns, *recency), ["email"], recency)
+        return lines.drop(*recency).join(self.emails, "email")
 
     @cached_property
     def address_home(self) -> DataFrame:
@@ -151,13 +194,12 @@ class PersonnelTables:
     @cached_property
     def department(self) -> DataFrame:
         """Department names."""
-        names = self.lines.select("department").distinct()
-        return self.warehouse.replace("department", with_serial(names, ["department"], "dep_id"))
+        return self.warehouse.replace("department", self._ids("department", "dep_id", "department"))
 
     @cached_property
     def position(self) -> DataFrame:
         """Positions, pointing to their department and its address."""
-        linked = lookup(self.posts, self.department, ["department"])
+        linked = lookup(self.posts, self._ids("department", "dep_id", "department"), ["department"])
         linked = lookup(linked, self.offices, ["department_address"])
         rows = linked.select("position_id", "position_title", "dep_id", "address_id")
         return self.warehouse.replace("position", rows)
@@ -165,27 +207,33 @@ class PersonnelTables:
     @cached_property
     def person(self) -> DataFrame:
         """Employees and managers, pointing to their present home if it is known."""
-        housed = lookup(self.people, self.homes, ["home_address"])
-        rows = housed.select("person_id", *name_parts("employee_name"), "dob", "address_id")
+        employed = self.latest("employee_name", "dob", "home_address")
+        housed = lookup(employed, self.homes, ["home_address"])
+        outsiders = self.outsiders.toDF("emp_id", "employee_name")
+        rows = housed.unionByName(outsiders, allowMissingColumns=True).select(
+            F.col("emp_id").alias("person_id"), *name_parts("employee_name"), "dob", "address_id"
+        )
         return self.warehouse.replace("person", rows)
 
     @cached_property
     def employee(self) -> DataFrame:
         """Employees, pointing to their person, their present position and their manager."""
-        linked = lookup(self.people.where(F.col("email").isNotNull()), self.posts, POST)
+        linked = lookup(self.latest(*POST, "manager_name"), self.posts, POST)
         rows = lookup(linked, self._managers(), ["manager_name"]).select(
-            F.col("person_id").alias("emp_id"),
-            "person_id",
-            "position_id",
-            "email",
-            "manager_person_id",
+            "emp_id", F.col("emp_id").alias("person_id"), "position_id", "email", "manager_person_id"
         )
         return self.warehouse.replace("employee", rows)
 
     @cached_property
     def duration(self) -> DataFrame:
-        """One span per employee and position, bridging any gaps between its periods."""
-        spans = collapse_periods(self.lines, ["email", *POST], "start_date", "end_date")
+        """One span per employee and position, bridging any gaps between its periods.
+
+        The last delivery that has a period says when it ends, so a later export can close it.
+        """
+        period = ["email", *POST, "start_date"]
+        periods = self.lines.select(*period, "end_date", "delivery_no")
+        current = greatest_per_key(periods, period, "delivery_no")
+        spans = collapse_periods(current, ["email", *POST], "start_date", "end_date")
         linked = lookup(lookup(spans, self.posts, POST), self.emails, ["email"])
         rows = linked.select(
             "emp_id",
@@ -198,16 +246,32 @@ class PersonnelTables:
     @cached_property
     def employee_salary(self) -> DataFrame:
         """Salary orders, pointing to their employee."""
-        linked = lookup(self.salaries, self.emails, ["email"])
+        orders = self._ids("employee_salary", "order_id", "email", "salary", "effective_date")
+        linked = lookup(orders, self.emails, ["email"])
         rows = linked.select("order_id", "emp_id", "salary", "effective_date")
         return self.warehouse.replace("employee_salary", rows)
 
+    def _ids(self, name: str, id_column: str, *key: str | Column) -> DataFrame:
+        entries = self.warehouse.read(KEY_MAP).where(F.col("table_name") == name)
+        return entries.select(F.col("id").alias(id_column), *key)
+
+    def _mentions(self, name: str) -> DataFrame:
+        """The natural keys of a table as the lines have them, repeats included."""
+        mentions = self.lines.selectExpr(*KEYED_TABLES[name], "added_in")
+        if name != "person":
+            return mentions
+        roles = self.lines.unpivot("added_in", ["employee_name", "manager_name"], "role", "name")
+        only_manages = F.bool_and(F.col("role") == "manager_name").alias("outside")
+        names = roles.dropna().groupBy(F.col("name").alias("manager_name"))
+        outsiders = names.agg(F.min("added_in").alias("added_in"), only_manages).where("outside")
+        return mentions.unionByName(outsiders.drop("outside"), allowMissingColumns=True)
+
     def _managers(self) -> DataFrame:
         """A name means the least email that ever bore it, or else the outsider of that name."""
-        bearers = self.lines.groupBy("employee_name").agg(F.min("email").alias("email"))
-        employed = lookup(bearers, self.emails, ["email"]).drop("email")
-        outsiders = self.people.where(F.col("email").isNull()).select("employee_name", "person_id")
-        return employed.union(outsiders).toDF("manager_name", "manager_person_id")
+        bearers = self.lines.groupBy(F.col("employee_name").alias("manager_name"))
+        employed = lookup(bearers.agg(F.min("email").alias("email")), self.emails, ["email"])
+        person = F.coalesce("emp_id", "person_id").alias("manager_person_id")
+        return employed.join(self.outsiders, "manager_name", "full").select("manager_name", person)
 
 
 def salary_records(lines: DataFrame) -> DataFrame:
@@ -236,7 +300,3 @@ def store_salary_history(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     current = history.where("is_current").withColumnRenamed("salary_new", "salary")
     warehouse.replace("export_salary", current.select("email", "effective_date", "salary"))
     return history
-
-
-def _keys(lines: DataFrame, natural_key: list[str], id_column: str) -> DataFrame:
-    return materialize(with_serial(lines.select(*natural_key).distinct(), natural_key, id_column))

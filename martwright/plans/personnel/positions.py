@@ -90,6 +90,7 @@ class PositionTable(IncrementalJob):
         self.spark = grades.sparkSession
         self.grades = grades
         folder = f"{location}/positions"
+        self.journal = f"{folder}_journal"
         self.positions = KeyedTable(self.spark, folder, POSITION_SCHEMA, ["pos_id"])
         self.quarantine = AppendTable(self.spark, f"{folder}_refused", QUARANTINE_SCHEMA)
         self.tables = [self.positions, self.quarantine]

@@ -15,7 +15,7 @@ from martwright.operators.transactions import (
 )
 from martwright.plans.personnel.change_log import PROJECT_COLUMNS
 from martwright.session import together
-from martwright.sources.incremental import DELETED, AppendTable, IncrementalJob, KeyedTable
+from martwright.sources.incremental import DELETED, SOURCE, AppendTable, IncrementalJob, KeyedTable
 from martwright.sources.warehouse import Warehouse
 
 _PROJECT = """
@@ -41,8 +41,9 @@ class CommittedChanges(IncrementalJob):
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
+        self.journal = f"{location}/journal"
         self.released = AppendTable(spark, f"{location}/released", RELEASED_SCHEMA)
-        self.waiting = KeyedTable(spark, f"{location}/waiting", WAITING_SCHEMA, ["seq"])
+        self.waiting = KeyedTable(spark, f"{location}/waiting", WAITING_SCHEMA, ["txn_id", "seq"])
         self.ended = KeyedTable(spark, f"{location}/ended", "txn_id bigint", ["txn_id"])
         self.tables = [self.released, self.waiting, self.ended]
 
@@ -63,8 +64,9 @@ class CommittedChanges(IncrementalJob):
         txn = ["txn_id"]
         first_commit = F.min(F.when(F.col("op") == "commit", F.col("seq")))
         present = statements.groupBy(*txn).agg(first_commit.alias("commit_seq"))
-        already_ended = self.ended.read(before=batch_id).join(present, txn, "left_semi")
+        already_ended = self.ended.touched_by(statements, txn, batch_id)
         live = present.join(already_ended, txn, "left_anti")
         arrived = lookup(statements, live, txn, "inner").withColumn("waited", F.lit(False))
-        woken = lookup(self.waiting.read(before=batch_id), present.dropna(), txn, "inner")
-        return arrived.unionByName(woken.withColumn("waited", F.lit(True)))
+        commits = statements.where(F.col("op") == "commit")
+        woken = lookup(self.waiting.touched_by(commits, txn, batch_id), present, txn, "inner")
+        return arrived.drop(SOURCE).unionByName(woken.withColumn("waited", F.lit(True)))

@@ -7,19 +7,21 @@ employees and grades known at that time.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.folders import job_folder, materialize
+from martwright.operators.comparison import CHANGE_KIND, version_changes
 from martwright.operators.constraints import accepted, refused, require_none
 from martwright.operators.periods import members_at_month_ends, period_breaks
 from martwright.operators.profiling import functional_dependencies
 from martwright.operators.transactions import outcomes
 from martwright.plans.personnel import (
     change_log,
+    deliveries,
     export,
     listings,
     names,
@@ -29,12 +31,22 @@ from martwright.plans.personnel import (
     vacancies,
 )
 from martwright.plans.personnel.normalization import PersonnelTables, store_salary_history
-from martwright.plans.personnel.salary_edits import update_salaries
-from martwright.plans.personnel.salary_history import AuditedOrders, SalaryDimension, SalaryJob
-from martwright.sources.delimited import number_lines
+from martwright.plans.personnel.salary_edits import run_insert_calls, update_salaries
+from martwright.plans.personnel.salary_history import (
+    CHANGE_COLUMNS,
+    HISTORY_REPORT,
+    AuditedOrders,
+    DeletableOrders,
+    SalaryDimension,
+    SalaryJob,
+)
+from martwright.sources.delimited import numbered_lines
 from martwright.sources.tables import read_table
 from martwright.sources.warehouse import Warehouse
 
+ORDER_LOG = "salary_order_log"
+EDIT_TIME = datetime(2025, 1, 15, 9, 30)
+
 
 def hr_export_csv_load(
     spark: SparkSession, data_dir: str, *, files: str | None = None
@@ -66,12 +78,29 @@ def hr_export_normalize(
     is written out in its line order and read back.
     """
     files = files or export.write_export_files(_export(spark, data_dir).orderBy("line_id"))
-    lines = number_lines(export.read_export_files(spark, files), "line_id")
-    tables = PersonnelTables(Warehouse(spark, location), lines)
+    with numbered_lines(export.read_export_files(spark, files), "line_id") as lines:
+        tables = PersonnelTables.from_export(Warehouse(spark, location), lines)
     tables.build_all()
     return tables.row_counts()
 
 
+def hr_export_incremental_normalize(
+    spark: SparkSession, data_dir: str, *, location: str | None = None
+) -> DataFrame:
+    """Merge one export after the other into the normalized tables, keeping every id given out."""
+    lines, warehouse = _all_exports(spark, data_dir), Warehouse(spark, location)
+    numbers = {number for (number,) in lines.select("delivery_no").distinct().collect()}
+    for number in sorted({0, *numbers}):
+        deliveries.merge_export(warehouse, lines.where(F.col("delivery_no") == number), number)
+    return listings.stored_keys(warehouse)
+
+
+def hr_export_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the distinct lines that each export added to the one before it, or removed from it."""
+    changes = version_changes(_all_exports(spark, data_dir).drop("line_id"), "delivery_no")
+    return changes.select("delivery_no", CHANGE_KIND, *export.FIELDS)
+
+
 def hr_address_tables(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:
@@ -167,7 +196,36 @@ def salary_audit_history(
     spark: SparkSession, data_dir: str, *, location: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Run the salary job and return its audit trail: every change with the salary before it."""
-    return _caught_up(AuditedOrders, spark, data_dir, location, strict).history.read()
+    job = _caught_up(AuditedOrders, spark, data_dir, location, strict)
+    return job.history.read().select(*HISTORY_REPORT)
+
+
+def salary_order_deletes(
+    spark: SparkSession, data_dir: str, *, location: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Go on with the later order log, which also deletes, and return the history that it adds."""
+    job = _caught_up(DeletableOrders, spark, data_dir, location, strict)
+    job.catch_up(read_table(spark, data_dir, ORDER_LOG), ORDER_LOG)
+    return job.history_of(ORDER_LOG)
+
+
+def salary_order_direct_insert(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime | None = EDIT_TIME,
+    location: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Insert the later order log's new orders as plain rows, and tell what became of each.
+
+    Their history is stamped with `as_of`, or with the present time if that is None. With `strict`,
+    one refused order stops them all.
+    """
+    job = _caught_up(AuditedOrders, spark, data_dir, location, strict=False)
+    job.strict = strict
+    inserts = read_table(spark, data_dir, ORDER_LOG).where(F.col("op") == "insert")
+    return run_insert_calls(job, inserts.select("seq", *salaries.ORDER_COLUMNS), as_of)
 
 
 def salary_scd4_current(
@@ -182,17 +240,28 @@ def salary_scd4_history(
     spark: SparkSession, data_dir: str, *, location: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Update the type 4 salary dimension and return its history table."""
-    return _caught_up(SalaryDimension, spark, data_dir, location, strict).history.read()
+    job = _caught_up(SalaryDimension, spark, data_dir, location, strict)
+    return job.history.read().select(*HISTORY_REPORT)
 
 
 def salary_floor_raise(
-    spark: SparkSession, data_dir: str, *, floor: Decimal = Decimal("40000")
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    floor: Decimal = Decimal("40000"),
+    as_of: datetime | None = EDIT_TIME,
+    location: str | None = None,
 ) -> DataFrame:
-    """Try out a minimum salary on a copy of the salary dimension, and list the raises it logs."""
-    job = _caught_up(SalaryDimension, spark, data_dir, location=None, strict=False)
-    loaded = max(job.history.batches(), default=0)
-    update_salaries(job, F.lit(floor), F.col("salary") < floor, batch_id=loaded + 1)
-    return job.history.read(after=loaded).drop("seq", "last_update")
+    """Raise the stored salary dimension to a minimum, and return the history rows that this logs.
+
+    They are stamped with `as_of`, or with the present time if that is None. A raise that is run
+    again with the same floor and time changes nothing.
+    """
+    job = _caught_up(SalaryDimension, spark, data_dir, location, strict=False)
+    at = as_of or spark.range(1).select(F.localtimestamp()).first()[0]
+    name = f"raise to {floor} at {at}"
+    update_salaries(job, F.lit(floor), F.col("salary") < floor, name, at)
+    return job.history_of(name).select("emp_id", *CHANGE_COLUMNS)
 
 
 def salary_change_rejects(
@@ -283,20 +352,26 @@ def project_transaction_replay(
 
 def transaction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which transactions committed, and how many of their project changes took effect."""
-    transactions = change_log.project_transactions(_log(spark, data_dir))
-    return outcomes(transactions.drop(*change_log.PROJECT_COLUMNS))
+    log = _log(spark, data_dir)
+    steps = change_log.project_transactions(log).drop(*change_log.PROJECT_COLUMNS)
+    return outcomes(steps, log.select("txn_id").dropna())
 
 
 def _export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "hr_export")
 
 
+def _all_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    later = read_table(spark, data_dir, "hr_later_exports")
+    return export.all_deliveries(_export(spark, data_dir), later)
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "hr_change_log")
 
 
 def _tables(spark: SparkSession, data_dir: str, location: str | None) -> PersonnelTables:
-    return PersonnelTables(Warehouse(spark, location), _export(spark, data_dir))
+    return PersonnelTables.from_export(Warehouse(spark, location), _export(spark, data_dir))
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The table of salary orders: which statements it accepts, and reports on what it holds.
 
 An insert stores an order if it is complete, names a known employee, and its `order_id` is new. An
-update changes only the salary of an order that is already stored.
+update changes only the salary of an order that is already stored. Where deletes are allowed, one
+removes a stored order and frees its `order_id`.
 """
 
 from __future__ import annotations
@@ -10,10 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.constraints import REASON, Rule, first_broken, required, with_reason
-from martwright.operators.joins import lookup, with_presence
+from martwright.operators.history import BEFORE_BATCH
+from martwright.operators.joins import lookup, with_group_totals, with_presence
+from martwright.operators.measures import MaxBefore
 from martwright.operators.ordering import desc
 from martwright.operators.periods import in_force_at_month_ends
 from martwright.operators.ranking import top_per_key
+from martwright.operators.windows import Over, with_windows
 
 ORDER_COLUMNS = ["order_id", "emp_id", "salary", "effective_from"]
 EMPLOYEE_KNOWN = "employee_known"
@@ -24,9 +28,9 @@ def with_employee_known(statements: DataFrame, employees: DataFrame) -> DataFram
     return with_presence(statements, employees, ["emp_id"], EMPLOYEE_KNOWN)
 
 
-def supported_op() -> Rule:
-    """Salary tables take only inserts and updates."""
-    return Rule("unsupported_op", F.col("op").isin("insert", "update"))
+def supported_op(*further: str) -> Rule:
+    """Salary tables take only inserts, updates and the `further` operations."""
+    return Rule("unsupported_op", F.col("op").isin("insert", "update", *further))
 
 
 def whole_order_rules() -> list[Rule]:
@@ -46,31 +50,27 @@ def judge_statements(
     flagged = with_employee_known(statements, employees)
     creations = flagged.where(_is_valid_insert()).select("seq", *ORDER_COLUMNS)
     if stored is not None:
-        touched = stored.join(statements.select("order_id").distinct(), "order_id", "left_semi")
-        # Stored orders have no `seq`, which makes them the earliest in the minimum below.
-        creations = creations.unionByName(touched, allowMissingColumns=True)
-    first = F.min(F.struct("seq", "emp_id", "effective_from"))
-    origins = creations.groupBy("order_id").agg(first.alias("origin"))
+        creations = creations.unionByName(_as_earliest(stored))
+    origins = creations.groupBy("order_id").agg(F.min(_origin()).alias("origin"))
+    return _judge_by_origin(lookup(flagged, origins, ["order_id"]), statements, supported_op())
 
-    origin, seq = F.col("origin"), F.col("seq")
-    insert_rules = [*whole_order_rules(), Rule("duplicate_order", origin["seq"].eqNullSafe(seq))]
-    update_rules = [
-        required("order_id", "missing_value"),
-        required("salary", "missing_value"),
-        required("origin", "unknown_order"),
-        Rule("unknown_order", origin["seq"] < seq),
-    ]
-    reason = F.coalesce(
-        first_broken([supported_op()]),
-        F.when(F.col("op") == "insert", first_broken(insert_rules)),
-        F.when(F.col("op") == "update", first_broken(update_rules)),
+
+def judge_with_deletes(statements: DataFrame, employees: DataFrame, stored: DataFrame) -> DataFrame:
+    """Like `judge_statements`, but a delete is accepted, too, if its order is stored.
+
+    No order outlasts a delete, so the deletes cut the statements about an `order_id` into stretches
+    that are each judged as if the id were new.
+    """
+    events = statements.unionByName(_as_earliest(stored), allowMissingColumns=True)
+    stretches = with_windows(
+        events.withColumn("delete_seq", F.when(F.col("op") == "delete", F.col("seq"))),
+        Over(["order_id"], ["seq"], stretch=MaxBefore("delete_seq")),
     )
-    of_order = {
-        column: F.when(F.col(REASON).isNull(), origin[column]).otherwise(F.col(column))
-        for column in ("emp_id", "effective_from")
-    }
-    judged = lookup(flagged, origins, ["order_id"]).withColumn(REASON, reason)
-    return judged.withColumns(of_order).select(*statements.columns, REASON)
+    was_stored = F.col("seq") == BEFORE_BATCH
+    origin = F.min(F.when(was_stored | _is_valid_insert(), _origin())).alias("origin")
+    flagged = with_employee_known(stretches, employees)
+    traced = with_group_totals(flagged, ["order_id", "stretch"], origin).where(~was_stored)
+    return _judge_by_origin(traced, statements, supported_op("delete"))
 
 
 def judge_replacements(statements: DataFrame, employees: DataFrame) -> DataFrame:
@@ -126,6 +126,33 @@ def monthly_payroll(orders: DataFrame) -> DataFrame:
     )
 
 
+def _judge_by_origin(traced: DataFrame, statements: DataFrame, supported: Rule) -> DataFrame:
+    """Judge statements by the `origin` of their order: the insert that creates it, if any."""
+    origin, seq, op = F.col("origin"), F.col("seq"), F.col("op")
+    insert_rules = [*whole_order_rules(), Rule("duplicate_order", origin["seq"].eqNullSafe(seq))]
+    change_rules = [
+        required("order_id", "missing_value"),
+        Rule("missing_value", F.col("salary").isNotNull() | (op == "delete")),
+        required("origin", "unknown_order"),
+        Rule("unknown_order", origin["seq"] < seq),
+    ]
+    by_op = F.when(op == "insert", first_broken(insert_rules)).otherwise(first_broken(change_rules))
+    of_order = {
+        column: F.when(F.col(REASON).isNull(), origin[column]).otherwise(F.col(column))
+        for column in ("emp_id", "effective_from")
+    }
+    judged = traced.withColumn(REASON, F.coalesce(first_broken([supported]), by_op))
+    return judged.withColumns(of_order).select(*statements.columns, REASON)
+
+
+def _as_earliest(stored: DataFrame) -> DataFrame:
+    return stored.select(F.lit(BEFORE_BATCH).alias("seq"), *ORDER_COLUMNS)
+
+
+def _origin() -> Column:
+    return F.struct("seq", "emp_id", "effective_from")
+
+
 def _is_valid_insert() -> Column:
     return (F.col("op") == "insert") & first_broken(whole_order_rules()).isNull()
 

@@ -1,51 +1,84 @@
 """Changing stored salaries directly instead of through a log, with the same checks and history.
 
-Each edit is one batch of a `SalaryJob`. Its `batch_id` must be above all earlier ones, and an edit
-that is repeated under the same id changes nothing.
+An edit is one batch of a `SalaryJob`, and its name is the `source` of the rows that it logs. So it
+neither takes a `seq` from any log nor moves a log's position. Repeated under the same name, it
+changes nothing. History is stamped with `at`, or else with the present time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.folders import materialized
-from martwright.operators.dictionaries import with_serial
+from martwright.operators.constraints import REASON
+from martwright.operators.windows import with_row_number
 from martwright.plans.personnel.salaries import ORDER_COLUMNS
-from martwright.plans.personnel.salary_history import SalaryJob
-from martwright.sources.incremental import DELETED
+from martwright.plans.personnel.salary_history import CHANGE_COLUMNS, SalaryJob
+from martwright.sources.incremental import DELETED, SOURCE
 
+INSERT_CALLS = "insert calls"
 
-def insert_orders(
-    job: SalaryJob, orders: DataFrame, batch_id: int, at: datetime | None = None
-) -> None:
-    """Insert orders, earliest first. Their history is stamped with `at`, or the present time."""
-    _submit(job, orders, "insert", batch_id, at)
+
+def insert_orders(job: SalaryJob, orders: DataFrame, name: str, at: datetime | None = None) -> None:
+    """Insert orders, earliest first."""
+    _submit(job, lambda _: orders, "insert", name, at)
 
 
 def update_salaries(
-    job: SalaryJob, salary: Column, condition: Column, batch_id: int, at: datetime | None = None
+    job: SalaryJob, salary: Column, condition: Column, name: str, at: datetime | None = None
 ) -> None:
     """Set `salary`, computed from the old row, wherever `condition` is true, and log each one."""
-    chosen = job.salaries.read(before=batch_id).where(condition)
-    _submit(job, chosen.withColumn("salary", salary), "update", batch_id, at)
+    _submit(job, lambda rows: rows.where(condition).withColumn("salary", salary), "update", name, at)
 
 
-def delete_orders(job: SalaryJob, condition: Column, batch_id: int) -> None:
+def delete_orders(job: SalaryJob, condition: Column, name: str) -> None:
     """Remove the rows where `condition` is true. Their history stays, and gains no entry."""
-    chosen = job.salaries.read(before=batch_id).where(condition)
-    job.salaries.merge(chosen.withColumn(DELETED, F.lit(True)), batch_id)
+
+    def write(batch_id: int) -> None:
+        chosen = job.salaries.read(before=batch_id).where(condition)
+        job.salaries.merge(chosen.withColumn(DELETED, F.lit(True)), batch_id)
+        for table in (job.history, job.quarantine):
+            table.append(table.read_folders([]), batch_id)
+
+    job.write_once(name, 0, write)
+
+
+def run_insert_calls(job: SalaryJob, calls: DataFrame, at: datetime | None = None) -> DataFrame:
+    """Insert orders in the order of their `seq`, leaving out the calls made in earlier runs.
+
+    Returns all calls so far with their `status`: `inserted`, beside the stored history row, or the
+    reason for the refusal.
+    """
+    job.catch_up(_statements(job, calls, "insert", at), INSERT_CALLS)
+    refusals = job.quarantine.read().where(F.col(SOURCE) == INSERT_CALLS)
+    outcomes = job.history_of(INSERT_CALLS).unionByName(refusals, allowMissingColumns=True)
+    status = F.coalesce(REASON, F.lit("inserted")).alias("status")
+    return outcomes.select("seq", "order_id", "emp_id", status, *CHANGE_COLUMNS)
+
+
+def _submit(
+    job: SalaryJob,
+    orders: Callable[[DataFrame], DataFrame],
+    op: str,
+    name: str,
+    at: datetime | None,
+) -> None:
+    """Apply the orders that a function makes of the table as it was before the edit."""
+
+    def write(batch_id: int) -> None:
+        chosen = orders(job.salaries.read(before=batch_id)).select(*ORDER_COLUMNS)
+        with materialized(chosen) as rows:
+            numbered = with_row_number(rows, ["effective_from", "order_id", "emp_id", "salary"], "seq")
+            job.apply(_statements(job, numbered, op, at).withColumn(SOURCE, F.lit(name)), batch_id)
+
+    job.write_once(name, 0, write)
 
 
-def _submit(job: SalaryJob, orders: DataFrame, op: str, batch_id: int, at: datetime | None) -> None:
-    """Apply `orders` as statements, numbered on from all that the job has seen."""
-    logged, refused = (t.read(before=batch_id).select("seq") for t in (job.history, job.quarantine))
-    last_seq = logged.union(refused).agg(F.coalesce(F.max("seq"), F.lit(0))).scalar()
+def _statements(job: SalaryJob, orders: DataFrame, op: str, at: datetime | None) -> DataFrame:
     stamp = F.lit(at.isoformat()).cast("timestamp_ntz") if at else F.localtimestamp()
-    typed = orders.select(*ORDER_COLUMNS).to(job.salaries.read().select(*ORDER_COLUMNS).schema)
-    statements = with_serial(typed, ["effective_from", "order_id", "emp_id", "salary"], "seq")
-    details = {"seq": last_seq + F.col("seq"), "logged_at": stamp, "op": F.lit(op)}
-    with materialized(statements.withColumns(details)) as batch:
-        job.apply(batch, batch_id)
+    statements = orders.withColumns({"logged_at": stamp, "op": F.lit(op)})
+    return statements.to(job.quarantine.read_folders([]).drop(SOURCE, REASON).schema)

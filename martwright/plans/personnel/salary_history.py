@@ -3,78 +3,95 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.folders import materialized
 from martwright.operators.constraints import REASON, accepted, refused, require_none
-from martwright.operators.history import OLD_VALUE, with_replaced_value, with_superseded_value
+from martwright.operators.history import (
+    OLD_VALUE,
+    with_remaining_value,
+    with_replaced_value,
+    with_superseded_value,
+)
 from martwright.operators.ranking import last_per_key
-from martwright.plans.personnel.salaries import judge_replacements, judge_statements
+from martwright.plans.personnel import salaries
 from martwright.session import together
-from martwright.sources.incremental import AppendTable, IncrementalJob, KeyedTable
+from martwright.sources.incremental import DELETED, SOURCE, AppendTable, IncrementalJob, KeyedTable
 
 _ORDER = "order_id bigint, emp_id bigint, salary decimal(12,2), effective_from date"
-SALARY_SCHEMA = f"{_ORDER}, last_seq bigint"
-QUARANTINE_SCHEMA = f"seq bigint, logged_at timestamp_ntz, op string, {_ORDER}, {REASON} string"
-HISTORY_SCHEMA = """
-    seq bigint, emp_id bigint, salary_old decimal(12,2), salary_new decimal(12,2),
-    difference decimal(13,2), last_update timestamp_ntz"""
+SALARY_SCHEMA = f"{_ORDER}, last_seq bigint, {SOURCE} string"
+QUARANTINE_SCHEMA = f"""
+    {SOURCE} string, seq bigint, logged_at timestamp_ntz, op string, {_ORDER}, {REASON} string"""
+HISTORY_SCHEMA = f"""
+    {SOURCE} string, seq bigint, op string, order_id bigint, emp_id bigint, salary_old decimal(12,2),
+    salary_new decimal(12,2), difference decimal(13,2), last_update timestamp_ntz"""
+CHANGE_COLUMNS = ["salary_old", "salary_new", "difference", "last_update"]
+HISTORY_REPORT = ["seq", "emp_id", *CHANGE_COLUMNS]
+
+_ORDER_ROLES = {"key": "order_id", "owner": "emp_id", "dated": "effective_from", "value": "salary"}
 
 
 class SalaryJob(IncrementalJob):
     """Keeps `salaries`, their `history` and a `quarantine` under one location.
 
     With `strict`, a batch that holds a refused statement raises before any table changes. A history
-    row is stamped with its statement's time, not the clock's, so that a rerun gives the same rows.
+    row is keyed by `source` and `seq`. It is stamped with its statement's time, not the clock's, so
+    that a rerun gives the same rows.
     """
 
     name: str
-    key: str
+    key: tuple[str, ...]
 
     def __init__(self, location: str, employees: DataFrame, *, strict: bool = False) -> None:
         self.spark = employees.sparkSession
         self.employees = employees
         self.strict = strict
         folder = f"{location}/{self.name}"
-        self.salaries = KeyedTable(self.spark, folder, SALARY_SCHEMA, [self.key])
+        self.journal = f"{folder}_journal"
+        self.salaries = KeyedTable(self.spark, folder, SALARY_SCHEMA, self.key)
         self.history = AppendTable(self.spark, f"{folder}_history", HISTORY_SCHEMA)
         self.quarantine = AppendTable(self.spark, f"{folder}_refused", QUARANTINE_SCHEMA)
         self.tables = [self.salaries, self.history, self.quarantine]
 
     def apply(self, statements: DataFrame, batch_id: int) -> None:
-        stored = self.salaries.read(before=batch_id)
-        with materialized(self._judge(statements, stored)) as judged:
+        touched = self.salaries.touched_by(statements, self.key, batch_id)
+        with (
+            materialized(touched) if batch_id else nullcontext(touched) as stored,
+            materialized(self._judge(statements, stored)) as judged,
+        ):
             if self.strict:
                 require_none(refused(judged), "the salary statements")
-            changes = accepted(judged)
-            latest = last_per_key(changes, [self.key], ["seq"]).withColumnRenamed("seq", "last_seq")
+            changes, is_delete = accepted(judged), F.col("op") == "delete"
+            latest = last_per_key(changes, self.key, ["seq"])
+            latest = latest.withColumns({"last_seq": F.col("seq"), DELETED: is_delete})
             together(
                 self.spark,
-                lambda: self.history.append(self._history_rows(changes, stored), batch_id),
+                lambda: self._log(changes, stored, batch_id),
                 lambda: self.salaries.merge(latest, batch_id),
                 lambda: self.quarantine.append(refused(judged), batch_id),
             )
 
+    def history_of(self, source: str) -> DataFrame:
+        """Return the history rows that one log or edit caused."""
+        return self.history.read().where(F.col(SOURCE) == source).drop(SOURCE)
+
     @abstractmethod
     def _judge(self, statements: DataFrame, stored: DataFrame) -> DataFrame:
         """Add the `reason` for which a statement is refused."""
 
     @abstractmethod
-    def _with_old_salary(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
-        """Add the `old_value` that a change is compared with."""
+    def _compared(self, changes: DataFrame, stored: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Provide the changes with the `old_value` that each is compared with."""
 
-    def _history_rows(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
+    def _log(self, changes: DataFrame, stored: DataFrame, batch_id: int) -> None:
         old, new = F.coalesce(OLD_VALUE, F.lit(0)), F.col("salary")
-        return self._with_old_salary(changes, stored).select(
-            "seq",
-            "emp_id",
-            old.alias("salary_old"),
-            new.alias("salary_new"),
-            (new - old).alias("difference"),
-            F.col("logged_at").alias("last_update"),
-        )
+        entry = dict(zip(CHANGE_COLUMNS, [old, new, new - old, F.col("logged_at")], strict=True))
+        with self._compared(changes, stored) as compared:
+            logged = compared.where(F.col("op") != "delete")
+            self.history.append(logged.withColumns(entry), batch_id)
 
 
 class AuditedOrders(SalaryJob):
@@ -85,15 +102,26 @@ class AuditedOrders(SalaryJob):
     """
 
     name = "salary_orders"
-    key = "order_id"
+    key = ("emp_id", "order_id")
+
+    def _judge(self, statements: DataFrame, stored: DataFrame) -> DataFrame:
+        return salaries.judge_statements(statements, self.employees, stored)
+
+    def _compared(self, changes: DataFrame, stored: DataFrame) -> AbstractContextManager[DataFrame]:
+        return nullcontext(with_superseded_value(changes, stored, **_ORDER_ROLES))
+
+
+class DeletableOrders(AuditedOrders):
+    """The same tables, for logs that also delete orders.
+
+    A delete leaves the history as it is. Later inserts are compared with the newest order left.
+    """
 
     def _judge(self, statements: DataFrame, stored: DataFrame) -> DataFrame:
-        return judge_statements(statements, self.employees, stored)
+        return salaries.judge_with_deletes(statements, self.employees, stored)
 
-    def _with_old_salary(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
-        return with_superseded_value(
-            changes, stored, key=self.key, owner="emp_id", dated="effective_from", value="salary"
-        )
+    def _compared(self, changes: DataFrame, stored: DataFrame) -> AbstractContextManager[DataFrame]:
+        return with_remaining_value(changes, stored, **_ORDER_ROLES)
 
 
 class SalaryDimension(SalaryJob):
@@ -103,16 +131,16 @@ class SalaryDimension(SalaryJob):
     """
 
     name = "current_salary"
-    key = "emp_id"
+    key = ("emp_id",)
 
     def flagged_history(self) -> DataFrame:
         """Return the history with `is_current` on the changes that still stand."""
-        standing = self.salaries.read().select("last_seq")
-        flagged = self.history.read().join(standing, F.col("seq") == F.col("last_seq"), "left")
-        return flagged.withColumn("is_current", F.col("last_seq").isNotNull()).drop("last_seq")
+        standing = self.salaries.read().select(SOURCE, F.col("last_seq").alias("seq"), "last_seq")
+        flagged = self.history.read().join(standing, [SOURCE, "seq"], "left")
+        return flagged.select(*HISTORY_REPORT, F.col("last_seq").isNotNull().alias("is_current"))
 
     def _judge(self, statements: DataFrame, stored: DataFrame) -> DataFrame:
-        return judge_replacements(statements, self.employees)
+        return salaries.judge_replacements(statements, self.employees)
 
-    def _with_old_salary(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
-        return with_replaced_value(changes, stored, key=self.key, value="salary")
+    def _compared(self, changes: DataFrame, stored: DataFrame) -> AbstractContextManager[DataFrame]:
+        return nullcontext(with_replaced_value(changes, stored, key="emp_id", value="salary"))

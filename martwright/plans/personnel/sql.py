@@ -3,8 +3,7 @@
 _FIELDS = """employee_name, birth_date, email, home_address, position_title, department,
     department_address, manager_name, work_period, salary"""
 
-_EXPORT = r"""
-filled AS (SELECT line_id, nullif(COLUMNS(* EXCLUDE (line_id)), '') FROM hr_export),
+_ACCEPTED = r"""
 parsed AS (
     SELECT *,
            try_strptime(birth_date, '%d.%m.%Y')::DATE AS dob,
@@ -30,6 +29,17 @@ lines AS (
       AND regexp_full_match(salary, '\d{1,10}')
 )"""
 
+_EXPORT = f"""
+filled AS (SELECT line_id, nullif(COLUMNS(* EXCLUDE (line_id)), '') FROM hr_export), {_ACCEPTED}"""
+
+_ALL_EXPORTS = "(FROM hr_later_exports UNION ALL BY NAME SELECT *, 0 AS delivery_no FROM hr_export)"
+
+_DELIVERIES = f"""
+filled AS (
+    SELECT line_id, delivery_no, nullif(COLUMNS(* EXCLUDE (line_id, delivery_no)), '')
+    FROM {_ALL_EXPORTS}
+), {_ACCEPTED}"""
+
 _PEOPLE = f"""
 {_EXPORT},
 people AS (
@@ -136,6 +146,78 @@ FROM (
 ) UNPIVOT (row_count FOR table_name IN (COLUMNS(*)))
 """
 
+HR_EXPORT_INCREMENTAL_NORMALIZE = f"""
+WITH {_DELIVERIES},
+mentions AS (
+    SELECT 'address_home' AS table_name, home_address AS address, delivery_no FROM lines
+    UNION ALL BY NAME
+    SELECT 'address_dep' AS table_name, department_address AS address, delivery_no FROM lines
+    UNION ALL BY NAME
+    SELECT 'department' AS table_name, department, delivery_no FROM lines
+    UNION ALL BY NAME
+    SELECT 'position' AS table_name, position_title, department, department_address AS address,
+           delivery_no
+    FROM lines
+    UNION ALL BY NAME
+    SELECT 'person' AS table_name, email, delivery_no FROM lines
+    UNION ALL BY NAME
+    SELECT 'person' AS table_name, manager_name, delivery_no FROM lines m
+    WHERE manager_name IS NOT NULL AND NOT EXISTS (
+        FROM lines e WHERE e.employee_name = m.manager_name AND e.delivery_no <= m.delivery_no)
+    UNION ALL BY NAME
+    SELECT 'employee_salary' AS table_name, email, start_date AS effective_date, pay AS salary,
+           delivery_no, max(line_id) OVER (PARTITION BY delivery_no, {_FIELDS}) AS line_id
+    FROM lines
+),
+numbered AS (
+    SELECT table_name, email, manager_name, position_title, department, address, effective_date,
+           salary, min(delivery_no) AS added_in,
+           row_number() OVER (PARTITION BY table_name ORDER BY min((delivery_no, line_id)), email,
+                              manager_name, position_title, department, address) AS id
+    FROM mentions GROUP BY 1, 2, 3, 4, 5, 6, 7, 8
+)
+FROM numbered
+UNION ALL BY NAME
+(SELECT DISTINCT ON (email) 'employee' AS table_name, email, l.position_title, l.department,
+        department_address AS address, added_in, id
+ FROM lines l JOIN numbered USING (email) WHERE numbered.table_name = 'person'
+ ORDER BY email, start_date DESC, delivery_no DESC, line_id DESC)
+"""
+
+HR_EXPORT_COMPARE = f"""
+WITH lines AS (SELECT * EXCLUDE (line_id) FROM {_ALL_EXPORTS}),
+steps AS (
+    SELECT delivery_no AS own, lag(delivery_no) OVER (ORDER BY delivery_no) AS earlier
+    FROM lines GROUP BY delivery_no QUALIFY earlier IS NOT NULL
+),
+newer AS (SELECT own, {_FIELDS} FROM lines JOIN steps ON delivery_no = own),
+older AS (SELECT own, {_FIELDS} FROM lines JOIN steps ON delivery_no = earlier)
+SELECT own AS delivery_no, 'added' AS change_kind, {_FIELDS} FROM (FROM newer EXCEPT FROM older)
+UNION ALL
+SELECT own, 'removed', {_FIELDS} FROM (FROM older EXCEPT FROM newer)
+"""
+
+BROKEN_SCHEMA_RULES = f"""
+WITH {_DELIVERIES},
+parts AS (
+    SELECT *, unnest([home_parts, department_parts]) AS place,
+           unnest([employee_parts, manager_parts]) AS person
+    FROM lines
+)
+SELECT delivery_no, rule_name, bad_value
+FROM parts, (VALUES ('city', place.city, 50), ('street', place.street, 100),
+                    ('building_no', place.building_no, 10), ('first_name', person.first, 250),
+                    ('last_name', person.last, 250), ('department', department, 100),
+                    ('position_title', position_title, 100), ('email', email, 100))
+     limits(rule_name, bad_value, most)
+WHERE length(bad_value) > most
+UNION
+(SELECT later.delivery_no, 'history_employee', email
+ FROM lines JOIN (SELECT DISTINCT delivery_no FROM lines) later
+     ON lines.delivery_no < later.delivery_no
+ EXCEPT SELECT delivery_no, 'history_employee', email FROM lines)
+"""
+
 HR_ADDRESS_TABLES = f"""
 WITH {_EXPORT}
 SELECT kind, parts.city, parts.building_no, parts.street,
@@ -275,7 +357,7 @@ FROM replacements ORDER BY emp_id, seq DESC
 
 SALARY_FLOOR_RAISE = f"""
 SELECT emp_id, salary AS salary_old, 40000::DECIMAL(12,2) AS salary_new,
-       (40000 - salary)::DECIMAL(13,2) AS difference
+       (40000 - salary)::DECIMAL(13,2) AS difference, TIMESTAMP '2025-01-15 09:30:00' AS last_update
 FROM ({SALARY_SCD4_CURRENT}) WHERE salary < 40000
 """
 
@@ -406,6 +488,6 @@ SELECT txn_id,
        count(*) FILTER {_PROJECT_CHANGE} AS sent,
        count(*) FILTER (seq IN (SELECT seq FROM ({COMMITTED_CHANGES}))) AS applied
 FROM hr_change_log
-WHERE txn_id IS NOT NULL AND ({_PROJECT_CHANGE} OR op IN ('savepoint', 'rollback_to', 'commit'))
+WHERE txn_id IS NOT NULL
 GROUP BY txn_id
 """

@@ -19,9 +19,10 @@ from martwright.operators.constraints import (
     rule_violations,
 )
 from martwright.plans.marketing.feed import client_lines
-from martwright.plans.personnel.export import REQUIRED_FIELDS
+from martwright.plans.personnel.deliveries import schema_violations
+from martwright.plans.personnel.export import REQUIRED_FIELDS, all_deliveries
 from martwright.plans.rentals.catalog import delivered_films, film_rules
-from martwright.sources.tables import read_table
+from martwright.sources.tables import read_table, read_tables
 
 FOREIGN_KEYS = [
     ForeignKey("flight_aircraft", "flights", ["aircraft_code"], "aircrafts"),
@@ -86,6 +87,12 @@ def check_film_rules(spark: SparkSession, data_dir: str, *, strict: bool = False
     return _report(rule_violations(films, film_rules(), ["film_id"]), "film", strict)
 
 
+def check_hr_schema_rules(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+    """List each personnel export's overlong values, and the employees that its history misses."""
+    exports = all_deliveries(*read_tables(spark, data_dir, "hr_export", "hr_later_exports"))
+    return _report(schema_violations(exports), "the personnel exports", strict)
+
+
 def _report(violations: DataFrame, subject: str, strict: bool) -> DataFrame:
     if strict:
         require_none(violations, subject)

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from martwright.folders import materialize
+from martwright.folders import literal_path, materialized
 from martwright.operators.joins import lookup
 from martwright.operators.measures import RunningSum
 from martwright.operators.windows import Over, with_windows
+from martwright.sources.tables import literal_table
 
 _QUOTE = '"'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -25,49 +31,63 @@ class Dialect:
     """The form of a UTF-8 file. Values are quoted where needed, with inner quotes doubled.
 
     `padding` is the number of empty fields that end every line, as spreadsheets leave them.
+    `line_end` is what gets written; reading accepts both LF and CRLF.
     """
 
     separator: str = ","
     line_end: str = "\n"
     byte_order_mark: bool = False
     padding: int = 0
+    skip_blank_lines: bool = True
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str, dialect: Dialect) -> DataFrame:
     """Read files by position into `schema`, skipping each file's header whatever it says.
 
     A bare empty field is null and a quoted one is empty text. A line with the wrong number of
-    fields, or a value that is not of its column's type, fails the job. Since values may hold line
-    breaks, a file is read by one task: deliver large inputs as many files.
+    fields, or a value that is not of its column's type, fails the job.
+
+    The call scans the files' raw lines once to see how each must be read. A file is parsed by as
+    many tasks as its size calls for, unless one of its values holds a line break. Then it is one
+    task's work, and all its records must end as its header does.
     """
     declared = StructType.fromDDL(schema)
     padding = [StructField(f"_padding_{n}", StringType()) for n in range(dialect.padding)]
-    reader = spark.read.schema(StructType(declared.fields + padding)).options(
-        sep=dialect.separator,
-        lineSep=dialect.line_end,
-        escape=_QUOTE,
-        header=True,
-        multiLine=True,
-        mode="FAILFAST",
-        columnPruning=False,
-        # Spark's default null marker is the empty text, which would swallow quoted empty values.
-        nullValue=uuid.uuid4().hex,
-    )
-    return reader.csv(path).select(*declared.names)
-
-
-def number_lines(lines: DataFrame, column: str) -> DataFrame:
-    """Number freshly read lines from 1, by file name and then by their place in the file.
-
-    Only one row per file is shuffled; the lines just add their file's offset.
+    alike = defaultdict(list)
+    for file in _survey(spark, path).collect():
+        alike[file.header_end if file.has_breaks else None].append(file)
+    parts = []
+    for line_end, files in alike.items():
+        reader = spark.read.schema(StructType(declared.fields + padding)).options(
+            sep=dialect.separator,
+            escape=_QUOTE,
+            header=True,
+            mode="FAILFAST",
+            columnPruning=False,
+            # Spark's default null marker is empty text, which would swallow quoted empty values.
+            nullValue=uuid.uuid4().hex,
+        )
+        if line_end:
+            # Left to detect the line end, the parser would rewrite the breaks inside quotes.
+            reader = reader.options(multiLine=True, lineSep=line_end)
+        records = reader.csv([literal_path(unquote(file.file_path)) for file in files])
+        _check_line_ends(records, files, line_end, dialect)
+        parts.append(records.select(*declared.names))
+    return reduce(DataFrame.union, parts) if parts else literal_table(spark, [], schema)
+
+
+@contextmanager
+def numbered_lines(lines: DataFrame, column: str) -> Iterator[DataFrame]:
+    """Number freshly read lines from 1, by file name and place in the file, until the block ends.
+
+    Only one row per split of a file is shuffled; the lines just add their split's offset.
     """
-    placed = materialize(
-        lines.withColumns({"_file": F.input_file_name(), "_id": F.monotonically_increasing_id()})
-    )
-    files = placed.groupBy("_file").agg(F.count("*").alias("_lines"), F.max("_id").alias("_last"))
-    files = with_windows(files, Over([], ["_file"], _lines_so_far=RunningSum("_lines")))
-    number = F.col("_lines_so_far") - (F.col("_last") - F.col("_id"))
-    return lookup(placed, files, ["_file"]).select(number.alias(column), *lines.columns)
+    split = {"_file": F.input_file_name(), "_split": F.input_file_block_start()}
+    with materialized(lines.withColumns({**split, "_id": F.monotonically_increasing_id()})) as placed:
+        sizes = placed.groupBy(*split).agg(F.count("*").alias("_lines"), F.max("_id").alias("_last"))
+        sizes = with_windows(sizes, Over([], list(split), _lines_so_far=RunningSum("_lines")))
+        number = F.col("_lines_so_far") - (F.col("_last") - F.col("_id"))
+        yield lookup(placed, sizes, list(split)).select(number.alias(column), *lines.columns)
 
 
 def write_delimited(rows: DataFrame, folder: str, dialect: Dialect) -> None:
@@ -89,6 +109,41 @@ def write_delimited(rows: DataFrame, folder: str, dialect: Dialect) -> None:
     text.write.option("maxRecordsPerFile", 0).text(folder, lineSep=dialect.line_end)
 
 
+def _survey(spark: SparkSession, path: str) -> DataFrame:
+    """Describe each file that is not empty in one row, which is less than Spark's own listing."""
+    line = F.col("value")
+    lines = spark.read.text(path, lineSep="\n")
+    placed = lines.select(line, "_metadata.*", F.monotonically_increasing_id().alias("id"))
+    # Twice the line's number, plus one if it ends in CRLF.
+    opening = F.when(F.col("file_block_start") == 0, 2 * F.col("id") + line.endswith("\r").cast("int"))
+    odd_quotes = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(_QUOTE)))) % 2 == 1
+    return placed.groupBy("file_path").agg(
+        F.when(F.min(opening) % 2 == 1, "\r\n").otherwise("\n").alias("header_end"),
+        F.bool_or(odd_quotes | line.rlike("(?s)\r.")).alias("has_breaks"),
+        F.count_if(line.rlike(r"\A[\x00-\x20]*\z")).alias("blank"),
+        F.count_if(line.endswith("\r")).alias("crlf"),
+        F.count_if(line.endswith(f"\r{_QUOTE}")).alias("quoted_returns"),
+    )
+
+
+def _check_line_ends(
+    records: DataFrame, files: Sequence[Row], line_end: str | None, dialect: Dialect
+) -> None:
+    """Raise for what the parser would pass silently, unless quoted values account for all of it."""
+
+    def total(per_record: Column) -> int:
+        return records.select(F.sum(per_record.cast("int"))).first()[0] or 0
+
+    if not dialect.skip_blank_lines and (blank := sum(file.blank for file in files)):
+        values = F.concat_ws(_QUOTE, *records.columns)
+        if blank > total(F.regexp_count(values, F.lit(r"\n(?=[\x00-\x09\x0B-\x20]*\n)"))):
+            raise ValueError("A file has a blank line.")
+    if line_end == "\n" and any(file.crlf for file in files):
+        returns = total(F.col(records.columns[-1]).cast("string").endswith("\r"))
+        if returns > sum(file.quoted_returns for file in files):
+            raise ValueError("A file with line breaks inside values mixes LF and CRLF line ends.")
+
+
 def _field(text: Column, separator: str) -> Column:
     needs_quotes = text == ""
     for special in (separator, _QUOTE, "\r", "\n"):

@@ -10,20 +10,26 @@ be a batch ahead of another. A table has one writer at a time.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from math import inf
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.folders import NewFolder, folder_names, is_complete
+from martwright.folders import NewFolder, folder_names, is_complete, write_file
 from martwright.operators.changes import conform
 from martwright.operators.ranking import last_per_key
 from martwright.sources.tables import literal_table
 
 DELETED = "is_deleted"
+SOURCE = "source"
+MAIN_LOG = "log"
+
 _BATCH = "batch_id"
+_MAX_BROADCAST_KEYS = 1_000_000
 
 
 class AppendTable:
@@ -38,6 +44,10 @@ class AppendTable:
         """Return the folder of each complete batch between two ids, oldest first."""
         return dict(sorted(self.newest_first(after, before)))
 
+    def last_batch(self) -> float:
+        """Return the id of the newest complete batch, or minus infinity."""
+        return next(self.newest_first(), [-inf])[0]
+
     def newest_first(self, after: float = -inf, before: float = inf) -> Iterator[tuple[int, str]]:
         """Yield the same ids and folders backward, looking into each only when it is reached."""
         names = folder_names(self.spark, self.location, "batch_")
@@ -72,7 +82,8 @@ class KeyedTable:
     """A table with one row per non-null key, into which every batch merges upserts and deletes.
 
     A merge writes only the changed rows, so its cost follows the batch and not the table. Every
-    `snapshot_every` batches they are folded into a full snapshot without the superseded rows.
+    `snapshot_every` batches they are folded into a full snapshot without the superseded rows,
+    sorted by key so that readers can skip most of it.
     """
 
     def __init__(
@@ -93,6 +104,10 @@ class KeyedTable:
         """Return the folder of each merged batch, in order of their ids."""
         return self._changes.batches()
 
+    def last_batch(self) -> float:
+        """Return the id of the newest merged batch, or minus infinity."""
+        return self._changes.last_batch()
+
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Apply at most one row per key: a delete where `is_deleted` is true, else an upsert."""
         if DELETED not in rows.columns:
@@ -100,12 +115,35 @@ class KeyedTable:
         self._changes.append(rows.withColumn(_BATCH, F.lit(batch_id)), batch_id)
         folders = self._folders(before=batch_id + 1)
         if len(folders) > self._snapshot_every:
-            self._snapshots.append(self._fold(folders), batch_id)
+            self._snapshots.append(self._fold(folders).orderBy(*self.key), batch_id)
 
     def read(self, before: float = inf) -> DataFrame:
         """Return the table as it is now, or as it was just before batch `before`."""
         return self._fold(self._folders(before)).drop(DELETED, _BATCH)
 
+    def touched_by(self, batch: DataFrame, ids: Sequence[str], before: float) -> DataFrame:
+        """Return the rows that share one of the integer key columns `ids` with a row of `batch`.
+
+        The table is scanned once, within the range of the batch's ids, and only matching rows are
+        folded. Unless the batch has too many rows to broadcast its ids, nothing else is shuffled.
+        """
+        if not set(ids) <= set(self.key):
+            raise ValueError(f"Rows can be looked up only by {', '.join(self.key)}.")
+        folders = self._folders(before)
+        rows = self._changes.read_folders(folders)
+        if not folders:
+            return rows.drop(DELETED, _BATCH)
+        size, *ranges = batch.select(F.count("*"), *(F.array(F.min(n), F.max(n)) for n in ids)).first()
+        in_range = wanted = F.lit(False)
+        for name, (least, greatest) in zip(ids, ranges, strict=True):
+            values = batch.select(F.col(name).alias(f"_batch_{name}")).distinct()
+            side = F.broadcast(values) if size <= _MAX_BROADCAST_KEYS else values
+            rows = rows.join(side, F.col(name) == F.col(f"_batch_{name}"), "left")
+            in_range |= F.col(name).between(least, greatest)
+            wanted |= F.col(f"_batch_{name}").isNotNull()
+        versions = rows.where(in_range & wanted).drop(*(f"_batch_{name}" for name in ids))
+        return last_per_key(versions, self.key, [_BATCH]).where(~F.col(DELETED)).drop(DELETED, _BATCH)
+
     def _folders(self, before: float) -> list[str]:
         """The newest snapshot, if any, and the changes since, oldest first."""
         taken_at, snapshot = next(self._snapshots.newest_first(before=before), (-inf, None))
@@ -122,29 +160,64 @@ class KeyedTable:
 
 
 class IncrementalJob(ABC):
-    """A job that applies consecutive batches of a change log to its tables.
+    """A job that applies batches of changes to its `tables`, one batch after the other.
 
-    Feed one location either through `catch_up` or from a stream, as they number batches
-    differently.
+    Logs, streams and direct edits may all feed one job. Each is a `source` with positions of its
+    own, and the folder `journal` notes for every batch id which source and position it stands for.
     """
 
+    spark: SparkSession
+    journal: str
     tables: Sequence[AppendTable | KeyedTable]
 
     @abstractmethod
     def apply(self, statements: DataFrame, batch_id: int) -> None:
-        """Apply one batch. Ids must rise; applying a batch again adds nothing twice."""
+        """Write one batch, which names its `source`, to all tables. Nothing is added twice."""
 
-    def catch_up(self, log: DataFrame) -> None:
-        """Apply the statements of `log` that come after those already applied.
+    def catch_up(self, log: DataFrame, source: str = MAIN_LOG) -> None:
+        """Apply the statements that `log` has gained at its end, by `seq`, since the last call.
 
-        A batch is named after its greatest `seq`. One that an earlier run left half written is
-        finished first, with the same bounds, even if the log has grown since.
+        A batch that an earlier run left half written is finished first, with the same bounds, even
+        if the log has grown since.
         """
-        stored = [set(table.batches()) for table in self.tables]
-        done = max(set.intersection(*stored), default=None)
-        newest = log.agg(F.max("seq")).first()[0]
-        for end in sorted(set.union(*stored, {newest}) - {None}):
+        begun, finished = self._begun()
+        ends = [position for name, position in begun if name == source]
+        done = max((end for name, end in begun[:finished] if name == source), default=None)
+        for end in sorted({*ends, log.agg(F.max("seq")).first()[0]} - {None}):
             if done is None or end > done:
                 pending = log if done is None else log.where(F.col("seq") > done)
-                self.apply(pending.where(F.col("seq") <= end), end)
+                self.receive(source, pending.where(F.col("seq") <= end), end)
                 done = end
+
+    def receive(self, source: str, statements: DataFrame, position: int) -> None:
+        """Apply the statements that bring `source` to `position`, unless that has been done."""
+        write = partial(self.apply, statements.withColumn(SOURCE, F.lit(source)))
+        self.write_once(source, position, write)
+
+    def write_once(self, source: str, position: int, write: Callable[[int], None]) -> None:
+        """Let `write` add a batch to all tables, unless that source and position have one."""
+        begun, finished = self._begun()
+        entry = (source, position)
+        if entry in begun[:finished]:
+            return
+        if begun[finished:] not in ([], [entry]):
+            raise ValueError(f"A batch of {begun[-1][0]!r} is half written. Run it again first.")
+        if entry not in begun:
+            serial = len(folder_names(self.spark, self.journal, "batch_"))
+            name = f"batch_{serial:012d}_{finished}_{position}_{quote(source, safe='')}"
+            write_file(self.spark, f"{self.journal}/{name}", b"")
+        write(finished)
+
+    def _begun(self) -> tuple[list[tuple[str, int]], int]:
+        """Return the source and position of each batch in any table, and how many are in all.
+
+        A batch that was noted but reached no table, as after a strict refusal, frees its id again.
+        """
+        noted = {}
+        for name in sorted(folder_names(self.spark, self.journal, "batch_")):
+            _, _, batch_id, position, source = name.split("_", 4)
+            noted[int(batch_id)] = (unquote(source), int(position))
+        counts = [max(table.last_batch() + 1, 0) for table in self.tables]
+        if max(counts) > len(noted):
+            raise ValueError(f"The tables hold batches that {self.journal} does not list.")
+        return [noted[batch_id] for batch_id in range(max(counts))], min(counts)

@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+_EXPORT_FIELDS = """
+    employee_name string, birth_date string, email string, home_address string,
+    position_title string, department string, department_address string, manager_name string,
+    work_period string, salary string"""
+
 SCHEMAS = {
     "airports": """
         airport_code string, airport_name string, city string, latitude double, longitude double""",
@@ -36,16 +41,17 @@ SCHEMAS = {
     "user_activity_log": """
         client_id bigint, action_type string, hitdatetime timestamp_ntz,
         received_at timestamp_ntz""",
-    "hr_export": """
-        line_id bigint, employee_name string, birth_date string, email string, home_address string,
-        position_title string, department string, department_address string, manager_name string,
-        work_period string, salary string""",
+    "hr_export": f"line_id bigint, {_EXPORT_FIELDS}",
+    "hr_later_exports": f"line_id bigint, delivery_no int, {_EXPORT_FIELDS}",
     "hr_change_log": """
         seq bigint, logged_at timestamp_ntz, target_table string, op string, txn_id bigint,
         savepoint_name string, emp_id bigint, order_id bigint, salary decimal(12,2),
         effective_from date, pos_id bigint, pos_title string, grade int, manager_pos_id bigint,
         create_date date, project_id bigint, project_name string, employees_id array<bigint>,
         amount decimal(12,2)""",
+    "salary_order_log": """
+        seq bigint, logged_at timestamp_ntz, op string, order_id bigint, emp_id bigint,
+        salary decimal(12,2), effective_from date""",
 }
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -12,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.folders import NewFolder, ensure_folder, job_folder
+from martwright.folders import (
+    NewFolder,
+    ensure_folder,
+    folder_names,
+    job_folder,
+    read_file,
+    write_file,
+)
 from martwright.operators.changes import conform
 from martwright.operators.constraints import REASON
 from martwright.session import together
@@ -25,8 +33,9 @@ class Warehouse:
     table. So each new state is written to a new folder, and the name is switched to it only once
     it is complete. DataFrames obtained earlier keep reading the state they were given.
 
-    Without `location` the tables last until the application ends. Without `database` its name is
-    derived from the location, so that a rerun finds the same tables.
+    Every switch is also noted in the folder, so a later session that opens the same `location`
+    finds the tables without a metastore. Without `location` they last until the application ends.
+    Without `database` its name is derived from the location.
     """
 
     def __init__(
@@ -41,6 +50,9 @@ class Warehouse:
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
             args={"name": self.database, "location": self.location},
         )
+        self._notes = f"{self.location}/_definitions"
+        for name, version in self._versions().items():
+            self._register(name, **json.loads(read_file(spark, f"{self._notes}/{name}.{version}")))
 
     def exists(self, name: str) -> bool:
         """Tell whether the table is in the catalog."""
@@ -87,7 +99,10 @@ class Warehouse:
 
     def add_column(self, name: str, column: str, data_type: str) -> DataFrame:
         """Add a column that is null in every existing row. No file is rewritten."""
-        self.spark.sql(f"ALTER TABLE {self._qualified(name)} ADD COLUMNS (`{column}` {data_type})")
+        note = f"{self._notes}/{name}.{self._versions(name)[name]}"
+        definition = json.loads(read_file(self.spark, note))
+        definition["columns"] += f", `{column}` {data_type}"
+        self._define(name, **definition)
         return self.read(name)
 
     def drop(self, name: str) -> None:
@@ -95,7 +110,7 @@ class Warehouse:
 
         Files from earlier runs stay where they are.
         """
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
+        self._define(name)
         for folder in self._written.pop(name, []):
             folder.remove()
 
@@ -109,20 +124,43 @@ class Warehouse:
 
     def _publish(
         self, name: str, folder: str, schema: StructType, partition_by: Sequence[str] = ()
+    ) -> None:
+        ensure_folder(self.spark, folder)
+        self._define(
+            name,
+            folder=folder.removeprefix(f"{self.location}/"),
+            columns=schema.toNullable().toDDL(),
+            partition_by=list(partition_by),
+        )
+
+    def _define(self, name: str, **definition: object) -> None:
+        """Put a table's next definition into effect and note it. An empty one drops the table."""
+        self._register(name, **definition)
+        version = self._versions(name).get(name, 0) + 1
+        write_file(self.spark, f"{self._notes}/{name}.{version}", json.dumps(definition).encode())
+
+    def _versions(self, prefix: str = "") -> dict[str, int]:
+        """Return the number of the newest definition of each table whose name has the prefix."""
+        notes = (note.rpartition(".") for note in folder_names(self.spark, self._notes, prefix))
+        return dict(sorted((name, int(number)) for name, _, number in notes if name[0] != "."))
+
+    def _register(
+        self, name: str, folder: str = "", columns: str = "", partition_by: Sequence[str] = ()
     ) -> None:
         """Point `name` at `folder`: in one step, unless the table's layout changes.
 
         The tables are external, so dropping one deletes no file.
         """
-        table, schema, args = self._qualified(name), schema.toNullable(), {"folder": folder}
-        ensure_folder(self.spark, folder)
-        if not partition_by and self._is_plain_table(name, schema):
+        table, args = self._qualified(name), {"folder": f"{self.location}/{folder}"}
+        if folder and not partition_by and self._is_plain_table(name, StructType.fromDDL(columns)):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", args)
             return
-        layout = f"({schema.toDDL()}) USING parquet"
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        if not folder:
+            return
+        layout = f"({columns}) USING parquet"
         if partition_by:
             layout += f" PARTITIONED BY ({', '.join(partition_by)})"
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.spark.sql(f"CREATE TABLE {table} {layout} LOCATION :folder", args)
         if partition_by:
             self.spark.catalog.recoverPartitions(table)

@@ -5,36 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.folders import materialized
 from martwright.plans.airline.fleet import seat_counts
-from martwright.plans.airline.occupancy import LEG, seated
+from martwright.plans.airline.occupancy import seated
+from martwright.session import together
+from martwright.sources.incremental import IncrementalJob, KeyedTable
 
 SEATS_SCHEMA = "flight_id bigint, passengers bigint, total_places bigint, free_places bigint"
 
+_PASSENGER = ["flight_id", "ticket_no"]
 
-def reported_passengers(passes: DataFrame) -> DataFrame:
-    """Aggregate a stream of passes to its passengers, with `is_new` in their first micro-batch.
 
-    A streaming `dropDuplicates` would shuffle every copy of a pass to one task, whereas an
-    aggregate combines them first. In a stream, the current time is that of the micro-batch, and is
-    the same again if the batch is retried.
+class FlightSeats(IncrementalJob):
+    """Keeps one row of `seats` per known flight, and the `passengers` behind those counts.
+
+    A pass may come again at any time, so passengers are never forgotten. They lie in a table sorted
+    by flight, not in a state store, and a batch takes from it only the flights that it reports on.
     """
-    reported = seated(passes).withColumn("batch_time", F.current_timestamp())
-    is_new = F.min("batch_time") == F.max("batch_time")
-    return reported.groupBy(*LEG).agg(is_new.alias("is_new"))
-
-
-def revised_seats(
-    reported: DataFrame, stored: DataFrame, flights: DataFrame, aircrafts: DataFrame
-) -> DataFrame:
-    """Return new rows for the known flights that gained passengers since the `stored` ones."""
-    gained = reported.where("is_new").groupBy("flight_id").agg(F.count("*").alias("passengers"))
-    before = stored.join(gained, "flight_id", "left_semi").select(*gained.columns)
-    free = F.col("total_places") - F.col("passengers")
-    return (
-        gained.union(before)
-        .groupBy("flight_id")
-        .agg(F.sum("passengers").alias("passengers"))
-        .join(flights, "flight_id")
-        .join(seat_counts(aircrafts), "aircraft_code", "left")
-        .select("flight_id", "passengers", "total_places", free.alias("free_places"))
-    )
+
+    def __init__(self, location: str, flights: DataFrame, aircrafts: DataFrame) -> None:
+        self.spark = flights.sparkSession
+        self.journal = f"{location}/journal"
+        self.seats = KeyedTable(self.spark, f"{location}/flight_seats", SEATS_SCHEMA, ["flight_id"])
+        self.passengers = KeyedTable(
+            self.spark, f"{location}/passengers", "flight_id bigint, ticket_no string", _PASSENGER
+        )
+        self.tables = [self.seats, self.passengers]
+        self._flights = flights.join(seat_counts(aircrafts), "aircraft_code", "left")
+
+    def apply(self, statements: DataFrame, batch_id: int) -> None:
+        reported = seated(statements).select(*_PASSENGER, F.lit(True).alias("is_new"))
+        known = self.passengers.touched_by(reported, ["flight_id"], batch_id)
+        both = reported.union(known.withColumn("is_new", F.lit(False)))
+        distinct = both.groupBy(*_PASSENGER).agg(F.bool_and("is_new").alias("is_new"))
+        with materialized(distinct) as passengers:
+            seats = (
+                passengers.groupBy("flight_id")
+                .agg(F.count("*").alias("passengers"))
+                .join(self._flights, "flight_id")
+                .withColumn("free_places", F.col("total_places") - F.col("passengers"))
+            )
+            together(
+                self.spark,
+                lambda: self.seats.merge(seats, batch_id),
+                lambda: self.passengers.merge(passengers.where("is_new"), batch_id),
+            )

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from martwright.folders import NewFolder, folder_names
+from martwright.folders import NewFolder, folder_names, materialized
+from martwright.operators.comparison import table_changes
+from martwright.operators.joins import lookup
 
 _DELIVERY = "delivery_"
+_ORIGIN = "origin_file"
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
@@ -32,27 +36,59 @@ def replay(
     """Feed a stored table to a stream in about equal deliveries, in order of an integer `position`.
 
     `start` is given the inbox as a stream after each delivery, and resumes from its checkpoint as
-    a scheduled job would. A delivery is named after its last position, so a replay that is run
-    again sends only the rows beyond those already in the inbox.
+    a scheduled job would. Run again, a replay sends every row that the inbox lacks, whatever its
+    position, and also further copies of rows that it has.
     """
     spark = rows.sparkSession
     stream = read_inbox(spark, inbox, rows.schema)
-    if delivered := _marks(spark, inbox, _DELIVERY):
-        start(stream).awaitTermination()
-        rows = rows.where(position > delivered[-1])
-    shares = [(n + 1) / deliveries for n in range(deliveries)]
-    cuts, last = rows.agg(F.percentile_approx(position, shares), F.max(position)).first()
-    if last is None:
+    numbers = count(max(_marks(spark, inbox, _DELIVERY), default=0) + 1)
+
+    def send(pending: DataFrame) -> None:
+        shares = [(n + 1) / deliveries for n in range(deliveries)]
+        cuts, last = pending.agg(F.percentile_approx(position, shares), F.max(position)).first()
+        if last is None:
+            return
+        marks = [F.when(position <= cut, cut) for cut in cuts if cut < last]
+        marked = pending.withColumn("mark", F.coalesce(*marks, F.lit(last)))
+        outgoing = NewFolder(spark, inbox, "outgoing")
+        try:
+            marked.write.partitionBy("mark").parquet(outgoing.path)
+            for mark in _marks(spark, outgoing.path, "mark="):
+                outgoing.hand_over(f"mark={mark}", f"{inbox}/{_DELIVERY}{next(numbers)}")
+                start(stream).awaitTermination()
+        finally:
+            outgoing.remove()
+
+    file = rows.metadataColumn("_metadata")
+    version = F.struct(file["file_path"], file["file_size"], file["file_modification_time"])
+    traced = rows.withColumn(_ORIGIN, F.to_json(version, {"timeZone": "UTC"}))
+    if not _marks(spark, inbox, _DELIVERY):
+        send(traced)
         return
-    mark = F.coalesce(*(F.when(position <= cut, cut) for cut in cuts if cut < last), F.lit(last))
-    outgoing = NewFolder(spark, inbox, "outgoing")
-    try:
-        rows.withColumn("mark", mark).write.partitionBy("mark").parquet(outgoing.path)
-        for each in _marks(spark, outgoing.path, "mark="):
-            outgoing.hand_over(f"mark={each}", f"{inbox}/{_DELIVERY}{each}")
-            start(stream).awaitTermination()
-    finally:
-        outgoing.remove()
+    start(stream).awaitTermination()
+    delivered = spark.read.schema(traced.schema).parquet(f"{inbox}/{_DELIVERY}*")
+    with materialized(_undelivered(traced, delivered)) as pending:
+        send(pending)
+
+
+def _undelivered(rows: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Subtract the delivered rows, copy for copy.
+
+    A source file that is unchanged and has all its rows in the inbox is consumed, and its rows are
+    not shuffled. The others are compared by value, so files may also be rewritten or compacted.
+    """
+    counts = (table.groupBy(_ORIGIN).count() for table in (delivered, rows))
+    unsettled = table_changes(*counts).select(_ORIGIN)
+    signed = rows.withColumn("copies", F.lit(1)).union(delivered.withColumn("copies", F.lit(-1)))
+    present_file = F.max(F.when(F.col("copies") > 0, F.col(_ORIGIN))).alias(_ORIGIN)
+    return (
+        lookup(signed, unsettled, [_ORIGIN], "left_semi", match_nulls=True)
+        .groupBy(*rows.drop(_ORIGIN).columns)
+        .agg(present_file, F.sum("copies").alias("copies"))
+        .where(F.col("copies") > 0)
+        .select(*rows.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+        .drop("copy")
+    )
 
 
 def _marks(spark: SparkSession, folder: str, prefix: str) -> list[int]:

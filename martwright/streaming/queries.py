@@ -1,13 +1,13 @@
 """Entry points that replay a source table as a stream and return the table that it maintains.
 
 A stream's inbox, checkpoint and tables lie under a `location` of its own. Run again with the same
-one, it resumes where it stopped. The row logic is shared with the batch jobs.
+one, it resumes where it stopped and takes in every row that the table has gained since. The row
+logic is shared with the batch jobs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +18,11 @@ from martwright.functions.dates import whole_seconds
 from martwright.plans.marketing.activity import milestones
 from martwright.plans.personnel import change_log, positions
 from martwright.plans.personnel.projects import CommittedChanges
-from martwright.plans.personnel.salary_history import AuditedOrders, SalaryDimension
+from martwright.plans.personnel.salary_history import HISTORY_REPORT, AuditedOrders, SalaryDimension
 from martwright.plans.rentals.sales import daily_sales
 from martwright.sources.incremental import IncrementalJob, KeyedTable
 from martwright.sources.tables import read_table, read_tables
-from martwright.streaming.boardings import SEATS_SCHEMA, reported_passengers, revised_seats
+from martwright.streaming.boardings import FlightSeats
 from martwright.streaming.inbox import replay
 from martwright.streaming.sinks import append_partitioned, apply_batches, upsert_aggregate
 
@@ -66,7 +66,7 @@ def stream_salary_audit(
     log, folder = read_table(spark, data_dir, "hr_change_log"), job_folder(spark, location)
     job = AuditedOrders(folder, materialize(change_log.employees(log)))
     _replay_log(change_log.salary_statements(log), job, folder, deliveries)
-    return job.history.read()
+    return job.history.read().select(*HISTORY_REPORT)
 
 
 def stream_salary_scd4(
@@ -124,16 +124,14 @@ def stream_flight_boardings(
 ) -> DataFrame:
     """Track each flight's taken and free seats as gates report passes, repeats and all."""
     folder = job_folder(spark, location)
-    table = KeyedTable(spark, f"{folder}/flight_seats", SEATS_SCHEMA, ["flight_id"])
-    flights, aircrafts = read_tables(spark, data_dir, "flights", "aircrafts")
+    job = FlightSeats(folder, *read_tables(spark, data_dir, "flights", "aircrafts"))
 
     def start(passes: DataFrame, checkpoint: str) -> StreamingQuery:
-        revise = partial(revised_seats, flights=flights, aircrafts=aircrafts)
-        return upsert_aggregate(reported_passengers(passes), table, checkpoint, revise)
+        return apply_batches(passes, job, checkpoint)
 
     turn = F.coalesce("boarding_no", F.lit(0))
     _replay(read_table(spark, data_dir, "boarding_passes"), turn, folder, start, deliveries)
-    return table.read()
+    return job.seats.read()
 
 
 def _replay(

@@ -6,15 +6,17 @@ Each starts a query that processes what has arrived and then stops, or, given an
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from martwright.folders import materialized
-from martwright.session import set_missing
+from martwright.session import defaults_applied
 from martwright.sources.incremental import IncrementalJob, KeyedTable
 
+STREAM_SOURCE = "stream"
+
 # State that never expires has to live on disk, not on the executors' heaps.
 _DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,35 +30,24 @@ def apply_batches(
     statements: DataFrame, job: IncrementalJob, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Apply each micro-batch to a job's tables, which are all the state there is."""
-    return _start(statements.writeStream.foreachBatch(job.apply), checkpoint, interval)
+    writer = statements.writeStream.foreachBatch(partial(job.receive, STREAM_SOURCE))
+    return _start(writer, checkpoint, interval)
 
 
 def upsert_aggregate(
-    aggregate: DataFrame,
-    table: KeyedTable,
-    checkpoint: str,
-    revise: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-    interval: str | None = None,
+    aggregate: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Merge the groups that each micro-batch changes into `table`.
-
-    If given, `revise` makes the rows to merge from those groups and the table before the batch.
-    """
+    """Merge the groups that each micro-batch changes into `table`."""
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         # Spark's state advances only if the batch is computed in full, even when it is a repeat.
         with materialized(changed) as rows:
-            table.merge(revise(rows, table.read(before=batch_id)) if revise else rows, batch_id)
+            table.merge(rows, batch_id)
 
-    spark = aggregate.sparkSession
     writer = aggregate.writeStream.outputMode("update").foreachBatch(merge)
     # A query copies the session's settings as it starts, so they are needed only until then.
-    lent = set_missing(spark, _DISK_STATE)
-    try:
+    with defaults_applied(aggregate.sparkSession, _DISK_STATE):
         return _start(writer, checkpoint, interval)
-    finally:
-        for key in lent:
-            spark.conf.unset(key)
 
 
 def append_partitioned(

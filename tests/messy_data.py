@@ -219,6 +219,24 @@ class MessyTables:
         ]
         return [(line_id, *row) for line_id, row in enumerate([*rows, *rows[:30], (None,) * 10])]
 
+    def hr_later_exports(self) -> list[tuple]:
+        lines = [line[1:] for line in self.hr_export()]
+        for extra in (0, 1):
+            name, word = f"{'n' * (250 + extra)} {'😀' * (250 + extra)}", "w" * (100 + extra)
+            address = f"{'c' * (50 + extra)}, Studio {'1' * (3 + extra)} {word}"
+            person = (self.pick("Out Sider", "New Comer"), None, word, address, word, word, address)
+            lines += [(*person, name, "01.01.2021 - now", "5")] * 9
+        chosen = [(number, *line) for number in (1, 4) for line in self.random.sample(lines, 200)]
+        return [(line_id, *line) for line_id, line in enumerate([*chosen, (2, *[None] * 10)])]
+
+    def salary_order_log(self) -> list[dict]:
+        def statement(seq: int) -> dict:
+            row = {**self.salary_statement(), "seq": seq, "logged_at": self.shop_moment()}
+            delete = {"op": "delete", "emp_id": None, "salary": None, "effective_from": None}
+            return self.mostly(row, row | delete, share=0.3)
+
+        return [statement(seq) for seq in range(-70, 4200, 7)]
+
     def hr_change_log(self) -> list[dict]:
         rows = [{"target_table": "employee", "emp_id": self.mostly(n, None)} for n in range(14)]
         rows += [{"target_table": "employee", "emp_id": 1}]

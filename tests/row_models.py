@@ -14,9 +14,9 @@ def _history_row(statement, emp_id, old) -> tuple:
     return statement.seq, emp_id, old, statement.salary, statement.salary - old, statement.logged_at
 
 
-def audited_orders(statements, employees) -> tuple[list, list]:
+def audited_orders(statements, employees, stored=(), deletes=False) -> tuple[list, list]:
     """Return the final orders and the audit trail."""
-    orders, history = {}, []
+    orders, history = {order[0]: order for order in stored}, []
     for s in sorted(statements):
         if s.op == "insert" and _is_whole(s, employees) and s.order_id not in orders:
             own = [(day, key, pay) for key, emp, pay, day, _ in orders.values() if emp == s.emp_id]
@@ -26,6 +26,8 @@ def audited_orders(statements, employees) -> tuple[list, list]:
             _, emp_id, old, day, _ = orders[s.order_id]
             history.append(_history_row(s, emp_id, old))
             orders[s.order_id] = (s.order_id, emp_id, s.salary, day, s.seq)
+        elif s.op == "delete" and deletes:
+            orders.pop(s.order_id, None)
     return list(orders.values()), history
 
 

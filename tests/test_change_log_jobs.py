@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martwright.plans.personnel import change_log, names, sql
 from martwright.plans.personnel.positions import PositionTable
 from martwright.plans.personnel.projects import CommittedChanges, rebuild_projects
-from martwright.plans.personnel.salary_history import AuditedOrders, SalaryDimension
+from martwright.plans.personnel.salary_history import HISTORY_REPORT, AuditedOrders, SalaryDimension
 from martwright.registry import QUERIES
 from martwright.sources.tables import SCHEMAS, read_table
 from tests import row_models
@@ -54,8 +54,8 @@ def test_salary_jobs(log, tmp_path, tiny_slices, kind, model):
     catch_up_with_a_stop(job, statements, job.history)
     rows = statements.collect()
     salaries, history = model(rows, {row.emp_id for row in employees.collect()})
-    assert_rows(job.salaries.read(), salaries)
-    assert_rows(job.history.read(), history)
+    assert_rows(job.salaries.read().drop("source"), salaries)
+    assert_rows(job.history.read().select(*HISTORY_REPORT), history)
     left_out = {row.seq for row in rows} - {row[0] for row in history}
     assert_rows(job.quarantine.read().select("seq"), [(seq,) for seq in left_out])
 
@@ -67,7 +67,7 @@ def test_committed_changes(spark, log, tmp_path, tiny_slices):
     expected = row_models.released_changes(steps.collect())
     assert len(expected) > 20
     assert_rows(job.released.read().select("seq", "commit_seq"), expected)
-    early = job.released.read(before=5001).select("seq", "commit_seq")
+    early = job.released.read(before=2).select("seq", "commit_seq")
     assert_rows(early, [change for change in expected if change[1] <= 5000])
 
 
@@ -117,6 +117,13 @@ def test_a_delete_that_is_rolled_back_leaves_the_project(spark, warehouse):
     assert_rows(warehouse.read("projects").select("project_id", "last_seq"), [(5, 0)])
 
 
+def test_a_transaction_that_only_began_is_open(spark, tmp_path):
+    log = small_log(spark, {"op": "begin", "txn_id": 1}, {"op": "commit", "txn_id": 2})
+    log.write.parquet(str(tmp_path / "hr_change_log.parquet"))
+    outcomes = QUERIES["transaction_outcomes"](spark, str(tmp_path))
+    assert_rows(outcomes, [(1, "open", 0, 0), (2, "committed", 0, 0)])
+
+
 def test_repeating_a_dictionary_load_adds_nothing(spark, warehouse):
     first, second = (
         small_log(spark, *({"project_name": name} for name in load)) for load in ("bab", "cab")

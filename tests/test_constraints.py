@@ -18,11 +18,14 @@ from martwright.operators.constraints import (
     rule_violations,
     with_reason,
 )
+from martwright.operators.profiling import functional_dependencies
 from martwright.registry import QUERIES
 from tests.support import assert_rows, table
 
 OPTIONS = {name: query.__kwdefaults__ or {} for name, query in QUERIES.items()}
 STRICT = [name for name, options in OPTIONS.items() if "strict" in options]
+# This one stores the log's orders first, and is strict only about the inserts that follow.
+STRICT.remove("salary_order_direct_insert")
 
 
 def test_a_null_passes_every_rule_but_required(spark):
@@ -67,3 +70,10 @@ def test_strict_mode_raises_before_anything_is_written(spark, messy_dir, tmp_pat
 
 def test_strict_mode_passes_clean_tables(spark, empty_dir):
     assert QUERIES["check_film_rules"](spark, empty_dir, strict=True).isEmpty()
+
+
+def test_a_dependency_is_judged_by_the_texts_and_not_by_their_hashes(spark):
+    # Made up for the test: the second title is built to have the 64-bit hash of the first.
+    rows = table(spark, "k string, title string", [("a", "Project Manager1"), ("a", "tyvbfvnpuOnP05;8")])
+    found = functional_dependencies(rows, ["k", "title"])
+    assert_rows(found, [("k", "title", 1, 1, False), ("title", "k", 2, 0, True)])

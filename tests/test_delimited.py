@@ -8,9 +8,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from martwright.plans.personnel import export
-from martwright.sources.delimited import Dialect, number_lines, read_delimited, write_delimited
+from martwright.sources.delimited import Dialect, numbered_lines, read_delimited, write_delimited
 from tests.messy_data import AWKWARD_TEXT
-from tests.support import assert_rows, table
+from tests.support import assert_rows, settings, table
 
 SCHEMA = "a string, n int, b string"
 
@@ -56,5 +56,57 @@ def test_a_value_of_the_wrong_type_fails(spark, tmp_path):
 def test_lines_are_numbered_by_file_name_and_then_by_place(spark, tmp_path):
     for name, numbers in {"b": [3, 4, 5, 6], "a": [1, 2], "c": [], "d": [7]}.items():
         (tmp_path / f"{name}.csv").write_text("".join(f"{n}\n" for n in ["n", *numbers]))
-    numbered = number_lines(read_delimited(spark, str(tmp_path), "n int", Dialect()), "line")
-    assert_rows(numbered, [(n, n) for n in range(1, 8)])
+    with numbered_lines(read_delimited(spark, str(tmp_path), "n int", Dialect()), "line") as lines:
+        assert_rows(lines, [(n, n) for n in range(1, 8)])
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_either_line_end_gives_the_same_rows(spark, tmp_path, end):
+    lines = ["a,n,b", "x,1,Paris", "x,2,", '"a\r\nb",3,"c\nd"', 'x,4,"e\r"', 'x,5,""', "x,6,"]
+    (tmp_path / "rows.csv").write_bytes(end.join([*lines, ""]).encode())
+    assert_rows(
+        read_delimited(spark, str(tmp_path), SCHEMA, Dialect()),
+        [
+            *[("x", 1, "Paris"), ("x", 2, None), ("a\r\nb", 3, "c\nd")],
+            *[("x", 4, "e\r"), ("x", 5, ""), ("x", 6, None)],
+        ],
+    )
+
+
+def test_one_folder_may_hold_files_of_every_form(spark, tmp_path):
+    contents = {
+        "a [1] 100%.csv": "n,t\n1,x\r\n2,\n\n",
+        "b.csv": 'n,t\r\n3,"x\ny"\r\n',
+        "c.csv": 'n,t\n4,"x\r\ny"\n',
+        "d.csv": "",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    rows = read_delimited(spark, str(tmp_path), "n int, t string", Dialect())
+    with numbered_lines(rows, "line") as numbered:
+        assert_rows(numbered, [(1, 1, "x"), (2, 2, None), (3, 3, "x\ny"), (4, 4, "x\r\ny")])
+
+
+def test_mixed_line_ends_beside_quoted_breaks_are_refused(spark, tmp_path):
+    (tmp_path / "rows.csv").write_bytes(b'n,t\n1,"x\ny"\n2,Paris\r\n')
+    with pytest.raises(ValueError, match="mixes LF and CRLF"):
+        read_delimited(spark, str(tmp_path), "n int, t string", Dialect())
+
+
+def test_a_file_without_quoted_breaks_is_read_by_many_tasks_and_numbered_right(spark, tmp_path):
+    lines = ["n,t", *(f'{n},"a,""b"""' for n in range(1, 3001))]
+    (tmp_path / "rows.csv").write_bytes("\r\n".join(lines).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
+        rows = read_delimited(spark, str(tmp_path), "n int, t string", Dialect())
+        assert rows.selectExpr("spark_partition_id()").distinct().count() > 5
+        with numbered_lines(rows, "line") as numbered:
+            assert_rows(numbered, [(n, n, 'a,"b"') for n in range(1, 3001)])
+
+
+def test_a_blank_export_line_fails_unless_it_is_inside_a_value(spark, tmp_path):
+    line = '"a\r\n\r\nb"' + ";" * 25 + "\r\n"
+    (tmp_path / "export.csv").write_bytes(f"header\r\n{line}".encode())
+    assert export.read_export_files(spark, str(tmp_path)).count() == 1
+    (tmp_path / "export.csv").write_bytes(f"header\r\n{line}\r\n{line}".encode())
+    with pytest.raises(ValueError, match="blank line"):
+        export.read_export_files(spark, str(tmp_path))

@@ -23,6 +23,8 @@ TABLES = {
 }
 
 ESTIMATES = {"approx_daily_active_clients", "approx_delay_quantiles", "departure_delay_model"}
+# These depend on a table's state at every statement, and are compared with `row_models` instead.
+MODELLED = {"salary_order_deletes", "salary_order_direct_insert"}
 
 SQL = {
     name: getattr(module, name.upper())
@@ -33,6 +35,7 @@ SQL = {
     "check_boarding_primary_key": quality.BROKEN_BOARDING_KEYS,
     "check_film_rules": quality.BROKEN_FILM_RULES,
     "check_foreign_keys": quality.ORPHAN_KEYS,
+    "check_hr_schema_rules": personnel.BROKEN_SCHEMA_RULES,
     "check_required_columns": quality.MISSING_REQUIRED_VALUES,
     "check_unique_client_emails": quality.SHARED_CLIENT_EMAILS,
     "stream_client_activity": marketing.CLIENT_MILESTONES,
@@ -46,8 +49,8 @@ SQL = {
 }
 
 
-def test_every_query_has_sql_or_is_an_estimate():
-    assert set(QUERIES) == set(SQL) | ESTIMATES
+def test_every_query_has_sql_or_a_model_or_is_an_estimate():
+    assert set(QUERIES) == set(SQL) | MODELLED | ESTIMATES
 
 
 @pytest.mark.parametrize(

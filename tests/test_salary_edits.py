@@ -2,35 +2,197 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date, datetime
+from decimal import Decimal
+from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
-from martwright.plans.personnel.salary_edits import delete_orders, insert_orders, update_salaries
-from martwright.plans.personnel.salary_history import AuditedOrders, SalaryDimension
+from martwright.operators.constraints import ConstraintViolation
+from martwright.operators.intervals import greatest_covering
+from martwright.plans.personnel import change_log, queries
+from martwright.plans.personnel.salary_edits import (
+    delete_orders,
+    insert_orders,
+    run_insert_calls,
+    update_salaries,
+)
+from martwright.plans.personnel.salary_history import (
+    HISTORY_REPORT,
+    AuditedOrders,
+    DeletableOrders,
+    SalaryDimension,
+)
+from martwright.sources.tables import SCHEMAS, read_table
+from tests import row_models
 from tests.support import assert_rows, table
 
 ORDERS = "order_id int, emp_id int, salary int, effective_from date"
+AT = datetime(2022, 1, 1, 9, 30)
 
 
-def test_an_update_by_employee_is_logged_once_however_often_it_is_run(spark, tmp_path):
-    job = SalaryDimension(str(tmp_path), spark.range(3).toDF("emp_id"))
-    at = datetime(2022, 1, 1, 9, 30)
+@pytest.fixture
+def employees(spark):
+    return spark.range(3).toDF("emp_id")
+
+
+def order_log(spark, *statements):
+    """Number statements of the form (op, order_id, emp_id, salary, year) from 1."""
+    rows = [
+        (seq, AT, op, order_id, emp_id, salary and Decimal(salary), year and date(year, 1, 1))
+        for seq, (op, order_id, emp_id, salary, year) in enumerate(statements, start=1)
+    ]
+    return table(spark, SCHEMAS["salary_order_log"], rows)
+
+
+def modelled(spark, data_dir, later, deletes):
+    """The orders and the further history after the change log and then the `later` statements."""
+    log = read_table(spark, data_dir, "hr_change_log")
+    known = {row.emp_id for row in change_log.employees(log).collect()}
+    first = change_log.salary_statements(log).collect()
+    stored, _ = row_models.audited_orders(first, known, deletes=deletes)
+    return row_models.audited_orders(later.collect(), known, stored, deletes)
+
+
+def test_an_update_by_employee_is_logged_once_however_often_it_is_run(spark, tmp_path, employees):
+    job = SalaryDimension(str(tmp_path), employees)
     orders = [(1, 2, 500, date(2019, 1, 1)), (2, 99, 700, date(2020, 1, 1))]
-    insert_orders(job, table(spark, ORDERS, orders), 1, at)
+    insert_orders(job, table(spark, ORDERS, orders), "hires", AT)
     for _ in range(2):
-        update_salaries(job, F.col("salary") - 40, F.col("emp_id") == 2, 2, at)
-    assert_rows(job.history.read(), [(1, 2, 0, 500, 500, at), (3, 2, 500, 460, -40, at)])
+        update_salaries(job, F.col("salary") - 40, F.col("emp_id") == 2, "cut/2022: 1_a", AT)
+    assert_rows(
+        job.history.read().select("source", *HISTORY_REPORT),
+        [("hires", 1, 2, 0, 500, 500, AT), ("cut/2022: 1_a", 1, 2, 500, 460, -40, AT)],
+    )
     assert_rows(job.salaries.read().select("emp_id", "salary"), [(2, 460)])
     assert_rows(job.quarantine.read().select("seq", "reason"), [(2, "unknown_employee")])
 
 
-def test_after_a_delete_an_insert_is_compared_with_the_newest_order_left(spark, tmp_path):
-    job = AuditedOrders(str(tmp_path), spark.range(3).toDF("emp_id"))
+def test_after_a_delete_an_insert_meets_the_newest_order_left(spark, tmp_path, employees):
+    job = AuditedOrders(str(tmp_path), employees)
     orders = [(2, 1, 200, date(2020, 1, 1)), (1, 1, 100, date(2019, 1, 1))]
-    insert_orders(job, table(spark, ORDERS, orders), 1)
-    delete_orders(job, F.col("order_id") == 2, 2)
-    insert_orders(job, table(spark, ORDERS, [(2, 1, 150, date(2021, 1, 1))]), 3)
+    insert_orders(job, table(spark, ORDERS, orders), "first")
+    delete_orders(job, F.col("order_id") == 2, "second")
+    insert_orders(job, table(spark, ORDERS, [(2, 1, 150, date(2021, 1, 1))]), "third")
     history = job.history.read().where(F.col("last_update").isNotNull())
     assert_rows(history.select("salary_old", "salary_new"), [(0, 100), (100, 200), (100, 150)])
     assert_rows(job.salaries.read().select("order_id", "salary"), [(1, 100), (2, 150)])
+
+
+def test_an_edit_between_two_catch_ups_costs_no_statement(spark, tmp_path, employees):
+    job = SalaryDimension(str(tmp_path), employees)
+    log = order_log(spark, *(("insert", n, n % 2, 100 * n, 2020) for n in range(1, 5)))
+    job.catch_up(log.where("seq <= 2"))
+    update_salaries(job, F.lit(150), F.col("emp_id") == 1, "raise")
+    job.catch_up(log)
+    assert_rows(
+        job.flagged_history().select("salary_old", "salary_new", "is_current"),
+        [(0, 100, False), (0, 200, False), (100, 150, False), (150, 300, True), (200, 400, True)],
+    )
+    assert job.history.read().select("source", "seq").distinct().count() == 5
+
+
+def test_a_half_written_edit_has_to_be_finished_before_anything_else(spark, tmp_path, employees):
+    job, orders = AuditedOrders(str(tmp_path), employees), [(1, 1, 100, date(2019, 1, 1))]
+    log = order_log(spark, ("update", 1, None, 120, None))
+    with mock.patch.object(job.history, "append", side_effect=OSError), pytest.raises(OSError):
+        insert_orders(job, table(spark, ORDERS, orders), "hire")
+    with pytest.raises(ValueError, match="'hire' is half written"):
+        job.catch_up(log)
+    insert_orders(job, table(spark, ORDERS, orders), "hire")
+    job.catch_up(log)
+    assert_rows(job.history.read().select("salary_old", "salary_new"), [(0, 100), (100, 120)])
+
+
+def test_strict_insert_calls_add_nothing_and_block_nothing(spark, tmp_path, employees):
+    calls = order_log(
+        spark,
+        ("insert", 1, 1, 100, 2020),
+        ("insert", 1, 2, 100, 2020),
+        ("insert", 2, 9, 100, 2020),
+        ("insert", 3, 1, None, 2020),
+        ("insert", 4, 1, 90, 2010),
+    )
+    with pytest.raises(ConstraintViolation):
+        run_insert_calls(AuditedOrders(str(tmp_path), employees, strict=True), calls)
+    assert not list(tmp_path.rglob("*.parquet"))
+    job = AuditedOrders(str(tmp_path), employees)
+    job.catch_up(order_log(spark, ("insert", 7, 1, 70, 2015)))
+    assert_rows(
+        run_insert_calls(job, calls, AT).select("seq", "status", "salary_old", "last_update"),
+        [
+            (1, "inserted", 70, AT),
+            (2, "duplicate_order", None, None),
+            (3, "unknown_employee", None, None),
+            (4, "missing_value", None, None),
+            (5, "inserted", 100, AT),
+        ],
+    )
+
+
+def test_a_deleted_order_id_may_go_to_another_employee(spark, tmp_path, employees):
+    log = order_log(
+        spark,
+        ("insert", 1, 1, 100, 2019),
+        ("insert", 2, 1, 200, 2021),
+        ("delete", 2, None, None, None),
+        ("update", 2, None, 999, None),
+        ("insert", 2, 2, 50, 2022),
+        ("insert", 3, 1, 130, 2020),
+        ("delete", 9, None, None, None),
+    )
+    job = DeletableOrders(str(tmp_path), employees)
+    job.catch_up(log.where("seq <= 2"))
+    job.catch_up(log)
+    assert_rows(job.history.read().select("seq", "salary_old"), [(1, 0), (2, 100), (5, 0), (6, 100)])
+    assert_rows(job.salaries.read().select("order_id", "emp_id"), [(1, 1), (2, 2), (3, 1)])
+    refusals = job.quarantine.read().select("seq", "reason")
+    assert_rows(refusals, [(4, "unknown_order"), (7, "unknown_order")])
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "empty_dir"])
+def test_logged_deletes_equal_the_row_model(spark, request, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
+    if tables == "messy_dir":
+        request.getfixturevalue("tiny_slices")
+    orders, history = modelled(spark, data_dir, read_table(spark, data_dir, queries.ORDER_LOG), True)
+    for _ in range(2):
+        result = queries.salary_order_deletes(spark, data_dir, location=str(tmp_path))
+    assert_rows(result.select(*HISTORY_REPORT), history)
+    assert_rows(DeletableOrders(str(tmp_path), result).salaries.read().drop("source"), orders)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "empty_dir"])
+def test_direct_inserts_equal_the_row_model(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    calls = read_table(spark, data_dir, queries.ORDER_LOG).where("op = 'insert'")
+    _, history = modelled(spark, data_dir, calls, False)
+    result = queries.salary_order_direct_insert(spark, data_dir)
+    inserted = result.where("status = 'inserted'").select(*HISTORY_REPORT)
+    assert_rows(inserted, [(*row[:-1], datetime(2025, 1, 15, 9, 30)) for row in history])
+    assert_rows(result.select("seq", "order_id"), calls.select("seq", "order_id").collect())
+
+
+def test_a_floor_raise_changes_the_stored_dimension(spark, messy_dir, tmp_path):
+    options = {"floor": Decimal(100), "location": str(tmp_path)}
+    raises = queries.salary_floor_raise(spark, messy_dir, as_of=None, **options)
+    (stamp,) = {row.last_update for row in raises.collect()}
+    assert abs(stamp - datetime.now()).days < 2
+    current = queries.salary_scd4_current(spark, messy_dir, location=str(tmp_path))
+    assert current.agg(F.min("salary")).first()[0] == 100
+
+
+def test_the_greatest_covering_interval_equals_brute_force(spark):
+    draw = random.Random(1).randrange
+    starts = [draw(1, 300) for _ in range(80)]
+    intervals = [(draw(2), start, start + draw(2 ** draw(8)), draw(999)) for start in starts]
+    points = [(key, at) for key in range(2) for at in range(1, 400)]
+    found = greatest_covering(
+        table(spark, "k int, at bigint", points),
+        table(spark, "k int, start bigint, end bigint, v int", intervals),
+        *(["k"], "at", "v"),
+    )
+    covering = {p: [v for k, a, b, v in intervals if k == p[0] and a <= p[1] < b] for p in points}
+    assert_rows(found, [(*point, max(values)) for point, values in covering.items() if values])

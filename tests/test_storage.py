@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,9 +15,26 @@ from pyspark.sql import functions as F
 
 from martwright.folders import CHECKPOINT_SETTING, materialize, materialized, shared_folder
 from martwright.operators.constraints import Rule, guarded
+from martwright.plans.personnel.names import add_project_names
 from martwright.sources.incremental import AppendTable, KeyedTable
 from martwright.sources.warehouse import MaterializedView, Warehouse
-from tests.support import assert_rows, table
+from tests.support import assert_rows, final_plan, settings, table
+
+FIRST_SESSION = """
+import sys
+from martwright.plans.personnel.names import add_project_names
+from martwright.session import build_session
+from martwright.sources.warehouse import Warehouse
+
+spark = build_session("local[2]", {"spark.sql.warehouse.dir": f"{sys.argv[1]}/default"})
+warehouse = Warehouse(spark, sys.argv[1])
+add_project_names(warehouse, spark.sql("VALUES (1, 'a'), (2, 'b') t(seq, project_name)"), 1)
+warehouse.replace("parts", spark.sql("SELECT 1 AS id, 'x' AS part"), partition_by=["part"])
+warehouse.add_column("parts", "age", "int")
+warehouse.replace("gone", spark.range(1))
+warehouse.drop("gone")
+spark.stop()
+"""
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
@@ -115,3 +134,29 @@ def test_merges_equal_a_dictionary_across_snapshots(spark, tmp_path):
     assert len(list(tmp_path.glob("snapshots/batch_*"))) == 2
     for batch_id, state in enumerate(states):
         assert_rows(keyed.read(before=batch_id), [(v, k) for k, v in state.items()])
+        batch = table(spark, "k int", [(1,), (6,), (6,), (None,)])
+        touched = [(v, k) for k, v in state.items() if k in (1, 6)]
+        assert_rows(keyed.touched_by(batch, ["k"], batch_id), touched)
+
+
+def test_a_small_batch_scans_a_large_table_once_and_shuffles_only_its_own_rows(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), "id bigint, v int", ["id"], snapshot_every=2)
+    for batch_id in range(4):
+        keyed.merge(spark.range(50_000).withColumn("v", F.lit(batch_id)), batch_id)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        touched = keyed.touched_by(spark.range(7, 9), ["id"], before=4)
+        plan = final_plan(touched)
+    assert_rows(touched, [(7, 3), (8, 3)])
+    assert plan.count("FileScan") == 1
+    assert "Exchange" not in plan[plan.index("BroadcastHashJoin") : plan.index("FileScan")]
+    assert "GreaterThanOrEqual(id,7)" in plan
+
+
+def test_tables_outlive_their_session_without_a_metastore(spark, tmp_path):
+    command = [sys.executable, "-c", FIRST_SESSION, str(tmp_path)]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
+    reopened = Warehouse(spark, str(tmp_path))
+    later = table(spark, "seq int, project_name string", [(1, "c"), (2, "a")])
+    assert_rows(add_project_names(reopened, later, 2), [("a", 1, 1), ("b", 2, 1), ("c", 3, 2)])
+    assert_rows(reopened.read("parts").select("id", "part", "age"), [(1, "x", None)])
+    assert not reopened.exists("gone")

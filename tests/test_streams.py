@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from martwright.plans.rentals.sales import daily_sales
 from martwright.registry import QUERIES
 from martwright.sources.incremental import AppendTable, KeyedTable
 from martwright.sources.tables import SCHEMAS
-from martwright.streaming.inbox import read_inbox
+from martwright.streaming.inbox import read_inbox, replay
 from martwright.streaming.queries import SALES_SCHEMA
 from martwright.streaming.sinks import apply_batches, upsert_aggregate
 from tests.support import assert_matches_sql, assert_rows, table
@@ -21,6 +24,18 @@ from tests.test_results_match_sql import SQL
 
 STREAMS_INTO_TABLES = [n for n in QUERIES if n.startswith("stream_") and n != "stream_grade_guard"]
 
+# Each stream's source table, and the column by which its rows must arrive, if any.
+SOURCES = {
+    "stream_client_activity": ("user_activity_log", None),
+    "stream_committed_changes": ("hr_change_log", "seq"),
+    "stream_flight_boardings": ("boarding_passes", None),
+    "stream_grade_guard": ("hr_change_log", None),
+    "stream_position_table": ("hr_change_log", "seq"),
+    "stream_salary_audit": ("hr_change_log", "seq"),
+    "stream_salary_scd4": ("hr_change_log", "seq"),
+    "stream_staff_daily_sales": ("payment", None),
+}
+
 
 def deliver(rows, inbox, number):
     rows.write.parquet(str(inbox / "draft"))
@@ -46,6 +61,37 @@ def test_a_stop_between_writing_a_batch_and_confirming_it(spark, messy_dir, tmp_
     assert len(list(tmp_path.glob("checkpoint/commits/[0-9]"))) == 3
 
 
+@pytest.mark.parametrize("name", SOURCES)
+def test_resuming_over_a_grown_source_equals_a_fresh_run(spark, messy_dir, tmp_path, name):
+    source, order = SOURCES[name]
+    data_dir, location = tmp_path / "data", str(tmp_path / "job")
+    shutil.copytree(messy_dir, data_dir, ignore=shutil.ignore_patterns(f"{source}.parquet"))
+    whole = pq.read_table(f"{messy_dir}/{source}.parquet")
+    rows = (whole.sort_by(order) if order else whole).to_pylist()
+    rows.sort(key=lambda row: row.get("target_table") not in ("employee", "grade_salary"))
+    (data_dir / f"{source}.parquet").mkdir()
+    for number, half in enumerate([rows[: len(rows) // 2], rows[len(rows) // 2 :]]):
+        file = data_dir / f"{source}.parquet" / f"{number}.parquet"
+        pq.write_table(whole.from_pylist(half, whole.schema), file)
+        result = QUERIES[name](spark, str(data_dir), location=location, deliveries=1)
+    assert_matches_sql(result, SQL[name], messy_dir)
+
+
+def test_a_replay_sends_each_copy_once_though_files_are_added_and_rewritten(spark, tmp_path):
+    def replayed(mode, values):
+        table(spark, "n int", zip(values)).coalesce(1).write.mode(mode).parquet(source)
+        replay(spark.read.parquet(source), F.col("n"), inbox, mock.Mock(), deliveries=2)
+        return spark.read.parquet(f"{inbox}/delivery_*").select("n")
+
+    source, inbox = str(tmp_path / "source"), str(tmp_path / "inbox")
+    assert_rows(replayed("append", [5, 5, 9]), zip([5, 5, 9]))
+    assert_rows(replayed("append", [5, 1, 9]), zip([1, 5, 5, 5, 9, 9]))
+    compacted = [1, 2, 5, 5, 5, 5, 9, 9]
+    assert_rows(replayed("overwrite", compacted), zip(compacted))
+    assert_rows(replayed("append", [2]), zip([*compacted, 2]))
+    assert_rows(replayed("append", []), zip([*compacted, 2]))
+
+
 def test_the_grade_guard_does_not_store_an_unconfirmed_batch_twice(spark, messy_dir, tmp_path):
     guard = QUERIES["stream_grade_guard"]
     guard(spark, messy_dir, location=str(tmp_path))
@@ -77,9 +123,11 @@ def test_a_running_stream_corrects_a_past_day_for_a_late_payment(spark, tmp_path
 
 def test_micro_batches_are_applied_with_adaptive_execution(spark, tmp_path):
     seen = []
-    job = mock.Mock(
-        apply=lambda rows, _: seen.append(rows.sparkSession.conf.get("spark.sql.adaptive.enabled"))
-    )
+
+    def receive(source, rows, position):
+        seen.append(rows.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    job = mock.Mock(receive=receive)
     deliver(spark.range(1), tmp_path, 0)
     stream = read_inbox(spark, str(tmp_path), "id bigint")
     apply_batches(stream, job, str(tmp_path / "checkpoint")).awaitTermination()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
 
@@ -12,12 +12,12 @@ from martwright.registry import QUERIES
 from martwright.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, queries: Mapping[str, Callable] = QUERIES) -> None:
     """Run one query and save or show its result. Exit with an error if the job refuses."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(queries).parse_args(arguments))
     query, data_dir, output = (options.pop(name) for name in ("query", "data_dir", "output"))
     try:
-        result = QUERIES[query](build_session(), data_dir, **options)
+        result = queries[query](build_session(), data_dir, **options)
     except ValueError as refusal:
         raise SystemExit(str(refusal)) from refusal
     if output:
@@ -26,11 +26,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Mapping[str, Callable] = QUERIES) -> argparse.ArgumentParser:
     """Make one subcommand per query, with an option for each of its keyword arguments."""
     parser = argparse.ArgumentParser(prog="martwright", description=__doc__)
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
-    for name, function in QUERIES.items():
+    for name, function in queries.items():
         description = inspect.getdoc(function)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description

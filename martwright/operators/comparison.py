@@ -16,7 +16,7 @@ CHANGE_KIND = "change_kind"
 def table_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Return `new EXCEPT old` as `added` and `old EXCEPT new` as `removed`, in one shuffle.
 
-    Columns are compared by position and named as in `new`. Null equals null, and repeats count once.
+    Columns are compared by position and named as in `new`. Null equals null; repeats count once.
     """
     both = new.select("*", F.lit(True).alias("_is_new")).union(old.select("*", F.lit(False)))
     kind = F.when(F.bool_and("_is_new"), "added").when(~F.bool_or("_is_new"), "removed")

@@ -85,7 +85,9 @@ def cohort_retention(hits: DataFrame, payment: DataFrame) -> DataFrame:
     seen = _identified(hits).select(
         "client_id", _monday("hitdatetime"), "action_type", F.lit(True).alias("is_hit")
     )
-    paid = payment.select(F.col("customer_id").alias("client_id"), _monday("payment_date"), "amount")
+    paid = payment.select(
+        F.col("customer_id").alias("client_id"), _monday("payment_date"), "amount"
+    )
     weekly = (
         seen.unionByName(paid, allowMissingColumns=True)
         .groupBy("client_id", "week")

@@ -140,7 +140,8 @@ WITH members AS (
           GROUP BY client_id)
 ),
 happenings AS (
-    SELECT client_id, hitdatetime::DATE AS day, true AS is_hit, NULL AS amount FROM user_activity_log
+    SELECT client_id, hitdatetime::DATE AS day, true AS is_hit, NULL AS amount
+    FROM user_activity_log
     UNION ALL SELECT customer_id, payment_date::DATE, false, amount FROM payment
 )
 SELECT cohort_week, ((day - cohort_week) // 7)::INTEGER AS week_no, cohort_size,

@@ -219,9 +219,9 @@ class PersonnelTables:
     def employee(self) -> DataFrame:
         """Employees, pointing to their person, their present position and their manager."""
         linked = lookup(self.latest(*POST, "manager_name"), self.posts, POST)
-        rows = lookup(linked, self._managers(), ["manager_name"]).select(
-            "emp_id", F.col("emp_id").alias("person_id"), "position_id", "email", "manager_person_id"
-        )
+        linked = lookup(linked, self._managers(), ["manager_name"])
+        person_id = F.col("emp_id").alias("person_id")
+        rows = linked.select("emp_id", person_id, "position_id", "email", "manager_person_id")
         return self.warehouse.replace("employee", rows)
 
     @cached_property

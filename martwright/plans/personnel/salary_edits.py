@@ -22,6 +22,8 @@ from martwright.sources.incremental import DELETED, SOURCE
 
 INSERT_CALLS = "insert calls"
 
+_EARLIEST_FIRST = ["effective_from", "order_id", "emp_id", "salary"]
+
 
 def insert_orders(job: SalaryJob, orders: DataFrame, name: str, at: datetime | None = None) -> None:
     """Insert orders, earliest first."""
@@ -32,7 +34,11 @@ def update_salaries(
     job: SalaryJob, salary: Column, condition: Column, name: str, at: datetime | None = None
 ) -> None:
     """Set `salary`, computed from the old row, wherever `condition` is true, and log each one."""
-    _submit(job, lambda rows: rows.where(condition).withColumn("salary", salary), "update", name, at)
+
+    def changed(stored: DataFrame) -> DataFrame:
+        return stored.where(condition).withColumn("salary", salary)
+
+    _submit(job, changed, "update", name, at)
 
 
 def delete_orders(job: SalaryJob, condition: Column, name: str) -> None:
@@ -72,7 +78,7 @@ def _submit(
     def write(batch_id: int) -> None:
         chosen = orders(job.salaries.read(before=batch_id)).select(*ORDER_COLUMNS)
         with materialized(chosen) as rows:
-            numbered = with_row_number(rows, ["effective_from", "order_id", "emp_id", "salary"], "seq")
+            numbered = with_row_number(rows, _EARLIEST_FIRST, "seq")
             job.apply(_statements(job, numbered, op, at).withColumn(SOURCE, F.lit(name)), batch_id)
 
     job.write_once(name, 0, write)

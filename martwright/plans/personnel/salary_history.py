@@ -26,8 +26,9 @@ SALARY_SCHEMA = f"{_ORDER}, last_seq bigint, {SOURCE} string"
 QUARANTINE_SCHEMA = f"""
     {SOURCE} string, seq bigint, logged_at timestamp_ntz, op string, {_ORDER}, {REASON} string"""
 HISTORY_SCHEMA = f"""
-    {SOURCE} string, seq bigint, op string, order_id bigint, emp_id bigint, salary_old decimal(12,2),
-    salary_new decimal(12,2), difference decimal(13,2), last_update timestamp_ntz"""
+    {SOURCE} string, seq bigint, op string, order_id bigint, emp_id bigint,
+    salary_old decimal(12,2), salary_new decimal(12,2), difference decimal(13,2),
+    last_update timestamp_ntz"""
 CHANGE_COLUMNS = ["salary_old", "salary_new", "difference", "last_update"]
 HISTORY_REPORT = ["seq", "emp_id", *CHANGE_COLUMNS]
 

@@ -83,8 +83,10 @@ def numbered_lines(lines: DataFrame, column: str) -> Iterator[DataFrame]:
     Only one row per split of a file is shuffled; the lines just add their split's offset.
     """
     split = {"_file": F.input_file_name(), "_split": F.input_file_block_start()}
-    with materialized(lines.withColumns({**split, "_id": F.monotonically_increasing_id()})) as placed:
-        sizes = placed.groupBy(*split).agg(F.count("*").alias("_lines"), F.max("_id").alias("_last"))
+    counts = F.count("*").alias("_lines"), F.max("_id").alias("_last")
+    traced = lines.withColumns({**split, "_id": F.monotonically_increasing_id()})
+    with materialized(traced) as placed:
+        sizes = placed.groupBy(*split).agg(*counts)
         sizes = with_windows(sizes, Over([], list(split), _lines_so_far=RunningSum("_lines")))
         number = F.col("_lines_so_far") - (F.col("_last") - F.col("_id"))
         yield lookup(placed, sizes, list(split)).select(number.alias(column), *lines.columns)
@@ -115,7 +117,8 @@ def _survey(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path, lineSep="\n")
     placed = lines.select(line, "_metadata.*", F.monotonically_increasing_id().alias("id"))
     # Twice the line's number, plus one if it ends in CRLF.
-    opening = F.when(F.col("file_block_start") == 0, 2 * F.col("id") + line.endswith("\r").cast("int"))
+    ending = 2 * F.col("id") + line.endswith("\r").cast("int")
+    opening = F.when(F.col("file_block_start") == 0, ending)
     odd_quotes = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(_QUOTE)))) % 2 == 1
     return placed.groupBy("file_path").agg(
         F.when(F.min(opening) % 2 == 1, "\r\n").otherwise("\n").alias("header_end"),

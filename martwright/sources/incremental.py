@@ -133,7 +133,8 @@ class KeyedTable:
         rows = self._changes.read_folders(folders)
         if not folders:
             return rows.drop(DELETED, _BATCH)
-        size, *ranges = batch.select(F.count("*"), *(F.array(F.min(n), F.max(n)) for n in ids)).first()
+        extremes = [F.array(F.min(name), F.max(name)) for name in ids]
+        size, *ranges = batch.select(F.count("*"), *extremes).first()
         in_range = wanted = F.lit(False)
         for name, (least, greatest) in zip(ids, ranges, strict=True):
             values = batch.select(F.col(name).alias(f"_batch_{name}")).distinct()
@@ -142,7 +143,8 @@ class KeyedTable:
             in_range |= F.col(name).between(least, greatest)
             wanted |= F.col(f"_batch_{name}").isNotNull()
         versions = rows.where(in_range & wanted).drop(*(f"_batch_{name}" for name in ids))
-        return last_per_key(versions, self.key, [_BATCH]).where(~F.col(DELETED)).drop(DELETED, _BATCH)
+        newest = last_per_key(versions, self.key, [_BATCH])
+        return newest.where(~F.col(DELETED)).drop(DELETED, _BATCH)
 
     def _folders(self, before: float) -> list[str]:
         """The newest snapshot, if any, and the changes since, oldest first."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -17,6 +17,8 @@ from martwright.registry import QUERIES
         ("vacancy_count data --start 2020-01-02", "start", date(2020, 1, 2)),
         ("fare_update_where data --surcharge 0.10", "surcharge", Decimal("0.10")),
         ("film_feature_tests data --wanted a b", "wanted", ["a", "b"]),
+        ("salary_floor_raise data --as-of 2020-01-02T03:04", "as_of", datetime(2020, 1, 2, 3, 4)),
+        ("salary_floor_raise data --as-of now", "as_of", None),
         ("check_film_rules data", "strict", False),
     ],
 )

@@ -74,6 +74,8 @@ def test_strict_mode_passes_clean_tables(spark, empty_dir):
 
 def test_a_dependency_is_judged_by_the_texts_and_not_by_their_hashes(spark):
     # Made up for the test: the second title is built to have the 64-bit hash of the first.
-    rows = table(spark, "k string, title string", [("a", "Project Manager1"), ("a", "tyvbfvnpuOnP05;8")])
+    titles = [("a", "Project Manager1"), ("a", "tyvbfvnpuOnP05;8")]
+    rows = table(spark, "k string, title string", titles)
+    assert rows.select(F.xxhash64("title")).distinct().count() == 1
     found = functional_dependencies(rows, ["k", "title"])
     assert_rows(found, [("k", "title", 1, 1, False), ("title", "k", 2, 0, True)])

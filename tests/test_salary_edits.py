@@ -146,7 +146,8 @@ def test_a_deleted_order_id_may_go_to_another_employee(spark, tmp_path, employee
     job = DeletableOrders(str(tmp_path), employees)
     job.catch_up(log.where("seq <= 2"))
     job.catch_up(log)
-    assert_rows(job.history.read().select("seq", "salary_old"), [(1, 0), (2, 100), (5, 0), (6, 100)])
+    compared = job.history.read().select("seq", "salary_old")
+    assert_rows(compared, [(1, 0), (2, 100), (5, 0), (6, 100)])
     assert_rows(job.salaries.read().select("order_id", "emp_id"), [(1, 1), (2, 2), (3, 1)])
     refusals = job.quarantine.read().select("seq", "reason")
     assert_rows(refusals, [(4, "unknown_order"), (7, "unknown_order")])
@@ -157,7 +158,8 @@ def test_logged_deletes_equal_the_row_model(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
     if tables == "messy_dir":
         request.getfixturevalue("tiny_slices")
-    orders, history = modelled(spark, data_dir, read_table(spark, data_dir, queries.ORDER_LOG), True)
+    later = read_table(spark, data_dir, queries.ORDER_LOG)
+    orders, history = modelled(spark, data_dir, later, deletes=True)
     for _ in range(2):
         result = queries.salary_order_deletes(spark, data_dir, location=str(tmp_path))
     assert_rows(result.select(*HISTORY_REPORT), history)
@@ -168,7 +170,7 @@ def test_logged_deletes_equal_the_row_model(spark, request, tmp_path, tables):
 def test_direct_inserts_equal_the_row_model(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     calls = read_table(spark, data_dir, queries.ORDER_LOG).where("op = 'insert'")
-    _, history = modelled(spark, data_dir, calls, False)
+    _, history = modelled(spark, data_dir, calls, deletes=False)
     result = queries.salary_order_direct_insert(spark, data_dir)
     inserted = result.where("status = 'inserted'").select(*HISTORY_REPORT)
     assert_rows(inserted, [(*row[:-1], datetime(2025, 1, 15, 9, 30)) for row in history])

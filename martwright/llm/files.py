@@ -1,8 +1,8 @@
 """Folders of binary files that tasks write and read themselves, safe against retries.
 
-A task writes each file under a hidden name and renames it when it is complete. The rows that
-describe the files become the folder's manifest through Spark's ordinary commit, so readers see one
-successful attempt of every task, and nothing before all of them have finished.
+A task writes each file under a hidden name, and gives it a name of that attempt's own when it is
+complete. The rows that describe the files become the folder's manifest through Spark's ordinary
+commit, so readers see one successful attempt of every task, and nothing before all have finished.
 """
 
 from __future__ import annotations
@@ -48,7 +48,8 @@ def read_files(manifest: DataFrame, read: BatchMapper, schema: str) -> DataFrame
 
 def file_name(number: int, suffix: str) -> str:
     """Name a task's numbered file, so that names sort by partition and then by number."""
-    return f"{TaskContext.get().partitionId():08d}-{number:05d}{suffix}"
+    task = TaskContext.get()
+    return f"{task.partitionId():08d}-{number:06d}-{task.taskAttemptId()}{suffix}"
 
 
 @contextmanager

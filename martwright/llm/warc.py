@@ -114,9 +114,8 @@ def _write_partition(
         name = files.file_name(number, ".warc.zst")
         dictionary = _train_dictionary(first_records, level)
         compressor = zstandard.ZstdCompressor(level, dictionary, write_checksum=True)
-        packed = zstandard.ZstdCompressor(level, write_checksum=True).compress(dictionary.as_bytes())
         with files.created(f"{folder}/{name}") as stream:
-            size = stream.write(_FRAME_HEAD.pack(_DICTIONARY_MAGIC, len(packed)) + packed)
+            size = stream.write(_dictionary_frame(dictionary))
             size += stream.write(compressor.compress(_info_record(date, name)))
             written = 0
             for record in chain(first_records, records):
@@ -139,6 +138,11 @@ def _train_dictionary(records: list[bytes], level: int) -> zstandard.ZstdCompres
     return zstandard.train_dictionary(size, pieces, k=256, d=8, split_point=1.0, level=level)
 
 
+def _dictionary_frame(dictionary: zstandard.ZstdCompressionDict) -> bytes:
+    packed = zstandard.ZstdCompressor(write_checksum=True).compress(dictionary.as_bytes())
+    return _FRAME_HEAD.pack(_DICTIONARY_MAGIC, len(packed)) + packed
+
+
 def _page_record(
     date: str, page_id: int | None, url: str | None, payload: bytes, refers_to: int | None
 ) -> bytes:

@@ -14,7 +14,8 @@ from tests.support import settings
 
 @pytest.fixture(params=["awkward", "only nulls", "empty"])
 def documents(request) -> list:
-    return {"awkward": awkward_documents(), "only nulls": [(None, None)], "empty": []}[request.param]
+    corpora = {"awkward": awkward_documents(), "only nulls": [(None, None)], "empty": []}
+    return corpora[request.param]
 
 
 @pytest.fixture(scope="session")

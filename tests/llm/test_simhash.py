@@ -34,8 +34,8 @@ def test_filter_keeps_one_whole_row_per_group(spark, documents):
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 4])
 def test_links_connect_exactly_what_lies_within_the_radius(spark, radius):
     chance, prints = random.Random(radius), [0, -1]
-    for _ in range(150):
-        flipped = chance.choice(prints) ^ sum(1 << bit for bit in chance.sample(range(64), 5)[_ % 5 :])
+    for flips in [1, 2, 3, 4, 5] * 30:
+        flipped = chance.choice(prints) ^ sum(1 << bit for bit in chance.sample(range(64), flips))
         prints.append((flipped + 2**63) % 2**64 - 2**63)
     links = fingerprint_links(table(spark, "fingerprint bigint", zip(set(prints))), radius)
     assert all(distance(*link) <= radius for link in links.collect())

@@ -49,8 +49,10 @@ def test_held_out_labels_do_not_reach_the_model(spark, awkward_corpus, model, tm
     ]
     documents = stored_rows(awkward_corpus, "documents", "doc_id", "text")
     reordered = [(*row, "xx", "elsewhere", 0) for row in reversed(documents)]
-    other = queries.toxicity_model(spark, write_tables(tmp_path, documents=reordered, labels=flipped))
-    assert dict(zip(other.coordinates, other.weights)) == dict(zip(model.coordinates, model.weights))
+    folder = write_tables(tmp_path, documents=reordered, labels=flipped)
+    models = model, queries.toxicity_model(spark, folder)
+    before, after = (dict(zip(each.coordinates, each.weights, strict=True)) for each in models)
+    assert after == before
 
 
 def test_filter_drops_only_toxic_rows_however_long(spark, model, documents):

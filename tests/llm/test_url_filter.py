@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.llm import queries
-from martwright.llm.url_filter import ListedRule, judge_urls, listed_verdicts, mine_rules, url_tokens
+from martwright.llm.url_filter import (
+    ListedRule,
+    judge_urls,
+    listed_verdicts,
+    mine_rules,
+    url_tokens,
+)
 from tests.llm.corpus import stored_rows, with_clashes
 from tests.support import assert_rows, final_plan, table
 
@@ -18,7 +24,7 @@ def pages(spark, urls):
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    """Blocked is what has the host word "spam", or both "free" in the host and "win" in the path."""
+    """Blocked are hosts with "spam", and hosts with "free" if the path has "win"."""
     chance, rows = random.Random(0), [(None, True), ("http://spam.test/", None)]
     for _ in range(600):
         host = chance.choice(["free", "news", "spam", "shop"])

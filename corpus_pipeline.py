@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.cli import main
 from martwright.folders import iterate
 from martwright.llm import decontamination, exact_dedup, packing, queries, simhash, toxicity
 from martwright.llm.tables import read_table
@@ -62,3 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return waiting.pop(0)(spark, docs, sf_dir) if waiting else None
 
     return iterate(read_table(spark, sf_dir, "documents"), next_stage)
+
+
+if __name__ == "__main__":
+    main(queries={"run": run})

@@ -1,14 +1,16 @@
 """Burrows-Wheeler transforms of string collections, and merging them without sorting again.
 
-A collection's transform lists, for all suffixes in sorted order, the symbol before each. A symbol is
-a byte plus one, and 0 ends a string. The ends sort first, in the order of their strings, and equal
-nothing. The merge is that of Holt and McMillan (2014), which yields common prefix lengths on the way
-(Egidi and Manzini, 2017).
+A collection's transform lists, for all suffixes in sorted order, the symbol before each. A symbol
+is a byte plus one, and 0 ends a string. The ends sort first, in the order of their strings, and
+equal nothing. The merge is that of Holt and McMillan (2014), which yields common prefix lengths on
+the way (Egidi and Manzini, 2017).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,6 +19,9 @@ from martwright.llm.arrays import offsets_of, run_heads
 SYMBOL_TYPE = np.dtype("<u2")
 
 _END = 0
+_SYMBOL_BITS = 9
+_LOW_HALF = (1 << 32) - 1
+_FIRST_SYMBOLS = 4
 
 
 def transform(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -27,6 +32,21 @@ def transform(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return symbols
 
 
+class _Buckets(NamedTuple):
+    """What all passes of one stride have in common.
+
+    By row: its bucket's number in the high half of `keys`, and the row of the suffix that is one
+    stride `longer`. By place in the interleave: whether a bucket starts there. Suffixes that end
+    within the stride need no refining, and are `fixed_rows` at `fixed_places`.
+    """
+
+    keys: np.ndarray
+    longer: np.ndarray
+    heads: np.ndarray
+    fixed_places: np.ndarray
+    fixed_rows: np.ndarray
+
+
 class Shards:
     """Several transforms side by side. Their rows and their strings are numbered throughout."""
 
@@ -42,26 +62,30 @@ class Shards:
             end_rows.append(rows[: np.count_nonzero(symbols == _END)])
         self._end_rows = np.concatenate(end_rows)
 
-    def merge(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    def merge(self, depth: int, stride: int = 1) -> tuple[np.ndarray, np.ndarray]:
         """Interleave the rows by the first `depth` symbols of their suffixes.
 
-        Returns the rows in merged order, and how long a prefix each shares with the one before,
-        counted up to `depth`. The shards start out one after the other. Each pass deals the rows
-        into buckets by their symbol, keeping their order, which makes the interleave right for one
-        more symbol. Neighbours still share a prefix if they come from one block and one bucket.
-        With a depth beyond the longest string, `symbols[rows]` is the transform of all strings.
+        Returns the rows in merged order, and how long a prefix each shares with the one before:
+        `depth`, or else the length rounded down to whole strides. With a depth beyond the longest
+        string, `symbols[rows]` is the transform of all strings.
+
+        The shards start out one after the other. Each pass deals the rows into buckets by the
+        symbols before them, keeping their order, which makes the interleave right for `stride` more
+        symbols, 7 at most. Neighbours still share a prefix if they come from one block and bucket.
         """
-        rows = np.arange(len(self.symbols), dtype=np.int32)
+        rows = places = np.arange(len(self.symbols), dtype=np.int32)
         blocks, common = np.zeros((2, len(rows)), np.int32)
-        ends = len(self._end_rows)
-        bucket_starts = offsets_of(np.bincount(self.symbols))[:-1]
-        for _ in range(depth):
-            dealt = np.argsort(self.symbols.take(rows), kind="stable")
-            rows = self._longer.take(rows).take(dealt)
-            rows[:ends] = self._end_rows
-            heads = run_heads(blocks.take(dealt))
-            heads[:ends] = heads[bucket_starts] = True
-            common += ~heads
+        buckets_for = cache(self._buckets)
+        for reached in range(0, depth, stride):
+            step = min(stride, depth - reached)
+            buckets = buckets_for(step)
+            keys = buckets.keys.take(rows) | places
+            keys.sort()
+            dealt = keys & _LOW_HALF
+            rows = buckets.longer.take(rows).take(dealt)
+            rows[buckets.fixed_places] = buckets.fixed_rows
+            heads = run_heads(blocks.take(dealt)) | buckets.heads
+            common += np.int32(step) * ~heads
             blocks = np.cumsum(heads, dtype=np.int32)
         return rows, common
 
@@ -75,20 +99,45 @@ class Shards:
             rows, places = self._longer[rows[unfinished]], places[unfinished] - 1
         return positions
 
+    def _buckets(self, step: int) -> _Buckets:
+        size = len(self.symbols)
+        longer, grams, last_end = np.arange(size), *np.zeros((2, size), np.int64)
+        for distance in range(step):
+            symbols, longer = self.symbols.take(longer), self._longer.take(longer)
+            grams |= symbols.astype(np.int64) << (_SYMBOL_BITS * distance)
+            ends = np.flatnonzero(symbols == _END)
+            grams[ends], last_end[ends] = 0, longer[ends]
+        order = np.argsort(grams)
+        reaches_end = grams % (1 << _SYMBOL_BITS) == _END
+        fixed = np.flatnonzero(reaches_end)
+        fixed = fixed[np.lexsort((last_end[fixed], grams[fixed]))]
+        heads = run_heads(grams[order]) | reaches_end[order]
+        keys = np.empty(size, np.int64)
+        keys[order] = np.cumsum(heads) << 32
+        return _Buckets(keys, longer, heads, np.flatnonzero(reaches_end[order]), longer[fixed])
+
 
 def _suffix_ranks(text: np.ndarray) -> np.ndarray:
     """Rank all suffixes by prefix doubling, sorting only those that still tie."""
-    ranks = offsets_of(np.bincount(text))[text]
-    ranks[text == _END] = np.arange(np.count_nonzero(text == _END))
-    tied, known = np.flatnonzero(text != _END), 1
+    place_bits = 63 - _FIRST_SYMBOLS * _SYMBOL_BITS
+    if len(text) >> place_bits:
+        raise ValueError(f"A shard must have fewer than 2^{place_bits} symbols.")
+    grams, ranks = np.zeros((2, len(text)), np.int64)
+    for rest in range(_FIRST_SYMBOLS):
+        grams = (text.astype(np.int64) << _SYMBOL_BITS * rest) | np.roll(grams, -1) * (text != _END)
+    grams, order = np.divmod(np.sort(grams << place_bits | np.arange(len(text))), 1 << place_bits)
+    heads = run_heads(grams) | (grams % (1 << _SYMBOL_BITS) == _END)
+    ranks[order] = _run_starts(heads)
+    tied, known = order[~(heads & np.roll(heads, -1))], _FIRST_SYMBOLS
     while len(tied):
         keys = (ranks[tied] << 32) | ranks[tied + known]
         order = np.argsort(keys)
-        tied, keys, places = tied[order], keys[order], np.arange(len(tied))
+        tied, keys = tied[order], keys[order]
         heads = run_heads(keys)
-        old_starts, new_starts = (
-            np.maximum.accumulate(places * flags) for flags in (run_heads(keys >> 32), heads)
-        )
-        ranks[tied] = (keys >> 32) + new_starts - old_starts
+        ranks[tied] = (keys >> 32) + _run_starts(heads) - _run_starts(run_heads(keys >> 32))
         tied, known = tied[~(heads & np.roll(heads, -1))], 2 * known
     return ranks
+
+
+def _run_starts(heads: np.ndarray) -> np.ndarray:
+    return np.maximum.accumulate(np.arange(len(heads)) * heads)

@@ -29,6 +29,7 @@ from martwright.llm.tables import identity
 from martwright.llm.tasks import stage, staged, text_function
 from martwright.operators.joins import lookup, with_group_totals
 
+_SYMBOLS_PER_PASS = 5
 _SHARDS_PER_MERGE = 4
 # A group is dealt over several merges once it has this many times the size of one.
 _OVERSIZE = 4
@@ -102,7 +103,7 @@ def _merge_shards(length: int, transforms: pa.Table) -> pa.Table:
     shards = bwt.Shards([np.frombuffer(symbols, bwt.SYMBOL_TYPE) for symbols in packed])
     sources = pa.RecordBatch.from_struct_array(transforms["sources"].combine_chunks().flatten())
     sizes = sources["size"].to_numpy()
-    rows, common = shards.merge(length)
+    rows, common = shards.merge(length, _SYMBOLS_PER_PASS)
     positions = shards.positions(sizes)
     doc_ids = np.repeat(sources["doc_id"].to_numpy(), sizes + 1)[positions[rows]]
     intervals = np.flatnonzero(common < length)

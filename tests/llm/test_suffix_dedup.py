@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import defaultdict
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -33,16 +34,17 @@ def test_transform_of_one_word():
 
 
 @settings(deadline=None)
-@given(shard_lists)
-def test_merged_shards_equal_the_transform_of_all_strings(shards):
+@given(shard_lists, st.integers(1, 7))
+def test_merged_shards_equal_the_transform_of_all_strings(shards, stride):
     texts = [text for shard in shards for text in shard]
     merging = bwt.Shards([transform(shard) for shard in shards])
-    rows, common = merging.merge(13)
+    rows, common = merging.merge(13, stride)
     assert merging.symbols[rows].tolist() == transform(texts).tolist()
     suffixes = [text[at:] for text in texts for at in range(len(text) + 1)]
     in_order = [suffixes[at] for at in merging.positions(np.array(list(map(len, texts))))[rows]]
     assert in_order == sorted(suffixes)
-    assert common.tolist() == [0, *(len(commonprefix(pair)) for pair in zip(in_order, in_order[1:]))]
+    shared = [0, *(len(commonprefix(pair)) for pair in pairwise(in_order))]
+    assert common.tolist() == [length - length % stride for length in shared]
 
 
 def test_query_matches_brute_force(spark, corpus_dir):
@@ -59,7 +61,7 @@ def test_groups_split_over_many_merges_lose_nothing(spark, documents):
     assert_rows(cut, brute_force.without_repeated_bytes(documents, 50))
 
 
-@pytest.mark.parametrize("length", [8, 15])
+@pytest.mark.parametrize("length", [8, 15, 17])
 def test_chance_repeats_over_two_letters(spark, length):
     chance = random.Random(length)
     documents = [(n % 70, "".join(chance.choices("aé", k=chance.randrange(40)))) for n in range(90)]

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
+import string
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -18,9 +21,23 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED_WORD = 64
-# Every kind of character on either side of every ASCII white space.
-_KINDS = ("a", "Éé", "7", ".", "'s", "́", "語")
-_PROBE = "".join(map("".join, product(_KINDS, [*" \t\n\v\f\r", "  "], _KINDS))).encode()
+
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = string.punctuation.replace("'", "")
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]*)([{re.escape(_MARKS)}]*)")
+
+# A text that shows how a tokenizer splits: every kind of character on either side of every ASCII
+# white space, every letter inside a word, and every pair of marks after one.
+_KINDS = ("a", "Éé", "7", ".", "'s", "\N{COMBINING ACUTE ACCENT}", "語")
+_PROBE = " ".join(
+    [
+        *map("".join, product(_KINDS, [*string.whitespace, "  "], _KINDS)),
+        *(f"{letter}e{letter}{letter}." for letter in _LETTERS),
+        *map("".join, product("a", _MARKS, _MARKS)),
+    ]
+)
+
+Ids = Callable[[str], list[int]]
 
 
 class TokenEncoder:
@@ -38,17 +55,16 @@ class TokenEncoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Return the ids of each text as the bytes of an array of `dtype`."""
-        encode = _encoding(self._definition.value, self.dtype.char)
-        raw_texts = texts.cast(pa.large_binary()).to_pylist()
-        return pa.array([encode(text or b"") + self._end for text in raw_texts], pa.binary())
+        ids = _encoding(self._definition.value, self.dtype.char)(texts.fill_null(""))
+        return pc.binary_join_element_wise(ids, self._end, b"")
 
 
 class _WordMemory(dict):
     """The ids of recent words. A word is forgotten once it goes unused for a whole generation."""
 
-    def __init__(self, encode: Callable[[bytes], bytes]) -> None:
+    def __init__(self, ids: Ids, type_code: str) -> None:
         super().__init__()
-        self._encode = encode
+        self._encode = partial(_packed, ids, type_code)
         self._older: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
@@ -60,13 +76,17 @@ class _WordMemory(dict):
             self[word] = ids
         return ids
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Look up each distinct word of a batch once, and string the texts together from those."""
+        split = pc.ascii_split_whitespace(texts)
+        words = split.values.cast(pa.binary()).dictionary_encode()
+        ids = pa.array(list(map(self.__getitem__, words.dictionary.to_numpy(False))), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"")
 
 
 @lru_cache(maxsize=1)
-def _encoding(definition: str, type_code: str) -> Callable[[bytes], bytes]:
-    """Load a tokenizer once per worker.
+def _encoding(definition: str, type_code: str) -> Callable[[pa.Array], pa.Array]:
+    """Load a tokenizer once per worker, and pick the cheapest way that reproduces it on the probe.
 
     One that splits at white space and drops it gives the same ids word by word, so that common
     words need encoding only once. Any other tokenizer gets each text in one piece.
@@ -75,9 +95,39 @@ def _encoding(definition: str, type_code: str) -> Callable[[bytes], bytes]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(text: bytes) -> bytes:
-        encoded = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return array(type_code, encoded.ids).tobytes()
+    def ids(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    def whole(texts: pa.Array) -> pa.Array:
+        raw_texts = texts.cast(pa.large_binary()).to_pylist()
+        return pa.array([_packed(ids, type_code, text) for text in raw_texts], pa.binary())
+
+    by_word = [_WordMemory(way, type_code).encode for way in (_with_shortcut(tokenizer, ids), ids)]
+    probe = pa.array([_PROBE])
+    return next((encode for encode in by_word if encode(probe) == whole(probe)), whole)
+
+
+def _with_shortcut(tokenizer: Tokenizer, ids: Ids) -> Ids:
+    """Hand plain words, Latin letters and then punctuation, straight to the tokenizer's model.
+
+    Normalizing and splitting take most of a word's time, and for these they go letter by letter.
+    """
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if normalizer is None or splitter is None or any(map(_PLAIN_WORD.fullmatch, added)):
+        return ids
+    pieces = {c: splitter.pre_tokenize_str(normalizer.normalize_str(c)) for c in _LETTERS + _MARKS}
+    spelling = {ord(c): "".join(piece for piece, _ in own) for c, own in pieces.items()}
+    tokenize = tokenizer.model.tokenize
+
+    def word_ids(word: str) -> list[int]:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return ids(word)
+        parts = filter(None, plain.groups())
+        return [token.id for part in parts for token in tokenize(part.translate(spelling))]
+
+    return word_ids
+
 
-    by_word = _WordMemory(encode).encode
-    return by_word if by_word(_PROBE) == encode(_PROBE) else encode
+def _packed(ids: Ids, type_code: str, text: bytes) -> bytes:
+    return array(type_code, ids(text.decode(errors="replace"))).tobytes()

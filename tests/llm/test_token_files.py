@@ -17,7 +17,9 @@ from tests.llm.brute_force import id_bytes, nulls_last
 from tests.llm.corpus import as_table, prose, stored_rows
 from tests.support import assert_rows, table
 
-tricky_texts = st.text(st.sampled_from(" \t\n\v\x1c\x85\u00a0\u0301'sSΣİe.7<|>") | st.characters(codec="utf-8"))
+tricky_characters = st.sampled_from(" \t\n\v\x1c\x85\u00a0\u0301'sSΣİe.7<|>")
+tricky_texts = st.text(tricky_characters | st.characters(codec="utf-8"))
+plain_texts = st.from_regex(r"([A-Za-zÀ-ÿ]{0,9}[!-/:-@]{0,3} )*", fullmatch=True)
 
 
 def laid_out(documents, plain_ids):
@@ -30,7 +32,7 @@ def laid_out(documents, plain_ids):
 
 
 @settings(deadline=None, max_examples=500)
-@given(tricky_texts)
+@given(tricky_texts | plain_texts)
 def test_encoding_word_by_word_equals_encoding_whole(encoder, plain_ids, text):
     (ids,) = encoder.encode(pa.array([text])).to_pylist()
     assert np.frombuffer(ids, encoder.dtype).tolist() == plain_ids(text)

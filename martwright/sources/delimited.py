@@ -54,7 +54,7 @@ def read_delimited(spark: SparkSession, path: str, schema: str, dialect: Dialect
     declared = StructType.fromDDL(schema)
     padding = [StructField(f"_padding_{n}", StringType()) for n in range(dialect.padding)]
     alike = defaultdict(list)
-    for file in _survey(spark, path).collect():
+    for file in _describe_files(spark, path).collect():
         alike[file.header_end if file.has_breaks else None].append(file)
     parts = []
     for line_end, files in alike.items():
@@ -111,7 +111,7 @@ def write_delimited(rows: DataFrame, folder: str, dialect: Dialect) -> None:
     text.write.option("maxRecordsPerFile", 0).text(folder, lineSep=dialect.line_end)
 
 
-def _survey(spark: SparkSession, path: str) -> DataFrame:
+def _describe_files(spark: SparkSession, path: str) -> DataFrame:
     """Describe each file that is not empty in one row, which is less than Spark's own listing."""
     line = F.col("value")
     lines = spark.read.text(path, lineSep="\n")

@@ -39,6 +39,7 @@ class AppendTable:
         self.spark = spark
         self.location = location
         self.schema = schema
+        self._written: dict[int, NewFolder] = {}
 
     def batches(self, after: float = -inf, before: float = inf) -> dict[int, str]:
         """Return the folder of each complete batch between two ids, oldest first."""
@@ -64,7 +65,13 @@ class AppendTable:
         schema = StructType.fromDDL(self.schema)
         writer = conform(rows.select(*schema.names), schema).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(NewFolder(self.spark, self.location, f"batch_{batch_id}").path)
+        self._written[batch_id] = NewFolder(self.spark, self.location, f"batch_{batch_id}")
+        writer.parquet(self._written[batch_id].path)
+
+    def free(self, before: int) -> None:
+        """Remove the batches below an id that this object wrote. Those of earlier runs stay."""
+        for batch_id in [each for each in self._written if each < before]:
+            self._written.pop(batch_id).remove()
 
     def read(self, after: float = -inf, before: float = inf) -> DataFrame:
         """Return the rows of all batches, or of those between two ids."""
@@ -83,7 +90,8 @@ class KeyedTable:
 
     A merge writes only the changed rows, so its cost follows the batch and not the table. Every
     `snapshot_every` batches they are folded into a full snapshot without the superseded rows,
-    sorted by key so that readers can skip most of it.
+    sorted by key so that readers can skip most of it. A long run frees the files that it wrote
+    before its third newest snapshot.
     """
 
     def __init__(
@@ -116,9 +124,12 @@ class KeyedTable:
         folders = self._folders(before=batch_id + 1)
         if len(folders) > self._snapshot_every:
             self._snapshots.append(self._fold(folders).orderBy(*self.key), batch_id)
+            if superseded := list(self._snapshots.batches())[:-2]:
+                self._snapshots.free(superseded[-1])
+                self._changes.free(superseded[-1])
 
     def read(self, before: float = inf) -> DataFrame:
-        """Return the table as it is now, or as it was just before batch `before`."""
+        """Return the table as it is now, or as it was just before one of the latest batches."""
         return self._fold(self._folders(before)).drop(DELETED, _BATCH)
 
     def touched_by(self, batch: DataFrame, ids: Sequence[str], before: float) -> DataFrame:

@@ -160,3 +160,16 @@ def test_tables_outlive_their_session_without_a_metastore(spark, tmp_path):
     assert_rows(add_project_names(reopened, later, 2), [("a", 1, 1), ("b", 2, 1), ("c", 3, 2)])
     assert_rows(reopened.read("parts").select("id", "part", "age"), [(1, "x", None)])
     assert not reopened.exists("gone")
+
+
+def test_a_long_run_frees_what_its_snapshots_have_replaced(spark, tmp_path):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), "id bigint", ["id"], snapshot_every=1)
+
+    opened().merge(spark.range(1), 0)
+    keyed = opened()
+    for batch_id in range(1, 7):
+        keyed.merge(spark.range(batch_id, batch_id + 1), batch_id)
+    assert list(keyed.batches()) == [0, 4, 5, 6]
+    assert len(list(tmp_path.glob("snapshots/batch_*"))) == 3
+    assert_rows(keyed.read(before=6), zip(range(6)))

@@ -2,9 +2,9 @@
 
 A window's anchor is the least hash among its shorter substrings, so equal windows have equal
 anchors, and neighbouring windows mostly share one. Every anchor is given the group of a place where
-it occurs. The anchors of a copied passage thus get one group, and the passage travels as one excerpt
-instead of as overlapping windows. A window whose anchor is in no other document matches nothing, and
-need not travel at all. A hash collision only sends along a window that would not have had to go.
+it occurs. The anchors of a copied passage thus get one group, and the passage travels as one
+excerpt instead of as overlapping windows. A window whose anchor is in no other document matches
+nothing, and need not travel at all. A hash collision only sends along a window needlessly.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from martwright.llm.arrays import covered, flat_bytes, mix, run_heads
-from martwright.llm.blocks import Consultation, corpus_bytes, parts_for
+from martwright.llm.blocks import Blocks, Consultation, parts_for
 
 SHORTEST_WINDOW = 8
 
@@ -28,18 +28,16 @@ _BLOCKS_PER_SLICE = 4
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shared_excerpts(texts: DataFrame, length: int, block_bytes: int) -> DataFrame:
-    """Return group, doc_id, variant, start and excerpt for rows of doc_id, variant and text.
+def shared_excerpts(blocks: Blocks, length: int) -> DataFrame:
+    """Return group, excerpt, and the identity of its document and its start there.
 
-    If `length` bytes occur in two rows, then each of their occurrences lies whole within exactly one
-    excerpt, and all those excerpts have the same group.
+    If `length` bytes occur in two rows, then each of their occurrences lies whole within exactly
+    one excerpt, and all those excerpts have the same group.
     """
-    size = corpus_bytes(texts)
-    blocks = parts_for(size, block_bytes)
-    groups = min(parts_for(size, _GROUP_BYTES), _MAX_GROUPS)
-    routing = _Routing(parts_for(blocks, _BLOCKS_PER_SLICE), 1 << 32, length, groups)
-    schema = "group bigint, doc_id bigint, variant bigint, start bigint, excerpt binary"
-    return routing.run(texts, blocks, schema)
+    groups = min(parts_for(blocks.size, _GROUP_BYTES), _MAX_GROUPS)
+    routing = _Routing(parts_for(blocks.count, _BLOCKS_PER_SLICE), 1 << 32, length, groups)
+    schema = "group bigint, seniority bigint, variant bigint, start bigint, excerpt binary"
+    return routing.run(blocks, schema)
 
 
 @dataclass(frozen=True)
@@ -57,7 +55,8 @@ class _Routing(Consultation):
         first, last = order[heads], order[np.roll(heads, -1)]
         owner = owners[first]
         section = ((starts[first] - offsets[owner]) // _GROUP_BYTES).view(np.uint64)
-        group = mix(mix(block["doc_id"].to_numpy().view(np.uint64))[owner] + section) % self.groups
+        document = mix(block["seniority"].to_numpy().view(np.uint64))
+        group = mix(document[owner] + section) % self.groups
         return anchors[first], 2 * group + (owner != owners[last])
 
     def answer(self, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -78,7 +77,7 @@ class _Routing(Consultation):
         return pa.table(
             {
                 "group": groups[heads],
-                "doc_id": block["doc_id"].take(owners),
+                "seniority": block["seniority"].take(owners),
                 "variant": block["variant"].take(owners),
                 "start": starts - offsets[owners],
                 "excerpt": pa.array(excerpts, pa.binary()),

@@ -1,35 +1,72 @@
 """Two passes over a corpus, between which its blocks consult a table too large for one machine.
 
 Documents are dealt into blocks of even size. In the first pass each block lists its distinct keys,
-each with a small value. The key space is cut into slices, and a slice answers for its keys from what
-all blocks have said. In the second pass each block gets those answers and nothing else. Nothing is
-broadcast or collected, keys travel as compressed gaps, and a key that is in every document reaches
-its slice only once per block.
+each with a small value. The key space is cut into slices, and a slice answers for its keys from
+what all blocks have said. In the second pass each block gets those answers and nothing else.
+Nothing is broadcast or collected, keys travel as compressed gaps, and a key that is in every
+document reaches its slice only once per block.
 """
 
 from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import offsets_of, pack, run_heads, unpack
-from martwright.llm.tasks import ship_package, stage
+from martwright.llm.tables import IDENTITY_FIELDS, identity
+from martwright.llm.tasks import ship_package, stage, stage_in_buckets
 
 BLOCK_BYTES = 4 << 20
 
 _ROW_OVERHEAD_BYTES = 16
+_BUCKET_LIMITS = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
 _QUESTIONS = pa.schema(
     {"block": pa.int64(), "slice": pa.int64(), "gaps": pa.binary(), "values": pa.binary()}
 )
 
 
+class Blocks:
+    """A corpus of `size` bytes, shuffled once into `count` blocks and stored that way.
+
+    A block has the columns doc_id, text, those of the document's `identity`, and its own number as
+    `block`. Its rows come in the same order every time, so places in it can be referred to.
+    """
+
+    def __init__(self, documents: DataFrame, block_bytes: int) -> None:
+        spark = documents.sparkSession
+        ship_package(spark)
+        weight = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES
+        self.size = documents.select(F.sum(weight)).first()[0] or 0
+        self.count = parts_for(self.size, block_bytes)
+        rows = documents.select(F.col("doc_id").cast("bigint"), "text", identity().alias("key"))
+        rows = rows.select("doc_id", "text", "key.*").withColumn("block", self.number())
+        buckets = min(self.count, *(int(spark.conf.get(limit)) for limit in _BUCKET_LIMITS))
+        self._blocks = stage_in_buckets(rows, "block", buckets).groupBy("block")
+
+    def number(self) -> Column:
+        """The block of the document that a row's `IDENTITY_FIELDS` name."""
+        return F.pmod(F.xxhash64(*IDENTITY_FIELDS), self.count)
+
+    def each(self, compute: Callable[[pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
+        """Apply `compute` to every block that has rows."""
+        return self._blocks.applyInArrow(lambda block: compute(_in_order(block)), schema)
+
+    def each_with(
+        self, notes: DataFrame, compute: Callable[[pa.RecordBatch, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Like `each`, but also hand over the rows of `notes` that name the `block`."""
+        paired = self._blocks.cogroup(notes.groupBy("block"))
+        return paired.applyInArrow(lambda block, own: compute(_in_order(block), own), schema)
+
+
 @dataclass(frozen=True)
 class Consultation(ABC):
     """A job in two passes, over keys below `slices` * `slice_keys`; the latter is 2^32 at most."""
@@ -49,23 +86,18 @@ class Consultation(ABC):
     def use(self, block: pa.RecordBatch, answers: np.ndarray) -> pa.Table:
         """Return the block's result, given an answer for each key that it asked about."""
 
-    def run(self, texts: DataFrame, blocks: int, schema: str) -> DataFrame:
-        """Make the first pass over rows with a doc_id and a text, and return the second, lazily."""
-        ship_package(texts.sparkSession)
-        number = F.pmod(F.xxhash64("doc_id", "text"), max(blocks, 1))
-        dealt = texts.withColumn("block", number).groupBy("block")
-        questions = dealt.applyInArrow(
-            lambda block: self._questions(block),
-            "block bigint, slice bigint, gaps binary, values binary",
+    def run(self, blocks: Blocks, schema: str) -> DataFrame:
+        """Make the first pass, and return the second one lazily."""
+        questions = blocks.each(
+            self._questions, "block bigint, slice bigint, gaps binary, values binary"
         )
         answers = questions.groupBy("slice").applyInArrow(
             lambda asked: self._answers(asked), "block bigint, slice bigint, answers binary"
         )
-        consulted = dealt.cogroup(stage(answers).groupBy("block"))
-        return consulted.applyInArrow(lambda block, answers: self._result(block, answers), schema)
+        return blocks.each_with(stage(answers), self._result, schema)
 
-    def _questions(self, block: pa.Table) -> pa.Table:
-        keys, values = self.ask(_in_id_order(block))
+    def _questions(self, block: pa.RecordBatch) -> pa.Table:
+        keys, values = self.ask(block)
         slices, keys = np.divmod(keys, self.slice_keys)
         rows = [
             {
@@ -87,15 +119,9 @@ class Consultation(ABC):
         packed = pa.array([pack(answers[low:high]) for low, high in pairwise(bounds)], pa.binary())
         return asked.select(["block", "slice"]).append_column("answers", packed)
 
-    def _result(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+    def _result(self, block: pa.RecordBatch, answers: pa.Table) -> pa.Table:
         parts = [unpack(each) for each in answers.sort_by("slice")["answers"].to_pylist()]
-        return self.use(_in_id_order(block), np.concatenate([np.empty(0, np.int64), *parts]))
-
-
-def corpus_bytes(texts: DataFrame) -> int:
-    """Measure a corpus for sizing blocks and slices. Even an empty text has some weight."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES
-    return texts.select(F.sum(size)).first()[0] or 0
+        return self.use(block, np.concatenate([np.empty(0, np.int64), *parts]))
 
 
 def parts_for(amount: float, part: int) -> int:
@@ -103,5 +129,6 @@ def parts_for(amount: float, part: int) -> int:
     return max(1, math.ceil(amount / part))
 
 
-def _in_id_order(block: pa.Table) -> pa.RecordBatch:
-    return block.sort_by("doc_id").combine_chunks().to_batches()[0]
+def _in_order(block: pa.Table) -> pa.RecordBatch:
+    order = [(column, "ascending") for column in (*IDENTITY_FIELDS, "text")]
+    return block.sort_by(order).combine_chunks().to_batches()[0]

@@ -2,18 +2,16 @@
 
 Each block of documents sketches its windows, and the sketches are merged by adding their counters.
 The merged sketch grows with the corpus, so it stays spread over slices. A counter is never below
-the true count of a window in it, so a window estimated at one is unique and none is lost. The others
-are grouped by a cryptographic digest of their words. That aggregate combines map-side and returns
+the true count of a window in it, so a window estimated at one is unique and none is lost. The
+others are grouped by 128 bits of their words' SHA-256. That aggregate combines map-side and returns
 only the sketch's false alarms, so nothing is joined to a passage that many documents share.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import binary_array, covered, mix, offsets_of
-from martwright.llm.blocks import BLOCK_BYTES, Consultation, corpus_bytes, parts_for
-from martwright.llm.tasks import bounded_slices, stage, text_function
+from martwright.llm.arrays import binary_array, covered, mix, offsets_of, pack, unpack
+from martwright.llm.blocks import BLOCK_BYTES, Blocks, Consultation, parts_for
+from martwright.llm.tasks import stage
 from martwright.llm.words import SPACED, Words
 
 _TYPICAL_WORD_BYTES = 6
-_RESULT = "struct<n_words: bigint, n_removed: bigint, text: string>"
+_RESULT = "doc_id bigint, n_words bigint, n_removed bigint, text string"
 
 
 def remove_repeated_windows(
@@ -51,21 +49,14 @@ def remove_repeated_windows(
     """
     if window < 1:
         raise ValueError("A window must hold at least one word.")
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    size = corpus_bytes(texts)
-    slices = parts_for(size / _TYPICAL_WORD_BYTES, slice_words)
-    width = parts_for(counters_per_word * size / _TYPICAL_WORD_BYTES, slices)
-    sketch = CountMin(slices, depth * width, depth, window)
-    schema = "doc_id bigint, text string, suspects binary"
-    screened = sketch.run(texts, parts_for(size, block_bytes), schema)
-    # The row numbers are stored before anything relies on them, so retries cannot change them.
-    screened = stage(screened.withColumn("row", F.monotonically_increasing_id()))
-    cut = text_function(partial(_cut, window), _RESULT)("text", "suspects", "cleared")
-    return (
-        screened.join(stage(_false_alarms(screened, window)), "row", "left")
-        .select("doc_id", cut.alias("cut"))
-        .select("doc_id", "cut.*")
-    )
+    blocks = Blocks(documents, block_bytes)
+    words = blocks.size / _TYPICAL_WORD_BYTES
+    slices = parts_for(words, slice_words)
+    sketch = CountMin(slices, depth * parts_for(counters_per_word * words, slices), depth, window)
+    suspects = stage(sketch.run(blocks, "block bigint, suspects binary"))
+    false_alarms = stage(_false_alarms(blocks, suspects, window))
+    notes = suspects.unionByName(false_alarms, allowMissingColumns=True)
+    return blocks.each_with(notes, partial(_cut, window), _RESULT)
 
 
 @dataclass(frozen=True)
@@ -93,15 +84,12 @@ class CountMin(Consultation):
         return 1 + repeated[keys]
 
     def use(self, block: pa.RecordBatch, answers: np.ndarray) -> pa.Table:
-        """Add `suspects`: a bit per word, set if its window may be repeated; null if none is."""
+        """Return `suspects`: the first words of windows that may be repeated, as packed gaps."""
         words = Words(block["text"], SPACED)
         _, places = np.unique(self._counters(words), return_inverse=True)
-        suspect = np.zeros(len(words), bool)
-        suspect[words.windows(self.window)] = answers[places].min(axis=0) > 1
-        by_text = (suspect[low:high] for low, high in pairwise(words.bounds))
-        bits = [np.packbits(own).tobytes() if own.any() else None for own in by_text]
-        columns = {name: block[name] for name in ("doc_id", "text")}
-        return pa.table({**columns, "suspects": pa.array(bits, pa.binary())})
+        suspects = words.windows(self.window)[answers[places].min(axis=0) > 1]
+        gaps = pack(np.diff(suspects, prepend=0))
+        return pa.table({"block": block["block"][:1], "suspects": [gaps]})
 
     def _counters(self, words: Words) -> np.ndarray:
         """Return the counter of every window (across) in every row of the sketch (down)."""
@@ -112,53 +100,44 @@ class CountMin(Consultation):
         return np.stack(rows).view(np.int64)
 
 
-def _false_alarms(screened: DataFrame, window: int) -> DataFrame:
-    """Return `row` and `cleared`: the first words of its suspect windows that occur only once."""
-    suspects = screened.where(F.col("suspects").isNotNull()).mapInArrow(
-        partial(_suspect_digests, window), "high bigint, low bigint, row bigint, word int"
-    )
+def _false_alarms(blocks: Blocks, suspects: DataFrame, window: int) -> DataFrame:
+    """Return the `block` and the first `word` of each suspect window that occurs only once."""
+    schema = "high bigint, low bigint, block bigint, word bigint"
     return (
-        suspects.groupBy("high", "low")
-        .agg(F.count("*").alias("count"), F.min("row").alias("row"), F.min("word").alias("word"))
+        blocks.each_with(suspects, partial(_digests, window), schema)
+        .groupBy("high", "low")
+        .agg(F.count("*").alias("count"), *(F.min(name).alias(name) for name in ("block", "word")))
         .where(F.col("count") == 1)
-        .groupBy("row")
-        .agg(F.collect_list("word").alias("cleared"))
+        .select("block", "word")
     )
 
 
-def _suspect_digests(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in (batch[part] for batch in batches for part in bounded_slices(batch["text"])):
-        words = Words(rows["text"], SPACED)
-        firsts = np.flatnonzero(_suspect_flags(words, rows["suspects"]))
-        digests = [hashlib.sha256(phrase).digest() for phrase in words.phrases(firsts, window)]
-        high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 4).T[:2]
-        owners = words.owners[firsts]
-        word = (firsts - words.bounds[owners]).astype(np.int32)
-        row = rows["row"].take(owners)
-        yield pa.record_batch({"high": high, "low": low, "row": row, "word": word})
-
-
-def _suspect_flags(words: Words, suspects: pa.Array) -> np.ndarray:
-    flags = np.zeros(len(words), bool)
-    for bits, (low, high) in zip(suspects.to_pylist(), pairwise(words.bounds), strict=True):
-        if bits:
-            flags[low:high] = np.unpackbits(np.frombuffer(bits, np.uint8), count=high - low)
-    return flags
-
-
-def _cut(window: int, texts: pa.Array, suspects: pa.Array, cleared: pa.Array) -> pa.Array:
-    words = Words(texts, SPACED)
-    repeated = _suspect_flags(words, suspects)
-    origins = words.bounds[cleared.value_parent_indices().to_numpy()]
-    repeated[origins + cleared.flatten().to_numpy()] = False
-    firsts = np.flatnonzero(repeated)
+def _digests(window: int, block: pa.RecordBatch, notes: pa.Table) -> pa.Table:
+    firsts = _suspects(notes)
+    phrases = Words(block["text"], SPACED).phrases(firsts, window)
+    digests = np.fromiter((hashlib.sha256(phrase).digest()[:16] for phrase in phrases), "V16")
+    high, low = digests.view(np.int64).reshape(-1, 2).T
+    number = pa.repeat(block["block"][0], len(firsts))
+    return pa.table({"high": high, "low": low, "block": number, "word": firsts})
+
+
+def _cut(window: int, block: pa.RecordBatch, notes: pa.Table) -> pa.Table:
+    words = Words(block["text"], SPACED)
+    cleared = notes["word"].drop_null().to_numpy()
+    firsts = np.setdiff1d(_suspects(notes), cleared, assume_unique=True)
     kept = ~covered(len(words), firsts, firsts + window)
     sizes = np.diff(words.starts)
     kept_bytes = np.frombuffer(words.joined, np.uint8)[np.repeat(kept, sizes)]
     spaced = binary_array(kept_bytes, offsets_of(sizes * kept)[words.bounds])
-    columns = {
-        "n_words": np.diff(words.bounds),
-        "n_removed": words.count_per_text(~kept),
-        "text": pc.ascii_rtrim(spaced.cast(pa.string(), safe=False), " "),
-    }
-    return pa.StructArray.from_arrays(columns.values(), list(columns))
+    return pa.table(
+        {
+            "doc_id": block["doc_id"],
+            "n_words": np.diff(words.bounds),
+            "n_removed": words.count_per_text(~kept),
+            "text": pc.ascii_rtrim(spaced.cast(pa.string(), safe=False), " "),
+        }
+    )
+
+
+def _suspects(notes: pa.Table) -> np.ndarray:
+    return np.cumsum(unpack(notes["suspects"].drop_null()[0].as_py()))

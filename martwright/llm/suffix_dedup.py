@@ -6,7 +6,7 @@ bounded size. Each shard of a merge is suffix-sorted once, by a task of its own,
 transform travels on. The merge refines the shards' interleave, reads the intervals of equal strings
 off the common prefix lengths, and marks every occurrence outside an interval's earliest document.
 
-A group too large for one merge, such as a passage in a third of all documents, is dealt over several.
+A group too large for one merge, such as a passage in a third of all documents, is dealt over many.
 Each of those settles what it can, and their intervals are then united by the string they stand for.
 """
 
@@ -23,20 +23,22 @@ from pyspark.sql import functions as F
 
 from martwright.llm import bwt
 from martwright.llm.anchors import SHORTEST_WINDOW, shared_excerpts
-from martwright.llm.arrays import covered, flat_bytes, offsets_of, run_heads, span_lists, true_runs
-from martwright.llm.blocks import BLOCK_BYTES, parts_for
-from martwright.llm.tables import identity
-from martwright.llm.tasks import stage, staged, text_function
+from martwright.llm.arrays import covered, flat_bytes, offsets_of, span_lists, true_runs
+from martwright.llm.blocks import BLOCK_BYTES, Blocks, parts_for
+from martwright.llm.tables import IDENTITY_FIELDS
+from martwright.llm.tasks import stage, staged
 from martwright.operators.joins import lookup, with_group_totals
 
 _SYMBOLS_PER_PASS = 5
 _SHARDS_PER_MERGE = 4
 # A group is dealt over several merges once it has this many times the size of one.
 _OVERSIZE = 4
-_SOURCES = "array<struct<doc_id: bigint, variant: bigint, start: bigint, size: bigint>>"
-_MARKS = "doc_id bigint, variant bigint, start bigint, end bigint, undecided binary"
-_RESULT = """struct<
-    n_bytes: bigint, spans: array<struct<start: bigint, end: bigint>>, kept: binary>"""
+_TRANSFORMS = """
+    split_group bigint, merge bigint, bwt binary,
+    sources array<struct<seniority: bigint, variant: bigint, start: bigint, size: bigint>>"""
+_MARKS = "seniority bigint, variant bigint, start bigint, end bigint, undecided binary"
+_RESULT = """
+    doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"""
 
 
 def remove_repeated_bytes(
@@ -55,18 +57,13 @@ def remove_repeated_bytes(
     """
     if length < SHORTEST_WINDOW:
         raise ValueError(f"Repeats must be at least {SHORTEST_WINDOW} bytes long.")
-    keyed = documents.select("doc_id", "text", identity().alias("key"))
-    texts = keyed.select(F.col("key.seniority").alias("doc_id"), "key.variant", "text")
-    with staged(shared_excerpts(texts, length, block_bytes)) as excerpts:
+    blocks = Blocks(documents, block_bytes)
+    with staged(shared_excerpts(blocks, length)) as excerpts:
         shards = _deal(excerpts, merge_bytes).groupBy("split_group", "merge", "shard")
-        transforms = shards.applyInArrow(
-            _transform_shard, f"split_group bigint, merge bigint, bwt binary, sources {_SOURCES}"
-        )
-        merges = transforms.groupBy("split_group", "merge")
+        merges = shards.applyInArrow(_transform_shard, _TRANSFORMS).groupBy("split_group", "merge")
         with staged(merges.applyInArrow(lambda each: _merge_shards(length, each), _MARKS)) as marks:
-            removals = stage(_removals(marks))
-    cut = text_function(_cut, _RESULT)("text", "ranges").alias("cut")
-    return keyed.join(removals, "key", "left").select("doc_id", cut).select("doc_id", "cut.*")
+            removals = stage(_removals(marks).withColumn("block", blocks.number()))
+    return blocks.each_with(removals, _cut, _RESULT)
 
 
 def _deal(excerpts: DataFrame, merge_bytes: int) -> DataFrame:
@@ -76,19 +73,19 @@ def _deal(excerpts: DataFrame, merge_bytes: int) -> DataFrame:
     sizes = excerpts.groupBy("group").agg(size)
     oversized = stage(sizes.where(F.col("size") > _OVERSIZE * merge_bytes))
     split = F.col("size").isNotNull()
-    part = F.pmod(F.xxhash64("doc_id", "variant", "start"), F.ceil(F.col("size") / merge_bytes))
+    part = F.pmod(F.xxhash64(*IDENTITY_FIELDS, "start"), F.ceil(F.col("size") / merge_bytes))
     return lookup(excerpts, oversized, ["group"]).withColumns(
         {
             "split_group": F.when(split, F.col("group")),
             "merge": F.when(split, part).otherwise(F.col("group") % merges),
-            "shard": F.pmod(F.hash("doc_id", "start"), _SHARDS_PER_MERGE),
+            "shard": F.pmod(F.hash(*IDENTITY_FIELDS, "start"), _SHARDS_PER_MERGE),
         }
     )
 
 
 def _transform_shard(shard: pa.Table) -> pa.Table:
     data, offsets = flat_bytes(shard["excerpt"].combine_chunks())
-    sources = shard.select(["doc_id", "variant", "start"]).append_column("size", [np.diff(offsets)])
+    sources = shard.select([*IDENTITY_FIELDS, "start"]).append_column("size", [np.diff(offsets)])
     source_list = sources.to_struct_array().combine_chunks()
     return (
         shard.select(["split_group", "merge"])[:1]
@@ -105,9 +102,9 @@ def _merge_shards(length: int, transforms: pa.Table) -> pa.Table:
     sizes = sources["size"].to_numpy()
     rows, common = shards.merge(length, _SYMBOLS_PER_PASS)
     positions = shards.positions(sizes)
-    doc_ids = np.repeat(sources["doc_id"].to_numpy(), sizes + 1)[positions[rows]]
+    doc_ids = np.repeat(sources["seniority"].to_numpy(), sizes + 1)[positions[rows]]
     intervals = np.flatnonzero(common < length)
-    earliest = np.repeat(np.minimum.reduceat(doc_ids, intervals), np.diff(intervals, append=len(rows)))
+    earliest = np.minimum.reduceat(doc_ids, intervals).repeat(np.diff(intervals, append=len(rows)))
     repeated = np.zeros(len(rows), bool)
     repeated[positions[rows]] = doc_ids > earliest
     to_marks = partial(_marks, sources)
@@ -130,34 +127,36 @@ def _marks(
     origins = offsets_of(sources["size"].to_numpy() + 1)
     owners = origins.searchsorted(starts, "right") - 1
     shift = sources["start"].to_numpy()[owners] - origins[owners]
-    keys = {name: sources[name].take(owners) for name in ("doc_id", "variant")}
+    keys = {name: sources[name].take(owners) for name in IDENTITY_FIELDS}
     return pa.table({**keys, "start": starts + shift, "end": ends + shift, "undecided": undecided})
 
 
 def _removals(marks: DataFrame) -> DataFrame:
-    """Return each affected document's `key` with its `ranges`, which may overlap."""
+    """Return the ranges to remove, which may overlap."""
     undecided = F.col("undecided").isNotNull()
-    earliest = F.min("doc_id").alias("earliest")
+    earliest = F.min("seniority").alias("earliest")
     united = with_group_totals(marks.where(undecided), ["undecided"], earliest)
-    claimed = united.where(F.col("doc_id") > F.col("earliest")).select(marks.columns)
-    key = F.struct(F.col("doc_id").alias("seniority"), "variant").alias("key")
-    ranges = F.collect_list(F.struct("start", "end")).alias("ranges")
-    return marks.where(~undecided).union(claimed).groupBy(key).agg(ranges)
+    claimed = united.where(F.col("seniority") > F.col("earliest")).select(marks.columns)
+    return marks.where(~undecided).union(claimed).drop("undecided")
 
 
-def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-    data, offsets = flat_bytes(texts)
+def _cut(block: pa.RecordBatch, removals: pa.Table) -> pa.Table:
+    data, offsets = flat_bytes(block["text"])
     # A spare place after each text keeps the runs of neighbouring texts apart.
     origins = offsets + np.arange(len(offsets))
     data = np.insert(data, offsets[1:], 0)
-    shift = origins[ranges.value_parent_indices().to_numpy()]
-    removed = covered(len(data), *(shift + edge.to_numpy() for edge in ranges.flatten().flatten()))
+    texts = pa.table(block.select(IDENTITY_FIELDS).append_column("origin", origins[:-1]))
+    ranges = removals.join(texts, IDENTITY_FIELDS, use_threads=False)
+    shift = ranges["origin"].to_numpy()
+    removed = covered(len(data), *(shift + ranges[edge].to_numpy() for edge in ("start", "end")))
     starts, ends = true_runs(removed)
     shift = origins[origins.searchsorted(starts, "right") - 1]
     kept = [data[a : b - 1][~removed[a : b - 1]].tobytes() for a, b in pairwise(origins)]
-    columns = {
-        "n_bytes": np.diff(offsets),
-        "spans": span_lists(starts.searchsorted(origins), starts - shift, ends - shift),
-        "kept": pa.array(kept, pa.binary()),
-    }
-    return pa.StructArray.from_arrays(columns.values(), list(columns))
+    return pa.table(
+        {
+            "doc_id": block["doc_id"],
+            "n_bytes": np.diff(offsets),
+            "spans": span_lists(starts.searchsorted(origins), starts - shift, ends - shift),
+            "kept": pa.array(kept, pa.binary()),
+        }
+    )

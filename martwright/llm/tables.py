@@ -12,6 +12,8 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
 }
 
+IDENTITY_FIELDS = ["seniority", "variant"]
+
 _GREATEST_ID = 2**63 - 1
 
 

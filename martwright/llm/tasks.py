@@ -78,3 +78,17 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         with defaults_applied(rows.sparkSession, _FREE_SHUFFLE_FILES):
             stored = stack.enter_context(materialized(rows))
         yield stored
+
+
+def stage_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `stage`, but grouping or joining the result by `key` never shuffles it again."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "buckets").path
+    name = folder.rpartition("/")[2]
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    with defaults_applied(spark, _FREE_SHUFFLE_FILES):
+        writer.saveAsTable(name, "parquet", path=folder)
+    # Only a catalog table can declare buckets. Its files and the DataFrame outlast its name.
+    stored = spark.table(name).select(*rows.columns)
+    spark.sql(f"DROP TABLE {name}")
+    return stored

@@ -1,14 +1,14 @@
 """Removing repeated runs of words, and the sketch in front of it."""
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
 from martwright.llm import queries, sql
+from martwright.llm.arrays import unpack
 from martwright.llm.substring_dedup import CountMin, remove_repeated_windows
 from tests.llm import brute_force
 from tests.llm.corpus import as_table, prose
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, final_plan
 
 
 def test_query_matches_sql(spark, corpus_dir):
@@ -36,7 +36,13 @@ def test_windows_overlap_and_never_cross_documents(spark):
 
 
 def test_the_sketch_clears_nearly_all_unique_windows():
-    block = pa.record_batch({"doc_id": [1], "text": [prose(0, 20_000)]})
+    block = pa.record_batch({"block": [0], "text": [prose(0, 20_000)]})
     sketch = CountMin(slices=1, slice_keys=2 * 16 * 20_000, depth=2, window=35)
     (suspects,) = sketch.use(block, sketch.answer(*sketch.ask(block)))["suspects"].to_pylist()
-    assert np.unpackbits(np.frombuffer(suspects, np.uint8)).sum() < 0.01 * 20_000
+    assert len(unpack(suspects)) < 0.01 * 20_000
+
+
+def test_stored_blocks_are_not_shuffled_again(spark):
+    documents = as_table(spark, [(n, prose(n % 20, 99)) for n in range(40)])
+    plan = final_plan(remove_repeated_windows(documents, block_bytes=2000))
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1

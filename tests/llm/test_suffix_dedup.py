@@ -15,10 +15,11 @@ from hypothesis import strategies as st
 from martwright.llm import bwt, queries
 from martwright.llm.anchors import shared_excerpts
 from martwright.llm.arrays import flat_bytes
+from martwright.llm.blocks import Blocks
 from martwright.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm import brute_force
 from tests.llm.corpus import as_table, prose, stored_rows
-from tests.support import assert_rows, table
+from tests.support import assert_rows
 
 strings = st.lists(st.sampled_from([0, 97, 98, 255]), max_size=12).map(bytes)
 shard_lists = st.lists(st.lists(strings, min_size=1, max_size=4), min_size=1, max_size=4)
@@ -80,10 +81,9 @@ def test_a_repeat_needs_the_full_length_and_an_earlier_document(spark):
 
 def test_a_copied_passage_travels_in_few_excerpts_and_unique_text_stays(spark):
     passage = prose(0, 300)
-    rows = [(n, 0, f"{prose(n, 3000)} {passage if n % 10 == 1 else ''}") for n in range(1, 41)]
-    texts = table(spark, "doc_id bigint, variant bigint, text string", rows)
+    rows = [(n, f"{prose(n, 3000)} {passage if n % 10 == 1 else ''}") for n in range(1, 41)]
     sent = defaultdict(int)
-    for row in shared_excerpts(texts, 50, 100_000).collect():
-        sent[row.doc_id % 10 == 1] += len(row.excerpt)
+    for row in shared_excerpts(Blocks(as_table(spark, rows), 100_000), 50).collect():
+        sent[row.seniority % 10 == 1] += len(row.excerpt)
     assert 1 <= sent[True] / (4 * len(passage.encode())) < 1.2
     assert sent[False] < 1000

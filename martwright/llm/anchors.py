@@ -23,7 +23,6 @@ SHORTEST_WINDOW = 8
 _EXCERPT_WINDOWS = 1 << 10
 _WINDOWS_AT_ONCE = 32 * _EXCERPT_WINDOWS
 _GROUP_BYTES = 16 << 10
-_MAX_GROUPS = 1 << 30
 _BLOCKS_PER_SLICE = 4
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -34,7 +33,7 @@ def shared_excerpts(blocks: Blocks, length: int) -> DataFrame:
     If `length` bytes occur in two rows, then each of their occurrences lies whole within exactly
     one excerpt, and all those excerpts have the same group.
     """
-    groups = min(parts_for(blocks.size, _GROUP_BYTES), _MAX_GROUPS)
+    groups = parts_for(blocks.size, _GROUP_BYTES)
     routing = _Routing(parts_for(blocks.count, _BLOCKS_PER_SLICE), 1 << 32, length, groups)
     schema = "group bigint, seniority bigint, variant bigint, start bigint, excerpt binary"
     return routing.run(blocks, schema)
@@ -59,11 +58,13 @@ class _Routing(Consultation):
         group = mix(document[owner] + section) % self.groups
         return anchors[first], 2 * group + (owner != owners[last])
 
-    def answer(self, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """Accept the first block's proposal, counted from 1, or answer 0 for an unshared anchor."""
-        _, first, places, blocks = np.unique_all(keys)
-        group, several_texts = np.divmod(values[first], 2)
-        return np.where(several_texts | (blocks > 1), group + 1, 0)[places]
+    def merge(self, first: np.ndarray, askers: np.ndarray) -> np.ndarray:
+        """Accept the first proposal."""
+        return first | (askers > 1)
+
+    def answer(self, merged: np.ndarray) -> np.ndarray:
+        """Give the group, counted from 1, or 0 for an anchor that only one text has."""
+        return (merged // 2 + 1) * (merged & 1)
 
     def use(self, block: pa.RecordBatch, answers: np.ndarray) -> pa.Table:
         data, offsets = flat_bytes(block["text"])

@@ -69,12 +69,24 @@ def span_lists(bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.A
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress unsigned 32-bit values byte plane by byte plane, so small ones take little room."""
-    planes = values.astype("<u4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.compress(planes.tobytes(), 1)
+    """Compress non-negative integers byte plane by byte plane, so small ones take little room."""
+    width = np.min_scalar_type(values.max(initial=0)).itemsize
+    planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
+    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """Undo `pack`, giving signed 64-bit values."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.frombuffer(planes.T.tobytes(), "<u4").astype(np.int64)
+    width = packed[0]
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(width, -1)
+    return np.stack(planes, axis=1).view(f"<u{width}").ravel().astype(np.int64)
+
+
+def pack_sorted(values: np.ndarray) -> bytes:
+    """Compress ascending non-negative integers by their gaps."""
+    return pack(np.diff(values, prepend=0))
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    """Undo `pack_sorted`."""
+    return np.cumsum(unpack(packed))

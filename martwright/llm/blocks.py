@@ -1,10 +1,13 @@
 """Two passes over a corpus, between which its blocks consult a table too large for one machine.
 
 Documents are dealt into blocks of even size. In the first pass each block lists its distinct keys,
-each with a small value. The key space is cut into slices, and a slice answers for its keys from
-what all blocks have said. In the second pass each block gets those answers and nothing else.
-Nothing is broadcast or collected, keys travel as compressed gaps, and a key that is in every
-document reaches its slice only once per block.
+each with a small value. The key space is cut into slices, and a slice merges the values that all
+blocks have for its keys. In the second pass each block gets the merged values of its own keys.
+Nothing is broadcast or collected, and keys travel in sorted, compressed lists.
+
+If every block wrote to millions of slices, those lists would shrink to single keys. So beyond a
+fixed fan-out, relays merge a range of keys for some blocks each and pass it on in narrower ranges.
+Messages and tasks then have the same size for any corpus, even with a key that is in every text.
 """
 
 from __future__ import annotations
@@ -20,17 +23,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import offsets_of, pack, run_heads, unpack
+from martwright.llm.arrays import offsets_of, pack, pack_sorted, run_heads, unpack, unpack_sorted
 from martwright.llm.tables import IDENTITY_FIELDS, identity
-from martwright.llm.tasks import ship_package, stage, stage_in_buckets
+from martwright.llm.tasks import ship_package, stage, stage_in_buckets, staged
 
 BLOCK_BYTES = 4 << 20
+MAX_FAN_OUT = 512
 
 _ROW_OVERHEAD_BYTES = 16
 _BUCKET_LIMITS = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
-_QUESTIONS = pa.schema(
-    {"block": pa.int64(), "slice": pa.int64(), "gaps": pa.binary(), "values": pa.binary()}
-)
+_QUESTIONS = "asker bigint, low bigint, keys binary, values binary"
+_ANSWERS = "asker bigint, low bigint, answers binary"
 
 
 class Blocks:
@@ -69,18 +72,22 @@ class Blocks:
 
 @dataclass(frozen=True)
 class Consultation(ABC):
-    """A job in two passes, over keys below `slices` * `slice_keys`; the latter is 2^32 at most."""
+    """A job in two passes, over keys below `slices` * `slice_keys`."""
 
     slices: int
     slice_keys: int
 
     @abstractmethod
     def ask(self, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Return the block's distinct keys in ascending order, and a 32-bit value for each."""
+        """Return the block's distinct keys in ascending order, and a small value for each."""
 
     @abstractmethod
-    def answer(self, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """Return a 32-bit answer to each question in a slice. They come in the order of blocks."""
+    def merge(self, first: np.ndarray, askers: np.ndarray) -> np.ndarray:
+        """Return each key's merged value, given its first asker's value and how many asked."""
+
+    def answer(self, merged: np.ndarray) -> np.ndarray:
+        """Return what the blocks need to know of the values that are merged over the corpus."""
+        return merged
 
     @abstractmethod
     def use(self, block: pa.RecordBatch, answers: np.ndarray) -> pa.Table:
@@ -88,40 +95,61 @@ class Consultation(ABC):
 
     def run(self, blocks: Blocks, schema: str) -> DataFrame:
         """Make the first pass, and return the second one lazily."""
+        levels = max(1, math.ceil(math.log(self.slices, MAX_FAN_OUT)))
+        fan_out = math.ceil(self.slices ** (1 / levels))
+        span = self.slice_keys * fan_out ** (levels - 1)
         questions = blocks.each(
-            self._questions, "block bigint, slice bigint, gaps binary, values binary"
-        )
-        answers = questions.groupBy("slice").applyInArrow(
-            lambda asked: self._answers(asked), "block bigint, slice bigint, answers binary"
+            lambda block: _questions(block["block"][0], *self.ask(block), span), _QUESTIONS
         )
-        return blocks.each_with(stage(answers), self._result, schema)
-
-    def _questions(self, block: pa.RecordBatch) -> pa.Table:
-        keys, values = self.ask(block)
-        slices, keys = np.divmod(keys, self.slice_keys)
-        rows = [
-            {
-                "block": block["block"][0].as_py(),
-                "slice": slices[low],
-                "gaps": pack(np.diff(keys[low:high], prepend=0)),
-                "values": pack(values[low:high]),
-            }
-            for low, high in pairwise([*np.flatnonzero(run_heads(slices)), len(keys)])
-        ]
-        return pa.Table.from_pylist(rows, _QUESTIONS)
-
-    def _answers(self, asked: pa.Table) -> pa.Table:
-        asked = asked.sort_by("block")
-        keys = [np.cumsum(unpack(gaps), dtype=np.uint32) for gaps in asked["gaps"].to_pylist()]
-        values = [unpack(each).astype(np.uint32) for each in asked["values"].to_pylist()]
-        bounds = offsets_of([len(each) for each in keys])
-        answers = self.answer(np.concatenate(keys), np.concatenate(values))
-        packed = pa.array([pack(answers[low:high]) for low, high in pairwise(bounds)], pa.binary())
-        return asked.select(["block", "slice"]).append_column("answers", packed)
-
-    def _result(self, block: pa.RecordBatch, answers: pa.Table) -> pa.Table:
-        parts = [unpack(each) for each in answers.sort_by("slice")["answers"].to_pylist()]
-        return self.use(block, np.concatenate([np.empty(0, np.int64), *parts]))
+        answers = self._answers(questions, span, fan_out).withColumnRenamed("asker", "block")
+        return blocks.each_with(answers, lambda block, own: self.use(block, _joined(own)), schema)
+
+    def _answers(self, questions: DataFrame, span: int, fan_out: int) -> DataFrame:
+        """Answer questions that each cover a range of `span` keys."""
+
+        def settle(asked: pa.Table) -> pa.Table:
+            merged = _Merged(asked, self.merge)
+            return merged.replies(self.answer(merged.values))
+
+        def pass_on(asked: pa.Table) -> pa.Table:
+            merged = _Merged(asked, self.merge)
+            return _questions(asked["relay"][0], merged.keys, merged.values, span // fan_out)
+
+        def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+            return _Merged(asked, self.merge).replies(_joined(answers))
+
+        if span == self.slice_keys:
+            return stage(questions.groupBy("low").applyInArrow(settle, _ANSWERS))
+        ranges = self.slices * self.slice_keys // span + 1
+        relay = F.expr(f"(asker div {fan_out}) * {ranges} + (low div {span})")
+        with staged(questions.withColumn("relay", relay)) as stored:
+            relays = stored.groupBy("relay")
+            onward = relays.applyInArrow(pass_on, _QUESTIONS)
+            above = self._answers(onward, span // fan_out, fan_out)
+            return stage(relays.cogroup(above.groupBy("asker")).applyInArrow(pass_back, _ANSWERS))
+
+
+class _Merged:
+    """The distinct `keys` of several askers' questions about one range, with merged `values`."""
+
+    def __init__(self, asked: pa.Table, merge: Callable[..., np.ndarray]) -> None:
+        self._asked = asked.sort_by("asker")
+        lists = [unpack_sorted(keys) for keys in self._asked["keys"].to_pylist()]
+        values = np.concatenate([unpack(each) for each in self._asked["values"].to_pylist()])
+        keys = np.concatenate(lists)
+        self._bounds = offsets_of([len(each) for each in lists])
+        self._order = np.argsort(keys, kind="stable")
+        heads = np.flatnonzero(run_heads(keys[self._order]))
+        self._askers = np.diff(heads, append=len(keys))
+        self.keys = asked["low"][0].as_py() + keys[self._order[heads]]
+        self.values = merge(values[self._order[heads]], self._askers)
+
+    def replies(self, answers: np.ndarray) -> pa.Table:
+        """Hand an answer for each of the distinct keys back to all who asked about it."""
+        spread = np.empty(len(self._order), np.int64)
+        spread[self._order] = answers.repeat(self._askers)
+        packed = pa.array([pack(spread[low:high]) for low, high in pairwise(self._bounds)])
+        return self._asked.select(["asker", "low"]).append_column("answers", packed)
 
 
 def parts_for(amount: float, part: int) -> int:
@@ -132,3 +160,23 @@ def parts_for(amount: float, part: int) -> int:
 def _in_order(block: pa.Table) -> pa.RecordBatch:
     order = [(column, "ascending") for column in (*IDENTITY_FIELDS, "text")]
     return block.sort_by(order).combine_chunks().to_batches()[0]
+
+
+def _questions(asker: pa.Scalar, keys: np.ndarray, values: np.ndarray, span: int) -> pa.Table:
+    """Cut ascending keys into ranges of `span`, each counted from its `low` end."""
+    heads = np.flatnonzero(run_heads(keys // span))
+    parts = [slice(*ends) for ends in pairwise([*heads, len(keys)])]
+    return pa.table(
+        {
+            "asker": pa.repeat(asker, len(heads)),
+            "low": keys[heads] // span * span,
+            "keys": pa.array([pack_sorted(keys[part] % span) for part in parts], pa.binary()),
+            "values": pa.array([pack(values[part]) for part in parts], pa.binary()),
+        }
+    )
+
+
+def _joined(answers: pa.Table) -> np.ndarray:
+    """Put one asker's answers back in the order of its keys."""
+    parts = map(unpack, answers.sort_by("low")["answers"].to_pylist())
+    return np.concatenate([np.empty(0, np.int64), *parts])

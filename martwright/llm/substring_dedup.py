@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import binary_array, covered, mix, offsets_of, pack, unpack
+from martwright.llm.arrays import binary_array, covered, mix, offsets_of, pack_sorted, unpack_sorted
 from martwright.llm.blocks import BLOCK_BYTES, Blocks, Consultation, parts_for
 from martwright.llm.tasks import stage
 from martwright.llm.words import SPACED, Words
@@ -74,22 +74,16 @@ class CountMin(Consultation):
         counters, counts = np.unique(self._counters(words), return_counts=True)
         return counters, np.minimum(counts, 2)
 
-    def answer(self, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-        counted, repeated = np.zeros((2, self.slice_keys), bool)
-        rising_runs = np.split(keys, np.flatnonzero(keys[1:] <= keys[:-1]) + 1)
-        for distinct_keys in rising_runs:
-            repeated[distinct_keys[counted[distinct_keys]]] = True
-            counted[distinct_keys] = True
-        repeated[keys[values > 1]] = True
-        return 1 + repeated[keys]
+    def merge(self, first: np.ndarray, askers: np.ndarray) -> np.ndarray:
+        """Add the counters up to two. Each further sketch that has one adds at least one."""
+        return np.minimum(first + askers - 1, 2)
 
     def use(self, block: pa.RecordBatch, answers: np.ndarray) -> pa.Table:
-        """Return `suspects`: the first words of windows that may be repeated, as packed gaps."""
+        """Return `suspects`: the first words of windows that may be repeated, packed."""
         words = Words(block["text"], SPACED)
         _, places = np.unique(self._counters(words), return_inverse=True)
         suspects = words.windows(self.window)[answers[places].min(axis=0) > 1]
-        gaps = pack(np.diff(suspects, prepend=0))
-        return pa.table({"block": block["block"][:1], "suspects": [gaps]})
+        return pa.table({"block": block["block"][:1], "suspects": [pack_sorted(suspects)]})
 
     def _counters(self, words: Words) -> np.ndarray:
         """Return the counter of every window (across) in every row of the sketch (down)."""
@@ -140,4 +134,4 @@ def _cut(window: int, block: pa.RecordBatch, notes: pa.Table) -> pa.Table:
 
 
 def _suspects(notes: pa.Table) -> np.ndarray:
-    return np.cumsum(unpack(notes["suspects"].drop_null()[0].as_py()))
+    return unpack_sorted(notes["suspects"].drop_null()[0].as_py())

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import mix, pack, run_heads, unpack
+from martwright.llm.arrays import mix, pack_sorted, run_heads, unpack_sorted
 from martwright.llm.ftrl import Ftrl, sigmoid
 from martwright.llm.tasks import staged, text_function
 from martwright.llm.words import ALPHANUMERIC_LOWER, Words
@@ -108,9 +108,9 @@ def _values(coordinates: np.ndarray) -> np.ndarray:
 def _encode(texts: pa.Array) -> pa.Array:
     owners, coordinates = _distinct(list(_features(texts)))
     by_text = np.split(coordinates, np.flatnonzero(run_heads(owners)))[1:]
-    return pa.array([pack(np.diff(own, prepend=0)) for own in by_text], pa.binary())
+    return pa.array(list(map(pack_sorted, by_text)), pa.binary())
 
 
 def _decode(features: bytes) -> tuple[np.ndarray, np.ndarray]:
-    coordinates = np.cumsum(unpack(features))
+    coordinates = unpack_sorted(features)
     return coordinates, _values(coordinates)

@@ -3,11 +3,11 @@
 import pyarrow as pa
 import pytest
 
-from martwright.llm import queries, sql
+from martwright.llm import blocks, queries, sql
 from martwright.llm.arrays import unpack
 from martwright.llm.substring_dedup import CountMin, remove_repeated_windows
 from tests.llm import brute_force
-from tests.llm.corpus import as_table, prose
+from tests.llm.corpus import as_table, awkward_documents, prose
 from tests.support import assert_matches_sql, assert_rows, final_plan
 
 
@@ -28,6 +28,13 @@ def test_result_is_exact_however_crowded_the_sketch(spark, documents, counters_p
     assert_rows(cut, brute_force.without_repeated_windows(documents, 4))
 
 
+def test_sketches_merged_through_relays_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", 3)
+    documents = awkward_documents()
+    cut = remove_repeated_windows(as_table(spark, documents), slice_words=3000, block_bytes=10_000)
+    assert_rows(cut, brute_force.without_repeated_windows(documents, 35))
+
+
 def test_windows_overlap_and_never_cross_documents(spark):
     texts = ["x a a a a y", "p q", "r s", "o p q r s", "k\tl\nm n", "j k l m"]
     cut = remove_repeated_windows(as_table(spark, list(enumerate(texts))), window=3)
@@ -38,7 +45,8 @@ def test_windows_overlap_and_never_cross_documents(spark):
 def test_the_sketch_clears_nearly_all_unique_windows():
     block = pa.record_batch({"block": [0], "text": [prose(0, 20_000)]})
     sketch = CountMin(slices=1, slice_keys=2 * 16 * 20_000, depth=2, window=35)
-    (suspects,) = sketch.use(block, sketch.answer(*sketch.ask(block)))["suspects"].to_pylist()
+    _, counters = sketch.ask(block)
+    (suspects,) = sketch.use(block, counters)["suspects"].to_pylist()
     assert len(unpack(suspects)) < 0.01 * 20_000
 
 

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from martwright.llm import bwt, queries
+from martwright.llm import blocks, bwt, queries
 from martwright.llm.anchors import shared_excerpts
 from martwright.llm.arrays import flat_bytes
 from martwright.llm.blocks import Blocks
@@ -63,11 +63,12 @@ def test_groups_split_over_many_merges_lose_nothing(spark, documents):
 
 
 @pytest.mark.parametrize("length", [8, 15, 17])
-def test_chance_repeats_over_two_letters(spark, length):
+def test_chance_repeats_over_two_letters_routed_through_relays(spark, length, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", 2)
     chance = random.Random(length)
     documents = [(n % 70, "".join(chance.choices("aé", k=chance.randrange(40)))) for n in range(90)]
     cut = remove_repeated_bytes(
-        as_table(spark, documents), length=length, merge_bytes=300, block_bytes=500
+        as_table(spark, documents), length=length, merge_bytes=300, block_bytes=200
     )
     assert_rows(cut, brute_force.without_repeated_bytes(documents, length))
 

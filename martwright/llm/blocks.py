@@ -41,6 +41,7 @@ class Blocks:
 
     A block has the columns doc_id, text, those of the document's `identity`, and its own number as
     `block`. Its rows come in the same order every time, so places in it can be referred to.
+    Copies of a text spread over the blocks like any other rows, unless their ids are equal too.
     """
 
     def __init__(self, documents: DataFrame, block_bytes: int) -> None:

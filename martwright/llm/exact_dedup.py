@@ -42,11 +42,12 @@ def exact_copies(documents: DataFrame, *, support: float = 1e-3) -> DataFrame:
 
 
 def drop_exact_copies(documents: DataFrame, *, support: float = 1e-3) -> DataFrame:
-    """Keep one row of each text, with all its columns."""
+    """Keep one row of each text, with all its columns. Their content settles a tie between ids."""
     with materialized(_digests(documents)) as digests:
         frequent = materialize(frequent_digests(digests, support))
     rows = documents.select("doc_id", _digest(), F.struct("*").alias("row"))
-    group = Window.partitionBy("text_sha256").orderBy(F.asc_nulls_last("doc_id"), "row.text")
+    content = F.xxhash64(F.col("row").cast("string"))
+    group = Window.partitionBy("text_sha256").orderBy(F.asc_nulls_last("doc_id"), content)
     return (
         rows.join(F.broadcast(frequent), "text_sha256", "left")
         .where(~_has_lost())

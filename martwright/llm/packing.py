@@ -2,30 +2,32 @@
 
 A document longer than the window is cut into full windows and a rest. Only the histogram of those
 pieces' lengths leaves the cluster; `packing_plan` turns it into patterns. Each piece then finds its
-sequence from its rank among the pieces of its size. The few that fit no pattern are laid end to end
-and cut where a window ends. Token ids take no part in any of this and are shuffled once, at the end.
+sequence from its rank in the order of sizes. The few that fit no pattern are laid end to end and
+cut where a window ends. Token ids take no part in any of this and are shuffled once, at the end.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.numbers import whole_quotient
+from martwright.llm.arrays import offsets_of
 from martwright.llm.packing_plan import Pattern, plan_patterns
 from martwright.llm.tasks import bounded_slices, stage, staged, text_function
 from martwright.llm.tokenizing import ID_TYPE, TokenEncoder
-from martwright.operators.measures import RowNumber, RunningSum
-from martwright.operators.windows import Over, with_windows
+from martwright.operators.measures import RunningSum
+from martwright.operators.windows import Over, with_row_number, with_windows
 
 # The number of size classes bounds the histogram, the solver's work and the broadcast plan.
 MAX_SIZES = 1024
 
+_PIECE_ORDER = ["doc_id", "row", "start"]
 _PLACE = ["start", "length", "sequence_id", "offset"]
 _PIECE_SCHEMA = """
     doc_id bigint, doc_tokens bigint, start bigint, length bigint, sequence_id bigint,
@@ -89,17 +91,17 @@ def _place_pieces(pieces: DataFrame, window: int, granule: int) -> DataFrame:
     for size, count in pieces.groupBy("size").count().collect():
         histogram[size] = count
     patterns = plan_patterns(histogram)
-    slots = pieces.sparkSession.createDataFrame(_slots(patterns))
-    ranked = with_windows(pieces, Over(["size"], ["doc_id", "row", "start"], rank=RowNumber()))
+    slots = pieces.sparkSession.createDataFrame(_slots(patterns, histogram))
+    ranked = with_row_number(pieces, ["size", *_PIECE_ORDER], "rank")
     rank, first_rank = F.col("rank") - 1, F.col("first_rank")
     fits = [F.col("size") == F.col("slot_size"), rank >= first_rank, rank < F.col("end_rank")]
-    sequence_id = F.col("first_sequence") + _quotient(rank - first_rank, F.col("copies"))
+    sequence_id = F.col("first_sequence") + whole_quotient(rank - first_rank, F.col("copies"))
     slotted = ranked.join(F.broadcast(slots), fits, "left").withColumn("sequence_id", sequence_id)
     with staged(slotted.select("row", "doc_id", "start", "length", "sequence_id")) as assigned:
         planned = F.col("sequence_id").isNotNull()
         first_free = sum(pattern.repeats for pattern in patterns)
         poured = _pour(assigned.where(~planned), first_free, window)
-        sequence = Window.partitionBy("sequence_id").orderBy("doc_id", "row", "start")
+        sequence = Window.partitionBy("sequence_id").orderBy(_PIECE_ORDER)
         return stage(
             assigned.where(planned)
             .unionByName(poured)
@@ -109,9 +111,9 @@ def _place_pieces(pieces: DataFrame, window: int, granule: int) -> DataFrame:
         )
 
 
-def _slots(patterns: Sequence[Pattern]) -> pa.Table:
+def _slots(patterns: Sequence[Pattern], histogram: np.ndarray) -> pa.Table:
     """Give each pattern a range of sequences, and a range of ranks for each of its sizes."""
-    rows, used, first_sequence = [], Counter(), 0
+    rows, used, first_sequence = [], offsets_of(histogram), 0
     for pattern in patterns:
         for size, copies in pattern.pieces.items():
             end_rank = used[size] + copies * pattern.repeats
@@ -124,9 +126,9 @@ def _slots(patterns: Sequence[Pattern]) -> pa.Table:
 
 def _pour(loose: DataFrame, first_sequence: int, window: int) -> DataFrame:
     """Lay pieces end to end over new sequences. One that crosses a window's end becomes two."""
-    lined_up = with_windows(loose, Over([], ["doc_id", "row", "start"], end=RunningSum("length")))
+    lined_up = with_windows(loose, Over([], _PIECE_ORDER, end=RunningSum("length")))
     end, begin, number = F.col("end"), F.col("end") - F.col("length"), F.col("number")
-    touched = F.sequence(_quotient(begin, F.lit(window)), _quotient(end - 1, F.lit(window)))
+    touched = F.sequence(*(whole_quotient(place, F.lit(window)) for place in (begin, end - 1)))
     low, high = F.greatest(begin, number * window), F.least(end, (number + 1) * window)
     return lined_up.withColumn("number", F.explode(touched)).select(
         "row",
@@ -137,16 +139,13 @@ def _pour(loose: DataFrame, first_sequence: int, window: int) -> DataFrame:
     )
 
 
-def _quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
-
-
 def _cut_ids(dtype: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for documents in (batch[part] for batch in batches for part in bounded_slices(batch["ids"])):
         ids = [np.frombuffer(each, dtype) for each in documents["ids"].to_pylist()]
         owners = documents["places"].value_parent_indices()
         places = dict(zip(_PLACE, documents["places"].flatten().flatten(), strict=True))
-        cuts = zip(owners.tolist(), places["start"].tolist(), places["length"].tolist(), strict=True)
+        starts, lengths = places["start"].tolist(), places["length"].tolist()
+        cuts = zip(owners.tolist(), starts, lengths, strict=True)
         cut_ids = [ids[at][start : start + n].astype(ID_TYPE).tobytes() for at, start, n in cuts]
         origin = {name: documents[name].take(owners) for name in ("doc_id", "doc_tokens")}
         yield pa.record_batch({**origin, **places, "token_ids": pa.array(cut_ids, pa.binary())})

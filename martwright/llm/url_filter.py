@@ -63,20 +63,14 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     if its URL holds all tokens of a rule from `mine_rules`, the most confident of which is named,
     and else allowed. So a null URL is allowed. Repeated rows and null ids are judged like others.
     """
-    judged = listed_verdicts(pages, listed)
-    unlisted = judged.where(F.col("rule").isNull()).select("page_id", "url", url_tokens())
-    index = mined.select("key_token", F.col("tokens").alias("needed"), "confidence")
-    match = F.struct("confidence", F.array_join("needed", " ").alias("mined_rule"))
-    matches = (
-        unlisted.withColumn("key_token", F.explode("tokens"))
-        .join(index, "key_token")
-        .where(F.size(F.array_except("needed", "tokens")) == 0)
-        .groupBy("page_id", "url")
-        .agg(F.max(match).alias("best"))
-    )
+    judged = listed_verdicts(pages, listed).withColumn("url_digest", F.unhex(F.sha2("url", 256)))
+    page = ["page_id", "url_digest"]
+    unlisted = judged.where(F.col("rule").isNull()).select(*page, url_tokens())
+    match = F.struct("confidence", F.array_join("tokens", " ").alias("mined_rule"))
+    matches = _fitting_rules(unlisted, mined).groupBy(page).agg(F.max(match).alias("best"))
     verdict = F.coalesce("verdict", F.when(F.col("best").isNull(), ALLOW).otherwise(BLOCK))
     return (
-        lookup(judged, matches, ["page_id", "url"], match_nulls=True)
+        lookup(judged, matches, page, match_nulls=True)
         .withColumn("verdict", verdict)
         .select("page_id", "host", "path", "rule", "verdict", "best.mined_rule", "best.confidence")
     )
@@ -102,7 +96,7 @@ def mine_rules(
     known = labelled.dropna(subset=["blocked"])
     share = min(1.0, max_examples / max(known.count(), 1))
     sample = known.sample(fraction=share, seed=0).select(url_tokens(), "blocked")
-    with materialized(sample) as examples:
+    with materialized(sample.withColumn("example", F.monotonically_increasing_id())) as examples:
         total = max(examples.count(), 1)
         least = max(min_examples, min_support * total)
         with materialized(_frequent_tokens(examples, least)) as frequent:
@@ -136,14 +130,12 @@ def _frequent_tokens(examples: DataFrame, least: float) -> DataFrame:
 
 def _baskets(examples: DataFrame, frequent: DataFrame, max_tokens: int) -> DataFrame:
     """One row of `items` per example: its most telling frequent tokens, and its label."""
-    distinct = examples.groupBy("tokens", "blocked").count()
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("hits") / F.col("uses"), "token")))
     label = F.array_compact(F.array(F.when(F.col("blocked"), _BLOCKED_ITEM)))
     return (
-        lookup(distinct.withColumn("token", F.explode("tokens")), frequent, ["token"], "inner")
-        .groupBy("tokens", "blocked", "count")
+        lookup(examples.withColumn("token", F.explode("tokens")), frequent, ["token"], "inner")
+        .groupBy("example", "blocked")
         .agg(F.concat(F.slice(ranked["token"], 1, max_tokens), label).alias("items"))
-        .select("items", F.explode(F.sequence(F.lit(1), "count")))
         .select("items")
     )
 
@@ -168,15 +160,25 @@ def _with_key_token(rules: DataFrame, frequent: DataFrame) -> DataFrame:
 
 
 def _measured(rules: DataFrame, examples: DataFrame) -> DataFrame:
-    postings = examples.select(
-        F.explode("tokens").alias("key_token"), F.col("tokens").alias("present"), "blocked"
-    )
     hits = F.count_if("blocked")
+    by_rule = _fitting_rules(examples, rules).groupBy("tokens", "key_token")
+    return by_rule.agg(hits.alias("hits"), (hits / F.count("*")).alias("confidence"))
+
+
+def _fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Join rows to the rules whose `tokens` they all have, through the index on `key_token`.
+
+    Only tokens that some rule uses are carried along, so a long URL costs no more than a short one.
+    Mined rules use at most `max_tokens` / `min_support` different tokens.
+    """
+    vocabulary = [token for (token,) in rules.select(F.explode("tokens")).distinct().collect()]
+    present = F.filter("tokens", lambda token: token.isin(vocabulary))
     return (
-        postings.join(rules, "key_token")
+        urls.withColumn("present", present)
+        .drop("tokens")
+        .withColumn("key_token", F.explode("present"))
+        .join(rules, "key_token")
         .where(F.size(F.array_except("tokens", "present")) == 0)
-        .groupBy("tokens", "key_token")
-        .agg(hits.alias("hits"), (hits / F.count("*")).alias("confidence"))
     )
 
 

@@ -100,3 +100,10 @@ def test_query_judges_every_page(spark, corpus_dir):
     judged = queries.url_verdicts(spark, corpus_dir)
     decided = judged.where(F.col("verdict").isin("allow", "block")).select("page_id")
     assert_rows(decided, stored_rows(corpus_dir, "pages", "page_id"))
+
+
+def test_a_url_of_very_many_different_tokens_is_learnt_from_and_judged(spark, labelled):
+    url = "http://spam.test/" + "/".join(map(str, range(100_000)))
+    examples = labelled.select("url", "blocked")
+    rules = mine_rules(examples.union(table(spark, "url string, blocked boolean", [(url, True)])))
+    assert_rows(judge_urls(pages(spark, [url]), [], rules).select("verdict"), [("block",)])

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from martwright.folders import NewFolder, folder_names, is_complete, write_file
 from martwright.operators.changes import conform
+from martwright.operators.joins import lookup
 from martwright.operators.ranking import last_per_key
 from martwright.sources.tables import literal_table
 
@@ -148,9 +149,9 @@ class KeyedTable:
         size, *ranges = batch.select(F.count("*"), *extremes).first()
         in_range = wanted = F.lit(False)
         for name, (least, greatest) in zip(ids, ranges, strict=True):
-            values = batch.select(F.col(name).alias(f"_batch_{name}")).distinct()
+            values = batch.select(name, F.lit(True).alias(f"_batch_{name}")).distinct()
             side = F.broadcast(values) if size <= _MAX_BROADCAST_KEYS else values
-            rows = rows.join(side, F.col(name) == F.col(f"_batch_{name}"), "left")
+            rows = lookup(rows, side, [name])
             in_range |= F.col(name).between(least, greatest)
             wanted |= F.col(f"_batch_{name}").isNotNull()
         versions = rows.where(in_range & wanted).drop(*(f"_batch_{name}" for name in ids))

@@ -106,7 +106,12 @@ class PersonnelTables:
 
     @classmethod
     def from_export(cls, warehouse: Warehouse, export: DataFrame) -> PersonnelTables:
-        """Start over from one export, as delivery 0, and quarantine its bad lines with a reason."""
+        """Start over from one export, as delivery 0, and quarantine its bad lines with a reason.
+
+        Tables that later deliveries have added ids to are refused, since those ids are permanent.
+        """
+        if warehouse.exists(KEY_MAP) and warehouse.read(KEY_MAP).where("added_in <> 0").take(1):
+            raise ValueError(f"{warehouse.location} holds later deliveries; merge into it.")
         first = export.withColumns({"delivery_no": F.lit(0), "added_in": F.lit(0)})
         warehouse.replace_screened(ACCEPTED, REJECTED, parse_lines(first))
         return cls(warehouse)
@@ -124,6 +129,7 @@ class PersonnelTables:
             keys = with_windows(new, Over(key[:1], [*arrival, *key[1:]], id=RowNumber()))
             keys = keys.drop("line_id")
             if given is not None:
+                # One row per table.
                 last_ids = given.groupBy("table_name").agg(F.max("id").alias("last_id"))
                 keys = keys.join(F.broadcast(last_ids), "table_name", "left")
                 keys = keys.withColumn("id", F.col("id") + F.coalesce("last_id", F.lit(0)))

@@ -76,6 +76,11 @@ def test_repeating_an_old_delivery_changes_nothing(spark, merged):
     assert_rows(merged.read(REJECTED).select("delivery_no", "reason"), [(1, "employee_name_form")])
 
 
+def test_merged_tables_cannot_be_started_over(spark, merged):
+    with pytest.raises(ValueError, match="later deliveries"):
+        PersonnelTables.from_export(merged, export(spark, FIRST))
+
+
 def test_the_audit_finds_long_parts_and_vanished_employees(spark):
     first, second = (
         export(spark, lines).withColumn("delivery_no", F.lit(number))

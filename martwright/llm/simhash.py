@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from martwright.folders import materialize, materialized
 from martwright.llm.arrays import run_heads
 from martwright.llm.components import component_roots
-from martwright.llm.tables import identity
+from martwright.llm.tables import IDENTITY_FIELDS, identity
 from martwright.llm.tasks import stage, text_function
 from martwright.llm.words import SPACED_LOWER, Words
 from martwright.operators.joins import lookup, with_group_totals
@@ -47,17 +47,20 @@ def near_copies(documents: DataFrame, *, shingle: int = 3, radius: int = 2) -> D
 
 
 def drop_near_copies(documents: DataFrame, *, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """Keep exactly one row of each component, the one with the smallest id."""
+    """Keep exactly one row of each component, the one with the smallest id.
+
+    The texts are joined to the rows that go, so they are not shuffled if those are few.
+    """
     key = identity().alias("key")
     with materialized(documents.select(key, fingerprint("text", shingle))) as prints:
-        winners = stage(_leaders(prints, "key", radius).select("leader").distinct().toDF("key"))
-    return (
-        documents.select(key, F.struct("*").alias("row"))
-        .join(winners, "key", "left_semi")
-        .withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("row.text")))
-        .where(F.col("place") == 1)
-        .select("row.*")
-    )
+        counted = prints.groupBy("key", "fingerprint").count()
+        led = lookup(counted, _leaders(prints, "key", radius), ["fingerprint"])
+        wins = F.col("key") == F.col("leader")
+        surplus = stage(led.where(~wins | (F.col("count") > 1)).select("key.*", wins.alias("wins")))
+    rows = documents.select(key, F.struct("*").alias("row")).select("key.*", "row")
+    repeated_winners = rows.join(surplus.where("wins"), IDENTITY_FIELDS, "left_semi")
+    once = repeated_winners.groupBy(IDENTITY_FIELDS).agg(F.any_value("row"))
+    return rows.join(surplus, IDENTITY_FIELDS, "left_anti").union(once).select("row.*")
 
 
 def fingerprint(text: Column | str, shingle: int = 3) -> Column:

@@ -99,6 +99,7 @@ class NgramSet:
             likely = self._used_slots[hashes & (len(self._used_slots) - 1)]
             firsts, hashes = firsts[likely], hashes[likely]
             lows, highs = (self._hashes.searchsorted(hashes, side) for side in ("left", "right"))
+            firsts, lows, highs = (column[lows < highs] for column in (firsts, lows, highs))
             phrases = words.phrases(firsts, size)
             for first, phrase, low, high in zip(firsts, phrases, lows, highs, strict=True):
                 for number in range(low, high):

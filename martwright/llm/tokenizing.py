@@ -6,7 +6,7 @@ import re
 import string
 from array import array
 from collections.abc import Callable
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
 from itertools import product
 from pathlib import Path
 
@@ -16,11 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from martwright.llm.arrays import binary_array, flat_bytes, mix, offsets_of
+
 # How operators return token ids: little-endian unsigned 32-bit integers in a binary column.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED_WORD = 64
+_MEMORY_SLOTS = 1 << 20
+_FIELD_BYTES = 24
+_PADDING = b" " * _FIELD_BYTES
+_FIELD = np.dtype((np.void, _FIELD_BYTES))
+_SLOT = np.dtype([("word", _FIELD), ("ids", _FIELD), ("size", np.uint8)])
 
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _MARKS = string.punctuation.replace("'", "")
@@ -59,29 +64,44 @@ class TokenEncoder:
         return pc.binary_join_element_wise(ids, self._end, b"")
 
 
-class _WordMemory(dict):
-    """The ids of recent words. A word is forgotten once it goes unused for a whole generation."""
+class _WordMemory:
+    """The ids of recent short words, in a table of fixed size where each word has one slot."""
 
-    def __init__(self, ids: Ids, type_code: str) -> None:
-        super().__init__()
+    def __init__(self, ids: Ids, type_code: str, slots: int = _MEMORY_SLOTS) -> None:
         self._encode = partial(_packed, ids, type_code)
-        self._older: dict[bytes, bytes] = {}
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._older.pop(word, None) or self._encode(word)
-        if len(self) >= _REMEMBERED_WORDS:
-            self._older = self.copy()
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = ids
-        return ids
+        self._table = np.zeros(slots, _SLOT)
+        self._table["word"] = _PADDING
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Look up each distinct word of a batch once, and string the texts together from those."""
         split = pc.ascii_split_whitespace(texts)
         words = split.values.cast(pa.binary()).dictionary_encode()
-        ids = pa.array(list(map(self.__getitem__, words.dictionary.to_numpy(False))), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"")
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        keys, word_sizes = _as_fields(words)
+        hashes = reduce(lambda so_far, part: mix(so_far + part), keys[:, None].view(np.uint64).T, 0)
+        slots = hashes % len(self._table)
+        found = self._table[slots]
+        missing = found["word"] != keys
+        fresh = pa.array(map(self._encode, words.filter(missing).to_numpy(False)), pa.binary())
+        entries = np.zeros(len(fresh), _SLOT)
+        entries["ids"], id_sizes = _as_fields(fresh)
+        entries["word"], entries["size"] = keys[missing], id_sizes
+        # A stored word keeps some padding, so no longer word that was cut short can equal it.
+        fits = (word_sizes[missing] < _FIELD_BYTES) & (id_sizes <= _FIELD_BYTES)
+        self._table[slots[missing][fits]] = entries[fits]
+        used = np.arange(_FIELD_BYTES) < found["size"][:, None]
+        known = binary_array(found["ids"][:, None].view(np.uint8)[used], offsets_of(found["size"]))
+        return pc.replace_with_mask(known, missing, fresh)
+
+
+def _as_fields(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Cut or pad byte strings to one width with spaces, and return their true sizes as well."""
+    padded = pc.binary_join_element_wise(values, _PADDING, b"")
+    data, _ = flat_bytes(pc.binary_slice(padded, 0, _FIELD_BYTES))
+    return data.view(_FIELD), pc.binary_length(values).to_numpy()
 
 
 @lru_cache(maxsize=1)

@@ -38,10 +38,12 @@ def test_encoding_word_by_word_equals_encoding_whole(encoder, plain_ids, text):
     assert np.frombuffer(ids, encoder.dtype).tolist() == plain_ids(text)
 
 
-def test_forgetting_words_changes_no_ids(encoder, plain_ids, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 5)
-    (ids,) = encoder.encode(pa.array([prose(0, 2000)])).to_pylist()
-    assert np.frombuffer(ids, encoder.dtype).tolist() == plain_ids(prose(0, 2000))
+@pytest.mark.parametrize("slots", [5, 5000])
+def test_words_that_share_a_slot_or_a_long_start_keep_their_own_ids(plain_ids, slots):
+    memory = tokenizing._WordMemory(lambda word: plain_ids(word)[:-1], "I", slots)
+    text = " ".join([prose(0, 2000), "a\0", "a", "\0" * 24, *("!" * n for n in range(20, 30))])
+    for _ in range(2):
+        assert memory.encode(pa.array([text])).to_pylist() == [id_bytes(plain_ids(text)[:-1])]
 
 
 def test_a_tokenizer_that_keeps_spaces_and_an_id_beyond_16_bits(spark):

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cache
-from typing import NamedTuple
 
 import numpy as np
 
@@ -19,9 +18,9 @@ from martwright.llm.arrays import offsets_of, run_heads
 SYMBOL_TYPE = np.dtype("<u2")
 
 _END = 0
-_SYMBOL_BITS = 9
-_LOW_HALF = (1 << 32) - 1
-_FIRST_SYMBOLS = 4
+_ALPHABET = 257
+_FIRST_SYMBOLS = 5
+_WORD_BITS = 63
 
 
 def transform(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -32,21 +31,6 @@ def transform(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return symbols
 
 
-class _Buckets(NamedTuple):
-    """What all passes of one stride have in common.
-
-    By row: its bucket's number in the high half of `keys`, and the row of the suffix that is one
-    stride `longer`. By place in the interleave: whether a bucket starts there. Suffixes that end
-    within the stride need no refining, and are `fixed_rows` at `fixed_places`.
-    """
-
-    keys: np.ndarray
-    longer: np.ndarray
-    heads: np.ndarray
-    fixed_places: np.ndarray
-    fixed_rows: np.ndarray
-
-
 class Shards:
     """Several transforms side by side. Their rows and their strings are numbered throughout."""
 
@@ -73,19 +57,17 @@ class Shards:
         symbols before them, keeping their order, which makes the interleave right for `stride` more
         symbols, 7 at most. Neighbours still share a prefix if they come from one block and bucket.
         """
-        rows = places = np.arange(len(self.symbols), dtype=np.int32)
+        rows = np.arange(len(self.symbols))
         blocks, common = np.zeros((2, len(rows)), np.int32)
         buckets_for = cache(self._buckets)
         for reached in range(0, depth, stride):
             step = min(stride, depth - reached)
-            buckets = buckets_for(step)
-            keys = buckets.keys.take(rows) | places
-            keys.sort()
-            dealt = keys & _LOW_HALF
-            rows = buckets.longer.take(rows).take(dealt)
-            rows[buckets.fixed_places] = buckets.fixed_rows
-            heads = run_heads(blocks.take(dealt)) | buckets.heads
-            common += np.int32(step) * ~heads
+            buckets, longer = buckets_for(step)
+            keys = buckets.take(rows)
+            keys += blocks
+            keys, rows = _sort_pairs(keys, longer.take(rows))
+            heads = run_heads(keys)
+            common += np.uint8(step) * ~heads
             blocks = np.cumsum(heads, dtype=np.int32)
         return rows, common
 
@@ -99,45 +81,52 @@ class Shards:
             rows, places = self._longer[rows[unfinished]], places[unfinished] - 1
         return positions
 
-    def _buckets(self, step: int) -> _Buckets:
+    def _buckets(self, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """Return each row's bucket, times the number of rows, and the row `step` symbols longer.
+
+        A suffix that ends within the step needs no refining, and gets a bucket of its own.
+        """
         size = len(self.symbols)
         longer, grams, last_end = np.arange(size), *np.zeros((2, size), np.int64)
         for distance in range(step):
             symbols, longer = self.symbols.take(longer), self._longer.take(longer)
-            grams |= symbols.astype(np.int64) << (_SYMBOL_BITS * distance)
+            grams += symbols * np.int64(_ALPHABET**distance)
             ends = np.flatnonzero(symbols == _END)
             grams[ends], last_end[ends] = 0, longer[ends]
-        order = np.argsort(grams)
-        reaches_end = grams % (1 << _SYMBOL_BITS) == _END
-        fixed = np.flatnonzero(reaches_end)
-        fixed = fixed[np.lexsort((last_end[fixed], grams[fixed]))]
-        heads = run_heads(grams[order]) | reaches_end[order]
-        keys = np.empty(size, np.int64)
-        keys[order] = np.cumsum(heads) << 32
-        return _Buckets(keys, longer, heads, np.flatnonzero(reaches_end[order]), longer[fixed])
+        grams, order = _sort_pairs(grams, np.arange(size))
+        ended = grams % _ALPHABET == _END
+        order[ended] = order[ended][np.lexsort((last_end[order[ended]], grams[ended]))]
+        buckets = np.empty(size, np.int64)
+        buckets[order] = np.cumsum(run_heads(grams) | ended) * size
+        return buckets, longer
 
 
 def _suffix_ranks(text: np.ndarray) -> np.ndarray:
     """Rank all suffixes by prefix doubling, sorting only those that still tie."""
-    place_bits = 63 - _FIRST_SYMBOLS * _SYMBOL_BITS
-    if len(text) >> place_bits:
-        raise ValueError(f"A shard must have fewer than 2^{place_bits} symbols.")
     grams, ranks = np.zeros((2, len(text)), np.int64)
     for rest in range(_FIRST_SYMBOLS):
-        grams = (text.astype(np.int64) << _SYMBOL_BITS * rest) | np.roll(grams, -1) * (text != _END)
-    grams, order = np.divmod(np.sort(grams << place_bits | np.arange(len(text))), 1 << place_bits)
-    heads = run_heads(grams) | (grams % (1 << _SYMBOL_BITS) == _END)
-    ranks[order] = _run_starts(heads)
-    tied, known = order[~(heads & np.roll(heads, -1))], _FIRST_SYMBOLS
+        grams = text * np.int64(_ALPHABET**rest) + np.roll(grams, -1) * (text != _END)
+    grams, tied = _sort_pairs(grams, np.arange(len(text)))
+    heads = run_heads(grams) | (grams % _ALPHABET == _END)
+    places, known = np.arange(len(text)), _FIRST_SYMBOLS
     while len(tied):
-        keys = (ranks[tied] << 32) | ranks[tied + known]
-        order = np.argsort(keys)
-        tied, keys = tied[order], keys[order]
-        heads = run_heads(keys)
-        ranks[tied] = (keys >> 32) + _run_starts(heads) - _run_starts(run_heads(keys >> 32))
-        tied, known = tied[~(heads & np.roll(heads, -1))], 2 * known
+        ranks[tied] = own_ranks = np.maximum.accumulate(places * heads)
+        undecided = np.flatnonzero(~(heads & np.roll(heads, -1)))
+        tied, places = tied[undecided], places[undecided]
+        keys, tied = _sort_pairs(own_ranks[undecided] * len(text) + ranks[tied + known], tied)
+        heads, known = run_heads(keys), 2 * known
     return ranks
 
 
-def _run_starts(heads: np.ndarray) -> np.ndarray:
-    return np.maximum.accumulate(np.arange(len(heads)) * heads)
+def _sort_pairs(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort by key and then row, using up `keys`. Pairs that fit one word are sorted as one."""
+    row_bits = int(rows.max(initial=0)).bit_length()
+    if int(keys.max(initial=0)).bit_length() + row_bits > _WORD_BITS:
+        order = np.lexsort((rows, keys))
+        return keys[order], rows[order]
+    keys <<= row_bits
+    keys |= rows
+    keys.sort()
+    rows = keys & ((1 << row_bits) - 1)
+    keys >>= row_bits
+    return keys, rows

@@ -48,6 +48,15 @@ def test_merged_shards_equal_the_transform_of_all_strings(shards, stride):
     assert common.tolist() == [length - length % stride for length in shared]
 
 
+def test_shards_too_large_for_packed_sort_keys_merge_alike(monkeypatch):
+    texts = [prose(n % 3, 40).encode() for n in range(6)]
+    expected = transform(texts).tolist()
+    monkeypatch.setattr(bwt, "_WORD_BITS", 8)
+    merging = bwt.Shards([transform(texts[:4]), transform(texts[4:])])
+    rows, _ = merging.merge(1000, 5)
+    assert merging.symbols[rows].tolist() == expected
+
+
 def test_query_matches_brute_force(spark, corpus_dir):
     documents = stored_rows(corpus_dir, "documents", "doc_id", "text")
     expected = [

@@ -3,18 +3,21 @@
 Every coordinate has its own learning rate, which falls with the gradients that it has seen, and
 stays at exactly zero until its evidence outweighs the L1 penalty. In each round, every shard of the
 examples continues from the shared state, and Spark averages their states into the next one.
+
+With few examples, the many features that occur in just one of them would explain its label before
+the telling ones can. So each feature is first scaled by how significantly it goes with the label,
+by Dunning's log-likelihood ratio.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +26,11 @@ from martwright.llm.tasks import ship_package, staged
 # Turns a stored example into its distinct coordinates and their values.
 Decoder = Callable[[bytes], tuple[np.ndarray, np.ndarray]]
 
-_STATE_SCHEMA = "coordinate bigint, z float, n float"
 _SHARD_BYTES = 32 << 20
+# The log-likelihood ratio from which a feature counts in full; chance reaches it once in 100,000.
+_FULL_EVIDENCE = 20.0
+_LEAST_SCALE = 0.05
+_SCALING_STEPS = 32
 
 
 @dataclass(frozen=True)
@@ -33,7 +39,7 @@ class Ftrl:
 
     alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 6.0
+    l1: float = 3.0
     l2: float = 0.01
     rounds: int = 3
     shard_examples: int = 5000
@@ -41,25 +47,22 @@ class Ftrl:
     def fit(self, examples: DataFrame, decode: Decoder, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the coordinates below `size` whose weight is not zero, and those weights.
 
-        `examples` has binary `features` and a 0 or 1 `label`, and is read once per round. The state
-        that is collected and broadcast has at most `size` rows. The result does not depend on how
-        the examples are partitioned or ordered.
+        `examples` has binary `features` and a 0 or 1 `label`, and is read once for the scales and
+        once per round. The last coordinate is the bias, which is not scaled. The weights apply to
+        unscaled values. What is collected and broadcast has at most `size` rows. The result does
+        not depend on how the examples are partitioned or ordered.
         """
-        spark = examples.sparkSession
-        ship_package(spark)
+        ship_package(examples.sparkSession)
         count, volume = examples.select(F.count("*"), F.sum(F.length("features"))).first()
         shards = max(1, math.ceil(max(count / self.shard_examples, (volume or 0) / _SHARD_BYTES)))
-        dealt = examples.groupBy(F.pmod(F.xxhash64("features"), shards))
-        means = [(F.sum(name) / shards).cast("float").alias(name) for name in ("z", "n")]
-        state = np.empty(0, np.int64), np.empty(0), np.empty(0)
-        for round_number in range(self.rounds):
-            shared = spark.sparkContext.broadcast(state)
-            learn = partial(self._learn_shard, decode, size, shared, round_number)
-            learned = dealt.applyInArrow(lambda shard: learn(shard), _STATE_SCHEMA)
-            with staged(learned.groupBy("coordinate").agg(*means)) as mixed:
-                state = tuple(column.to_numpy() for column in mixed.toArrow().columns)
-            shared.destroy()
-        coordinates, weights = state[0], self.weights(*state[1:])
+        averaged = partial(_averaged, examples, shards)
+        coordinates, scales = averaged(partial(_scale_shard, decode, size), "scale")
+        coordinates, scales = (column[scales >= _LEAST_SCALE] for column in (coordinates, scales))
+        z, n = np.zeros((2, len(coordinates)), np.float32)
+        for seed in range(self.rounds):
+            learn = partial(self._learn_shard, decode, size, (coordinates, scales, z, n), seed)
+            _, z, n = averaged(learn, "z", "n")
+        weights = self.weights(z, n) * scales
         return coordinates[weights != 0], weights[weights != 0]
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -68,28 +71,71 @@ class Ftrl:
         return shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
     def _learn_shard(
-        self, decode: Decoder, size: int, shared: Broadcast, seed: int, shard: pa.Table
+        self, decode: Decoder, size: int, state: tuple[np.ndarray, ...], seed: int, shard: pa.Table
     ) -> pa.Table:
-        z, n = np.zeros((2, size), np.float32)
-        known, z_known, n_known = shared.value
-        z[known], n[known] = z_known, n_known
-        examples = sorted(zip(*(shard[name].to_pylist() for name in ("features", "label"))))
+        scales, z, n = np.zeros((3, size), np.float32)
+        known = state[0]
+        scales[known], z[known], n[known] = state[1:]
+        examples = sorted(_examples(shard))
         # A small shard is gone through several times, so that every round makes enough steps.
         steps = len(examples) * math.ceil(self.shard_examples / 2 / len(examples))
         for step in np.random.default_rng(seed).permutation(steps):
             features, label = examples[step % len(examples)]
             at, values = decode(features)
+            values = values * scales[at]
+            at, values = at[values != 0], values[values != 0]
             z_before, n_before = z[at], n[at]
             weights = self.weights(z_before, n_before)
             gradient = (sigmoid((weights * values).sum()) - label) * values
             n[at] = n_after = n_before + gradient**2
             slowdown = (np.sqrt(n_after) - np.sqrt(n_before)) / self.alpha
             z[at] = z_before + gradient - slowdown * weights
-        # Most coordinates were seen once and are far from getting a weight. They are forgotten.
-        telling = np.flatnonzero(np.abs(z) + np.sqrt(n) > self.l1 / 4)
-        return pa.table({"coordinate": telling, "z": z[telling], "n": n[telling]})
+        return pa.table({"coordinate": known, "z": z[known], "n": n[known]})
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return 0.5 + 0.5 * np.tanh(margins / 2)
+
+
+def log_likelihood_ratios(present: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Tell how far each feature is from being independent of the label.
+
+    `present[label, feature]` of the `totals[label]` examples with a label have the feature.
+    """
+    observed = np.stack([present, totals[:, None] - present])
+    expected = observed.sum(axis=1, keepdims=True) * (totals / totals.sum())[:, None]
+    ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
+    return 2 * (observed * np.log(ratios)).sum(axis=(0, 1))
+
+
+def _averaged(
+    examples: DataFrame, shards: int, compute: Callable[[pa.Table], pa.Table], *names: str
+) -> list[np.ndarray]:
+    """Apply `compute` to each shard, and return the sorted coordinates with their mean `names`."""
+    shared = examples.sparkSession.sparkContext.broadcast(compute)
+    schema = ", ".join(["coordinate bigint", *(f"{name} float" for name in names)])
+    dealt = examples.groupBy(F.pmod(F.xxhash64("features"), shards))
+    computed = dealt.applyInArrow(lambda shard: shared.value(shard), schema)
+    means = [(F.sum(name) / shards).cast("float").alias(name) for name in names]
+    with staged(computed.groupBy("coordinate").agg(*means)) as mixed:
+        columns = mixed.toArrow().sort_by("coordinate").columns
+    shared.destroy()
+    return [column.to_numpy() for column in columns]
+
+
+def _scale_shard(decode: Decoder, size: int, shard: pa.Table) -> pa.Table:
+    present, totals = np.zeros((2, size), np.int32), np.zeros(2, np.int32)
+    for features, label in _examples(shard):
+        present[label, decode(features)[0]] += 1
+        totals[label] += 1
+    scales = np.zeros(size, np.float32)
+    for seen in np.array_split(np.flatnonzero(present.any(axis=0)), _SCALING_STEPS):
+        scales[seen] = log_likelihood_ratios(present[:, seen], totals) / _FULL_EVIDENCE
+    scales[-1] = 1
+    telling = np.flatnonzero(scales >= _LEAST_SCALE)
+    return pa.table({"coordinate": telling, "scale": np.minimum(scales[telling], 1)})
+
+
+def _examples(shard: pa.Table) -> Iterator[tuple[bytes, int]]:
+    return zip(shard["features"].to_pylist(), shard["label"].to_pylist(), strict=True)

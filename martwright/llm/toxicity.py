@@ -1,9 +1,10 @@
 """Score toxicity with a sparse logistic model over hashed word n-grams and skip-grams.
 
-A text's features are its words, their stems, and its pairs of words with up to two others skipped
-between them. Each counts once however often it occurs, so a few insults weigh the same in a long
-text as in a short one. FTRL's L1 penalty leaves a few hundred weights, which are broadcast, and
-scoring shuffles nothing. Only the text is ever an input; a null or empty one gets the base score.
+A text's features are its words, their stems of several lengths, and its pairs of words with up to
+two others skipped between them. Each counts once however often it occurs, so a few insults weigh
+the same in a long text as in a short one. FTRL's L1 penalty leaves a few hundred weights, which are
+broadcast, and scoring shuffles nothing. Only the text is ever an input; a null or empty one gets
+the base score.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ _RANGE = 1 << 22
 _BIAS = 2 * _RANGE
 _COORDINATES = _BIAS + 1
 _RANGE_VALUES = np.array([1.0, 0.5, 4.0], np.float32)
-_STEM_BYTES = 5
+_STEM_BYTES = range(3, 9)
 _PAIR_DISTANCES = (1, 2, 3)
 
 
@@ -87,7 +89,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) ->
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield, for each kind of feature, the text and the coordinate of every occurrence."""
     words = Words(texts, ALPHANUMERIC_LOWER)
-    for hashes in (words.hashes, words.stem_hashes(_STEM_BYTES)):
+    for hashes in chain([words.hashes], map(words.stem_hashes, _STEM_BYTES)):
         yield words.owners, hashes.view(np.int64) & (_RANGE - 1)
     for distance in _PAIR_DISTANCES:
         firsts = words.windows(distance + 1)

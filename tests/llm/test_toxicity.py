@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.llm import queries
-from martwright.llm.ftrl import Ftrl
+from martwright.llm.ftrl import Ftrl, log_likelihood_ratios
 from martwright.llm.toxicity import drop_toxic, train_model
 from tests.llm.corpus import INSULTS, as_table, kept_documents, prose, stored_rows, write_tables
 from tests.support import assert_rows, table
@@ -32,6 +32,16 @@ def test_held_out_documents_are_told_apart(spark, data_root):
     assert (clean >= 0.3).mean() < 0.01
 
 
+def test_a_dozen_toxic_examples_are_not_explained_by_their_chance_words(spark):
+    def text(n):
+        return f"{prose(n, 400)} {INSULTS[n // 10 % 3] if n % 10 == 0 else ''}"
+
+    documents = as_table(spark, [(n, text(n)) for n in range(120)])
+    labels = table(spark, "doc_id bigint, toxic int", [(n, int(n % 10 == 0)) for n in range(120)])
+    scores = train_model(documents, labels).score_texts(pa.array(map(text, range(1000, 1300))))
+    assert np.flatnonzero(scores.to_numpy() >= 0.3).tolist() == list(range(0, 300, 10))
+
+
 def test_query_scores_every_document(spark, corpus_dir):
     scored = queries.toxicity_scores(spark, corpus_dir)
     sound = F.col("score").between(0, 1) & ((F.col("score") >= 0.3) == (F.col("predicted") == 1))
@@ -82,6 +92,19 @@ def test_without_labels_every_score_is_a_half(spark):
     assert model.score_texts(pa.array(["x", "", None])).to_pylist() == [0.5] * 3
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_with_one_kind_of_label_every_text_gets_it(spark, label):
+    labels = table(spark, "doc_id bigint, toxic int", [(1, label), (2, label)])
+    model = train_model(as_table(spark, [(1, "x y"), (2, None)]), labels)
+    scores = model.score_texts(pa.array(["x", "new", None])).to_pylist()
+    assert scores == pytest.approx([label] * 3, abs=0.01)
+
+
+def test_log_likelihood_ratios_of_independent_and_of_decisive_features():
+    ratios = log_likelihood_ratios(np.array([[5, 10, 10, 0], [5, 10, 0, 10]]), np.array([10, 10]))
+    assert ratios == pytest.approx([0, 0, 40 * np.log(2), 40 * np.log(2)])
+
+
 def test_weight_formula():
     learner = Ftrl(alpha=0.5, beta=1.0, l1=2.0, l2=2.0)
     weights = learner.weights(np.array([-2.0, 1.0, -6.0, 12.0]), np.array([9.0, 9.0, 4.0, 9.0]))

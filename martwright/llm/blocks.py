@@ -31,6 +31,7 @@ BLOCK_BYTES = 4 << 20
 MAX_FAN_OUT = 512
 
 _ROW_OVERHEAD_BYTES = 16
+_MAX_ROWS_PER_IDENTITY = 4
 _BUCKET_LIMITS = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
 _QUESTIONS = "asker bigint, low bigint, keys binary, values binary"
 _ANSWERS = "asker bigint, low bigint, answers binary"
@@ -41,17 +42,23 @@ class Blocks:
 
     A block has the columns doc_id, text, those of the document's `identity`, and its own number as
     `block`. Its rows come in the same order every time, so places in it can be referred to.
-    Copies of a text spread over the blocks like any other rows, unless their ids are equal too.
+    Copies of a text spread over the blocks like any other rows, even if their ids are equal too.
     """
 
     def __init__(self, documents: DataFrame, block_bytes: int) -> None:
         spark = documents.sparkSession
         ship_package(spark)
-        weight = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES
-        self.size = documents.select(F.sum(weight)).first()[0] or 0
-        self.count = parts_for(self.size, block_bytes)
         rows = documents.select(F.col("doc_id").cast("bigint"), "text", identity().alias("key"))
-        rows = rows.select("doc_id", "text", "key.*").withColumn("block", self.number())
+        rows = rows.select("doc_id", "text", "key.*")
+        totals = F.count("*").alias("copies"), F.sum(_row_bytes()).alias("bytes")
+        with staged(rows.groupBy(IDENTITY_FIELDS).agg(*totals)) as census:
+            size, most_copies = census.select(F.sum("bytes"), F.max("copies")).first()
+            if size and most_copies > _MAX_ROWS_PER_IDENTITY:
+                crowded = stage(census.where(F.col("copies") > _MAX_ROWS_PER_IDENTITY))
+                rows = _told_apart(rows, crowded, block_bytes)
+        self.size = size or 0
+        self.count = parts_for(self.size, block_bytes)
+        rows = rows.withColumn("block", self.number())
         buckets = min(self.count, *(int(spark.conf.get(limit)) for limit in _BUCKET_LIMITS))
         self._blocks = stage_in_buckets(rows, "block", buckets).groupBy("block")
 
@@ -158,6 +165,31 @@ def parts_for(amount: float, part: int) -> int:
     return max(1, math.ceil(amount / part))
 
 
+def _row_bytes() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES
+
+
+def _told_apart(rows: DataFrame, crowded: DataFrame, block_bytes: int) -> DataFrame:
+    """Give each row with one of the `crowded` identities a variant of its own.
+
+    Equal rows are counted map-side and then made anew, a block's worth at a time. Unlike numbering
+    them as they are read, this gives a retried task the same variants.
+    """
+    copies, shares = F.col("count"), F.col("shares")
+    # A stated number of partitions keeps Spark from merging them before the rows multiply.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = rows.join(crowded, IDENTITY_FIELDS, "left_semi").groupBy(rows.columns).count()
+    renewed = (
+        counted.withColumn("shares", F.least(copies, F.ceil(copies * _row_bytes() / block_bytes)))
+        .withColumn("share", F.explode(F.sequence(F.lit(1), shares)))
+        .repartition(partitions, *IDENTITY_FIELDS, "share")
+        .withColumn("copy", F.explode(F.sequence("share", copies, shares)))
+        .withColumn("variant", F.xxhash64("variant", "copy"))
+    )
+    others = rows.join(crowded, IDENTITY_FIELDS, "left_anti")
+    return renewed.select(rows.columns).unionByName(others)
+
+
 def _in_order(block: pa.Table) -> pa.RecordBatch:
     order = [(column, "ascending") for column in (*IDENTITY_FIELDS, "text")]
     return block.sort_by(order).combine_chunks().to_batches()[0]

@@ -25,20 +25,24 @@ _MAX_SUMMARIES = 4096
 
 def exact_copies(documents: DataFrame, *, support: float = 1e-3) -> DataFrame:
     """Return doc_id, keep_id, group_size, kept and text_sha256 for every document."""
-    digests = materialize(_digests(documents))
+    # The row numbers break ties between equal ids. Being stored, they survive retries.
+    digests = materialize(_digests(documents).withColumn("row", F.monotonically_increasing_id()))
     frequent = frequent_digests(digests, support)
-    looked_up = digests.join(F.broadcast(frequent), "text_sha256", "left")
+    tied = digests.join(F.broadcast(frequent), "text_sha256").where(~_has_lost())
+    first_rows = tied.groupBy(frequent.columns).agg(F.min("row").alias("keep_row"))
+    winners = F.broadcast(materialize(first_rows))
     group = Window.partitionBy("text_sha256")
-    shuffled = looked_up.where(~_has_lost()).withColumns(
+    shuffled = digests.join(winners, "text_sha256", "left_anti").withColumns(
         {
             "keep_id": F.min("doc_id").over(group),
-            "group_size": F.coalesce("group_size", F.count("*").over(group)),
+            "group_size": F.count("*").over(group),
             "kept": F.row_number().over(group.orderBy(F.asc_nulls_last("doc_id"))) == 1,
         }
     )
-    settled = looked_up.where(_has_lost()).withColumn("kept", F.lit(False))
+    is_winner = F.col("row") == F.col("keep_row")
+    settled = digests.join(winners, "text_sha256").withColumn("kept", is_winner)
     columns = ["doc_id", "keep_id", "group_size", "kept", "text_sha256"]
-    return shuffled.unionByName(settled).select(columns)
+    return shuffled.select(columns).union(settled.select(columns))
 
 
 def drop_exact_copies(documents: DataFrame, *, support: float = 1e-3) -> DataFrame:

@@ -32,6 +32,7 @@ _MAGIC = b"MWTOKEF1"
 # The sizes of the two coded sequences, the first doc_id, the bytes per token id, and the magic.
 _FOOTER = struct.Struct("<QQqB8s")
 _DOCUMENTS_AT_ONCE = 8192
+_TIE_BREAK_CHARACTERS = 32
 
 
 def write_token_files(
@@ -43,13 +44,17 @@ def write_token_files(
 ) -> str:
     """Encode all documents into an empty folder, in ascending doc_id order, and return the folder.
 
-    Rows that share an id are all written, in the order of their texts, and null ids come last.
-    A file is closed once it holds `file_bytes`; a document is never split. No rows give no files.
+    Null ids come last. Rows that share an id are all written, ordered by how their texts begin and
+    then by a hash, and spread over several tasks if they are many. A file is closed once it holds
+    `file_bytes`; a document is never split. No rows give no files.
     """
     folder = job_folder(documents.sparkSession, location)
-    by_id = F.asc_nulls_last("doc_id")
-    rows = documents.select(F.col("doc_id").cast("bigint"), "text")
-    ordered = rows.repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
+    # Spark collects a sample of the range keys, so whole texts must not be among them.
+    ties = F.substring("text", 1, _TIE_BREAK_CHARACTERS), F.xxhash64("text")
+    order = F.asc_nulls_last("doc_id"), *ties
+    origin = F.spark_partition_id().alias("origin")
+    rows = documents.select(F.col("doc_id").cast("bigint"), "text", origin)
+    ordered = rows.repartitionByRange(*order, "origin").drop("origin").sortWithinPartitions(*order)
     write = partial(_write_partition, folder, encoder, file_bytes)
     files.write_folder(ordered, folder, write, _MANIFEST_SCHEMA)
     return folder

@@ -29,7 +29,7 @@ Decoder = Callable[[bytes], tuple[np.ndarray, np.ndarray]]
 _SHARD_BYTES = 32 << 20
 # The log-likelihood ratio from which a feature counts in full; chance reaches it once in 100,000.
 _FULL_EVIDENCE = 20.0
-_LEAST_SCALE = 0.05
+_LEAST_SCALE = 0.15
 _SCALING_STEPS = 32
 
 

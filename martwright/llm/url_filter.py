@@ -4,12 +4,17 @@ FP-growth finds the combinations of URL tokens that go with being blocked. Those
 support and confidence, and no shorter rule inside them, are filed in an inverted index under their
 rarest token, so a URL is compared only with rules that it shares that token with. All of it runs in
 Spark's own expressions and MLlib.
+
+FP-growth lists all 2^n combinations of a URL's n frequent tokens. So tokens that are rules by
+themselves are taken out first, tokens that always occur together count as one, and URLs that are
+still long are searched level by level, which stops at the shortest rules. No rule is lost.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -22,6 +27,8 @@ from martwright.operators.joins import lookup
 ALLOW, BLOCK = "allow", "block"
 
 _BLOCKED_ITEM = "label:blocked"
+# Longer baskets are searched level by level. This picks the method and has no effect on the rules.
+_FP_GROWTH_TOKENS = 10
 
 
 @dataclass(frozen=True)
@@ -82,30 +89,36 @@ def mine_rules(
     min_support: float = 0.005,
     min_examples: int = 5,
     min_confidence: float = 0.95,
-    max_tokens: int = 10,
     max_examples: int = 1_000_000,
 ) -> DataFrame:
     """Mine blocking rules from rows of `url` and `blocked`; rows with a null label teach nothing.
 
     Returns tokens, support, confidence and key_token. A rule must fit `min_examples` blocked URLs
     and the share `min_support` of all examples. The model is fitted on an even sample of about
-    `max_examples` rows at most. A URL with n frequent tokens has 2^n frequent combinations, so
-    each one proposes only those of its `max_tokens` most telling tokens. Support and confidence are
-    then counted on all tokens of all examples.
+    `max_examples` rows at most. Every rule that holds on those and has no shorter rule inside it is
+    returned, however many tokens the URLs have.
     """
     known = labelled.dropna(subset=["blocked"])
     share = min(1.0, max_examples / max(known.count(), 1))
     sample = known.sample(fraction=share, seed=0).select(url_tokens(), "blocked")
-    with materialized(sample.withColumn("example", F.monotonically_increasing_id())) as examples:
+    confidence = F.col("hits") / F.col("uses")
+    with ExitStack() as stack:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return stack.enter_context(materialized(rows))
+
+        examples = keep(sample.withColumn("example", F.monotonically_increasing_id()))
         total = max(examples.count(), 1)
         least = max(min_examples, min_support * total)
-        with materialized(_frequent_tokens(examples, least)) as frequent:
-            baskets = _baskets(examples, frequent, max_tokens)
-            proposed = _shortest_rules(baskets, least, min_confidence)
-            rules = _measured(_with_key_token(proposed, frequent), examples)
-            confident = rules.where(F.col("confidence") >= min_confidence)
-            support = (F.col("hits") / total).alias("support")
-            return materialize(confident.select("tokens", support, "confidence", "key_token"))
+        frequent = keep(_frequent_tokens(examples, least))
+        single = frequent.where(confidence >= min_confidence).select(
+            F.array("token").alias("tokens"), "uses", "hits", F.col("token").alias("key_token")
+        )
+        weak = keep(_folded(frequent.where(confidence < min_confidence)))
+        combined = keep(_combined_rules(examples, weak, least, min_confidence, keep))
+        rules = single.unionByName(_with_key_token(_unfolded(combined, weak), frequent))
+        measures = (F.col("hits") / total).alias("support"), confidence.alias("confidence")
+        return materialize(rules.select("tokens", *measures, "key_token"))
 
 
 def url_tokens() -> Column:
@@ -120,56 +133,146 @@ def url_tokens() -> Column:
 
 
 def _frequent_tokens(examples: DataFrame, least: float) -> DataFrame:
+    """Each frequent token with its counts, and a 128-bit `digest` of the examples that have it."""
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "example")) for half in range(2)))
     return (
-        examples.select(F.explode("tokens").alias("token"), "blocked")
+        examples.select(F.explode("tokens").alias("token"), "blocked", "example")
         .groupBy("token")
-        .agg(F.count("*").alias("uses"), F.count_if("blocked").alias("hits"))
+        .agg(
+            F.count("*").alias("uses"), F.count_if("blocked").alias("hits"), digest.alias("digest")
+        )
         .where(F.col("hits") >= least)
     )
 
 
-def _baskets(examples: DataFrame, frequent: DataFrame, max_tokens: int) -> DataFrame:
-    """One row of `items` per example: its most telling frequent tokens, and its label."""
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("hits") / F.col("uses"), "token")))
-    label = F.array_compact(F.array(F.when(F.col("blocked"), _BLOCKED_ITEM)))
+def _folded(frequent: DataFrame) -> DataFrame:
+    """Let one `token` stand for all its `twins`, the tokens of exactly the same examples."""
+    together = frequent.groupBy("digest", "uses", "hits")
+    return together.agg(F.min("token").alias("token"), F.collect_list("token").alias("twins"))
+
+
+def _unfolded(rules: DataFrame, folded: DataFrame) -> DataFrame:
+    """Spell each rule out with every choice of one twin for each of its tokens."""
+    places = range(rules.agg(F.max(F.size("tokens"))).first()[0] or 1)
+    spelled = (
+        rules.withColumn("token", F.explode("tokens"))
+        .join(folded.select("token", "twins"), "token")
+        .groupBy("tokens", "uses", "hits")
+        .agg(F.collect_list("twins").alias("choices"))
+    )
+    for at in places:
+        spelled = spelled.withColumn(f"twin_{at}", F.explode_outer(F.get("choices", at)))
+    tokens = F.sort_array(F.array_compact(F.array(*(f"twin_{at}" for at in places))))
+    return spelled.select(tokens.alias("tokens"), "uses", "hits")
+
+
+def _combined_rules(
+    examples: DataFrame,
+    weak: DataFrame,
+    least: float,
+    min_confidence: float,
+    keep: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The shortest rules made of several `weak` tokens, with their uses and hits."""
+    baskets = keep(_baskets(examples, weak))
+    counts = F.count("*").alias("uses"), F.count_if("blocked").alias("hits")
+    distinct = keep(baskets.groupBy("tokens", "is_long").agg(*counts))
+    proposed = keep(_grown_rules(baskets.where(~F.col("is_long")), least, min_confidence))
+    fitting = _fitting_rules(distinct, keep(_with_key_token(proposed, weak)))
+    measured = fitting.groupBy("tokens").agg(*_summed_counts())
+    confident = measured.where(F.col("hits") / F.col("uses") >= min_confidence)
+    for level in _rules_by_level(distinct, weak, least, min_confidence, keep):
+        confident = confident.unionByName(level)
+    rules = keep(_with_key_token(confident, weak))
+    inside = _fitting_rules(rules.select("tokens", F.col("tokens").alias("outer")), rules)
+    longer = inside.where(F.size("outer") > F.size("tokens")).select(F.col("outer").alias("tokens"))
+    return rules.join(longer, "tokens", "left_anti")
+
+
+def _baskets(examples: DataFrame, weak: DataFrame) -> DataFrame:
+    """The sorted weak `tokens` of each example that has any, and its label."""
+    tokens = examples.select("example", "blocked", F.explode("tokens").alias("token"))
     return (
-        lookup(examples.withColumn("token", F.explode("tokens")), frequent, ["token"], "inner")
+        lookup(tokens, weak.select("token"), ["token"], "inner")
         .groupBy("example", "blocked")
-        .agg(F.concat(F.slice(ranked["token"], 1, max_tokens), label).alias("items"))
-        .select("items")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .select("tokens", "blocked", (F.size("tokens") > _FP_GROWTH_TOKENS).alias("is_long"))
     )
 
 
-def _shortest_rules(baskets: DataFrame, least: float, min_confidence: float) -> DataFrame:
-    """Run FP-growth, and keep the blocking rules that are not another one with a token added."""
-    with materialized(baskets) as stored:
-        # Half an example less keeps rounding from raising the threshold.
-        support = min(1.0, (least - 0.5) / max(stored.count(), 1))
-        model = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(stored)
-        blocking = model.associationRules.where(F.col("consequent")[0] == _BLOCKED_ITEM)
-        rules = materialize(blocking.select(F.sort_array("antecedent").alias("tokens")))
-    parents = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
-    extended = rules.withColumn("parent", parents).join(rules.toDF("parent"), "parent", "left_semi")
-    return rules.join(extended, "tokens", "left_anti")
+def _grown_rules(short: DataFrame, least: float, min_confidence: float) -> DataFrame:
+    """Run FP-growth on the short baskets, and return the `tokens` of its blocking rules.
 
+    These include every rule that fits no long blocked basket, since the long ones can then only
+    lower its confidence. For that reason they have to be counted again on all baskets.
+    """
+    label = F.array_compact(F.array(F.when(F.col("blocked"), _BLOCKED_ITEM)))
+    items = short.select(F.concat("tokens", label).alias("items"))
+    # Half an example less keeps rounding from raising the threshold.
+    support = min(1.0, (least - 0.5) / max(short.count(), 1))
+    model = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(items)
+    blocking = model.associationRules.where(F.col("consequent")[0] == _BLOCKED_ITEM)
+    return blocking.select(F.sort_array("antecedent").alias("tokens"))
+
+
+def _rules_by_level(
+    baskets: DataFrame,
+    weak: DataFrame,
+    least: float,
+    min_confidence: float,
+    keep: Callable[[DataFrame], DataFrame],
+) -> Iterator[DataFrame]:
+    """Yield, size by size, the shortest rules that fit a long blocked basket, counted on all.
+
+    A combination grows only while it is frequent, holds no rule, and each of its tokens shuts out
+    an allowed example. Without a token that does not, any longer rule would be at least as good.
+    """
+    long_and_blocked = F.col("is_long") & (F.col("hits") > 0)
+    if baskets.where(long_and_blocked).isEmpty():
+        return
+    confident = F.col("hits") / F.col("uses") >= min_confidence
+    allowed = F.col("uses") - F.col("hits")
+    later = F.explode(F.filter("present", lambda token: token > F.element_at("tokens", -1)))
+    parent = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
+    # Few bytes of baskets make many combinations, so their size must not set the number of tasks.
+    spread = baskets.repartition(baskets.sparkSession.sparkContext.defaultParallelism)
+    growing = weak.select(F.array("token").alias("tokens"), "uses", "hits")
+    while not growing.isEmpty():
+        parents = growing.select(F.col("tokens").alias("parent"), allowed.alias("allowed_before"))
+        counted = (
+            _fitting_rules(spread, keep(_with_key_token(growing.select("tokens"), weak)))
+            .withColumn("token", later)
+            .groupBy(F.array_append("tokens", F.col("token")).alias("tokens"))
+            .agg(*_summed_counts(), F.bool_or(long_and_blocked).alias("wanted"))
+            .where(F.col("wanted") & (F.col("hits") >= least))
+        )
+        level = keep(
+            lookup(counted.withColumn("parent", parent), parents, ["parent"], "inner")
+            .groupBy("tokens", "uses", "hits")
+            .agg(F.count_if(allowed < F.col("allowed_before")).alias("needed_tokens"))
+            .where(F.col("needed_tokens") == F.size("tokens"))
+            .drop("needed_tokens")
+        )
+        yield level.where(confident)
+        growing = level.where(~confident)
 
-def _with_key_token(rules: DataFrame, frequent: DataFrame) -> DataFrame:
-    rarest = F.min(F.struct("uses", "token"))["token"].alias("key_token")
-    tokens = rules.withColumn("token", F.explode("tokens")).join(frequent, "token")
-    return tokens.groupBy("tokens").agg(rarest)
 
+def _summed_counts() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("uses", "hits")]
 
-def _measured(rules: DataFrame, examples: DataFrame) -> DataFrame:
-    hits = F.count_if("blocked")
-    by_rule = _fitting_rules(examples, rules).groupBy("tokens", "key_token")
-    return by_rule.agg(hits.alias("hits"), (hits / F.count("*")).alias("confidence"))
+
+def _with_key_token(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each distinct row of `rules` with the rarest of its tokens."""
+    rarity = frequent.select("token", F.struct("uses", "token").alias("rarity"))
+    tokens = rules.withColumn("token", F.explode("tokens")).join(rarity, "token")
+    return tokens.groupBy(*rules.columns).agg(F.min("rarity")["token"].alias("key_token"))
 
 
 def _fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Join rows to the rules whose `tokens` they all have, through the index on `key_token`.
 
-    Only tokens that some rule uses are carried along, so a long URL costs no more than a short one.
-    Mined rules use at most `max_tokens` / `min_support` different tokens.
+    Only tokens that some rule uses are carried along. Mined rules use at most as many different
+    tokens as the average example has, divided by `min_support`.
     """
     vocabulary = [token for (token,) in rules.select(F.explode("tokens")).distinct().collect()]
     present = F.filter("tokens", lambda token: token.isin(vocabulary))
@@ -178,7 +281,7 @@ def _fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         .drop("tokens")
         .withColumn("key_token", F.explode("present"))
         .join(rules, "key_token")
-        .where(F.size(F.array_except("tokens", "present")) == 0)
+        .where((F.size("tokens") == 1) | (F.size(F.array_except("tokens", "present")) == 0))
     )
 
 

@@ -93,7 +93,43 @@ def test_a_frequent_url_of_many_tokens_does_not_explode(spark):
     url = "http://x.test/" + "/".join(f"part{n}" for n in range(60))
     rows = [(url, True)] * 50 + [("http://x.test/", False)] * 100
     rules = mine_rules(table(spark, "url string, blocked boolean", rows)).collect()
-    assert [len(rule.tokens) for rule in rules] == [1] * 10
+    assert [len(rule.tokens) for rule in rules] == [1] * 60
+
+
+def test_tokens_that_are_weak_alone_block_together_in_a_long_url(spark):
+    template = "http://x.test/" + "/".join(f"part{n}" for n in range(40))
+    rows = [(f"{template}?free&gift&win", True)] * 20
+    rows += [(f"{template}?free&gift", False), (f"{template}?win", False)] * 5
+    rows += [("http://x.test/?free&gift", False), ("http://x.test/?win", False)] * 50
+    rules = mine_rules(table(spark, "url string, blocked boolean", rows))
+    expected = [(["query:free", "query:win"],), (["query:gift", "query:win"],)]
+    assert_rows(rules.select("tokens"), expected)
+    judged = judge_urls(pages(spark, ["http://y.other/?win&gift", template]), [], rules)
+    assert_rows(judged.select("page_id", "verdict"), [(0, "block"), (1, "allow")])
+
+
+def test_long_and_short_urls_give_the_rules_of_a_full_search(spark):
+    chance, rows, counts = random.Random(1), [], {}
+    for _ in range(150):
+        words = sorted(chance.sample("abcdefghijklm", chance.choice([3, 4, 5, 6, 11, 12])))
+        blocked = {*"ab"} <= {*words} or {*"klm"} <= {*words} or chance.random() < 0.05
+        rows.append(("x:///" + "/".join(words), blocked))
+        for size in range(1, len(words) + 1):
+            for rule in combinations(words, size):
+                counts.setdefault(rule, []).append(blocked)
+    shortest = []
+    for rule in sorted(counts, key=len):
+        good = sum(counts[rule]) >= 5 and sum(counts[rule]) / len(counts[rule]) >= 0.95
+        if good and not any(set(other) < set(rule) for other in shortest):
+            shortest.append(rule)
+    assert {2, 3, 4} <= set(map(len, shortest))
+    expected = [
+        ([f"path:{word}" for word in rule], sum(seen) / len(rows), sum(seen) / len(seen))
+        for rule in shortest
+        for seen in [counts[rule]]
+    ]
+    rules = mine_rules(table(spark, "url string, blocked boolean", rows))
+    assert_rows(rules.drop("key_token"), expected)
 
 
 def test_query_judges_every_page(spark, corpus_dir):

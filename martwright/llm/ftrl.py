@@ -6,7 +6,7 @@ examples continues from the shared state, and Spark averages their states into t
 
 With few examples, the many features that occur in just one of them would explain its label before
 the telling ones can. So each feature is first scaled by how significantly it goes with the label,
-by Dunning's log-likelihood ratio.
+by Dunning's log-likelihood ratio on its counts in all examples, whichever shards they are in.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from martwright.llm.arrays import pack, unpack
 from martwright.llm.tasks import ship_package, staged
 
 # Turns a stored example into its distinct coordinates and their values.
@@ -30,7 +31,8 @@ _SHARD_BYTES = 32 << 20
 # The log-likelihood ratio from which a feature counts in full; chance reaches it once in 100,000.
 _FULL_EVIDENCE = 20.0
 _LEAST_SCALE = 0.15
-_SCALING_STEPS = 32
+# Counts are shuffled and summed in compressed blocks of this many coordinates.
+_BLOCK = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -53,15 +55,15 @@ class Ftrl:
         not depend on how the examples are partitioned or ordered.
         """
         ship_package(examples.sparkSession)
-        count, volume = examples.select(F.count("*"), F.sum(F.length("features"))).first()
+        sizes = F.count("*"), F.count_if(F.col("label") == 1), F.sum(F.length("features"))
+        count, positive, volume = examples.select(*sizes).first()
         shards = max(1, math.ceil(max(count / self.shard_examples, (volume or 0) / _SHARD_BYTES)))
-        averaged = partial(_averaged, examples, shards)
-        coordinates, scales = averaged(partial(_scale_shard, decode, size), "scale")
-        coordinates, scales = (column[scales >= _LEAST_SCALE] for column in (coordinates, scales))
+        totals = np.array([count - positive, positive])
+        coordinates, scales = _scales(examples, shards, decode, size, totals)
         z, n = np.zeros((2, len(coordinates)), np.float32)
         for seed in range(self.rounds):
             learn = partial(self._learn_shard, decode, size, (coordinates, scales, z, n), seed)
-            _, z, n = averaged(learn, "z", "n")
+            _, z, n = _averaged(examples, shards, learn, "z", "n")
         weights = self.weights(z, n) * scales
         return coordinates[weights != 0], weights[weights != 0]
 
@@ -115,26 +117,53 @@ def _averaged(
     """Apply `compute` to each shard, and return the sorted coordinates with their mean `names`."""
     shared = examples.sparkSession.sparkContext.broadcast(compute)
     schema = ", ".join(["coordinate bigint", *(f"{name} float" for name in names)])
-    dealt = examples.groupBy(F.pmod(F.xxhash64("features"), shards))
-    computed = dealt.applyInArrow(lambda shard: shared.value(shard), schema)
+    computed = _dealt(examples, shards).applyInArrow(lambda shard: shared.value(shard), schema)
     means = [(F.sum(name) / shards).cast("float").alias(name) for name in names]
-    with staged(computed.groupBy("coordinate").agg(*means)) as mixed:
-        columns = mixed.toArrow().sort_by("coordinate").columns
+    columns = _collected(computed.groupBy("coordinate").agg(*means))
     shared.destroy()
-    return [column.to_numpy() for column in columns]
+    return columns
 
 
-def _scale_shard(decode: Decoder, size: int, shard: pa.Table) -> pa.Table:
-    present, totals = np.zeros((2, size), np.int32), np.zeros(2, np.int32)
+def _scales(
+    examples: DataFrame, shards: int, decode: Decoder, size: int, totals: np.ndarray
+) -> list[np.ndarray]:
+    """Return the sorted coordinates with enough evidence in all examples, and their scales."""
+    counts = _dealt(examples, shards).applyInArrow(
+        lambda shard: _count_shard(decode, size, shard), "start bigint, counts binary"
+    )
+    scales = counts.groupBy("start").applyInArrow(
+        lambda block: _scale_block(size, totals, block), "coordinate bigint, scale float"
+    )
+    return _collected(scales)
+
+
+def _count_shard(decode: Decoder, size: int, shard: pa.Table) -> pa.Table:
+    present = np.zeros((2, size), np.int32)
     for features, label in _examples(shard):
         present[label, decode(features)[0]] += 1
-        totals[label] += 1
-    scales = np.zeros(size, np.float32)
-    for seen in np.array_split(np.flatnonzero(present.any(axis=0)), _SCALING_STEPS):
-        scales[seen] = log_likelihood_ratios(present[:, seen], totals) / _FULL_EVIDENCE
-    scales[-1] = 1
-    telling = np.flatnonzero(scales >= _LEAST_SCALE)
-    return pa.table({"coordinate": telling, "scale": np.minimum(scales[telling], 1)})
+    starts = np.arange(0, size, _BLOCK)
+    counts = [pack(present[:, start : start + _BLOCK].ravel()) for start in starts]
+    return pa.table({"start": starts, "counts": counts})
+
+
+def _scale_block(size: int, totals: np.ndarray, block: pa.Table) -> pa.Table:
+    present = sum(unpack(counts.as_py()) for counts in block["counts"]).reshape(2, -1)
+    coordinates = block["start"][0].as_py() + np.arange(present.shape[1])
+    seen = present.any(axis=0)
+    scales = np.zeros(len(coordinates), np.float32)
+    scales[seen] = log_likelihood_ratios(present[:, seen], totals) / _FULL_EVIDENCE
+    scales[coordinates == size - 1] = 1
+    telling = scales >= _LEAST_SCALE
+    return pa.table({"coordinate": coordinates[telling], "scale": np.minimum(scales[telling], 1)})
+
+
+def _dealt(examples: DataFrame, shards: int) -> GroupedData:
+    return examples.groupBy(F.pmod(F.xxhash64("features"), shards))
+
+
+def _collected(rows: DataFrame) -> list[np.ndarray]:
+    with staged(rows) as stored:
+        return [column.to_numpy() for column in stored.toArrow().sort_by("coordinate").columns]
 
 
 def _examples(shard: pa.Table) -> Iterator[tuple[bytes, int]]:

@@ -87,6 +87,21 @@ def test_shards_together_learn_word_order_across_a_gap(spark):
     assert scores[1::2].min() > 0.7 > 0.3 > scores[::2].max()
 
 
+def test_evidence_adds_up_across_shards(spark):
+    def text(n):
+        return f"note{n} rare{n // 30:02d}" if n % 10 == 0 else f"note{n}"
+
+    documents = as_table(spark, [(n, text(n)) for n in range(600)])
+    labels = table(spark, "doc_id bigint, toxic int", [(n, int(n % 10 == 0)) for n in range(600)])
+    # Without the L1 penalty, every feature that reaches the learner gets a weight.
+    whole, sharded = (
+        train_model(documents, labels, learner=Ftrl(l1=0.0, rounds=1, shard_examples=examples))
+        for examples in (600, 100)
+    )
+    assert len(whole.coordinates) > 60
+    assert sharded.coordinates.tolist() == whole.coordinates.tolist()
+
+
 def test_without_labels_every_score_is_a_half(spark):
     model = train_model(as_table(spark, [(1, "x")]), table(spark, "doc_id bigint, toxic int", []))
     assert model.score_texts(pa.array(["x", "", None])).to_pylist() == [0.5] * 3

@@ -48,13 +48,14 @@ def replay(
         cuts, last = pending.agg(F.percentile_approx(position, shares), F.max(position)).first()
         if last is None:
             return
-        marks = [F.when(position <= cut, cut) for cut in cuts if cut < last]
-        marked = pending.withColumn("mark", F.coalesce(*marks, F.lit(last)))
+        ends = sorted({*cuts, last})
+        mark = F.coalesce(*(F.when(position <= end, end) for end in ends[:-1]), F.lit(last))
         outgoing = NewFolder(spark, inbox, "outgoing")
         try:
-            marked.write.partitionBy("mark").parquet(outgoing.path)
-            for mark in _marks(spark, outgoing.path, "mark="):
-                outgoing.hand_over(f"mark={mark}", f"{inbox}/{_DELIVERY}{next(numbers)}")
+            for end in ends:
+                # One partitioned write would make each task hold and sort all the rows it reads.
+                pending.where(mark == end).write.parquet(f"{outgoing.path}/until_{end}")
+                outgoing.hand_over(f"until_{end}", f"{inbox}/{_DELIVERY}{next(numbers)}")
                 start(stream).awaitTermination()
         finally:
             outgoing.remove()

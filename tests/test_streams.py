@@ -10,6 +10,7 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from martwright.plans.rentals.sales import daily_sales
@@ -92,6 +93,17 @@ def test_a_replay_sends_each_copy_once_though_files_are_added_and_rewritten(spar
     assert_rows(replayed("append", []), zip([*compacted, 2]))
 
 
+def test_a_replay_cuts_its_deliveries_without_a_write_that_sorts(spark, tmp_path):
+    source, inbox = str(tmp_path / "source"), tmp_path / "inbox"
+    table(spark, "n int", zip([9, -4, None, -4, 2, -4, 7, -4, 3])).write.parquet(source)
+    with mock.patch.object(DataFrameWriter, "partitionBy", side_effect=AssertionError("it sorts")):
+        replay(spark.read.parquet(source), F.col("n"), str(inbox), mock.Mock(), deliveries=4)
+    expected = {"delivery_1": [-4] * 4, "delivery_2": [2, 3], "delivery_3": [7, 9, None]}
+    assert {path.name for path in inbox.iterdir()} == set(expected)
+    for name, values in expected.items():
+        assert_rows(spark.read.parquet(str(inbox / name)).select("n"), zip(values))
+
+
 def test_the_grade_guard_does_not_store_an_unconfirmed_batch_twice(spark, messy_dir, tmp_path):
     guard = QUERIES["stream_grade_guard"]
     guard(spark, messy_dir, location=str(tmp_path))

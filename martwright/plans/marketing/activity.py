@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.profiling import estimated_distinct
+from martwright.session import task_count
 
 VISIT = "visit"
 REGISTRATION = "registration"
 LONGEST_PAUSE = timedelta(minutes=30)
 
+_LANES = 16
+
 
 def milestones(hits: DataFrame) -> DataFrame:
     """Give each client's first visit date, registration date and registration flag.
@@ -47,24 +50,44 @@ def sessions(hits: DataFrame) -> DataFrame:
     """Number each client's sessions, which end after a pause of more than `LONGEST_PAUSE`.
 
     Repeats of a hit count once. No such pause fits into one slot of that length, so hits are first
-    aggregated by slot. The window then sees 48 rows per client and day at most, even for a robot.
+    aggregated by slot, in a few lanes that spread a burst over several tasks. The calendar then
+    bounds the rows that the window sees of one client, even of a robot.
+
+    The call counts `hits` and sizes every shuffle by rows. Adaptive execution goes by compressed
+    bytes, and would give each task millions of these narrow rows to hold.
     """
+    tasks = task_count(hits.sparkSession, hits.count())
     time = F.col("hitdatetime")
-    slot = F.floor((F.hour(time) * 3600 + F.minute(time) * 60) / LONGEST_PAUSE.seconds)
-    slots = (
+    hit = ["client_id", "action_type", "hitdatetime"]
+    place = {
+        "day": time.cast("date"),
+        "slot": F.floor((F.hour(time) * 3600 + F.minute(time) * 60) / LONGEST_PAUSE.seconds),
+        "lane": F.pmod(F.xxhash64(time), F.lit(_LANES)),
+    }
+    # Each input partition passes a hit on once, so the copies of a frequent one never all meet.
+    thinned = (
         _identified(hits)
-        .select("client_id", "action_type", time)
+        .select(*hit, F.spark_partition_id().alias("origin"))
+        .repartition(tasks, *hit, "origin")
+        .distinct()
+    )
+    slots = (
+        thinned.select(*hit)
+        .withColumns(place)
+        .repartition(tasks, "client_id", *place)
         .distinct()
-        .groupBy("client_id", time.cast("date").alias("day"), slot)
+        .groupBy("client_id", *place)
         .agg(
             F.min(time).alias("first"),
             F.max(time).alias("last"),
             F.count("*").alias("hits"),
             _ever(REGISTRATION).alias("registered"),
         )
+        .repartition(tasks, "client_id")
     )
     timeline = Window.partitionBy("client_id").orderBy("first")
-    continues = (F.col("first") - F.lag("last").over(timeline) <= LONGEST_PAUSE).eqNullSafe(True)
+    last_seen = F.max("last").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    continues = (F.col("first") - last_seen <= LONGEST_PAUSE).eqNullSafe(True)
     return (
         slots.withColumn("session_no", F.count_if(~continues).over(timeline))
         .groupBy("client_id", "session_no")

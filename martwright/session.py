@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -29,6 +30,9 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+ROWS_PER_TASK_SETTING = "spark.martwright.rowsPerTask"
+_ROWS_PER_TASK = 250_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -59,6 +63,12 @@ def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """Return a number of partitions that keeps all cores busy and bounds the rows of each."""
+    rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK)))
+    return max(spark.sparkContext.defaultParallelism, ceil(row_count / rows_per_task))
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order.
 

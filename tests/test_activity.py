@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from martwright.plans.marketing.activity import cohort_retention, sessions
-from tests.support import assert_rows, table
+from tests.support import assert_rows, settings, table
 
 HITS = "client_id bigint, action_type string, hitdatetime timestamp_ntz"
 PAYMENTS = "customer_id bigint, amount decimal(12,2), payment_date timestamp_ntz"
@@ -24,6 +27,22 @@ def test_only_a_pause_of_over_half_an_hour_ends_a_session(spark):
     )
 
 
+def test_a_longer_log_gets_more_tasks_and_not_larger_ones(spark):
+    clients = 400 * spark.sparkContext.defaultParallelism
+    hits = table(spark, HITS, [(client, "visit", SUNDAY_NIGHT) for client in range(clients)])
+    with settings(spark, {"spark.martwright.rowsPerTask": 100}):
+        tasks = sessions(hits).select("*", F.spark_partition_id().alias("task")).collect()
+    assert len(tasks) == clients
+    assert max(Counter(row.task for row in tasks).values()) < 200
+
+
+def test_a_burst_that_was_sent_several_times_is_one_session_of_distinct_hits(spark):
+    times = [SUNDAY_NIGHT + timedelta(seconds=7 * step) for step in range(300)]
+    times.append(times[-1] + timedelta(minutes=30))
+    hits = table(spark, HITS, [(1, "visit", time) for time in times] * 3).repartition(5)
+    assert_rows(sessions(hits), [(1, 1, SUNDAY_NIGHT, times[-1], 301, False)])
+
+
 def test_a_cohort_is_followed_from_the_monday_of_its_registration(spark):
     def after(days):
         return SUNDAY_NIGHT + timedelta(days)

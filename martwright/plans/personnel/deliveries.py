@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from martwright.folders import materialize, materialized
 from martwright.operators.constraints import accepted, refused
 from martwright.plans.personnel.export import address_parts, name_parts, parse_lines
-from martwright.plans.personnel.normalization import ACCEPTED, KEY_MAP, REJECTED, PersonnelTables
+from martwright.plans.personnel.normalization import (
+    ACCEPTED,
+    ALL_KEYED,
+    KEY_MAP,
+    REJECTED,
+    PersonnelTables,
+    forget_all_keyed,
+)
 from martwright.sources.warehouse import Warehouse
 
 # The most characters that the normalized schema allows, with the parts of a field in their order.
@@ -24,7 +31,10 @@ def merge_export(warehouse: Warehouse, export: DataFrame, delivery_no: int) -> N
 
     No row is ever removed and no id changes. Each step replaces its table with a state that
     includes the old one, so repeating a delivery, or running it again after a stop, is harmless.
+    After a merge that finished, only the lines that this delivery adds are searched for new keys.
     """
+    added_in = delivery_no if warehouse.exists(ALL_KEYED) and warehouse.exists(KEY_MAP) else None
+    forget_all_keyed(warehouse)
     number = F.lit(delivery_no)
     lines = parse_lines(export.withColumns({"delivery_no": number, "added_in": number}))
     with materialized(lines) as judged:
@@ -35,7 +45,8 @@ def merge_export(warehouse: Warehouse, export: DataFrame, delivery_no: int) -> N
             bad = warehouse.read(REJECTED).where(F.col("delivery_no") != number).unionByName(bad)
         warehouse.replace_all({ACCEPTED: _once_each(good), REJECTED: bad})
     given = warehouse.read(KEY_MAP) if warehouse.exists(KEY_MAP) else None
-    PersonnelTables(warehouse).build_all(given)
+    PersonnelTables(warehouse).build_all(given, added_in)
+    warehouse.create(ALL_KEYED, "delivery_no int")
 
 
 def schema_violations(exports: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from martwright.operators.constraints import (
 from martwright.operators.joins import lookup
 from martwright.operators.measures import Next, Previous, RowNumber
 from martwright.operators.periods import collapse_periods
-from martwright.operators.ranking import greatest_per_key, last_per_key
+from martwright.operators.ranking import last_per_key
 from martwright.operators.windows import Over, with_windows
 from martwright.plans.personnel.export import address_parts, name_parts, parse_lines
 from martwright.session import together
@@ -35,6 +35,8 @@ from martwright.sources.warehouse import Warehouse
 ACCEPTED = "export_lines"
 REJECTED = "rejected"
 KEY_MAP = "surrogate_keys"
+# An empty table that a merge leaves behind. It exists only while all accepted lines have their ids.
+ALL_KEYED = "all_lines_keyed"
 NATURAL_KEY_SCHEMA = """
     table_name string, email string, manager_name string, position_title string, department string,
     address string, effective_date date, salary decimal(12,2)"""
@@ -112,20 +114,28 @@ class PersonnelTables:
         """
         if warehouse.exists(KEY_MAP) and warehouse.read(KEY_MAP).where("added_in <> 0").take(1):
             raise ValueError(f"{warehouse.location} holds later deliveries; merge into it.")
+        forget_all_keyed(warehouse)
         first = export.withColumns({"delivery_no": F.lit(0), "added_in": F.lit(0)})
         warehouse.replace_screened(ACCEPTED, REJECTED, parse_lines(first))
         return cls(warehouse)
 
-    def assign_ids(self, *names: str, given: DataFrame | None = None) -> None:
-        """Store the key map for some `KEYED_TABLES`. Ids already `given` stay; new ones follow."""
+    def assign_ids(
+        self, *names: str, given: DataFrame | None = None, added_in: int | None = None
+    ) -> None:
+        """Store the key map for some `KEYED_TABLES`. Ids already `given` stay; new ones follow.
+
+        If `given` covers all other lines, only those `added_in` one delivery need to be searched.
+        """
+        forget_all_keyed(self.warehouse)
+        lines = self.lines if added_in is None else self.lines.where(F.col("added_in") == added_in)
         schema = StructType.fromDDL(f"{NATURAL_KEY_SCHEMA}, added_in int, line_id bigint")
         key, arrival = schema.names[:-2], schema.names[-2:]
-        mentions = [conform(self._mentions(name), schema, {"table_name": name}) for name in names]
-        wanted = reduce(DataFrame.union, mentions).groupBy(key)
-        wanted = wanted.agg(*(F.min(column).alias(column) for column in arrival))
+        mentions = [conform(self._mentions(n, lines), schema, {"table_name": n}) for n in names]
+        seen = reduce(DataFrame.union, mentions).withColumn("is_new", F.lit(True))
         if given is not None:
-            wanted = lookup(wanted, given, key, "left_anti", match_nulls=True)
-        with materialized(wanted) as new:
+            seen = seen.union(conform(given.drop("id"), seen.schema, {"is_new": False}))
+        wanted = seen.groupBy(key).agg(*(F.min(name).alias(name) for name in (*arrival, "is_new")))
+        with materialized(wanted.where("is_new").drop("is_new")) as new:
             keys = with_windows(new, Over(key[:1], [*arrival, *key[1:]], id=RowNumber()))
             keys = keys.drop("line_id")
             if given is not None:
@@ -140,9 +150,9 @@ class PersonnelTables:
         """Store several tables at once."""
         return together(self.warehouse.spark, *(partial(getattr, self, name) for name in names))
 
-    def build_all(self, given: DataFrame | None = None) -> None:
+    def build_all(self, given: DataFrame | None = None, added_in: int | None = None) -> None:
         """Store all eight tables, keeping the ids `given`, and raise unless `CONSTRAINTS` hold."""
-        self.assign_ids(*KEYED_TABLES, given=given)
+        self.assign_ids(*KEYED_TABLES, given=given, added_in=added_in)
         stored = dict(zip(TABLES, self.build(*TABLES), strict=True))
         require_none(audit(CONSTRAINTS, stored.get), "the normalized tables")
 
@@ -236,10 +246,7 @@ class PersonnelTables:
 
         The last delivery that has a period says when it ends, so a later export can close it.
         """
-        period = ["email", *POST, "start_date"]
-        periods = self.lines.select(*period, "end_date", "delivery_no")
-        current = greatest_per_key(periods, period, "delivery_no")
-        spans = collapse_periods(current, ["email", *POST], "start_date", "end_date")
+        spans = collapse_periods(_periods(self.lines), ["email", *POST], "start_date", "end_date")
         linked = lookup(lookup(spans, self.posts, POST), self.emails, ["email"])
         rows = linked.select(
             "emp_id",
@@ -261,14 +268,15 @@ class PersonnelTables:
         entries = self.warehouse.read(KEY_MAP).where(F.col("table_name") == name)
         return entries.select(F.col("id").alias(id_column), *key)
 
-    def _mentions(self, name: str) -> DataFrame:
-        """The natural keys of a table as the lines have them, repeats included."""
-        mentions = self.lines.selectExpr(*KEYED_TABLES[name], "added_in")
+    def _mentions(self, name: str, lines: DataFrame) -> DataFrame:
+        """The natural keys of a table as some of the lines have them, repeats included."""
+        mentions = lines.selectExpr(*KEYED_TABLES[name], "added_in")
         if name != "person":
             return mentions
-        roles = self.lines.unpivot("added_in", ["employee_name", "manager_name"], "role", "name")
-        only_manages = F.bool_and(F.col("role") == "manager_name").alias("outside")
-        names = roles.dropna().groupBy(F.col("name").alias("manager_name"))
+        managing = lines.select("manager_name", "added_in", F.lit(True).alias("outside"))
+        employed = self.lines.select("employee_name", "added_in", F.lit(False))
+        only_manages = F.bool_and("outside").alias("outside")
+        names = managing.union(employed).dropna().groupBy("manager_name")
         outsiders = names.agg(F.min("added_in").alias("added_in"), only_manages).where("outside")
         return mentions.unionByName(outsiders.drop("outside"), allowMissingColumns=True)
 
@@ -280,6 +288,12 @@ class PersonnelTables:
         return employed.join(self.outsiders, "manager_name", "full").select("manager_name", person)
 
 
+def forget_all_keyed(warehouse: Warehouse) -> None:
+    """Withdraw `ALL_KEYED`, as is due before the accepted lines or the key map change."""
+    if warehouse.exists(ALL_KEYED):
+        warehouse.drop(ALL_KEYED)
+
+
 def salary_records(lines: DataFrame) -> DataFrame:
     """Return each distinct `(email, effective_date, salary)` with its first `line_id`."""
     records = lines.groupBy("email", "start_date", "salary_amount").agg(F.min("line_id"))
@@ -306,3 +320,15 @@ def store_salary_history(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     current = history.where("is_current").withColumnRenamed("salary_new", "salary")
     warehouse.replace("export_salary", current.select("email", "effective_date", "salary"))
     return history
+
+
+def _periods(lines: DataFrame) -> DataFrame:
+    """List each period once, with the latest end, or an open one, in the last delivery that has it.
+
+    Delivery and end are packed into one integer, whose maximum needs neither a sort nor a join.
+    """
+    open_end, day_zero = 2**32 - 1, 2**31
+    end = F.coalesce(F.unix_date("end_date").cast("bigint") + day_zero, F.lit(open_end))
+    latest = F.max(F.shiftleft(F.col("delivery_no").cast("bigint"), 32) + end).bitwiseAND(open_end)
+    end_date = F.when(latest != open_end, F.date_from_unix_date((latest - day_zero).cast("int")))
+    return lines.groupBy("email", *POST, "start_date").agg(end_date.alias("end_date"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martwright.operators.comparison import table_changes, version_changes
 from martwright.operators.constraints import ConstraintViolation
 from martwright.plans.marketing import clients
+from martwright.plans.personnel import normalization
 from martwright.plans.personnel.deliveries import merge_export, schema_violations
 from martwright.plans.personnel.normalization import REJECTED, TABLES, PersonnelTables
 from martwright.sources.tables import SCHEMAS
@@ -76,6 +77,34 @@ def test_repeating_an_old_delivery_changes_nothing(spark, merged):
     assert_rows(merged.read(REJECTED).select("delivery_no", "reason"), [(1, "employee_name_form")])
 
 
+def test_only_lines_that_may_lack_ids_are_searched_for_new_keys(spark, warehouse):
+    def searched_emails(lines, number):
+        with mock.patch.object(normalization, "conform", wraps=normalization.conform) as conform:
+            merge_export(Warehouse(spark, warehouse.location), export(spark, lines), number)
+        calls = (call.args for call in conform.call_args_list)
+        [orders] = [rows for rows, _, fixed in calls if fixed == {"table_name": "employee_salary"}]
+        return {row.email for row in orders.collect()}
+
+    assert searched_emails(FIRST[:1], 0) == {"mo@x"}
+    assert searched_emails(FIRST, 1) == {"zed@x"}
+    stop = mock.patch.object(PersonnelTables, "assign_ids", side_effect=OSError)
+    with stop, pytest.raises(OSError):
+        searched_emails(SECOND, 2)
+    assert searched_emails(FIRST, 3) == {"mo@x", "zed@x", "al@x"}
+
+
+def test_the_last_delivery_shortens_or_reopens_a_period_of_any_year(spark, warehouse):
+    for number, ends in enumerate([["31.12.9999", "01.01.1950"], ["31.12.1969", "now"]]):
+        lines = [
+            f"Mo Oak;;{name}@x;Yew, 5 Elm Way;Clerk;{OFFICE};;01.01.1940 - {each};100"
+            for name, end in zip("ab", ends, strict=True)
+            for each in (end, "01.01.1941")
+        ]
+        merge_export(warehouse, export(spark, lines), number)
+    spans = warehouse.read("duration").select("emp_id", "leave_date")
+    assert_rows(spans, [(1, date(1969, 12, 31)), (2, None)])
+
+
 def test_merged_tables_cannot_be_started_over(spark, merged):
     with pytest.raises(ValueError, match="later deliveries"):
         PersonnelTables.from_export(merged, export(spark, FIRST))

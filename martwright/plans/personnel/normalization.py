@@ -8,6 +8,8 @@ that map and the accepted lines, so the same exports always give the same tables
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +44,8 @@ NATURAL_KEY_SCHEMA = """
     address string, effective_date date, salary decimal(12,2)"""
 POST = ["position_title", "department", "department_address"]
 
+_PERSONAL = ["employee_name", "dob", "home_address"]
+
 TABLES = [
     "address_home",
     "address_dep",
@@ -56,17 +60,21 @@ TABLES = [
 # The tables that have ids of their own, and their natural keys in a line. Salary orders are
 # numbered in the order of the lines.
 KEYED_TABLES = {
-    "address_home": ["home_address AS address"],
-    "address_dep": ["department_address AS address"],
-    "department": ["department"],
-    "position": ["position_title", "department", "department_address AS address"],
-    "person": ["email"],
-    "employee_salary": [
-        "email",
-        "start_date AS effective_date",
-        "salary_amount AS salary",
-        "line_id",
-    ],
+    "address_home": {"address": "home_address"},
+    "address_dep": {"address": "department_address"},
+    "department": {"department": "department"},
+    "position": {
+        "position_title": "position_title",
+        "department": "department",
+        "address": "department_address",
+    },
+    "person": {"email": "email"},
+    "employee_salary": {
+        "email": "email",
+        "effective_date": "start_date",
+        "salary": "salary_amount",
+        "line_id": "line_id",
+    },
 }
 
 CONSTRAINTS = [
@@ -105,6 +113,7 @@ class PersonnelTables:
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
         self.lines = warehouse.read(ACCEPTED)
+        self._shared: dict[str, DataFrame] = {}
 
     @classmethod
     def from_export(cls, warehouse: Warehouse, export: DataFrame) -> PersonnelTables:
@@ -130,7 +139,7 @@ class PersonnelTables:
         lines = self.lines if added_in is None else self.lines.where(F.col("added_in") == added_in)
         schema = StructType.fromDDL(f"{NATURAL_KEY_SCHEMA}, added_in int, line_id bigint")
         key, arrival = schema.names[:-2], schema.names[-2:]
-        mentions = [conform(self._mentions(n, lines), schema, {"table_name": n}) for n in names]
+        mentions = self._mentions(names, lines, schema)
         seen = reduce(DataFrame.union, mentions).withColumn("is_new", F.lit(True))
         if given is not None:
             seen = seen.union(conform(given.drop("id"), seen.schema, {"is_new": False}))
@@ -152,8 +161,10 @@ class PersonnelTables:
 
     def build_all(self, given: DataFrame | None = None, added_in: int | None = None) -> None:
         """Store all eight tables, keeping the ids `given`, and raise unless `CONSTRAINTS` hold."""
-        self.assign_ids(*KEYED_TABLES, given=given, added_in=added_in)
-        stored = dict(zip(TABLES, self.build(*TABLES), strict=True))
+        with self._sharing("manager_names", self._manager_names()):
+            self.assign_ids(*KEYED_TABLES, given=given, added_in=added_in)
+            with self._sharing("latest", self.latest(*_PERSONAL, *POST, "manager_name")):
+                stored = dict(zip(TABLES, self.build(*TABLES), strict=True))
         require_none(audit(CONSTRAINTS, stored.get), "the normalized tables")
 
     def row_counts(self) -> DataFrame:
@@ -191,6 +202,8 @@ class PersonnelTables:
 
     def latest(self, *columns: str) -> DataFrame:
         """Each employee's `email` and `emp_id`, with some columns of their latest line."""
+        if "latest" in self._shared:
+            return self._shared["latest"].select("email", *columns, "emp_id")
         recency = ["start_date", "delivery_no", "line_id"]
         lines = last_per_key(self.lines.select("email", *columns, *recency), ["email"], recency)
         return lines.drop(*recency).join(self.emails, "email")
@@ -223,7 +236,7 @@ class PersonnelTables:
     @cached_property
     def person(self) -> DataFrame:
         """Employees and managers, pointing to their present home if it is known."""
-        employed = self.latest("employee_name", "dob", "home_address")
+        employed = self.latest(*_PERSONAL)
         housed = lookup(employed, self.homes, ["home_address"])
         outsiders = self.outsiders.toDF("emp_id", "employee_name")
         rows = housed.unionByName(outsiders, allowMissingColumns=True).select(
@@ -268,22 +281,48 @@ class PersonnelTables:
         entries = self.warehouse.read(KEY_MAP).where(F.col("table_name") == name)
         return entries.select(F.col("id").alias(id_column), *key)
 
-    def _mentions(self, name: str, lines: DataFrame) -> DataFrame:
-        """The natural keys of a table as some of the lines have them, repeats included."""
-        mentions = lines.selectExpr(*KEYED_TABLES[name], "added_in")
-        if name != "person":
-            return mentions
-        managing = lines.select("manager_name", "added_in", F.lit(True).alias("outside"))
-        employed = self.lines.select("employee_name", "added_in", F.lit(False))
-        only_manages = F.bool_and("outside").alias("outside")
-        names = managing.union(employed).dropna().groupBy("manager_name")
-        outsiders = names.agg(F.min("added_in").alias("added_in"), only_manages).where("outside")
-        return mentions.unionByName(outsiders.drop("outside"), allowMissingColumns=True)
+    @contextmanager
+    def _sharing(self, name: str, rows: DataFrame) -> Iterator[None]:
+        """Compute `rows` once for all the steps in a block, and free them when it ends."""
+        with materialized(rows) as stored:
+            self._shared[name] = stored
+            try:
+                yield
+            finally:
+                del self._shared[name]
+
+    def _mentions(
+        self, names: Sequence[str], lines: DataFrame, schema: StructType
+    ) -> Iterator[DataFrame]:
+        """The natural keys of some tables as some of the lines have them, repeats included.
+
+        The tables share one scan. Only the salary orders have their own: nearly every line is
+        another one, which is too many for a task to group beside all the other keys.
+        """
+        if keys := [_mention(n, schema) for n in names if n != "employee_salary"]:
+            yield lines.select(F.inline(F.array(*keys)))
+        if "employee_salary" in names:
+            key = [F.col(source).alias(n) for n, source in KEYED_TABLES["employee_salary"].items()]
+            yield conform(lines.select(*key, "added_in"), schema, {"table_name": "employee_salary"})
+        if "person" in names:
+            outsiders = self._manager_names().where(F.col("email").isNull())
+            yield conform(outsiders, schema, {"table_name": "person"})
+
+    def _manager_names(self) -> DataFrame:
+        """Each `manager_name`, its first delivery, and the least `email` that bore it, if any."""
+        if "manager_names" in self._shared:
+            return self._shared["manager_names"]
+        managing = ["manager_name", "added_in", F.lit(None)]
+        employed = ["employee_name", F.lit(None), "email"]
+        roles = F.stack(F.lit(2), *managing, *employed).alias("manager_name", "added_in", "email")
+        names = self.lines.select(roles).dropna(subset=["manager_name"]).groupBy("manager_name")
+        firsts = names.agg(F.min("added_in").alias("added_in"), F.min("email").alias("email"))
+        return firsts.where(F.col("added_in").isNotNull())
 
     def _managers(self) -> DataFrame:
         """A name means the least email that ever bore it, or else the outsider of that name."""
-        bearers = self.lines.groupBy(F.col("employee_name").alias("manager_name"))
-        employed = lookup(bearers.agg(F.min("email").alias("email")), self.emails, ["email"])
+        bearers = self._manager_names().where(F.col("email").isNotNull())
+        employed = lookup(bearers, self.emails, ["email"])
         person = F.coalesce("emp_id", "person_id").alias("manager_person_id")
         return employed.join(self.outsiders, "manager_name", "full").select("manager_name", person)
 
@@ -322,6 +361,13 @@ def store_salary_history(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return history
 
 
+def _mention(name: str, schema: StructType) -> Column:
+    """A line's natural key in one of the `KEYED_TABLES`, as a row of `schema`."""
+    values = {column: F.col(source) for column, source in KEYED_TABLES[name].items()}
+    values |= {"table_name": F.lit(name), "added_in": F.col("added_in")}
+    return F.struct(*(F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in schema))
+
+
 def _periods(lines: DataFrame) -> DataFrame:
     """List each period once, with the latest end, or an open one, in the last delivery that has it.
 

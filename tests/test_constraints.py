@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.folders import materialize
 from martwright.operators.constraints import (
     ConstraintViolation,
     ForeignKey,
@@ -20,7 +21,7 @@ from martwright.operators.constraints import (
 )
 from martwright.operators.profiling import functional_dependencies
 from martwright.registry import QUERIES
-from tests.support import assert_rows, table
+from tests.support import assert_rows, final_plan, table
 
 OPTIONS = {name: query.__kwdefaults__ or {} for name, query in QUERIES.items()}
 STRICT = [name for name, options in OPTIONS.items() if "strict" in options]
@@ -60,6 +61,42 @@ def test_an_audit_reports_each_kind_of_constraint(spark):
     )
 
 
+def test_all_keys_of_a_table_are_audited_in_one_scan(spark):
+    people = [(1, None, 1), (2, 1, 7), (2, 9, 7), (None, 9, None), (None, 2, 9)]
+    tables = {
+        "staff": materialize(table(spark, "id bigint, boss int, mentor bigint", people)),
+        "desk": materialize(table(spark, "owner bigint", [(None,), (1,), (9,)])),
+        "unused": materialize(table(spark, "owner bigint", [])),
+    }
+    constraints = [
+        PrimaryKey("staff", ["id"]),
+        Unique("staff", ["mentor"]),
+        ForeignKey("boss", "staff", ["boss"], "staff", ["id"]),
+        ForeignKey("mentor", "staff", ["mentor"], "staff", ["id"]),
+        ForeignKey("owner", "desk", ["owner"], "staff", ["id"]),
+        ForeignKey("to_nothing", "desk", ["owner"], "unused"),
+    ]
+    findings = audit(constraints, tables.get)
+    assert_rows(
+        findings,
+        [
+            *[("staff_key", "2", 2), ("staff_key", "", 2), ("staff_unique", "7", 2)],
+            *[("boss", "9", 2), ("mentor", "7", 2), ("mentor", "9", 1), ("owner", "9", 1)],
+            *[("to_nothing", "1", 1), ("to_nothing", "9", 1)],
+        ],
+    )
+    assert final_plan(findings).count("FileScan") == len(tables)
+
+
+def test_a_null_reference_is_not_held_against_the_key_that_it_points_to(spark):
+    staff = table(spark, "id int, boss int", [(1, None), (2, 1), (3, 1)])
+    constraints = [
+        PrimaryKey("staff", ["id"]),
+        ForeignKey("boss", "staff", ["boss"], "staff", ["id"]),
+    ]
+    assert_rows(audit(constraints, {"staff": staff}.get), [])
+
+
 @pytest.mark.parametrize("name", STRICT)
 def test_strict_mode_raises_before_anything_is_written(spark, messy_dir, tmp_path, name):
     options = {"location": str(tmp_path)} if "location" in OPTIONS[name] else {}

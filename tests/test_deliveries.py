@@ -6,6 +6,7 @@ from datetime import date
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from martwright.operators.comparison import table_changes, version_changes
@@ -93,6 +94,33 @@ def test_only_lines_that_may_lack_ids_are_searched_for_new_keys(spark, warehouse
     assert searched_emails(FIRST, 3) == {"mo@x", "zed@x", "al@x"}
 
 
+def test_a_merge_shares_its_scans_of_the_accepted_lines(spark, warehouse):
+    write = DataFrameWriter.parquet
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as writes:
+        merge_export(warehouse, export(spark, FIRST), 0)
+    written = [call.args[0]._df for call in writes.call_args_list]
+    plans = "".join(rows._jdf.queryExecution().optimizedPlan().toString() for rows in written)
+    # Manager names, salary orders, the other keys, the latest lines and the durations.
+    assert plans.count(f".{normalization.ACCEPTED}[") == 5
+
+
+def test_repeated_lines_namesakes_and_an_empty_export_are_merged(spark, warehouse):
+    rest = f"Yew, 5 Elm Way;Clerk;{OFFICE}"
+    lines = [
+        f"Mo Oak;;z@x;{rest};Al Fir;01.01.2015 - now;100",
+        f"Mo Oak;;a@x;{rest};;01.01.2015 - now;100",
+        f"Bo Yew;;b@x;{rest};Mo Oak;01.01.2015 - now;100",
+        f"Al Fir;;;{rest};Cy Box;01.01.2015 - now;100",
+    ]
+    merge_export(warehouse, export(spark, []), 0)
+    merge_export(warehouse, export(spark, lines).union(export(spark, lines)), 1)
+    persons = warehouse.read("person").select("person_id", "first_name")
+    assert_rows(persons, [(1, "Mo"), (2, "Bo"), (3, "Mo"), (4, "Al")])
+    managers = warehouse.read("employee").select("email", "manager_person_id")
+    assert_rows(managers, [("a@x", None), ("b@x", 1), ("z@x", 4)])
+    assert_rows(warehouse.read(REJECTED).select("reason"), [("email_required",)] * 2)
+
+
 def test_the_last_delivery_shortens_or_reopens_a_period_of_any_year(spark, warehouse):
     for number, ends in enumerate([["31.12.9999", "01.01.1950"], ["31.12.1969", "now"]]):
         lines = [

client_sessions: shuffle ordinary clients' hits once

Symptom: Cutting sessions from 0.03 GB of hits wrote and read 204 MB of shuffle.
Evidence: Every hit went through three shuffles of 59, 83 and 62 MB. The first two only guard against robots, and shrank 3.39 million rows to just 3.07 million.
Fix: A sample, in place of the count, names the busy clients. Only their hits are condensed first; all others go straight to their client's task, where repeats drop out in the same sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 485 -> 316 s, shuffle 2.11 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.72 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 168 -> 152 MB; at 6 GB of input CPU 1925 -> 1135 s, shuffle 13.18 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 4.34 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 436 -> 296 s, shuffle 1.99 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.70 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 164 -> 152 MB.

@@ -8,13 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.profiling import estimated_distinct
-from martwright.session import task_count
+from martwright.session import rows_per_task, task_count
 
 VISIT = "visit"
 REGISTRATION = "registration"
 LONGEST_PAUSE = timedelta(minutes=30)
 
+_HIT = ["client_id", "action_type", "hitdatetime"]
 _LANES = 16
+_SAMPLES_PER_TASK = 512
+# A client is busy with more than this share of the rows that one task should hold.
+_BUSY_SHARE = 1 / 16
+_MAX_BUSY_CLIENTS = 10_000
 
 
 def milestones(hits: DataFrame) -> DataFrame:
@@ -49,55 +54,25 @@ def daily_active_clients(hits: DataFrame) -> DataFrame:
 def sessions(hits: DataFrame) -> DataFrame:
     """Number each client's sessions, which end after a pause of more than `LONGEST_PAUSE`.
 
-    Repeats of a hit count once. No such pause fits into one slot of that length, so hits are first
-    aggregated by slot, in a few lanes that spread a burst over several tasks. The calendar then
-    bounds the rows that the window sees of one client, even of a robot.
+    Repeats of a hit count once. Most clients' hits are shuffled once, to the task that cuts their
+    sessions. Only those of busy clients, such as robots, are condensed in further shuffles first.
 
-    The call counts `hits` and sizes every shuffle by rows. Adaptive execution goes by compressed
-    bytes, and would give each task millions of these narrow rows to hold.
+    The call samples `hits` to find those clients and to size every shuffle by rows. Adaptive
+    execution goes by compressed bytes, and would give each task millions of these narrow rows to
+    hold. The sample decides how the work is spread, never the result.
     """
-    tasks = task_count(hits.sparkSession, hits.count())
-    time = F.col("hitdatetime")
-    hit = ["client_id", "action_type", "hitdatetime"]
-    place = {
-        "day": time.cast("date"),
-        "slot": F.floor((F.hour(time) * 3600 + F.minute(time) * 60) / LONGEST_PAUSE.seconds),
-        "lane": F.pmod(F.xxhash64(time), F.lit(_LANES)),
-    }
-    # Each input partition passes a hit on once, so the copies of a frequent one never all meet.
-    thinned = (
-        _identified(hits)
-        .select(*hit, F.spark_partition_id().alias("origin"))
-        .repartition(tasks, *hit, "origin")
-        .distinct()
-    )
-    slots = (
-        thinned.select(*hit)
-        .withColumns(place)
-        .repartition(tasks, "client_id", *place)
-        .distinct()
-        .groupBy("client_id", *place)
-        .agg(
-            F.min(time).alias("first"),
-            F.max(time).alias("last"),
-            F.count("*").alias("hits"),
-            _ever(REGISTRATION).alias("registered"),
-        )
-        .repartition(tasks, "client_id")
-    )
-    timeline = Window.partitionBy("client_id").orderBy("first")
-    last_seen = F.max("last").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    continues = (F.col("first") - last_seen <= LONGEST_PAUSE).eqNullSafe(True)
-    return (
-        slots.withColumn("session_no", F.count_if(~continues).over(timeline))
-        .groupBy("client_id", "session_no")
-        .agg(
-            F.min("first").alias("session_start"),
-            F.max("last").alias("session_end"),
-            F.sum("hits").alias("hit_count"),
-            F.bool_or("registered").alias("registered"),
-        )
-    )
+    spark = hits.sparkSession
+    total, busy = _estimated_hits(hits)
+    tasks = task_count(spark, total)
+    known = _identified(hits).select(*_HIT)
+    if not busy:
+        return _cut_sessions(_hit_spans(known, tasks))
+    is_busy = F.col("client_id").isin(list(busy))
+    busy_tasks = task_count(spark, sum(busy.values()))
+    slots = _slot_spans(known.where(is_busy), busy_tasks)
+    # Enough partitions to keep most of these clients apart. Any more would stay empty.
+    slots = slots.repartition(min(busy_tasks, 2 * len(busy)), "client_id")
+    return _cut_sessions(slots).union(_cut_sessions(_hit_spans(known.where(~is_busy), tasks)))
 
 
 def cohort_retention(hits: DataFrame, payment: DataFrame) -> DataFrame:
@@ -139,6 +114,86 @@ def cohort_retention(hits: DataFrame, payment: DataFrame) -> DataFrame:
     )
 
 
+def _estimated_hits(hits: DataFrame) -> tuple[int, dict[int, int]]:
+    """Estimate the rows of all clients together, and of each of the busiest ones."""
+    task_rows = rows_per_task(hits.sparkSession)
+    share = min(1.0, _SAMPLES_PER_TASK / task_rows)
+    sample = hits.select("client_id").sample(share, seed=0).dropna()
+    sizes = sample.rollup("client_id").agg(F.ceil(F.count("*") / share).alias("rows"))
+    largest = sizes.where(F.col("rows") > task_rows * _BUSY_SHARE).orderBy(F.desc("rows"))
+    busy = dict(largest.take(_MAX_BUSY_CLIENTS + 1))
+    total = busy.pop(None, 0)
+    return total, busy
+
+
+def _hit_spans(hits: DataFrame, tasks: int) -> DataFrame:
+    """Make a span of each distinct hit. Repeats lie side by side in the sort that sessions need."""
+    timeline = Window.partitionBy("client_id").orderBy("hitdatetime", "action_type")
+    time, action = F.col("hitdatetime"), F.col("action_type")
+    same_time, same_action = (F.lag(c).over(timeline).eqNullSafe(c) for c in (time, action))
+    return (
+        hits.repartition(tasks, "client_id")
+        .withColumn("repeated", same_time & same_action)
+        .where(~F.col("repeated"))
+        .select(
+            "client_id",
+            time.alias("first"),
+            time.alias("last"),
+            F.lit(1).alias("hits"),
+            action.eqNullSafe(REGISTRATION).alias("registered"),
+        )
+    )
+
+
+def _slot_spans(hits: DataFrame, tasks: int) -> DataFrame:
+    """Condense the distinct hits by slots of `LONGEST_PAUSE`, within which no session can end.
+
+    A few lanes spread a burst over several tasks. The calendar then bounds a client's spans.
+    """
+    time = F.col("hitdatetime")
+    place = {
+        "day": time.cast("date"),
+        "slot": F.floor((F.hour(time) * 3600 + F.minute(time) * 60) / LONGEST_PAUSE.seconds),
+        "lane": F.pmod(F.xxhash64(time), F.lit(_LANES)),
+    }
+    # Each input partition passes a hit on once, so the copies of a frequent one never all meet.
+    thinned = (
+        hits.withColumn("origin", F.spark_partition_id())
+        .repartition(tasks, *_HIT, "origin")
+        .distinct()
+    )
+    return (
+        thinned.select(*_HIT)
+        .withColumns(place)
+        .repartition(tasks, "client_id", *place)
+        .distinct()
+        .groupBy("client_id", *place)
+        .agg(
+            F.min(time).alias("first"),
+            F.max(time).alias("last"),
+            F.count("*").alias("hits"),
+            _ever(REGISTRATION).alias("registered"),
+        )
+    )
+
+
+def _cut_sessions(spans: DataFrame) -> DataFrame:
+    """Join each client's spans, from a `first` to a `last` hit, into numbered sessions."""
+    timeline = Window.partitionBy("client_id").orderBy("first")
+    last_seen = F.max("last").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    continues = (F.col("first") - last_seen <= LONGEST_PAUSE).eqNullSafe(True)
+    return (
+        spans.withColumn("session_no", F.count_if(~continues).over(timeline))
+        .groupBy("client_id", "session_no")
+        .agg(
+            F.min("first").alias("session_start"),
+            F.max("last").alias("session_end"),
+            F.sum("hits").alias("hit_count"),
+            F.bool_or("registered").alias("registered"),
+        )
+    )
+
+
 def _identified(hits: DataFrame) -> DataFrame:
     return hits.where(F.col("client_id").isNotNull() & F.col("hitdatetime").isNotNull())
 

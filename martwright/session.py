@@ -63,10 +63,14 @@ def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """Return how many narrow rows one task should hold."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK)))
+
+
 def task_count(spark: SparkSession, row_count: int) -> int:
     """Return a number of partitions that keeps all cores busy and bounds the rows of each."""
-    rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK)))
-    return max(spark.sparkContext.defaultParallelism, ceil(row_count / rows_per_task))
+    return max(spark.sparkContext.defaultParallelism, ceil(row_count / rows_per_task(spark)))
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

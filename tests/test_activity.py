@@ -6,10 +6,12 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from martwright.folders import materialize
 from martwright.plans.marketing.activity import cohort_retention, sessions
-from tests.support import assert_rows, settings, table
+from tests.support import assert_rows, final_plan, settings, table
 
 HITS = "client_id bigint, action_type string, hitdatetime timestamp_ntz"
 PAYMENTS = "customer_id bigint, amount decimal(12,2), payment_date timestamp_ntz"
@@ -43,6 +45,32 @@ def test_a_burst_that_was_sent_several_times_is_one_session_of_distinct_hits(spa
     assert_rows(sessions(hits), [(1, 1, SUNDAY_NIGHT, times[-1], 301, False)])
 
 
+def test_hits_of_ordinary_clients_are_shuffled_and_sorted_once(spark):
+    hits = [(n % 7, "visit", SUNDAY_NIGHT + timedelta(minutes=n)) for n in range(100)]
+    plan = final_plan(sessions(table(spark, HITS, hits)))
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
+
+
+@pytest.mark.parametrize(("rows_per_task", "shuffles"), [(50, 3), (500, 4), (250_000, 1)])
+def test_sessions_are_the_same_whichever_clients_count_as_busy(spark, rows_per_task, shuffles):
+    second = SUNDAY_NIGHT + timedelta(minutes=30)
+    third = second + timedelta(minutes=30, microseconds=1)
+    own = [(None, SUNDAY_NIGHT), (None, second), ("", second), ("Registration", second)]
+    own += [("registration", third), ("registration ", third), ("registration", None)]
+    copies = {1: 2, 2: 40, None: 60}
+    hits = [(client, *hit) for client, times in copies.items() for hit in own * times]
+    expected = [(1, SUNDAY_NIGHT, second, 4, False), (2, third, third, 2, True)]
+    with settings(spark, {"spark.martwright.rowsPerTask": rows_per_task}):
+        found = sessions(materialize(table(spark, HITS, hits)))
+    assert_rows(found, [(client, *session) for client in (1, 2) for session in expected])
+    assert final_plan(found).count("Exchange") == shuffles
+
+
+@pytest.mark.parametrize("hits", [[], [(None, "visit", SUNDAY_NIGHT), (1, "visit", None)]])
+def test_a_log_without_usable_hits_has_no_sessions(spark, hits):
+    assert_rows(sessions(table(spark, HITS, hits)), [])
+
+
 def test_a_cohort_is_followed_from_the_monday_of_its_registration(spark):
     def after(days):
         return SUNDAY_NIGHT + timedelta(days)

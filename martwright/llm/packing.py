packed_pieces: bring the places to the token ids

Symptom: Packing 0.51 GB of documents wrote and read 517 MB of shuffle.
Evidence: 496 MB of that were token ids, shuffled and sorted only to meet 6 MB of places in the last join.
Fix: Each encoding task stores its ids in bucketed blocks of consecutive documents, with more buckets for a larger corpus, and only the places are shuffled to them. The pipeline packs through the same code.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 450 -> 442 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.27 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 2263 -> 1995 s, shuffle 6.11 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 12.15 -> 12.66 GB, longest task 50 -> 44 s, peak JVM execution memory of a task 138 -> 76 MB; with hot keys, at 0.6 GB of input CPU 286 -> 289 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.39 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 71 -> 69 MB.

@@ -3,13 +3,15 @@
 A document longer than the window is cut into full windows and a rest. Only the histogram of those
 pieces' lengths leaves the cluster; `packing_plan` turns it into patterns. Each piece then finds its
 sequence from its rank in the order of sizes. The few that fit no pattern are laid end to end and
-cut where a window ends. Token ids take no part in any of this and are shuffled once, at the end.
+cut where a window ends. Token ids take no part in any of this and are never shuffled: the task that
+encodes them stores them in blocks of consecutive documents, and the places are brought to those.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from martwright.functions.numbers import whole_quotient
 from martwright.llm.arrays import offsets_of
 from martwright.llm.packing_plan import Pattern, plan_patterns
-from martwright.llm.tasks import bounded_slices, stage, staged, text_function
+from martwright.llm.tasks import bounded_slices, stage, stage_runs_in_buckets, staged, text_function
 from martwright.llm.tokenizing import ID_TYPE, TokenEncoder
 from martwright.operators.measures import RunningSum
 from martwright.operators.windows import Over, with_row_number, with_windows
@@ -27,6 +29,8 @@ from martwright.operators.windows import Over, with_row_number, with_windows
 # The number of size classes bounds the histogram, the solver's work and the broadcast plan.
 MAX_SIZES = 1024
 
+_BLOCK_DOCUMENTS = 4096
+_BLOCKS_PER_BUCKET = 2
 _PIECE_ORDER = ["doc_id", "row", "start"]
 _PLACE = ["start", "length", "sequence_id", "offset"]
 _PIECE_SCHEMA = """
@@ -44,6 +48,8 @@ def pack_documents(
     that in its sequence; sequences are numbered from 0 and filled without gaps. `token_ids` are the
     bytes of an `ID_TYPE` array. Lengths are planned in multiples of `granule`, so a piece wastes
     fewer tokens than that. Rows with a null or repeated id are packed like any other.
+
+    The call counts `documents` first, so they are best materialized if they are costly to compute.
     """
     if window % granule or not 0 < window // granule <= MAX_SIZES:
         raise ValueError(f"The window must be 1 to {MAX_SIZES} whole granules.")
@@ -53,9 +59,11 @@ def pack_documents(
     length = (F.length("ids") / encoder.dtype.itemsize).cast("bigint")
     # The row numbers are stored before anything relies on them, so retries cannot change them.
     numbered = encoded.withColumns({"doc_tokens": length, "row": F.monotonically_increasing_id()})
-    tokens = stage(numbered)
+    buckets = _bucket_count(documents)
+    tokens = stage_runs_in_buckets(_with_block(numbered), "block", buckets)
     places = _place_pieces(_cut_at_windows(tokens, window, granule), window, granule)
-    return tokens.join(places, "row").mapInArrow(partial(_cut_ids, encoder.dtype), _PIECE_SCHEMA)
+    placed = _with_places(tokens, places, buckets)
+    return placed.mapInArrow(partial(_cut_ids, encoder.dtype), _PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, *, window: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -76,6 +84,37 @@ def assemble_sequences(pieces: DataFrame, *, window: int = 4096, pad_id: int = 0
     )
 
 
+def _bucket_count(documents: DataFrame) -> int:
+    """Keep all cores busy, and the number of documents in a bucket the same as the corpus grows."""
+    spark = documents.sparkSession
+    needed = ceil(documents.count() / (_BLOCK_DOCUMENTS * _BLOCKS_PER_BUCKET))
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(needed, spark.sparkContext.defaultParallelism), allowed)
+
+
+def _with_block(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("block", whole_quotient(F.col("row"), F.lit(_BLOCK_DOCUMENTS)))
+
+
+def _with_places(tokens: DataFrame, places: DataFrame, buckets: int) -> DataFrame:
+    """Give each document the list of its pieces' `places`, without moving or sorting its ids.
+
+    Spark uses the buckets only if `block` is the whole join key. So the places of a block come as
+    one row, in which each document looks up its own.
+    """
+    by_block = (
+        _with_block(places)
+        .repartition(buckets, "block")
+        .groupBy("block", "row")
+        .agg(F.collect_list(F.struct(*_PLACE)).alias("places"))
+        .groupBy("block")
+        .agg(F.map_from_entries(F.collect_list(F.struct("row", "places"))).alias("by_row"))
+    )
+    own = F.element_at("by_row", F.col("row")).alias("places")
+    joined = tokens.join(by_block.hint("shuffle_hash"), "block")
+    return joined.select("doc_id", "doc_tokens", "ids", own)
+
+
 def _cut_at_windows(tokens: DataFrame, window: int, granule: int) -> DataFrame:
     starts = F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(window))
     return (
@@ -86,7 +125,7 @@ def _cut_at_windows(tokens: DataFrame, window: int, granule: int) -> DataFrame:
 
 
 def _place_pieces(pieces: DataFrame, window: int, granule: int) -> DataFrame:
-    """Return each document's `row` with the list of its pieces' `places`."""
+    """Return each piece's place, with the `row` of its document."""
     histogram = np.zeros(window // granule + 1, np.int64)
     for size, count in pieces.groupBy("size").count().collect():
         histogram[size] = count
@@ -106,8 +145,7 @@ def _place_pieces(pieces: DataFrame, window: int, granule: int) -> DataFrame:
             assigned.where(planned)
             .unionByName(poured)
             .withColumn("offset", F.sum("length").over(sequence) - F.col("length"))
-            .groupBy("row")
-            .agg(F.collect_list(F.struct(*_PLACE)).alias("places"))
+            .select("row", *_PLACE)
         )
 
 

@@ -13,7 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 import martwright
@@ -24,6 +24,9 @@ from martwright.session import defaults_applied
 SLICE_BYTES = 1 << 20
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Together, a task's open files buffer as much as one file with Parquet's default row groups.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+_ROW_GROUP_BYTES = 4 << 20
 _ARCHIVE_NAME = "martwright-tasks.zip"
 
 
@@ -82,10 +85,23 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 def stage_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     """Like `stage`, but grouping or joining the result by `key` never shuffles it again."""
+    return _save_buckets(rows, rows.repartition(buckets, key).write.bucketBy(buckets, key))
+
+
+def stage_runs_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `stage_in_buckets`, but without any shuffle, for rows that come in long runs of a `key`.
+
+    Each task writes a file for every bucket that it has rows of, so short runs make small files.
+    """
+    writer = rows.write.bucketBy(buckets, key).option("parquet.block.size", _ROW_GROUP_BYTES)
+    with defaults_applied(rows.sparkSession, _WRITE_UNSORTED):
+        return _save_buckets(rows, writer)
+
+
+def _save_buckets(rows: DataFrame, writer: DataFrameWriter) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "buckets").path
     name = folder.rpartition("/")[2]
-    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
     with defaults_applied(spark, _FREE_SHUFFLE_FILES):
         writer.saveAsTable(name, "parquet", path=folder)
     # Only a catalog table can declare buckets. Its files and the DataFrame outlast its name.

@@ -7,12 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from martwright.llm import queries
+from martwright.llm import packing, queries
 from martwright.llm.packing import assemble_sequences, pack_documents
 from martwright.llm.packing_plan import Combinations, plan_patterns, solve_repeats
 from tests.llm.brute_force import check_packing, id_bytes
 from tests.llm.corpus import as_table, stored_rows
-from tests.support import assert_rows, table
+from tests.support import assert_rows, final_plan, table
+from tests.support import settings as session_settings
 
 counts = st.sampled_from([0, 0, 1, 2, 7, 1000, 10**11])
 
@@ -48,6 +49,30 @@ def test_every_token_lies_in_one_piece(spark, documents, encoder, plain_ids, tin
     check_packing(pieces, [(doc_id, plain_ids(text)) for doc_id, text in documents], 512)
 
 
+def test_odd_and_repeated_rows_find_their_places_over_many_blocks(
+    spark, documents, encoder, plain_ids, monkeypatch
+):
+    twice = documents * 2
+    monkeypatch.setattr(packing, "_BLOCK_DOCUMENTS", 4)
+    pieces = pack_documents(as_table(spark, twice), encoder, window=512, granule=4).collect()
+    check_packing(pieces, [(doc_id, plain_ids(text)) for doc_id, text in twice], 512)
+
+
+@pytest.mark.parametrize("partitions", [2, 500])
+def test_only_the_places_are_moved_to_meet_the_token_ids(spark, encoder, partitions):
+    documents = as_table(spark, [(n, "a " * n) for n in range(100)])
+    large = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": partitions}
+    with session_settings(spark, large):
+        plan = final_plan(pack_documents(documents, encoder, window=64, granule=1))
+    assert "Bucketed: true" in plan
+    assert (plan.count("Exchange"), plan.count("Sort")) == (1, 0)
+
+
+def test_a_larger_corpus_gets_more_buckets(spark):
+    small, large = (packing._bucket_count(spark.range(rows)) for rows in (2**24, 2**26))
+    assert large == 4 * small
+
+
 def test_lengths_that_fill_no_window_are_cut_rather_than_padded(spark, encoder, plain_ids):
     documents = [(n, "a " * 35) for n in range(100)]
     pieces = pack_documents(as_table(spark, documents), encoder, window=64, granule=1).collect()
